@@ -2,6 +2,6 @@
 
 from tallybook.plans.book import LoanBook
 from tallybook.session import build_session
-from tallybook.sources.tables import Sources
+from tallybook.sources.tables import CatalogSources, Sources
 
-__all__ = ["LoanBook", "Sources", "build_session"]
+__all__ = ["CatalogSources", "LoanBook", "Sources", "build_session"]

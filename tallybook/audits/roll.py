@@ -51,7 +51,7 @@ def roll_continuity_breaks(spark: SparkSession, source: Source) -> DataFrame:
         return first_match([("from_dt = first_dt", "0D"), ("has_prior_day", day_before)])
 
     stretches = derive(
-        LoanBook.of(spark, source).stretches(interest=True, status=True),
+        LoanBook.of(spark, source).roll,
         prin_prior=prior("double(prin_end_bal)"),
         int_prior=prior(f"int_end_bal + coalesce(int_charged, 0) * ({DAY_COUNT} - 1)"),
     )
@@ -99,7 +99,7 @@ def rate_snapshot_mismatches(spark: SparkSession, source: Source) -> DataFrame:
         snapshot_rate="interest_rate",
         precedence="1",
     )
-    marks = stack(snapshots, derive(rate_states(book.rate_history), precedence="0"))
+    marks = stack(snapshots, rate_states(book.rate_history))
     compared = project(
         from_marks(marks, "loan_id", book.calendar.last_day, carried=["history_rate"]).where("precedence = 1"),
         "loan_id",
@@ -136,10 +136,12 @@ def roll_restatements(spark: SparkSession, source: Source, earlier_run: date | N
     """
     book = LoanBook.of(spark, source)
     earlier = book.as_run_on(earlier_run or (book.run_date - timedelta(days=1)).replace(day=1))
-    watched = ["status", "dpd", "prin_end_bal"]
-    both = overlay("loan_id", watched, old=earlier.stretches(status=True), new=book.stretches(status=True))
+    # Days past due grow within a stretch, so the day that they count from is compared instead.
+    old, new = (derive(run.stretches(status=True), dpd_zero="if(dpd > 0, from_dt - dpd, NULL)") for run in (earlier, book))
+    watched = ["status", "dpd_zero", "prin_end_bal"]
+    both = overlay("loan_id", watched, old=old, new=new)
     return summarize(
-        both.where(" OR ".join(f"old.{column} != new.{column}" for column in watched)),
+        both.where(" OR ".join(f"old.{column} IS DISTINCT FROM new.{column}" for column in watched)),
         ["loan_id"],
         first_dt="min(from_dt)",
         last_dt="max(to_dt)",

@@ -1,4 +1,8 @@
-"""Money is exact: single amounts are decimal(18,2), sums and balances decimal(28,2)."""
+"""Money is exact: single amounts are decimal(18,2), sums and balances decimal(28,2).
+
+Within one loan, the roll works in whole cents. They are just as exact, and Spark adds, sorts and stores
+them as plain integers, where each wide decimal would be an object on the heap.
+"""
 
 AMOUNT = "DECIMAL(18,2)"
 TOTAL = "DECIMAL(28,2)"
@@ -22,3 +26,18 @@ def total(value: str, window: str = "") -> str:
 def totals(*columns: str) -> dict[str, str]:
     """The `total` of each column, under the column's own name."""
     return {column: total(column) for column in columns}
+
+
+def to_cents(amount: str) -> str:
+    """A decimal amount in whole cents."""
+    return f"bigint({amount} * 100)"
+
+
+def from_cents(cents: str) -> str:
+    """Whole cents as a decimal sum or balance. Most amounts in the roll are 0, which needs no arithmetic."""
+    return f"if(({cents}) = 0, 0, {as_total(f'({cents}) * 0.01')})"
+
+
+def in_currency(*columns: str) -> dict[str, str]:
+    """Each column converted `from_cents`, under its own name."""
+    return {column: from_cents(column) for column in columns}

@@ -5,6 +5,8 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybook.functions.frames import derive
+from tallybook.functions.money import as_amount
 from tallybook.mart import roll
 from tallybook.mart.ledger import LEDGER_KEY
 from tallybook.sources.scratch import scratch_folder
@@ -23,11 +25,13 @@ class Mart:
         self.eves = self.table("exp_pmt_dts_temp")
         self.permanent_rates = self.table("int_rate_temp_perm_rate")
         self.rate_history = self.table("int_rate_history")
-        self.roll = self.table("daily_bal_roll", key=("loan_id", MONTH), dated_by="snapshot_dt")
+        self.roll = StoredTable(
+            spark, f"{self.target}/daily_bal_roll", ("loan_id", MONTH), dated_by="snapshot_dt", narrowed=roll.ROLL_MONEY
+        )
 
-    def table(self, name: str, key: tuple[str, ...] = (), dated_by: str | None = None) -> StoredTable:
+    def table(self, name: str, key: tuple[str, ...] = ()) -> StoredTable:
         """Any table in the mart's folder."""
-        return StoredTable(self.spark, f"{self.target}/{name}", key, dated_by)
+        return StoredTable(self.spark, f"{self.target}/{name}", key)
 
 
 def publish(table: StoredTable, rows: DataFrame) -> DataFrame:
@@ -44,7 +48,9 @@ def roll_for_storage(monthly_stretches: DataFrame, tasks: int) -> DataFrame:
     """
     slices = ceil(tasks / MONTH_LANES)
     lane = f"(year({MONTH}) * 12 + month({MONTH})) % {MONTH_LANES}"
-    arranged = monthly_stretches.repartitionById(
-        MONTH_LANES * slices, F.expr(f"int(pmod(xxhash64(loan_id), {slices}) * {MONTH_LANES} + {lane})")
-    ).sortWithinPartitions(MONTH, "loan_id", "from_dt")
+    arranged = (
+        derive(monthly_stretches, **{column: as_amount(column) for column in roll.ROLL_MONEY})
+        .repartitionById(MONTH_LANES * slices, F.expr(f"int(pmod(xxhash64(loan_id), {slices}) * {MONTH_LANES} + {lane})"))
+        .sortWithinPartitions(MONTH, "loan_id", "from_dt")
+    )
     return roll.daily(arranged, *roll.ROLL_VALUES, MONTH)

@@ -87,7 +87,7 @@ def describe(mart: Mart) -> DataFrame:
 
 def roll_rows(book: LoanBook) -> DataFrame:
     """The whole daily balance roll, ready to be stored."""
-    return roll_for_storage(roll.by_month(roll.compact(book.stretches(interest=True, status=True))), book.tasks)
+    return roll_for_storage(roll.by_month(roll.compact(book.roll)), book.tasks)
 
 
 def build_loan_transactions(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

@@ -57,7 +57,7 @@ def source_validation(spark: SparkSession, source: Source, target: str | None =
     """
     sources = LoanBook.of(spark, source).sources
     sources.verify([*(feed.table for feed in FEEDS), "loan_account", "calendar"])
-    calendar = Calendar.of_table(sources["calendar"])
+    calendar = sources.calendar
     failures = stack(*(_failures(sources, feed, calendar) for feed in FEEDS))
     quarantine = publish(Mart(spark, target).table("source_quarantine"), failures)
 

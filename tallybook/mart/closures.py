@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tallybook.functions.frames import derive, summarize
-from tallybook.functions.money import as_total
+from tallybook.functions.money import from_cents
 from tallybook.mart.endings import net_principal
 from tallybook.sources.calendar import Calendar
 
@@ -18,7 +18,7 @@ def settlements(booked: DataFrame, calendar: Calendar) -> DataFrame:
     loans = summarize(
         booked,
         ["loan_id", "first_dt", "loan_closed_dt", "total_grs_disb_amt"],
-        final_balance=as_total(f"max({net_principal('total_')})"),
+        final_balance=from_cents(f"max({net_principal('total_')})"),
         clear_from=f"max(if({net_principal('cumm_')} > 0, to_dt + 1, first_dt))",
         ended_dt="max(if(from_dt IN (charge_off_date, refi_date), from_dt, NULL))",
         last_movement_dt=f"max(if({net_principal()} != 0, from_dt, NULL))",

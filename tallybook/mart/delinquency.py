@@ -6,18 +6,19 @@ over, and an instalment that is still running on the last day counts as missed u
 
 from pyspark.sql import DataFrame
 
+from tallybook.functions.dates import OPEN_END
 from tallybook.functions.frames import SO_FAR, derive, first_match, over, project, stack, summarize
-from tallybook.functions.money import as_amount, as_total, total
+from tallybook.functions.money import from_cents, to_cents
 from tallybook.mart.endings import final_status, is_rolled
 from tallybook.mart.ledger import PAYMENT_KINDS
 from tallybook.mart.spine import loan_marks
-from tallybook.operators.intervals import change_points, close_intervals
+from tallybook.operators.intervals import close_intervals
 from tallybook.operators.ordering import latest_rows
 from tallybook.operators.stretches import from_marks, split_first_day
 from tallybook.sources.calendar import Calendar
 
 FIRST_PERIOD_START = "DATE'1990-12-31'"
-SHORTFALL_TOLERANCE = "0.02"
+TOLERATED_SHORTFALL_CENTS = 2
 
 OPEN_STATUS = "status IN ('ACTIVE', 'PAST DUE')"
 PERIOD_COLUMNS = ("pmt_number", "start_dt", "end_dt", "schd_pmt_amt")
@@ -42,63 +43,55 @@ def periods(due: DataFrame) -> DataFrame:
 
 
 def daily_payments(payments: DataFrame) -> DataFrame:
-    """Each loan's unreversed regular payments per day, principal and interest together, as ``tot_pmt``."""
+    """Each loan's unreversed regular payments per day, principal and interest together, in cents."""
     regular = payments.where(
         f"{PAYMENT_KINDS['pmt']} AND reversed IS NOT TRUE AND loan_id IS NOT NULL AND transaction_date IS NOT NULL"
     )
-    paid = total("coalesce(principal, 0) + coalesce(interest, 0)")
-    return summarize(regular, ["loan_id", "transaction_date AS paid_dt"], tot_pmt=paid)
+    paid = " + ".join(f"coalesce({to_cents(part)}, 0)" for part in ("principal", "interest"))
+    return summarize(regular, ["loan_id", "transaction_date AS from_dt"], tot_pmt=f"sum({paid})")
 
 
 def progress_stretches(
     loans: DataFrame, billing: DataFrame, paid: DataFrame, calendar: Calendar, tasks: int
 ) -> DataFrame:
-    """Stretches that show how much of the running instalment is due and paid. Days outside all periods are period 0."""
-    period = f"struct(start_dt AS from_dt, {', '.join(PERIOD_COLUMNS)})"
-    afterwards = f"""struct(
-        end_dt + 1 AS from_dt, 0 AS pmt_number, date(NULL) AS start_dt, date(NULL) AS end_dt,
-        {as_amount('0')} AS schd_pmt_amt
-    )"""
-    period_marks = project(
-        project(billing, "loan_id", period=f"explode(if(is_final, array({period}, {afterwards}), array({period})))"),
-        "loan_id",
-        "period",
-        from_dt="period.from_dt",
-        precedence="0",
-    ).where("(period.start_dt > period.end_dt) IS NOT TRUE")
-    marks = stack(
-        period_marks,
-        loan_marks(project(loans, "loan_id", "first_dt"), calendar),
-        project(paid, "loan_id", "tot_pmt", from_dt="paid_dt", precedence="1"),
+    """Stretches that show, in cents, how much of the running instalment is due and paid.
+
+    Days outside all periods are period 0. Periods that begin after the loan's close are ``after_close``.
+    """
+    period = f"struct(pmt_number, start_dt, end_dt, {to_cents('schd_pmt_amt')} AS amount)"
+    afterwards = f"struct(0 AS pmt_number, end_dt + 1 AS start_dt, {OPEN_END} AS end_dt, 0L AS amount)"
+    period_marks = (
+        project(billing, "loan_id", period=f"explode(if(is_final, array({period}, {afterwards}), array({period})))")
+        .where(f"period.start_dt <= least(period.end_dt, {calendar.last_day})")
+        .transform(derive, from_dt="period.start_dt")
     )
+    terms = ["first_dt", "loan_closed_dt"]
+    marks = stack(period_marks, loan_marks(project(loans, "loan_id", *terms), calendar), derive(paid, precedence="1"))
     stretches = project(
-        from_marks(marks.repartition(tasks, "loan_id"), "loan_id", calendar.last_day, ["first_dt", "period"]),
+        from_marks(marks.repartition(tasks, "loan_id"), "loan_id", calendar.last_day, [*terms, "period"]),
         "loan_id",
         "from_dt",
         "to_dt",
         "first_dt",
         "period.start_dt",
         "period.end_dt",
-        "period.schd_pmt_amt",
-        "tot_pmt",
+        "period.amount",
+        tot_pmt="coalesce(tot_pmt, 0)",
         pmt_number="coalesce(period.pmt_number, 0)",
+        after_close="(period.pmt_number > 1 AND period.start_dt > loan_closed_dt) IS TRUE",
         billed_dt="if(period.pmt_number = 1, greatest(period.start_dt, first_dt), period.start_dt)",
     ).where(is_rolled("from_dt", calendar))
 
-    summed = derive(
-        stretches,
-        tot_pmt="coalesce(tot_pmt, 0)",
-        cumm_tot_pmt=total("tot_pmt", over(["loan_id", "pmt_number"], ["from_dt"], SO_FAR)),
-    )
+    # ``after_close`` is the same throughout a period; as part of the key, a filter on it runs before this sort.
+    in_period = over(["loan_id", "pmt_number", "after_close"], ["from_dt"], SO_FAR)
+    summed = derive(stretches, cumm_tot_pmt=f"sum(tot_pmt) {in_period}")
     # Nothing is due for a period billed on a day outside the roll. An unknown amount is unknown
     # on the day it is billed and 0 afterwards.
-    due = first_match(
-        [("from_dt = billed_dt", "schd_pmt_amt"), (is_rolled("billed_dt", calendar), "coalesce(schd_pmt_amt, 0)")], 0
-    )
-    return (
-        split_first_day(summed, "tot_pmt != 0 OR schd_pmt_amt IS NULL", ["tot_pmt"])
-        .transform(derive, cumm_schd_pmt_amt=as_total(due))
-        .transform(derive, paid_in_full_flag=f"int((cumm_schd_pmt_amt - cumm_tot_pmt <= {SHORTFALL_TOLERANCE}) IS TRUE)")
+    due = first_match([("from_dt = billed_dt", "amount"), (is_rolled("billed_dt", calendar), "coalesce(amount, 0)")], 0)
+    return derive(
+        split_first_day(summed, "tot_pmt != 0 OR amount IS NULL", ["tot_pmt"]),
+        cumm_schd_pmt_amt=due,
+        paid_in_full_flag=f"int(({due} - cumm_tot_pmt <= {TOLERATED_SHORTFALL_CENTS}) IS TRUE)",
     )
 
 
@@ -110,24 +103,29 @@ def verdicts(progress: DataFrame) -> DataFrame:
     """
     judged = summarize(
         progress.where("pmt_number > 0"),
-        ["loan_id", *PERIOD_COLUMNS],
-        paid_amt="max_by(cumm_tot_pmt, from_dt)",
+        ["loan_id", "pmt_number", "start_dt", "end_dt", "amount"],
+        paid="sum(tot_pmt)",
         covered_dt="min(if(paid_in_full_flag = 1 AND cumm_tot_pmt > 0, from_dt, NULL))",
         short_dt="max(if(paid_in_full_flag = 0 AND cumm_schd_pmt_amt > 0, to_dt, NULL))",
     )
-    return derive(
+    return project(
         judged,
+        "loan_id",
+        "pmt_number",
+        "start_dt",
+        "end_dt",
+        schd_pmt_amt=from_cents("amount"),
+        paid_amt=from_cents("paid"),
         paid_in_full_flag=first_match([("covered_dt IS NOT NULL", 1), ("short_dt IS NOT NULL", 0)]),
         event_dt="coalesce(covered_dt, short_dt)",
-    ).drop("covered_dt", "short_dt")
+    )
 
 
 def turning_points(judged: DataFrame) -> DataFrame:
     """The verdicts that do not simply repeat that of the instalment just before."""
-    # Periods without days have no row. Counting them makes such a gap a change like any other.
-    counted = derive(judged, skipped=f"pmt_number - row_number() {over(['loan_id'], ['pmt_number'])}")
-    changed = change_points(counted, ["loan_id"], ["pmt_number"], ["paid_in_full_flag", "skipped"])
-    return changed.where("paid_in_full_flag IS NOT NULL").drop("skipped")
+    previous = f"lag(struct(pmt_number + 1 AS pmt_number, paid_in_full_flag)) {over(['loan_id'], ['pmt_number'])}"
+    compared = derive(judged, repeats=f"struct(pmt_number, paid_in_full_flag) <=> {previous}")
+    return compared.where("paid_in_full_flag IS NOT NULL AND NOT repeats")
 
 
 def standing_intervals(turns: DataFrame) -> DataFrame:

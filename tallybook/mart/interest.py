@@ -1,9 +1,12 @@
-"""The interest side of the roll: simple daily interest on the opening principal, never rounded."""
+"""The interest side of the roll: simple daily interest on the opening principal.
+
+These steps read booked amounts in cents. What they compute is in currency, as doubles, and never rounded.
+"""
 
 from pyspark.sql import DataFrame
 
 from tallybook.functions.frames import ALL_ROWS, EARLIER_ROWS, derive, over, project
-from tallybook.mart.endings import CHARGE_OFF, ENDINGS, INTEREST_REDUCTIONS, PAYOFF, REFINANCE
+from tallybook.mart.endings import CHARGE_OFF, INTEREST_REDUCTIONS, PAYOFF, REFINANCE, Ending
 from tallybook.operators.stretches import DAY_COUNT
 from tallybook.sources.calendar import Calendar
 
@@ -23,12 +26,15 @@ def rate_states(rate_history: DataFrame) -> DataFrame:
 def with_rates(stretches: DataFrame, calendar: Calendar) -> DataFrame:
     """Add the rate in force, which is the contract's until the history begins, and the daily rate."""
     fixed_year = f"from_dt < {ACTUAL_YEAR_START}"
+    rate = "coalesce(history_rate, int_rate_orig)"
+    day_basis = f"if({fixed_year}, 365, {calendar.days_in_year('from_dt')})"
     return derive(
         stretches,
-        curr_int_rate="coalesce(history_rate, int_rate_orig)",
-        day_basis=f"if({fixed_year}, 365, {calendar.days_in_year('from_dt')})",
+        curr_int_rate=rate,
+        day_basis=day_basis,
+        curr_daily_int_rate=f"{rate} / {day_basis} / 100",
         int_rate_daily_metric=f"if({fixed_year}, '365', '365/366')",
-    ).transform(derive, curr_daily_int_rate="curr_int_rate / day_basis / 100")
+    )
 
 
 def with_accrual(stretches: DataFrame) -> DataFrame:
@@ -37,16 +43,11 @@ def with_accrual(stretches: DataFrame) -> DataFrame:
     Days with an unknown rate or balance are skipped by the sums. Needs principal and rates.
     """
     # Adding 0 turns the -0.0 of a negative balance on a day without accrual into 0.0.
-    charged = derive(
-        stretches, int_charged="double(prin_beg_bal) * curr_daily_int_rate * loan_ammort_flag + 0D"
-    ).transform(derive, stretch_interest=f"int_charged * {DAY_COUNT}")
-    summed = derive(
-        charged,
-        charged_before=f"sum(stretch_interest) {over(['loan_id'], ['from_dt'], EARLIER_ROWS)}",
-        total_int_charged=f"sum(stretch_interest) {over(['loan_id'], ['from_dt'], ALL_ROWS)}",
+    charge = "(prin_beg_bal / 100 * curr_daily_int_rate * loan_ammort_flag + 0D)"
+    before, lifetime = (f"sum(stretch_interest) {over(['loan_id'], ['from_dt'], rows)}" for rows in (EARLIER_ROWS, ALL_ROWS))
+    return derive(stretches, int_charged=charge, stretch_interest=f"{charge} * {DAY_COUNT}").transform(
+        derive, cumm_int_charged=f"coalesce({before} + int_charged, {before}, int_charged)", total_int_charged=lifetime
     )
-    to_date = "coalesce(charged_before + int_charged, charged_before, int_charged)"
-    return derive(summed, cumm_int_charged=to_date).drop("stretch_interest", "charged_before")
 
 
 def with_true_up(stretches: DataFrame) -> DataFrame:
@@ -55,32 +56,31 @@ def with_true_up(stretches: DataFrame) -> DataFrame:
     An ending is trued up only if interest was also cleared in some other way, that is, if its step is
     not 0. A payoff is left as booked if any interest was refinanced or charged off. Needs the accrual.
     """
-    stepped = derive(stretches, **{f"{end.interest}_step": f"double({end.interest_step})" for end in ENDINGS})
-    columns = {}
+
+    def plug(ending: Ending, accrued: str = "total_int_charged") -> str:
+        return f"{accrued} + {ending.interest_step} / 100"
+
+    columns = {column: f"{column} / 100" for column in ("int_reschd_adj", "cumm_int_reschd_adj")}
     for ending in (CHARGE_OFF, REFINANCE):
-        step = f"{ending.interest}_step"
         for column, when in ((ending.interest, "="), (f"cumm_{ending.interest}", ">=")):
-            columns[column] = f"if(from_dt {when} {ending.day} AND {step} != 0, total_int_charged + {step}, 0)"
+            columns[column] = f"if(from_dt {when} {ending.day} AND {ending.interest_step} != 0, {plug(ending)}, 0)"
 
-    trued_up = "int_pmt_step != 0 AND greatest(total_int_refi, total_int_chrg_off) <= 0"
-    unpaid = "cumm_int_charged - if(has_prior_day, cumm_int_pmt - int_pmt, NULL)"
+    trued_up = f"{PAYOFF.interest_step} != 0 AND greatest(total_int_refi, total_int_chrg_off) <= 0"
+    unpaid = "cumm_int_charged - if(has_prior_day, cumm_int_pmt - int_pmt, NULL) / 100"
     return derive(
-        stepped,
+        stretches,
         **columns,
-        int_pmt=f"if(from_dt = {PAYOFF.day} AND {trued_up}, {unpaid} + int_pmt_step, int_pmt)",
-        cumm_int_pmt=f"if(from_dt >= {PAYOFF.day} AND {trued_up}, total_int_charged + int_pmt_step, cumm_int_pmt)",
-        int_reschd_adj="double(int_reschd_adj)",
+        int_pmt=f"if(from_dt = {PAYOFF.day} AND {trued_up}, {plug(PAYOFF, unpaid)}, int_pmt / 100)",
+        cumm_int_pmt=f"if(from_dt >= {PAYOFF.day} AND {trued_up}, {plug(PAYOFF)}, cumm_int_pmt / 100)",
     )
 
 
 def with_interest_balances(stretches: DataFrame) -> DataFrame:
     """Add the opening and closing interest. Unlike principal, they are not zeroed after the close."""
-
-    def net_interest(prefix: str) -> str:
-        return " - ".join(prefix + amount for amount in ("int_charged", *INTEREST_REDUCTIONS))
-
-    closed = derive(stretches, int_end_bal=net_interest("cumm_"))
-    return derive(closed, int_beg_bal=f"int_end_bal - ({net_interest('')})")
+    closing, today = (
+        " - ".join(prefix + amount for amount in ("int_charged", *INTEREST_REDUCTIONS)) for prefix in ("cumm_", "")
+    )
+    return derive(stretches, int_end_bal=closing, int_beg_bal=f"{closing} - ({today})")
 
 
 def with_interest(stretches: DataFrame, calendar: Calendar) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tallybook.functions.dates import utc_date
 from tallybook.functions.frames import derive, project, stack, summarize
-from tallybook.functions.money import as_amount, as_total, totals
+from tallybook.functions.money import as_amount, as_total, to_cents, totals
 from tallybook.functions.text import one_of
 from tallybook.mart import change_log
 
@@ -182,3 +182,13 @@ def daily_ledger(all_movements: DataFrame) -> DataFrame:
     return summarize(
         all_movements, LEDGER_KEY, bankruptcy_flag="coalesce(sum(bankruptcy_flag), 0)", **totals(*LEDGER_AMOUNTS)
     )
+
+
+def daily_bookings(all_movements: DataFrame) -> DataFrame:
+    """The daily ledger's amounts in cents, as the roll reads them."""
+    return summarize(all_movements, LEDGER_KEY, **{name: f"coalesce(sum({to_cents(name)}), 0)" for name in LEDGER_AMOUNTS})
+
+
+def as_bookings(ledger: DataFrame) -> DataFrame:
+    """`daily_bookings` from a ledger that is already built."""
+    return project(ledger, *LEDGER_KEY, **{name: to_cents(name) for name in LEDGER_AMOUNTS})

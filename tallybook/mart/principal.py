@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from tallybook.functions.frames import derive
-from tallybook.functions.money import as_total
 from tallybook.mart.endings import CHARGE_OFF, ENDINGS, PAYOFF, PRINCIPAL_REDUCTIONS, REFINANCE, net_principal
 
 PRINCIPAL_MOVEMENTS = ("grs_disb_amt", *PRINCIPAL_REDUCTIONS)
@@ -11,7 +10,7 @@ PRINCIPAL_COLUMNS = ("prin_beg_bal", *PRINCIPAL_MOVEMENTS, "prin_end_bal")
 
 
 def with_principal(stretches: DataFrame) -> DataFrame:
-    """Apply the plugs to booked stretches and add the opening and closing principal.
+    """Apply the plugs to booked stretches and add the opening and closing principal, all in cents.
 
     Charge-offs and refinances show only as their plug. A payoff takes what earlier payments left of
     its plug, which is unknown if the day before is not in the roll. All is zero after the close.
@@ -26,8 +25,9 @@ def with_principal(stretches: DataFrame) -> DataFrame:
             for end in ENDINGS
         },
     )
-    return (
-        derive(plugged, prin_end_bal=net_principal("cumm_"))
-        .transform(derive, prin_beg_bal=f"prin_end_bal - {net_principal()}")
-        .transform(derive, **{column: as_total(f"{column} * loan_active_flag") for column in PRINCIPAL_COLUMNS})
-    )
+    amounts = {
+        **{movement: movement for movement in PRINCIPAL_MOVEMENTS},
+        "prin_end_bal": net_principal("cumm_"),
+        "prin_beg_bal": f"({net_principal('cumm_')} - {net_principal()})",
+    }
+    return derive(plugged, **{column: f"{amount} * loan_active_flag" for column, amount in amounts.items()})

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from tallybook.functions.frames import derive, project
+from tallybook.functions.frames import project
+from tallybook.functions.money import from_cents, in_currency
 from tallybook.mart.endings import CHARGE_OFF, REFINANCE
 from tallybook.mart.interest import INTEREST_COLUMNS, RATE_COLUMNS
 from tallybook.mart.principal import PRINCIPAL_COLUMNS
@@ -10,11 +11,12 @@ from tallybook.operators import stretches as series
 
 # What the servicing system booked over the loan's life, shown beside the plug on the event's day.
 BOOKED_COLUMNS = {
-    f"{amount}_cl": f"if(from_dt = {ending.day}, total_{amount}, 0)"
+    f"{amount}_cl": f"if(from_dt = {ending.day}, {from_cents(f'total_{amount}')}, 0)"
     for ending in (CHARGE_OFF, REFINANCE)
     for amount in (ending.principal, ending.interest)
 }
 
+ROLL_MONEY = (*PRINCIPAL_COLUMNS, *BOOKED_COLUMNS)
 ROLL_VALUES = (
     "days_on_book",
     "loan_closed_dt",
@@ -39,9 +41,10 @@ DAILY_STEPS = {
 }
 
 
-def with_booked_amounts(stretches: DataFrame) -> DataFrame:
-    """Add the `BOOKED_COLUMNS`."""
-    return derive(stretches, **BOOKED_COLUMNS)
+def finished(stretches: DataFrame) -> DataFrame:
+    """Put the principal into currency, add the `BOOKED_COLUMNS`, and drop all that is still in cents."""
+    kept = [name for name, data_type in stretches.dtypes if data_type != "bigint"]
+    return project(stretches, *kept, **in_currency(*PRINCIPAL_COLUMNS), **BOOKED_COLUMNS)
 
 
 def compact(stretches: DataFrame) -> DataFrame:

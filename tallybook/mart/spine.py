@@ -44,7 +44,7 @@ def lifetime_flags(day: str) -> dict[str, str]:
 def loan_marks(loans: DataFrame, calendar: Calendar, days: Sequence[str] = ()) -> DataFrame:
     """A mark on each loan's first day, and on the calendar's breaks and the ``days`` that come after it."""
     marked = loans.selectExpr("*", f"explode(array({', '.join(['first_dt', *calendar.breaks, *days])})) AS from_dt")
-    return derive(marked.where("from_dt >= first_dt"), precedence="0")
+    return marked.where("from_dt >= first_dt")
 
 
 def loan_days(loans: DataFrame, calendar: Calendar, tasks: int) -> DataFrame:

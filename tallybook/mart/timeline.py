@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallybook.functions.frames import ALL_ROWS, SO_FAR, derive, over, project, stack
-from tallybook.functions.money import total
 from tallybook.mart.endings import EVENT_DATES, PAYOFF_DATE, is_rolled
 from tallybook.mart.interest import ACTUAL_YEAR_START
 from tallybook.mart.spine import LOAN_TERMS, lifetime_flags, loan_marks
@@ -39,25 +38,25 @@ MILESTONES = ("loan_start_dt + 1", "loan_closed_dt", "loan_closed_dt + 1", ACTUA
 
 
 def booked_stretches(
-    loans: DataFrame, ledger: DataFrame, calendar: Calendar, tasks: int, states: Sequence[DataFrame] = ()
+    loans: DataFrame, bookings: DataFrame, calendar: Calendar, tasks: int, states: Sequence[DataFrame] = ()
 ) -> DataFrame:
-    """The stretches of every rolled loan, before any plug.
+    """The stretches of every rolled loan, before any plug, in cents.
 
     A stretch has the loan's terms, event dates and lifetime flags, and for each amount the day's value,
     ``cumm_`` to date and ``total_`` over the loan's life. Each of ``states`` has ``loan_id``,
     ``from_dt`` and further columns, whose non-null values hold from that day on.
     """
     # Reversed rows move no money but can date an event. A day has at most one unreversed row, which leads.
-    bookings = project(
-        ledger.where("loan_id IS NOT NULL AND loan_transaction_date IS NOT NULL"),
+    ledger_marks = project(
+        bookings.where("loan_id IS NOT NULL AND loan_transaction_date IS NOT NULL"),
         "loan_id",
         from_dt="loan_transaction_date",
         precedence="2 - revs_flag",
         **EVENT_DATES,
-        **{amount: f"if(revs_flag = 0 AND {amount} != 0, {amount}, NULL)" for amount in DAILY_AMOUNTS},
+        **{amount: f"if(revs_flag = 0, {amount}, 0)" for amount in DAILY_AMOUNTS},
     )
     state_columns = [column for state in states for column in state.columns if column not in ("loan_id", "from_dt")]
-    marks = stack(bookings, loan_marks(loans, calendar, MILESTONES), *(derive(s, precedence="0") for s in states))
+    marks = stack(ledger_marks, loan_marks(loans, calendar, MILESTONES), *states)
     stretches = from_marks(
         marks.repartition(tasks, "loan_id"),
         "loan_id",
@@ -71,11 +70,11 @@ def booked_stretches(
         stretches,
         payoff_date=PAYOFF_DATE,
         **{amount: f"coalesce({amount}, 0)" for amount in DAILY_AMOUNTS},
-        **{f"cumm_{amount}": total(amount, to_date) for amount in RUNNING_AMOUNTS},
-        **{f"total_{amount}": total(amount, lifetime) for amount in RUNNING_AMOUNTS},
+        **{f"cumm_{amount}": f"coalesce(sum({amount}) {to_date}, 0)" for amount in RUNNING_AMOUNTS},
+        **{f"total_{amount}": f"coalesce(sum({amount}) {lifetime}, 0)" for amount in RUNNING_AMOUNTS},
     )
     return derive(
-        split_first_day(summed, "precedence > 0", DAILY_AMOUNTS).drop("precedence"),
+        split_first_day(summed, "precedence > 0", DAILY_AMOUNTS),
         has_prior_day=is_rolled("from_dt - 1", calendar),
         **lifetime_flags("from_dt"),
     )

@@ -73,7 +73,7 @@ def instalment_miss_model(spark: SparkSession, source: Source, model_dir: str |
     """
     book = LoanBook.of(spark, source)
     in_order = over(["loan_id"], ["pmt_number"])
-    records = derive(book.verdicts, label="1 - paid_in_full_flag").transform(
+    records = derive(book.open_verdicts, label="1 - paid_in_full_flag").transform(
         derive,
         **{f"missed_{back}": f"lag(label, {back}) {in_order}" for back in (1, 2, 3)},
         last_paid=f"lag(paid_amt) {in_order}",

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.functions.dates import month_of
 from tallybook.functions.frames import derive, over, project, summarize
-from tallybook.functions.money import as_total
+from tallybook.functions.money import from_cents
 from tallybook.mart import roll
 from tallybook.mart.delinquency import OPEN_STATUS, with_status
 from tallybook.models.training import fit_and_score, months_before, split_at
@@ -46,8 +46,8 @@ def daily_collections_forecast(spark: SparkSession, source: Source, model_dir: s
     }
     examples = derive(
         days,
-        collected_amt=as_total("cash"),
-        label="double(cash)",
+        collected_amt=from_cents("cash"),
+        label="cash / 100",
         split=split_at("snapshot_dt", months_before(book.run_date, HELD_OUT_MONTHS)),
     )
     kept = ["snapshot_dt", "split", "collected_amt"]

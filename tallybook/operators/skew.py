@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallybook.functions.frames import derive, over, summarize
+from tallybook.functions.frames import derive, over, project, summarize
 
 SALTS = 1024
 COPIES_PER_CHUNK = 10_000
@@ -21,7 +21,7 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **to
     salted = derive(rows, _salt=f"pmod(xxhash64({spread_by}), {SALTS})")
     partial = summarize(salted, cell, **{name: f"{function}({value})" for name, (function, value) in totals.items()})
     whole = derive(partial, **{name: f"{function}({name}) {over(keys)}" for name, (function, _) in totals.items()})
-    return salted.join(whole, cell).drop("_salt")
+    return project(salted.join(whole, cell), *rows.columns, *totals)
 
 
 def count_copies(rows: DataFrame) -> DataFrame:

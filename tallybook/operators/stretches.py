@@ -18,9 +18,9 @@ DAY_COUNT = "(datediff(to_dt, from_dt) + 1)"
 def from_marks(marks: DataFrame, key: str, last_day: str, carried: Sequence[str], **per_key: str) -> DataFrame:
     """Turn marks, the days on which something happens to a key, into stretches that end by ``last_day``.
 
-    A mark has ``from_dt`` and ``precedence``. Of the marks of one day, the one of highest precedence
-    supplies the row, except for the ``carried`` columns, which hold their latest non-null value from
-    any mark so far. ``per_key`` adds aggregates over all marks of the key, those after ``last_day`` too.
+    A mark has ``from_dt`` and ``precedence``, null being the lowest. The highest mark of a day supplies
+    the row, except for the ``carried`` columns, which hold their latest non-null value from any mark so
+    far. ``per_key`` adds aggregates over all marks of the key, those after ``last_day`` too.
     """
     order = ["from_dt", "precedence"]
     spanned = derive(
@@ -94,7 +94,7 @@ def add_up(stretches: DataFrame, keys: Sequence[str], **values: str) -> DataFram
 
 
 def overlay(key: str, columns: Sequence[str], **series: DataFrame) -> DataFrame:
-    """The days that all ``series`` cover, as stretches with one struct of ``columns`` per series."""
+    """The days that all ``series`` cover, as stretches with one struct of constant ``columns`` per series."""
     marks = [
         project(rows, key, "from_dt", precedence="0", **{name: f"struct(to_dt, {', '.join(columns)})"})
         for name, rows in series.items()

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.functions.frames import project
-from tallybook.functions.money import as_total
+from tallybook.functions.frames import derive, project
+from tallybook.functions.money import as_total, in_currency
 from tallybook.mart import endings, roll, spine
 from tallybook.mart.interest import INTEREST_COLUMNS, RATE_COLUMNS
 from tallybook.mart.principal import PRINCIPAL_COLUMNS
@@ -19,8 +19,8 @@ def loan_day_spine(spark: SparkSession, source: Source) -> DataFrame:
 
 def daily_running_totals(spark: SparkSession, source: Source) -> DataFrame:
     """The unreversed movements of every loan-day as booked, with their totals to date."""
-    running = [f"cumm_{amount}" for amount in RUNNING_AMOUNTS]
-    return roll.daily(LoanBook.of(spark, source).booked(), *DAILY_AMOUNTS, *running)
+    amounts = in_currency(*DAILY_AMOUNTS, *(f"cumm_{amount}" for amount in RUNNING_AMOUNTS))
+    return roll.daily(derive(LoanBook.of(spark, source).booked(), **amounts), *amounts)
 
 
 def loan_lifetime_totals(spark: SparkSession, source: Source) -> DataFrame:
@@ -73,7 +73,7 @@ def balance_roll_stretches(spark: SparkSession, source: Source) -> DataFrame:
     A row holds the roll's values on ``from_dt``. Until ``to_dt``, running day counters grow by 1 a day
     and the interest balances by ``int_charged``; nothing else changes.
     """
-    return roll.compact(LoanBook.of(spark, source).stretches(interest=True, status=True))
+    return roll.compact(LoanBook.of(spark, source).roll)
 
 
 def month_end_balances(spark: SparkSession, source: Source) -> DataFrame:

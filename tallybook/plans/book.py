@@ -1,18 +1,18 @@
 """The loan book: source tables and run settings, wired to every dataset that the mart derives from them."""
 
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 from datetime import date, timedelta
-from functools import cached_property
+from functools import cached_property, wraps
 from math import ceil
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.functions.dates import date_literal, utc_midnight
-from tallybook.mart import change_log, delinquency, dimension, endings, ledger, rates, spine
+from tallybook.mart import change_log, delinquency, dimension, endings, ledger, rates, roll, spine
 from tallybook.mart.interest import rate_states, with_interest
 from tallybook.mart.principal import with_principal
-from tallybook.mart.roll import with_booked_amounts
 from tallybook.mart.timeline import booked_stretches
 from tallybook.sources.calendar import Calendar
 from tallybook.sources.scratch import stage
@@ -25,21 +25,30 @@ DEFAULT_PARTNER_BANK = "Quillmere Bank"
 LOANS_PER_TASK = 20_000
 
 
+def dataset(build: Callable[["LoanBook"], DataFrame]) -> cached_property:
+    """Declare a dataset of the book: a plan that is built once, unless a frame of that name is given."""
+
+    @wraps(build)
+    def given_or_built(book: "LoanBook") -> DataFrame:
+        return book.given[build.__name__] if build.__name__ in book.given else build(book)
+
+    return cached_property(given_or_built)
+
+
 @dataclass(frozen=True, eq=False)
 class LoanBook:
     """One run over one set of sources. The roll covers the days before ``run_date``.
 
-    Datasets are lazy plans. A ``given_`` frame takes the place of the dataset of that name, which is how
-    a job builds on a table that it has stored, or on corrected closing dates.
+    ``partner_bank`` decides the balance-sheet type. With ``single_charge_offs``, a charge-off known only
+    from the change log counts once, however often it was logged. Frames in ``given`` take the place of
+    the datasets of the same name, which is how a job builds on tables that are already stored.
     """
 
     sources: Sources
     run_date: date = DEFAULT_RUN_DATE
     partner_bank: str = DEFAULT_PARTNER_BANK
     single_charge_offs: bool = False
-    given_ledger: DataFrame | None = None
-    given_rate_history: DataFrame | None = None
-    given_loans: DataFrame | None = None
+    given: Mapping[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
     def of(cls, spark: SparkSession, source: "Source", run_date: date | None = None) -> Self:
@@ -49,21 +58,21 @@ class LoanBook:
 
     def over(self, sources: Sources, run_date: date | None = None) -> Self:
         """A book with the same settings that derives everything afresh from ``sources``."""
-        return type(self)(sources, run_date or self.run_date, self.partner_bank, self.single_charge_offs)
+        return replace(self, sources=sources, run_date=run_date or self.run_date, given={})
 
     def as_run_on(self, run_date: date) -> Self:
         """The book as an earlier run saw it, with only what was known when ``run_date`` began."""
         return self.over(self.sources.as_known(utc_midnight(run_date)), run_date)
 
     def using(self, **datasets: DataFrame) -> Self:
-        """This book with some of ``ledger``, ``rate_history`` and ``loans`` given."""
-        return replace(self, **{f"given_{name}": rows for name, rows in datasets.items()})
+        """This book with some datasets given."""
+        return replace(self, given={**self.given, **datasets})
 
     def staging(self, *names: str) -> Self:
-        """This book with the named datasets computed once, for a plan that reads them several times."""
+        """This book with the named datasets computed now, in that order, for queries that share them."""
         book = self
         for name in names:
-            if getattr(book, f"given_{name}") is None:
+            if name not in book.given:
                 book = book.using(**{name: stage(getattr(book, name), name)})
         return book
 
@@ -72,23 +81,22 @@ class LoanBook:
         """The day before the run date, on which current positions are taken, as a SQL constant."""
         return date_literal(self.run_date - timedelta(days=1))
 
-    @cached_property
+    @property
     def calendar(self) -> Calendar:
         """The days that the run covers."""
-        return Calendar.of_table(self.sources["calendar"].where(f"calendar_date <= {self.report_day}"))
+        return self.sources.calendar.before(self.run_date)
 
-    @cached_property
+    @property
     def tasks(self) -> int:
         """How many tasks share the work that multiplies rows."""
-        loans = self.sources["loan_account"].count()
-        return max(self.sources.spark.sparkContext.defaultParallelism, ceil(loans / LOANS_PER_TASK))
+        return max(self.sources.spark.sparkContext.defaultParallelism, ceil(self.sources.loan_count / LOANS_PER_TASK))
 
-    @cached_property
+    @dataset
     def lookup(self) -> DataFrame:
         """Branches, products and advertising methods."""
         return self.sources.lookup("loan_lookup")
 
-    @cached_property
+    @dataset
     def accounts(self) -> DataFrame:
         """The rows of ``loan_account`` that the mart covers."""
         return dimension.in_scope(self.sources["loan_account"], self.run_date)
@@ -109,94 +117,109 @@ class LoanBook:
         """Rows of ``loan_account`` with their application, bank, balance-sheet type and risk segment."""
         return dimension.with_risk_segment(self.with_bs_type(self.with_application(accounts)))
 
-    @cached_property
+    @dataset
     def risk_segments(self) -> DataFrame:
         """The risk segment of each loan that the mart covers."""
         return dimension.published(self.with_risk(self.accounts), "loan_id", "app_risk_segment")
 
-    @cached_property
+    @dataset
     def loans(self) -> DataFrame:
         """The loans in the roll, with their first day, closing date and contract rate."""
-        if self.given_loans is not None:
-            return self.given_loans
         disbursals, snapshots = self.sources["disbursal_transaction"], self.sources["snapshot_loan_account"]
         return spine.funded_loans(self.accounts, disbursals, snapshots, self.calendar)
 
-    @cached_property
+    @dataset
     def servicing_events(self) -> DataFrame:
         """Adjustments, charge-offs and waivers, weighted by ``copies``."""
         other, history = self.sources["other_transaction"], self.sources["account_history"]
         return ledger.weighted_servicing_events(other, history, self.single_charge_offs)
 
-    @cached_property
+    @dataset
     def movements(self) -> DataFrame:
         """Every movement of money."""
         payments, disbursals = self.sources["payment_transaction"], self.sources["disbursal_transaction"]
         return ledger.movements(payments, self.servicing_events, disbursals)
 
-    @cached_property
+    @dataset
     def ledger(self) -> DataFrame:
         """The daily ledger."""
-        return ledger.daily_ledger(self.movements) if self.given_ledger is None else self.given_ledger
+        return ledger.daily_ledger(self.movements)
+
+    @dataset
+    def bookings(self) -> DataFrame:
+        """The daily ledger in cents."""
+        return ledger.as_bookings(self.ledger) if "ledger" in self.given else ledger.daily_bookings(self.movements)
 
-    @cached_property
+    @dataset
     def rate_changes(self) -> DataFrame:
         """Net rate changes, classified and dated against the ledger."""
         changes = rates.net_changes(change_log.rate_edits(self.sources["account_history"]))
-        return rates.classify_changes(changes, rates.eves(self.sources["repayment_schedule"]), self.ledger)
+        return rates.classify_changes(changes, rates.eves(self.sources["repayment_schedule"]), self.bookings)
 
-    @cached_property
+    @dataset
     def rate_history(self) -> DataFrame:
         """The intervals in which each rate was in force."""
-        return rates.rate_intervals(self.rate_changes) if self.given_rate_history is None else self.given_rate_history
+        return rates.rate_intervals(self.rate_changes)
 
-    @cached_property
+    @dataset
     def instalments(self) -> DataFrame:
         """The latest version of every instalment."""
         return delinquency.instalments(self.sources["repayment_schedule"])
 
-    @cached_property
+    @dataset
     def periods(self) -> DataFrame:
         """Numbered billing periods."""
         return delinquency.periods(self.instalments)
 
-    @cached_property
+    @dataset
     def progress(self) -> DataFrame:
-        """Stretches of what is due and paid within the running period."""
+        """Stretches of what is due and paid within the running period, in cents."""
         paid = delinquency.daily_payments(self.sources["payment_transaction"])
         return delinquency.progress_stretches(self.loans, self.periods, paid, self.calendar, self.tasks)
 
-    @cached_property
+    @dataset
     def verdicts(self) -> DataFrame:
         """The periods that have days in the roll, judged paid or missed."""
         return delinquency.verdicts(self.progress)
 
-    @cached_property
+    @dataset
+    def open_verdicts(self) -> DataFrame:
+        """The verdicts without the many periods that begin after a loan's close, which no status depends on."""
+        return delinquency.verdicts(self.progress.where("NOT after_close"))
+
+    @dataset
     def standing(self) -> DataFrame:
         """The days on which a loan falls behind or catches up, as timeline states."""
-        return delinquency.standing_states(delinquency.turning_points(self.verdicts))
+        return delinquency.standing_states(delinquency.turning_points(self.open_verdicts))
+
+    @dataset
+    def roll(self) -> DataFrame:
+        """The whole roll as stretches. Once it is staged, every report reads its stretches from there."""
+        return self.stretches(interest=True, status=True)
 
     def lives(self, **aggregates: str) -> DataFrame:
         """One row per rolled loan with its event dates, lifetime totals and any further ledger ``aggregates``."""
         return endings.loan_lives(self.loans, self.ledger, self.calendar, **aggregates)
 
     def booked(self, *states: DataFrame) -> DataFrame:
-        """Stretches of the amounts as booked, before any plug."""
-        return booked_stretches(self.loans, self.ledger, self.calendar, self.tasks, states)
+        """Stretches of the amounts as booked, before any plug, in cents."""
+        return booked_stretches(self.loans, self.bookings, self.calendar, self.tasks, states)
 
     def stretches(self, *, interest: bool = False, status: bool = False) -> DataFrame:
-        """The roll as stretches. Interest and status each need more sources, so they come on request."""
-        states = []
-        if interest:
-            states.append(rate_states(self.rate_history))
+        """The roll's principal as stretches. Interest and status each need more sources, so they come on request."""
+        if "roll" in self.given:
+            return self.given["roll"]
+        # Rates are dated against the ledger, which would otherwise be built from the sources twice.
+        book = self.staging("bookings") if interest and "ledger" not in self.given else self
+        states = [rate_states(book.rate_history)] if interest else []
         if status:
-            states.append(self.standing)
-        rows = with_booked_amounts(with_principal(self.booked(*states)))
+            states.append(book.standing)
+        rows = with_principal(book.booked(*states))
         if interest:
             rows = with_interest(rows, self.calendar)
         if status:
             rows = delinquency.with_status(rows, self.calendar)
-        return rows
+        return roll.finished(rows)
 
 
 Source = str | LoanBook

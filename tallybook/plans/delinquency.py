@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.functions.frames import project, summarize
+from tallybook.functions.frames import derive, project, summarize
+from tallybook.functions.money import in_currency
 from tallybook.mart import delinquency, roll
 from tallybook.plans.book import LoanBook, Source
 
@@ -22,8 +23,8 @@ def loan_first_dates(spark: SparkSession, source: Source) -> DataFrame:
 
 def period_payment_progress(spark: SparkSession, source: Source) -> DataFrame:
     """For every loan-day, how much of the running instalment is due and how much has been paid."""
-    progress = LoanBook.of(spark, source).progress
-    return roll.daily(progress, "pmt_number", "tot_pmt", "cumm_tot_pmt", "cumm_schd_pmt_amt", "paid_in_full_flag")
+    amounts = in_currency("tot_pmt", "cumm_tot_pmt", "cumm_schd_pmt_amt")
+    return roll.daily(derive(LoanBook.of(spark, source).progress, **amounts), "pmt_number", *amounts, "paid_in_full_flag")
 
 
 def instalment_verdicts(spark: SparkSession, source: Source) -> DataFrame:

@@ -12,7 +12,7 @@ from tallybook.plans.book import LoanBook, Source
 def build_loan_dimension(spark: SparkSession, source: Source, run_date: date | None = None) -> DataFrame:
     """The 28-column dimension for the loans of the five years before ``run_date``."""
     book = LoanBook.of(spark, source, run_date)
-    segmented = dimension.with_subtype(book.with_risk(book.accounts), book.lookup)
+    segmented = dimension.with_subtype(book.with_risk(dimension.with_legal_entity(book.accounts, book.lookup)), book.lookup)
     return dimension.published(dimension.with_customer(segmented, book.sources["contact"]))
 
 

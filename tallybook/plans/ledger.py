@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.functions.frames import project
+from tallybook.functions.frames import derive, project
 from tallybook.functions.money import as_total
 from tallybook.mart import change_log, endings, ledger
 from tallybook.operators.skew import repeat_rows
@@ -46,8 +46,10 @@ def cleared_disbursals(spark: SparkSession, source: Source) -> DataFrame:
 
 def ledger_movements(spark: SparkSession, source: Source) -> DataFrame:
     """The lines behind the ledger's sums, for tracing a figure back to the kind of transaction it came from."""
+    sources = LoanBook.of(spark, source).sources
+    events = derive(servicing_events(spark, source), copies="1L")
     return project(
-        LoanBook.of(spark, source).movements,
+        ledger.movements(sources["payment_transaction"], events, sources["disbursal_transaction"]),
         *ledger.LEDGER_KEY,
         "tran_type",
         bankruptcy_flag="coalesce(bankruptcy_flag, 0)",

@@ -87,7 +87,7 @@ def first_payment_miss_rates(spark: SparkSession, source: Source) -> DataFrame:
     book = LoanBook.of(spark, source)
     segments = dimension.with_subtype(book.with_application(book.accounts), book.lookup)
     first_instalments = (
-        book.verdicts.where("pmt_number = 1")
+        book.open_verdicts.where("pmt_number = 1")
         .join(book.lives(), "loan_id")
         .where(endings.is_rolled("end_dt", book.calendar))
         .join(project(segments, "loan_id", "loan_type_sub", "channel"), "loan_id")

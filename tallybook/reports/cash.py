@@ -11,7 +11,7 @@ from tallybook.plans.book import LoanBook, Source
 
 def billed_periods(book: LoanBook) -> DataFrame:
     """The judged periods that asked for money and fell due while their loan was open."""
-    periods = book.verdicts.where("schd_pmt_amt > 0")
+    periods = book.open_verdicts.where("schd_pmt_amt > 0")
     return periods.join(book.lives(), "loan_id").where(endings.is_open("end_dt", book.calendar))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.dates import month_of, months_apart
 from tallybook.functions.frames import ALL_ROWS, SO_FAR, derive, over, project, summarize
-from tallybook.functions.money import total
+from tallybook.functions.money import from_cents, total
 from tallybook.mart import roll
 from tallybook.mart.endings import CHARGE_OFF, FINAL_STATUSES
 from tallybook.plans.book import LoanBook, Source
@@ -47,8 +47,8 @@ def recovery_curves(spark: SparkSession, source: Source) -> DataFrame:
     loan_months = summarize(
         roll.by_month(written_off),
         ["loan_id", f"{month_of(CHARGE_OFF.day)} AS cohort", "month_start"],
-        lost=f"max({CHARGE_OFF.principal_plug})",
-        recovered="sum(prin_recovery_pmt + int_recovery_pmt)",
+        lost=from_cents(f"max({CHARGE_OFF.principal_plug})"),
+        recovered=from_cents("sum(prin_recovery_pmt + int_recovery_pmt)"),
     )
     months = summarize(
         loan_months,

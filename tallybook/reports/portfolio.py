@@ -22,7 +22,7 @@ def portfolio_daily_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Per day: open and past-due loans, flows, closing principal with its 30-day mean, and interest earned."""
     amounts = ("grs_disb_amt", "prin_pmt", "prin_chrg_off", "prin_end_bal")
     levels = add_up(
-        LoanBook.of(spark, source).stretches(interest=True, status=True),
+        LoanBook.of(spark, source).roll,
         [],
         open_loans=f"int({OPEN_STATUS})",
         past_due_loans="int(status = 'PAST DUE')",

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
+from itertools import pairwise
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -27,7 +28,7 @@ class Span:
 class Calendar:
     """The days that a run covers. Days missing from the calendar table are missing from the roll too.
 
-    Methods that take ``day`` take and return SQL expressions.
+    Days given as text, and all results that are text, are SQL expressions.
     """
 
     spans: tuple[Span, ...]
@@ -48,6 +49,11 @@ class Calendar:
                 spans.append(Span(day, day, days_in_year, index))
         return cls(tuple(spans))
 
+    def before(self, day: date) -> Self:
+        """The calendar without ``day`` and all that follows it."""
+        kept = (span for span in self.spans if span.first < day)
+        return type(self)(tuple(replace(span, last=min(span.last, day - ONE_DAY)) for span in kept))
+
     @property
     def last_day(self) -> str:
         """The last day covered, normally the day before the run date."""
@@ -61,6 +67,8 @@ class Calendar:
 
     def contains(self, day: str) -> str:
         """Whether ``day`` is covered."""
+        if self.spans and all(span.last + ONE_DAY == following.first for span, following in pairwise(self.spans)):
+            return f"({day} >= {date_literal(self.spans[0].first)} AND {day} <= {self.last_day})"
         return self._by_span(day, lambda span: f"{day} >= {date_literal(span.first)}", "false")
 
     def on_or_after(self, day: str) -> str:

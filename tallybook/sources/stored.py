@@ -16,6 +16,7 @@ from pyspark.sql.types import BooleanType, StructType
 
 from tallybook.functions.dates import month_of
 from tallybook.functions.frames import derive, join_null_safe, over, project, stack
+from tallybook.functions.money import as_amount, as_total
 from tallybook.functions.text import one_of
 from tallybook.session import session_settings
 from tallybook.sources.files import Folder
@@ -35,13 +36,16 @@ class StoredTable:
     """The table in folder ``path``.
 
     `merge` needs a ``key``. With ``dated_by``, the table is partitioned by that column's month, which
-    may be used in the key as `MONTH`. A write's ``label`` records what it completed, such as a run date.
+    may be used in the key as `MONTH`. The ``narrowed`` money columns are read as decimal(28,2) but filed
+    as decimal(18,2), which Parquet packs as integers, at half the time and size. A write's ``label``
+    records what it completed, such as a run date.
     """
 
     spark: SparkSession
     path: str
     key: tuple[str, ...] = ()
     dated_by: str | None = None
+    narrowed: tuple[str, ...] = ()
 
     @property
     def name(self) -> str:
@@ -73,7 +77,8 @@ class StoredTable:
             else:
                 whole.append(rows)
         rows = self._amended(whole, stack(*changes)) if changes else stack(*whole)
-        return rows.drop(DELETED, MONTH) if self.dated_by and not with_month else rows.drop(DELETED)
+        hidden = [DELETED, MONTH] if self.dated_by and not with_month else [DELETED]
+        return derive(rows, **{column: as_total(column) for column in self.narrowed}).drop(*hidden)
 
     def replace(self, rows: DataFrame, label: Label | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -126,6 +131,7 @@ class StoredTable:
     def _add_layer(self, rows: DataFrame, kept: list[dict], label: Label | None, is_change: bool = False) -> None:
         number = self._version()["number"] + 1
         folder = f"layer-{number:010d}-{uuid4().hex}"
+        rows = derive(rows, **{column: as_amount(column) for column in self.narrowed})
         writer = rows.write.partitionBy(MONTH) if self.dated_by and not is_change else rows.write
         with session_settings(self.spark, UNSORTED_MONTHS):
             writer.parquet(f"{self.path}/{folder}")

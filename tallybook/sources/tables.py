@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tallybook.functions.dates import date_literal, instant_literal
 from tallybook.functions.frames import derive, join_null_safe
+from tallybook.sources.calendar import Calendar
 from tallybook.sources.files import Folder
 from tallybook.sources.schemas import SOURCE_SCHEMAS
 
@@ -35,6 +37,16 @@ class Sources:
             rows = view(rows)
         return rows
 
+    @cached_property
+    def calendar(self) -> Calendar:
+        """The finance calendar."""
+        return Calendar.of_table(self["calendar"])
+
+    @cached_property
+    def loan_count(self) -> int:
+        """The number of accounts, by which jobs size their work."""
+        return self["loan_account"].count()
+
     def lookup(self, table: str) -> DataFrame:
         """A lookup table, broadcast if its files are small and otherwise left to a shuffle join."""
         small = Folder(self.spark, self.path(table)).size_in_bytes() <= BROADCAST_LIMIT_BYTES
@@ -93,3 +105,18 @@ class Sources:
             for column, data_type in declared.items()
             if stored.get(column) != data_type
         ]
+
+
+class CatalogSources(Sources):
+    """The source tables in the catalog schema that ``location`` names, such as ``warehouse.servicing``."""
+
+    def lookup(self, table: str) -> DataFrame:
+        """A lookup table. Spark decides from the catalog's statistics whether to broadcast it."""
+        return self[table]
+
+    def _read(self, table: str) -> DataFrame:
+        return self.spark.table(f"{self.location}.{table}").to(StructType.fromDDL(SOURCE_SCHEMAS[table]))
+
+    def _stored_types(self, table: str) -> dict[str, str] | None:
+        name = f"{self.location}.{table}"
+        return dict(self.spark.table(name).dtypes) if self.spark.catalog.tableExists(name) else None
