@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.functions.frames import derive, summarize
 from tallybook.functions.text import one_of
+from tallybook.operators.skew import frequent_keys
 from tallybook.plans.book import LoanBook, Source
 
 
@@ -14,7 +15,6 @@ def approx_busiest_accounts(spark: SparkSession, source: Source, share: float =
     they are counted, so the log's other accounts are never shuffled.
     """
     edits = LoanBook.of(spark, source).sources["account_history"].select("loan_id")
-    candidates = edits.freqItems(["loan_id"], share / 2).first()[0]
-    busy = edits.where(one_of("loan_id", *candidates) if candidates else "false")
+    busy = edits.where(one_of("loan_id", *frequent_keys(edits, "loan_id", share / 2)))
     counted = derive(summarize(busy, ["loan_id"], edit_count="count(*)"), total_rows=f"{edits.count()}L")
     return counted.where(f"edit_count >= total_rows * {share}")

@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.functions.frames import derive, project, summarize
+from tallybook.functions.frames import derive, project, stack, summarize
 from tallybook.functions.money import total
 from tallybook.mart import ledger
 from tallybook.operators.ordering import id_block, number_rows, with_previous
@@ -43,20 +43,23 @@ def principal_add_disbursal_match(spark: SparkSession, source: Source) -> DataFr
     sources = LoanBook.of(spark, source).sources
     same = ["loan_id", "txn_date", "txn_amt"]
     additions = sources["other_transaction"].where(f"txn_type = '{ledger.PRINCIPAL_ADDITION}' AND reversed IS NOT TRUE")
-    additions = project(additions, "txn_id", *same).distinct()
     payouts = project(
         ledger.paid_out(sources["disbursal_transaction"]),
-        "disbursal_id",
         "loan_id",
         txn_date="disbursal_date",
         txn_amt="disbursed_amt",
-    ).distinct()
-
-    def queued(rows: DataFrame, by: str) -> DataFrame:
-        return number_rows(rows.dropna(subset=same), same, [by], id_block(by)).drop("group_size")
-
-    pairs = queued(additions, "txn_id").join(queued(payouts, "disbursal_id"), [*same, "position"])
-    return additions.join(project(pairs, "txn_id", "disbursal_id"), "txn_id", "left")
+        id="disbursal_id",
+        is_payout="true",
+    )
+    postings = stack(project(additions, *same, id="txn_id", is_payout="false"), payouts.dropna())
+    queues = project(postings, "id", "is_payout", posting=f"struct({', '.join(same)})").distinct()
+    pairs = summarize(
+        number_rows(queues, ["posting", "is_payout"], ["id"], id_block("id")),
+        ["posting", "position"],
+        txn_id="max(if(is_payout, NULL, id))",
+        disbursal_id="max(if(is_payout, id, NULL))",
+    )
+    return project(pairs.where("txn_id IS NOT NULL"), "txn_id", "posting.*", "disbursal_id")
 
 
 def charge_off_overcounts(spark: SparkSession, source: Source) -> DataFrame:
@@ -66,7 +69,7 @@ def charge_off_overcounts(spark: SparkSession, source: Source) -> DataFrame:
     """
     events = replace(LoanBook.of(spark, source), single_charge_offs=False).servicing_events
     return summarize(
-        derive(events.where("copies > 1"), extra="copies - 1"),
+        derive(events.where(f"tran_type = '{ledger.CHARGE_OFF}' AND copies > 1"), extra="copies - 1"),
         ["loan_id"],
         extra_rows="sum(extra)",
         prin_overstated=total("prin_chrg_off * extra"),

@@ -8,6 +8,7 @@ from tallybook.functions.frames import derive, first_match, over, project, stack
 from tallybook.functions.money import as_total, totals
 from tallybook.mart import closures, endings
 from tallybook.mart.interest import rate_states
+from tallybook.mart.roll import on_last_day
 from tallybook.operators.stretches import DAY_COUNT, from_marks, overlay
 from tallybook.plans.book import LoanBook, Source
 
@@ -53,7 +54,7 @@ def roll_continuity_breaks(spark: SparkSession, source: Source) -> DataFrame:
     stretches = derive(
         LoanBook.of(spark, source).roll,
         prin_prior=prior("double(prin_end_bal)"),
-        int_prior=prior(f"int_end_bal + coalesce(int_charged, 0) * ({DAY_COUNT} - 1)"),
+        int_prior=prior(on_last_day("int_end_bal")),
     )
     balances = stretches.selectExpr(
         "loan_id",
@@ -91,8 +92,9 @@ def ledger_roll_tie_out(spark: SparkSession, source: Source) -> DataFrame:
 def rate_snapshot_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     """The snapshots whose recorded rate is not the roll's for that day, with where the roll got its rate."""
     book = LoanBook.of(spark, source)
+    recorded = book.sources["snapshot_loan_account"].join(book.loans, "loan_id")
     snapshots = project(
-        book.sources["snapshot_loan_account"].join(book.loans, "loan_id").where(endings.is_rolled("snapshot_dt", book.calendar)),
+        recorded.where(endings.is_rolled("snapshot_dt", book.calendar)),
         "loan_id",
         "int_rate_orig",
         from_dt="snapshot_dt",
@@ -137,7 +139,8 @@ def roll_restatements(spark: SparkSession, source: Source, earlier_run: date | N
     book = LoanBook.of(spark, source)
     earlier = book.as_run_on(earlier_run or (book.run_date - timedelta(days=1)).replace(day=1))
     # Days past due grow within a stretch, so the day that they count from is compared instead.
-    old, new = (derive(run.stretches(status=True), dpd_zero="if(dpd > 0, from_dt - dpd, NULL)") for run in (earlier, book))
+    dpd_zero = "if(dpd > 0, from_dt - dpd, NULL)"
+    old, new = (derive(run.stretches(status=True), dpd_zero=dpd_zero) for run in (earlier, book))
     watched = ["status", "dpd_zero", "prin_end_bal"]
     both = overlay("loan_id", watched, old=old, new=new)
     return summarize(

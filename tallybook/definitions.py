@@ -42,10 +42,11 @@ def definition(name: str, run_date: date = DEFAULT_RUN_DATE) -> str:
     return _AS_OF.sub(lambda match: _as_of(match[1], date.fromisoformat(match[2])), text)
 
 
-def needed_by(sql: str) -> list[str]:
+@cache
+def needed_by(sql: str) -> tuple[str, ...]:
     """The definitions that ``sql`` selects from, directly or not, each after those that it needs."""
-    direct = [name for name in _SELECTED_FROM.findall(sql) if name in _texts()]
-    return list(dict.fromkeys(needed for name in dict.fromkeys(direct) for needed in (*needed_by(_texts()[name]), name)))
+    direct = (name for name in _SELECTED_FROM.findall(sql) if name in _texts())
+    return tuple(dict.fromkeys(needed for name in direct for needed in (*needed_by(_texts()[name]), name)))
 
 
 def standalone(sql: str, run_date: date = DEFAULT_RUN_DATE) -> str:

@@ -40,6 +40,11 @@ def month_of(day: str) -> str:
     return f"trunc({day}, 'MM')"
 
 
+def month_number(day: str) -> str:
+    """A number that grows by 1 with each calendar month."""
+    return f"(year({day}) * 12 + month({day}))"
+
+
 def months_apart(earlier: str, later: str) -> str:
     """Calendar months from one date to another; 0 within the same month."""
-    return f"((year({later}) - year({earlier})) * 12 + month({later}) - month({earlier}))"
+    return f"({month_number(later)} - {month_number(earlier)})"

@@ -14,7 +14,7 @@ def quoted(text: str) -> str:
 
 def one_of(column: str, *choices: str) -> str:
     """Whether ``column`` is exactly one of ``choices``."""
-    return f"{column} IN ({', '.join(map(quoted, choices))})"
+    return f"{column} IN ({', '.join(map(quoted, choices))})" if choices else "false"
 
 
 def read_number(text: str) -> str:

@@ -5,6 +5,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybook.functions.dates import month_number
 from tallybook.functions.frames import derive
 from tallybook.functions.money import as_amount
 from tallybook.mart import roll
@@ -47,10 +48,11 @@ def roll_for_storage(monthly_stretches: DataFrame, tasks: int) -> DataFrame:
     and gives few, large files ordered by loan. Only stretches are shuffled and sorted for this.
     """
     slices = ceil(tasks / MONTH_LANES)
-    lane = f"(year({MONTH}) * 12 + month({MONTH})) % {MONTH_LANES}"
+    lane = f"{month_number(MONTH)} % {MONTH_LANES}"
+    task = f"int(pmod(xxhash64(loan_id), {slices}) * {MONTH_LANES} + {lane})"
     arranged = (
         derive(monthly_stretches, **{column: as_amount(column) for column in roll.ROLL_MONEY})
-        .repartitionById(MONTH_LANES * slices, F.expr(f"int(pmod(xxhash64(loan_id), {slices}) * {MONTH_LANES} + {lane})"))
+        .repartitionById(MONTH_LANES * slices, F.expr(task))
         .sortWithinPartitions(MONTH, "loan_id", "from_dt")
     )
     return roll.daily(arranged, *roll.ROLL_VALUES, MONTH)

@@ -67,7 +67,10 @@ def source_validation(spark: SparkSession, source: Source, target: str | None =
     names = ", ".join(f"'{name}'" for name in FEEDS[0].checks(calendar))
     all_checks = project(sizes, "*", check_name=f"explode(array({names}))", bad_rows="0L")
     return summarize(
-        stack(all_checks, quarantine), ["table_name", "check_name"], total_rows="max(total_rows)", bad_rows="sum(bad_rows)"
+        stack(all_checks, quarantine),
+        ["table_name", "check_name"],
+        total_rows="max(total_rows)",
+        bad_rows="sum(bad_rows)",
     )
 
 

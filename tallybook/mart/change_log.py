@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tallybook.functions.dates import local_date, utc_date
-from tallybook.functions.frames import derive, over, project, summarize
+from tallybook.functions.frames import derive, first_match, over, project, summarize
 from tallybook.functions.text import one_of, read_amount, read_date, read_number
 
 # The servicing system's names for the fields that the mart reads.
@@ -50,37 +50,41 @@ def waivers(history: DataFrame, zone: str = LENDER_TIME_ZONE) -> DataFrame:
     )
 
 
-def logged_charge_offs(history: DataFrame) -> DataFrame:
-    """Each charge-off date ever logged for a loan, with the loan's latest logged amounts.
+def logged_events(history: DataFrame) -> DataFrame:
+    """The waivers and charge-offs in the log, from one pass over it. A row stands for ``copies`` equal events.
 
-    The mart counts a date once for every time it was logged, and again for every bankruptcy filing
-    of the loan. That product is returned as the weight ``copies`` and not as rows.
+    Each charge-off date ever logged for a loan is an event, with the loan's latest logged amounts. The
+    mart counts it once for every time it was logged, and again for every bankruptcy filing of the loan.
     """
 
     def latest(field: str) -> str:
         return f"max(if(field = '{field}', struct({', '.join(EDIT_ORDER)}, amount), NULL))"
 
-    edits = derive(
-        edits_of(history, *CHARGE_OFF_FIELDS),
-        charge_off_date=f"if(field = '{CHARGE_OFF_DATE_FIELD}', {read_date('newvalue')}, NULL)",
-        amount=read_amount("newvalue"),
-    )
-    per_date = summarize(
+    is_waiver = f"field = '{WAIVER_FIELD}'"
+    dates = [
+        (is_waiver, local_date("createddate", LENDER_TIME_ZONE)),
+        (f"field = '{CHARGE_OFF_DATE_FIELD}'", read_date("newvalue")),
+    ]
+    edits = derive(edits_of(history, *LEDGER_FIELDS), event_dt=first_match(dates), amount=read_amount("newvalue"))
+    counted = summarize(
         edits,
-        ["loan_id", "charge_off_date"],
+        ["loan_id", "event_dt", f"if({is_waiver}, struct(event_dt, amount), NULL) AS waiver"],
         entries="count(*)",
         filings=f"count_if({IS_FILING})",
         principal=latest(CHARGE_OFF_PRINCIPAL_FIELD),
         interest=latest(CHARGE_OFF_INTEREST_FIELD),
     )
-    # Amounts and filings sit in the loan's one undated row, from which the dated rows take them.
-    shared = {column: f"max({column}) {over(['loan_id'])}" for column in ("filings", "principal", "interest")}
+    # Amounts and filings sit in the loan's one undated row, from which its charge-off dates take them.
+    # Each waiver is a group of its own.
+    shared = {name: f"max({name}) {over(['loan_id', 'waiver'])}" for name in ("filings", "principal", "interest")}
     return project(
-        derive(per_date, **shared).where("charge_off_date IS NOT NULL"),
+        derive(counted, **shared).where("event_dt IS NOT NULL"),
         "loan_id",
-        "charge_off_date",
-        prin_charge_off="principal.amount",
-        int_charge_off="interest.amount",
+        "event_dt",
+        is_charge_off="waiver IS NULL",
+        prin_chrg_off="if(waiver IS NULL, principal.amount, 0)",
+        int_chrg_off="if(waiver IS NULL, interest.amount, 0)",
+        int_waived="if(waiver IS NULL, 0, waiver.amount)",
         bankruptcy_flag="int(filings > 0)",
         copies="entries * greatest(filings, 1)",
     )

@@ -18,7 +18,7 @@ def settlements(booked: DataFrame, calendar: Calendar) -> DataFrame:
     loans = summarize(
         booked,
         ["loan_id", "first_dt", "loan_closed_dt", "total_grs_disb_amt"],
-        final_balance=from_cents(f"max({net_principal('total_')})"),
+        final_balance=from_cents("max(total_net_principal)"),
         clear_from=f"max(if({net_principal('cumm_')} > 0, to_dt + 1, first_dt))",
         ended_dt="max(if(from_dt IN (charge_off_date, refi_date), from_dt, NULL))",
         last_movement_dt=f"max(if({net_principal()} != 0, from_dt, NULL))",

@@ -136,7 +136,7 @@ def standing_intervals(turns: DataFrame) -> DataFrame:
 
 
 def standing_states(turns: DataFrame) -> DataFrame:
-    """Timeline states: whether the loan ``is_behind`` and ``since`` when, and the due day of a missed first instalment."""
+    """Timeline states: whether a loan ``is_behind``, ``since`` when, and the due day of a missed first instalment."""
 
     def state(day: str, is_behind: str = "NULL", since: str = "NULL", on_first_due: str = "NULL") -> str:
         return f"struct({day} AS from_dt, {is_behind} AS is_behind, {since} AS since, {on_first_due} AS on_first_due)"

@@ -9,11 +9,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tallybook.functions.frames import derive, first_match, summarize
-from tallybook.functions.money import as_total, total
-from tallybook.mart.ledger import LEDGER_AMOUNTS
+from tallybook.functions.money import as_total, in_currency
 from tallybook.mart.spine import LOAN_TERMS
 from tallybook.sources.calendar import Calendar
 
+ROLLED_AMOUNTS = (
+    "grs_disb_amt",
+    "prin_pmt",
+    "int_pmt",
+    "prin_bal_adj",
+    "prin_refi",
+    "int_refi",
+    "prin_chrg_off",
+    "int_chrg_off",
+    "prin_recovery_pmt",
+    "int_recovery_pmt",
+    "int_reschd_adj",
+)
 PRINCIPAL_REDUCTIONS = ("prin_pmt", "prin_bal_adj", "prin_refi", "prin_chrg_off")
 INTEREST_REDUCTIONS = ("int_pmt", "int_chrg_off", "int_refi", "int_reschd_adj")
 
@@ -23,6 +35,14 @@ def net_principal(prefix: str = "") -> str:
     return "(" + " - ".join(prefix + amount for amount in ("grs_disb_amt", *PRINCIPAL_REDUCTIONS)) + ")"
 
 
+# What is summed over a loan's life, under the names that the sums go by.
+LIFETIME_TOTALS = {
+    **{f"total_{amount}": amount for amount in ROLLED_AMOUNTS},
+    "total_net_principal": net_principal(),
+    "total_int_cleared": " + ".join(INTEREST_REDUCTIONS),
+}
+
+
 @dataclass(frozen=True)
 class Ending:
     """One way for a loan to end: its name, and the columns that hold its date and its booked amounts."""
@@ -40,12 +60,12 @@ class Ending:
     @property
     def principal_plug(self) -> str:
         """The booked principal plus all that would otherwise stay on the loan."""
-        return f"(total_{self.principal} + {net_principal('total_')})"
+        return f"(total_{self.principal} + total_net_principal)"
 
     @property
     def interest_step(self) -> str:
         """Minus the interest cleared in other ways; with the interest accrued, it gives the interest plug."""
-        return "(-" + " - ".join(f"total_{other}" for other in INTEREST_REDUCTIONS if other != self.interest) + ")"
+        return f"(total_{self.interest} - total_int_cleared)"
 
 
 CHARGE_OFF = Ending("CHARGE OFF", "charge_off_date", "prin_chrg_off", "int_chrg_off")
@@ -60,7 +80,7 @@ EVENT_DATES = {
 }
 
 # The last payment of a closed loan is its payoff, unless it was both charged off and refinanced.
-PAYOFF_DATE = "if(loan_closed_dt IS NULL OR (charge_off_date IS NOT NULL AND refi_date IS NOT NULL), NULL, max_pmt_date)"
+PAYOFF_DATE = "if(isnull(loan_closed_dt) OR (isnotnull(charge_off_date) AND isnotnull(refi_date)), NULL, max_pmt_date)"
 
 # The statuses of a finished loan, by priority, with the date from which each applies.
 FINAL_STATUSES = {"WRITTEN OFF": "charge_off_date", "REFINANCED": "refi_date", "PAID OFF": "loan_closed_dt"}
@@ -91,19 +111,20 @@ def event_dates(ledger: DataFrame) -> DataFrame:
     return summarize(ledger, ["loan_id"], **{name: f"max({day})" for name, day in EVENT_DATES.items()})
 
 
-def loan_lives(loans: DataFrame, ledger: DataFrame, calendar: Calendar, **aggregates: str) -> DataFrame:
+def loan_lives(loans: DataFrame, bookings: DataFrame, calendar: Calendar, **aggregates: str) -> DataFrame:
     """One row per rolled loan: its terms, event dates and the ``total_`` of each amount that reaches the roll.
 
-    Further ``aggregates`` see the loan's ledger rows, of which those that reach the roll are ``counted``.
+    Further ``aggregates`` see the loan's ledger rows in cents; those that reach the roll are ``counted``.
     """
+    sums = {name: f"sum(if(counted, {amount}, 0))" for name, amount in LIFETIME_TOTALS.items()}
     lives = summarize(
-        derive(loans.join(ledger, "loan_id", "left"), counted=reaches_roll(calendar)),
+        derive(loans.join(bookings, "loan_id"), counted=reaches_roll(calendar)),
         ["loan_id", *LOAN_TERMS],
         **{name: f"max({day})" for name, day in EVENT_DATES.items()},
-        **{f"total_{amount}": total(f"if(counted, {amount}, NULL)") for amount in LEDGER_AMOUNTS},
+        **sums,
         **aggregates,
     )
-    return derive(lives, payoff_date=PAYOFF_DATE)
+    return derive(lives, payoff_date=PAYOFF_DATE, **in_currency(*sums))
 
 
 def plugs(lives: DataFrame) -> DataFrame:

@@ -44,7 +44,8 @@ def with_accrual(stretches: DataFrame) -> DataFrame:
     """
     # Adding 0 turns the -0.0 of a negative balance on a day without accrual into 0.0.
     charge = "(prin_beg_bal / 100 * curr_daily_int_rate * loan_ammort_flag + 0D)"
-    before, lifetime = (f"sum(stretch_interest) {over(['loan_id'], ['from_dt'], rows)}" for rows in (EARLIER_ROWS, ALL_ROWS))
+    before = f"sum(stretch_interest) {over(['loan_id'], ['from_dt'], EARLIER_ROWS)}"
+    lifetime = f"sum(stretch_interest) {over(['loan_id'], ['from_dt'], ALL_ROWS)}"
     return derive(stretches, int_charged=charge, stretch_interest=f"{charge} * {DAY_COUNT}").transform(
         derive, cumm_int_charged=f"coalesce({before} + int_charged, {before}, int_charged)", total_int_charged=lifetime
     )

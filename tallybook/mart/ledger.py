@@ -127,40 +127,18 @@ def weighted_servicing_events(other: DataFrame, history: DataFrame, single_charg
     counts once, however often it or a bankruptcy was logged.
     """
     posted = kept_transactions(other)
-    charged_off = posted.where("greatest(prin_chrg_off, int_chrg_off) > 0").select("loan_id").distinct()
-    logged = project(
-        change_log.logged_charge_offs(history).join(charged_off, "loan_id", "left_anti"),
-        "loan_id",
-        "bankruptcy_flag",
-        copies="1L" if single_charge_offs else "copies",
-        loan_transaction_date="charge_off_date",
-        tran_type=f"'{CHARGE_OFF}'",
-        prin_chrg_off="prin_charge_off",
-        int_chrg_off="int_charge_off",
-    )
-    waived = project(
-        change_log.waivers(history),
-        "loan_id",
-        "int_waived",
-        loan_transaction_date="interest_waived_date",
-        tran_type="'Interest Waived'",
+    charged_off = project(posted.where("greatest(prin_chrg_off, int_chrg_off) > 0"), "loan_id", is_charge_off="true")
+    logged = derive(
+        change_log.logged_events(history).join(charged_off.distinct(), ["loan_id", "is_charge_off"], "left_anti"),
+        loan_transaction_date="event_dt",
+        revs_flag="0",
+        prin_bal_adj=as_amount("0"),
+        int_reschd_adj=as_amount("0"),
+        tran_type=f"if(is_charge_off, '{CHARGE_OFF}', 'Interest Waived')",
+        copies="if(is_charge_off, 1, copies)" if single_charge_offs else "copies",
     )
-    return stack(*map(_as_servicing_event, (posted, logged, waived)))
-
-
-def _as_servicing_event(events: DataFrame) -> DataFrame:
-    """Give ``events`` the common layout. What a kind of event lacks is 0; its own nulls stay."""
-    defaults = {
-        "loan_reversal_date": "date(NULL)",
-        "revs_flag": "0",
-        "bankruptcy_flag": "0",
-        "tran_type": "string(NULL)",
-        **dict.fromkeys(SERVICING_AMOUNTS, as_amount("0")),
-        "copies": "1L",
-    }
-    present = set(events.columns)
-    columns = {name: name if name in present else default for name, default in defaults.items()}
-    return project(events, "loan_id", "loan_transaction_date", **columns)
+    events = stack(derive(posted, bankruptcy_flag="0", int_waived=as_amount("0"), copies="1L"), logged)
+    return project(events, *LEDGER_KEY, "bankruptcy_flag", "tran_type", *SERVICING_AMOUNTS, "copies")
 
 
 def movements(payments: DataFrame, weighted_events: DataFrame, disbursals: DataFrame) -> DataFrame:
@@ -186,7 +164,8 @@ def daily_ledger(all_movements: DataFrame) -> DataFrame:
 
 def daily_bookings(all_movements: DataFrame) -> DataFrame:
     """The daily ledger's amounts in cents, as the roll reads them."""
-    return summarize(all_movements, LEDGER_KEY, **{name: f"coalesce(sum({to_cents(name)}), 0)" for name in LEDGER_AMOUNTS})
+    sums = {name: f"coalesce(sum({to_cents(name)}), 0)" for name in LEDGER_AMOUNTS}
+    return summarize(all_movements, LEDGER_KEY, **sums)
 
 
 def as_bookings(ledger: DataFrame) -> DataFrame:

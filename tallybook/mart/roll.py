@@ -62,6 +62,11 @@ def on_day(stretches: DataFrame, day: str) -> DataFrame:
     return series.on_day(stretches, day, DAILY_STEPS)
 
 
+def on_last_day(column: str) -> str:
+    """The value of a growing column on the last day of its stretch."""
+    return f"({column} + datediff(to_dt, from_dt) * {DAILY_STEPS[column]})"
+
+
 def by_month(stretches: DataFrame) -> DataFrame:
     """The same days as stretches that each lie within one month, ``month_start``."""
     return series.split_by_month(stretches, DAILY_STEPS)

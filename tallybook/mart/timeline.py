@@ -11,27 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallybook.functions.frames import ALL_ROWS, SO_FAR, derive, over, project, stack
-from tallybook.mart.endings import EVENT_DATES, PAYOFF_DATE, is_rolled
+from tallybook.mart.endings import EVENT_DATES, LIFETIME_TOTALS, PAYOFF_DATE, ROLLED_AMOUNTS, is_rolled
 from tallybook.mart.interest import ACTUAL_YEAR_START
 from tallybook.mart.spine import LOAN_TERMS, lifetime_flags, loan_marks
 from tallybook.operators.stretches import from_marks, split_first_day
 from tallybook.sources.calendar import Calendar
 
-DAILY_AMOUNTS = (
-    "grs_disb_amt",
-    "net_disb_amt",
-    "prin_pmt",
-    "int_pmt",
-    "prin_bal_adj",
-    "prin_refi",
-    "int_refi",
-    "prin_chrg_off",
-    "int_chrg_off",
-    "prin_recovery_pmt",
-    "int_recovery_pmt",
-    "int_reschd_adj",
-)
-RUNNING_AMOUNTS = tuple(amount for amount in DAILY_AMOUNTS if amount != "net_disb_amt")
+# The net payout is shown beside the gross one, but not totalled.
+DAILY_AMOUNTS = ("grs_disb_amt", "net_disb_amt", *ROLLED_AMOUNTS[1:])
 
 # Days on which a flag, the status or the day count changes without any transaction.
 MILESTONES = ("loan_start_dt + 1", "loan_closed_dt", "loan_closed_dt + 1", ACTUAL_YEAR_START)
@@ -66,12 +53,13 @@ def booked_stretches(
     ).where(is_rolled("from_dt", calendar))
 
     to_date, lifetime = (over(["loan_id"], ["from_dt"], frame) for frame in (SO_FAR, ALL_ROWS))
+    filled = derive(
+        stretches, payoff_date=PAYOFF_DATE, **{amount: f"coalesce({amount}, 0)" for amount in DAILY_AMOUNTS}
+    )
     summed = derive(
-        stretches,
-        payoff_date=PAYOFF_DATE,
-        **{amount: f"coalesce({amount}, 0)" for amount in DAILY_AMOUNTS},
-        **{f"cumm_{amount}": f"coalesce(sum({amount}) {to_date}, 0)" for amount in RUNNING_AMOUNTS},
-        **{f"total_{amount}": f"coalesce(sum({amount}) {lifetime}, 0)" for amount in RUNNING_AMOUNTS},
+        filled,
+        **{f"cumm_{amount}": f"sum({amount}) {to_date}" for amount in ROLLED_AMOUNTS},
+        **{name: f"sum({amount}) {lifetime}" for name, amount in LIFETIME_TOTALS.items()},
     )
     return derive(
         split_first_day(summed, "precedence > 0", DAILY_AMOUNTS),

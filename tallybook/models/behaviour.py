@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.functions.frames import ALL_ROWS, SO_FAR, derive, over, project, summarize
-from tallybook.functions.money import as_total, total
+from tallybook.functions.money import as_total, from_cents
 from tallybook.mart import change_log, endings
 from tallybook.plans.book import LoanBook, Source
 from tallybook.reports.cash import billed_periods
 from tallybook.sources.scratch import stage
 
 MIN_PERIODS = 3
+K_MEANS_ATTEMPTS = 3
 PAYER_SHARES = {
     "miss_share": "paid_in_full_flag = 0",
     "early_share": "paid_in_full_flag = 1 AND event_dt < end_dt",
@@ -27,16 +28,20 @@ def payer_behaviour_clusters(spark: SparkSession, source: Source, kinds: int = 4
     """Group loans with at least three judged instalments by how often they miss, pay early and overpay.
 
     Many loans share the same three figures, so k-means runs on the distinct points, weighted by their loans.
+    It can settle in a poor optimum, so the best of a few starts is kept.
     """
     judged = billed_periods(LoanBook.of(spark, source)).where("paid_in_full_flag IS NOT NULL")
     shares = {name: f"count_if({applies}) / count(*)" for name, applies in PAYER_SHARES.items()}
-    payers = stage(summarize(judged, ["loan_id"], **shares, periods="count(*)").where(f"periods >= {MIN_PERIODS}"), "payers")
-    if payers.isEmpty():
+    loans = summarize(judged, ["loan_id"], **shares, periods="count(*)")
+    payers = stage(loans.where(f"periods >= {MIN_PERIODS}"), "payers")
+    position = array_to_vector(F.array(*PAYER_SHARES))
+    points = stage(summarize(payers, PAYER_SHARES, loans="count(*)"), "points").withColumn("features", position)
+    if points.count() < 2:
         return project(payers, "loan_id", *PAYER_SHARES, cluster_id="0")
 
-    position = array_to_vector(F.array(*PAYER_SHARES))
-    points = summarize(payers, PAYER_SHARES, loans="count(*)").withColumn("features", position)
-    model = KMeans(k=kinds, weightCol="loans", predictionCol="cluster_id", maxIter=100, seed=seed).fit(points)
+    k_means = KMeans(k=kinds, weightCol="loans", predictionCol="cluster_id", maxIter=100, tol=1e-3)
+    attempts = [k_means.fit(points, {k_means.seed: seed + attempt}) for attempt in range(K_MEANS_ATTEMPTS)]
+    model = min(attempts, key=lambda attempt: attempt.summary.trainingCost)
     return project(model.transform(payers.withColumn("features", position)), "loan_id", *PAYER_SHARES, "cluster_id")
 
 
@@ -51,14 +56,14 @@ def unusual_loan_scores(spark: SparkSession, source: Source) -> DataFrame:
     lives = book.lives(
         reversals="count_if(revs_flag = 1)",
         adjustments="count_if(counted AND (prin_bal_adj != 0 OR int_reschd_adj != 0 OR int_waived != 0))",
-        adjusted_amt=total("if(counted, abs(prin_bal_adj) + abs(int_reschd_adj) + abs(int_waived), NULL)"),
+        adjusted_amt=from_cents("sum(if(counted, abs(prin_bal_adj) + abs(int_reschd_adj) + abs(int_waived), 0))"),
     )
     edits = summarize(change_log.rate_edits(book.sources["account_history"]), ["loan_id"], rate_edits="count(*)")
     has_ended = f"coalesce({', '.join(ending.day for ending in endings.ENDINGS)}) IS NOT NULL"
     signals = derive(
         lives.join(edits, "loan_id", "left"),
         rate_edits="coalesce(rate_edits, 0)",
-        plug_amt=as_total(f"if({has_ended}, abs({endings.net_principal('total_')}), 0)"),
+        plug_amt=as_total(f"if({has_ended}, abs(total_net_principal), 0)"),
     )
     return with_rarity(stage(project(signals, "loan_id", *SIGNALS), "signals"), SIGNALS)
 

@@ -82,7 +82,8 @@ def instalment_miss_model(spark: SparkSession, source: Source, model_dir: str |
     )
     examples = (
         records.join(book.lives(), "loan_id")
-        .where(f"label IS NOT NULL AND end_dt <= {book.report_day} AND {endings.is_open('start_dt - 1', book.calendar)}")
+        .where(f"label IS NOT NULL AND end_dt <= {book.report_day}")
+        .where(endings.is_open("start_dt - 1", book.calendar))
         .join(book.with_application(book.accounts), "loan_id")
     )
     features = {**FUNDING_FEATURES, **TRACK_RECORD_FEATURES}
@@ -95,7 +96,7 @@ def recovery_share_model(spark: SparkSession, source: Source, model_dir: str | N
 
     The youngest year of those charge-offs is held out for testing.
     """
-    book = LoanBook.of(spark, source)
+    book = LoanBook.of(spark, source).staging("bookings")
     losses = derive(book.lives(), lost=endings.CHARGE_OFF.principal_plug).where(
         f"lost > 0 AND charge_off_date < {months_before(book.run_date, 12)}"
     )
@@ -104,15 +105,15 @@ def recovery_share_model(spark: SparkSession, source: Source, model_dir: str | N
     # A payment that was reversed only after the charge-off still looked good on that day.
     seemed_repaid = f"{days_after} <= 0 AND (revs_flag = 0 OR loan_reversal_date > charge_off_date)"
     outcomes = summarize(
-        losses.join(book.ledger, "loan_id"),
+        losses.join(book.bookings, "loan_id"),
         ["loan_id", "charge_off_date", "lost"],
-        recovered=f"sum(if({recovered}, prin_recovery_pmt + int_recovery_pmt, 0))",
-        repaid=f"sum(if({seemed_repaid}, prin_pmt, 0))",
+        recovered=f"sum(if({recovered}, prin_recovery_pmt + int_recovery_pmt, 0)) / 100",
+        repaid=f"sum(if({seemed_repaid}, prin_pmt, 0)) / 100",
     )
     examples = derive(
         outcomes.join(change_log.first_filings(book.sources["account_history"]), "loan_id", "left"),
         split=split_at("charge_off_date", months_before(book.run_date, 24)),
-        label="least(greatest(double(recovered) / double(lost), 0D), 1D)",
+        label="least(greatest(recovered / double(lost), 0D), 1D)",
     ).join(book.with_application(book.accounts), "loan_id")
 
     def fractional_logit(rows: int) -> GeneralizedLinearRegression:

@@ -24,7 +24,8 @@ def daily_collections_forecast(spark: SparkSession, source: Source, model_dir: s
     """
     book = LoanBook.of(spark, source)
     booked = with_status(book.booked(book.standing), book.calendar)
-    stretches = stage(project(booked, "loan_id", "from_dt", "to_dt", "status", "dpd", cash="prin_pmt + int_pmt"), "cash")
+    positions = project(booked, "loan_id", "from_dt", "to_dt", "status", "dpd", cash="prin_pmt + int_pmt")
+    stretches = stage(positions, "positions")
     opening = derive(roll.month_ends(stretches.where(OPEN_STATUS)), month_start="snapshot_dt + 1")
     dues = summarize(
         derive(book.instalments, month_start=month_of("end_dt")).join(opening, ["loan_id", "month_start"]),
@@ -35,7 +36,8 @@ def daily_collections_forecast(spark: SparkSession, source: Source, model_dir: s
     days = each_day(add_up(stretches, [], cash="cash"), steps={}).join(dues, "snapshot_dt", "left")
 
     def due_within(frame: str) -> str:
-        return f"avg(coalesce(due_current, 0)) {over([month_of('snapshot_dt')], ['snapshot_dt'], f'ROWS BETWEEN {frame}')}"
+        within_month = over([month_of("snapshot_dt")], ["snapshot_dt"], f"ROWS BETWEEN {frame}")
+        return f"avg(coalesce(due_current, 0)) {within_month}"
 
     features = {
         "due_current": "due_current",
@@ -51,5 +53,7 @@ def daily_collections_forecast(spark: SparkSession, source: Source, model_dir: s
         split=split_at("snapshot_dt", months_before(book.run_date, HELD_OUT_MONTHS)),
     )
     kept = ["snapshot_dt", "split", "collected_amt"]
-    scored = fit_and_score(examples, kept, features, lambda _: LinearRegression(solver="normal", regParam=1e-3), model_dir)
+    scored = fit_and_score(
+        examples, kept, features, lambda _: LinearRegression(solver="normal", regParam=1e-3), model_dir
+    )
     return project(scored, *kept, forecast_amt="greatest(score, 0D)")

@@ -53,7 +53,9 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Every node hands its greater neighbours over to its least neighbour."""
     ends = links.selectExpr("inline(array(struct(high AS node, low AS other), struct(low AS node, high AS other)))")
     known = with_group_totals(ends, ["node"], "other", least_other=("min", "other"))
-    return project(known.where("other > node"), high="other", low="least(node, least_other)", moved="least_other < node")
+    return project(
+        known.where("other > node"), high="other", low="least(node, least_other)", moved="least_other < node"
+    )
 
 
 def _small_star(links: DataFrame) -> DataFrame:

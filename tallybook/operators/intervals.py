@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallybook.functions.dates import OPEN_END
-from tallybook.functions.frames import EARLIER_ROWS, SO_FAR, derive, over, project, stack
+from tallybook.functions.frames import EARLIER_ROWS, derive, over, project, stack
 
 
 def change_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:

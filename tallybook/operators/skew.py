@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallybook.functions.frames import derive, over, project, summarize
+from tallybook.functions.text import one_of
 
 SALTS = 1024
 COPIES_PER_CHUNK = 10_000
@@ -24,6 +25,28 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **to
     return project(salted.join(whole, cell), *rows.columns, *totals)
 
 
+def splittable(per_key: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join on its own keys with rows in which one key may be hot.
+
+    Spark splits a skewed join only if both sides come straight from the join's shuffle, and an aggregate
+    would skip that shuffle because it is partitioned that way already.
+    """
+    return per_key.hint("rebalance")
+
+
+def frequent_keys(rows: DataFrame, key: str, share: float) -> list[str]:
+    """At most ``1 / share`` values of a text column, among them all that hold more than ``share`` of the rows."""
+    return rows.where(f"{key} IS NOT NULL").freqItems([key], share).first()[0]
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot_keys: Sequence[str], spread_by: str) -> DataFrame:
+    """An inner join in which only the ``hot_keys`` are salted. For streams, whose joins Spark does not split."""
+    is_hot = one_of(key, *hot_keys)
+    copies = lookup.selectExpr("*", f"explode(sequence(0, if({is_hot}, {SALTS - 1}, 0))) AS _salt")
+    salted = derive(rows, _salt=f"if({is_hot}, int(pmod(xxhash64({spread_by}), {SALTS})), 0)")
+    return salted.join(copies, [key, "_salt"]).drop("_salt")
+
+
 def count_copies(rows: DataFrame) -> DataFrame:
     """Collapse equal rows into one, with their number in ``copies``."""
     return summarize(rows, rows.columns, copies="count(*)")

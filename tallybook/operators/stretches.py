@@ -35,13 +35,13 @@ def from_marks(marks: DataFrame, key: str, last_day: str, carried: Sequence[str]
 def split_first_day(stretches: DataFrame, condition: str, one_off: Sequence[str]) -> DataFrame:
     """Where ``condition`` holds, make the first day a stretch of its own; ``one_off`` amounts are 0 after it."""
     splits = f"({condition}) AND from_dt < to_dt"
-    parts = stretches.selectExpr("*", f"explode(if({splits}, array(false, true), array(false))) AS _is_rest")
+    parts = stretches.selectExpr("*", f"explode(if({splits}, array(from_dt, from_dt + 1), array(from_dt))) AS _start")
     return derive(
         parts,
-        from_dt="if(_is_rest, from_dt + 1, from_dt)",
-        to_dt=f"if({splits} AND NOT _is_rest, from_dt, to_dt)",
-        **{column: f"if(_is_rest, 0, {column})" for column in one_off},
-    ).drop("_is_rest")
+        from_dt="_start",
+        to_dt=f"if({splits} AND _start = from_dt, from_dt, to_dt)",
+        **{column: f"if(_start = from_dt, {column}, 0)" for column in one_off},
+    ).drop("_start")
 
 
 def split_by_month(stretches: DataFrame, steps: Mapping[str, str]) -> DataFrame:
@@ -83,7 +83,9 @@ def add_up(stretches: DataFrame, keys: Sequence[str], **values: str) -> DataFram
         "*", "inline(array(struct(from_dt AS _day, 1 AS _sign), struct(to_dt + 1 AS _day, -1 AS _sign)))"
     )
     changes = summarize(
-        edges, [*keys, "_day AS from_dt"], **{name: f"sum(_sign * coalesce({value}, 0))" for name, value in values.items()}
+        edges,
+        [*keys, "_day AS from_dt"],
+        **{name: f"sum(_sign * coalesce({value}, 0))" for name, value in values.items()},
     )
     levels = derive(
         changes,

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.functions.frames import derive, project
-from tallybook.functions.money import as_total, in_currency
+from tallybook.functions.money import in_currency
 from tallybook.mart import endings, roll, spine
 from tallybook.mart.interest import INTEREST_COLUMNS, RATE_COLUMNS
 from tallybook.mart.principal import PRINCIPAL_COLUMNS
-from tallybook.mart.timeline import DAILY_AMOUNTS, RUNNING_AMOUNTS
+from tallybook.mart.timeline import DAILY_AMOUNTS
 from tallybook.plans.book import LoanBook, Source
 
 
@@ -19,7 +19,7 @@ def loan_day_spine(spark: SparkSession, source: Source) -> DataFrame:
 
 def daily_running_totals(spark: SparkSession, source: Source) -> DataFrame:
     """The unreversed movements of every loan-day as booked, with their totals to date."""
-    amounts = in_currency(*DAILY_AMOUNTS, *(f"cumm_{amount}" for amount in RUNNING_AMOUNTS))
+    amounts = in_currency(*DAILY_AMOUNTS, *(f"cumm_{amount}" for amount in endings.ROLLED_AMOUNTS))
     return roll.daily(derive(LoanBook.of(spark, source).booked(), **amounts), *amounts)
 
 
@@ -30,8 +30,8 @@ def loan_lifetime_totals(spark: SparkSession, source: Source) -> DataFrame:
         "loan_id",
         "first_dt",
         "loan_closed_dt",
-        *(f"total_{amount}" for amount in RUNNING_AMOUNTS),
-        booked_balance=as_total(endings.net_principal("total_")),
+        *(f"total_{amount}" for amount in endings.ROLLED_AMOUNTS),
+        booked_balance="total_net_principal",
     )
 
 

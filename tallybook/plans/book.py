@@ -18,6 +18,7 @@ from tallybook.sources.calendar import Calendar
 from tallybook.sources.scratch import stage
 from tallybook.sources.tables import Sources
 
+# A fixed default keeps the wall clock out of the results; scheduled runs pass their own date.
 DEFAULT_RUN_DATE = date(2024, 7, 1)
 DEFAULT_PARTNER_BANK = "Quillmere Bank"
 
@@ -76,6 +77,10 @@ class LoanBook:
                 book = book.using(**{name: stage(getattr(book, name), name)})
         return book
 
+    def shared(self) -> Self:
+        """This book with the roll and what leads to it staged, so that each further report costs little."""
+        return self.staging("loans", "ledger", "instalments", "open_verdicts", "rate_history", "roll")
+
     @property
     def report_day(self) -> str:
         """The day before the run date, on which current positions are taken, as a SQL constant."""
@@ -199,7 +204,7 @@ class LoanBook:
 
     def lives(self, **aggregates: str) -> DataFrame:
         """One row per rolled loan with its event dates, lifetime totals and any further ledger ``aggregates``."""
-        return endings.loan_lives(self.loans, self.ledger, self.calendar, **aggregates)
+        return endings.loan_lives(self.loans, self.bookings, self.calendar, **aggregates)
 
     def booked(self, *states: DataFrame) -> DataFrame:
         """Stretches of the amounts as booked, before any plug, in cents."""

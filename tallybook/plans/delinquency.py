@@ -24,7 +24,8 @@ def loan_first_dates(spark: SparkSession, source: Source) -> DataFrame:
 def period_payment_progress(spark: SparkSession, source: Source) -> DataFrame:
     """For every loan-day, how much of the running instalment is due and how much has been paid."""
     amounts = in_currency("tot_pmt", "cumm_tot_pmt", "cumm_schd_pmt_amt")
-    return roll.daily(derive(LoanBook.of(spark, source).progress, **amounts), "pmt_number", *amounts, "paid_in_full_flag")
+    progress = derive(LoanBook.of(spark, source).progress, **amounts)
+    return roll.daily(progress, "pmt_number", *amounts, "paid_in_full_flag")
 
 
 def instalment_verdicts(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,14 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.functions.frames import project, summarize
 from tallybook.mart import dimension, spine
+from tallybook.operators.skew import splittable
 from tallybook.plans.book import LoanBook, Source
 
 
 def build_loan_dimension(spark: SparkSession, source: Source, run_date: date | None = None) -> DataFrame:
     """The 28-column dimension for the loans of the five years before ``run_date``."""
     book = LoanBook.of(spark, source, run_date)
-    segmented = dimension.with_subtype(book.with_risk(dimension.with_legal_entity(book.accounts, book.lookup)), book.lookup)
-    return dimension.published(dimension.with_customer(segmented, book.sources["contact"]))
+    return (
+        book.with_risk(book.accounts)
+        .transform(dimension.with_legal_entity, book.lookup)
+        .transform(dimension.with_subtype, book.lookup)
+        .transform(dimension.with_customer, book.sources["contact"])
+        .transform(dimension.published)
+    )
 
 
 def loan_segments(spark: SparkSession, source: Source) -> DataFrame:
@@ -41,7 +47,7 @@ def loan_maturities(spark: SparkSession, source: Source) -> DataFrame:
     offers = summarize(sources["amortization_schedule"].where("isdeleted = false"), ["app_id"], offered="max(due_date)")
     current = spine.latest_snapshot(sources["snapshot_loan_account"])
     return project(
-        sources["loan_account"].join(offers, "app_id", "left").join(current, "loan_id", "left"),
+        sources["loan_account"].join(splittable(offers), "app_id", "left").join(current, "loan_id", "left"),
         "loan_id",
         loan_maturity_date_orig="offered",
         loan_maturity_date_current="maturity_date_current",

@@ -21,7 +21,14 @@ def payment_split(spark: SparkSession, source: Source) -> DataFrame:
 def log_charge_offs(spark: SparkSession, source: Source) -> DataFrame:
     """Charge-offs reassembled from the change log, each as often as the ledger would count it."""
     history = LoanBook.of(spark, source).sources["account_history"]
-    return repeat_rows(change_log.logged_charge_offs(history)).drop("copy_index")
+    return project(
+        repeat_rows(change_log.logged_events(change_log.edits_of(history, *change_log.CHARGE_OFF_FIELDS))),
+        "loan_id",
+        charge_off_date="event_dt",
+        prin_charge_off="prin_chrg_off",
+        int_charge_off="int_chrg_off",
+        bankruptcy_flag="bankruptcy_flag",
+    )
 
 
 def interest_waivers(spark: SparkSession, source: Source, zone: str = change_log.LENDER_TIME_ZONE) -> DataFrame:
@@ -65,6 +72,6 @@ def ledger_as_known(spark: SparkSession, source: Source, cutoff: datetime = DEFA
 
 def last_event_dates(spark: SparkSession, source: Source) -> DataFrame:
     """The last charge-off, refinance and payment date of every loan that has one, reversed or not."""
-    dates = endings.event_dates(LoanBook.of(spark, source).ledger.where("loan_id IS NOT NULL"))
+    dates = endings.event_dates(LoanBook.of(spark, source).bookings.where("loan_id IS NOT NULL"))
     dated = dates.where(f"coalesce({', '.join(endings.EVENT_DATES)}) IS NOT NULL")
     return dated.withColumnRenamed("charge_off_date", "co_date")

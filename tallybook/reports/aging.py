@@ -19,13 +19,20 @@ AGING_BUCKET = first_match(
 )
 
 OUTCOMES = {"p_written_off": "WRITTEN OFF", "p_refinanced": "REFINANCED", "p_paid_off": "PAID OFF"}
-ODDS_SCHEMA = pa.schema({"from_bucket": pa.string(), "months_ahead": pa.int32(), **dict.fromkeys(OUTCOMES, pa.float64())})
+ODDS_SCHEMA = pa.schema(
+    {"from_bucket": pa.string(), "months_ahead": pa.int32(), **dict.fromkeys(OUTCOMES, pa.float64())}
+)
 
 
 def _aged_month_ends(book: LoanBook) -> DataFrame:
     stretches = project(book.stretches(status=True), "loan_id", "from_dt", "to_dt", "status", "dpd", "prin_end_bal")
     return project(
-        roll.month_ends(stretches), "loan_id", "status", "prin_end_bal", month_end="snapshot_dt", aging_bucket=AGING_BUCKET
+        roll.month_ends(stretches),
+        "loan_id",
+        "status",
+        "prin_end_bal",
+        month_end="snapshot_dt",
+        aging_bucket=AGING_BUCKET,
     )
 
 

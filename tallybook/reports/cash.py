@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.functions.dates import month_of, utc_date
-from tallybook.functions.frames import EARLIER_ROWS, derive, over, project, summarize
-from tallybook.functions.money import total
-from tallybook.mart import dimension, endings
+from tallybook.functions.frames import EARLIER_ROWS, SO_FAR, derive, over, project, summarize
+from tallybook.functions.money import as_total, total
+from tallybook.mart import dimension, endings, roll
+from tallybook.mart.delinquency import OPEN_STATUS, TOLERATED_SHORTFALL_CENTS
 from tallybook.plans.book import LoanBook, Source
 
 
@@ -75,3 +76,54 @@ def payment_reversal_rates(spark: SparkSession, source: Source) -> DataFrame:
         median_lag="percentile(lag, 0.5, payments)",
         max_lag="max(lag)",
     )
+
+
+def payoff_quotes(spark: SparkSession, source: Source) -> DataFrame:
+    """What it takes to settle each open loan on the run date, and what each further day adds.
+
+    Interest that was overpaid is credited. Without a known rate, interest and the quote are null.
+    """
+    book = LoanBook.of(spark, source)
+    owing = roll.on_day(book.stretches(interest=True), book.report_day).where(
+        f"{endings.final_status('snapshot_dt')} IS NULL AND prin_end_bal > 0"
+    )
+    quoted = project(
+        owing,
+        "loan_id",
+        "curr_int_rate",
+        principal="prin_end_bal",
+        accrued_interest="int_end_bal",
+        per_diem="prin_end_bal * curr_daily_int_rate * int(snapshot_dt >= loan_start_dt)",
+    )
+    return derive(quoted, payoff_amt="principal + accrued_interest + per_diem")
+
+
+def cumulative_arrears(spark: SparkSession, source: Source) -> DataFrame:
+    """Each open loan's arrears if payments settle the oldest instalment first, beside the roll's days past due.
+
+    The roll judges each period alone, so it overlooks both prepayments and old shortfalls. Here the
+    oldest uncovered due date since funding is day 1 of ``arrears_dpd``.
+    """
+    book = LoanBook.of(spark, source).staging("loans", "bookings")
+    paid = project(book.lives(), "loan_id", "first_dt", paid_amt=as_total("total_prin_pmt + total_int_pmt"))
+    fallen_due = book.instalments.where(f"end_dt <= {book.report_day} AND schd_pmt_amt > 0")
+    dues = derive(
+        paid.join(fallen_due, "loan_id", "left"),
+        due_so_far=total("if(end_dt >= first_dt, schd_pmt_amt, NULL)", over(["loan_id"], ["end_dt"], SO_FAR)),
+    )
+    accounts = summarize(
+        dues,
+        ["loan_id", "paid_amt"],
+        due_amt="max(due_so_far)",
+        oldest_unpaid_dt=f"min(if((due_so_far - paid_amt) * 100 > {TOLERATED_SHORTFALL_CENTS}, end_dt, NULL))",
+    )
+    return project(
+        roll.on_day(book.stretches(status=True), book.report_day).where(OPEN_STATUS).join(accounts, "loan_id"),
+        "loan_id",
+        "due_amt",
+        "paid_amt",
+        "oldest_unpaid_dt",
+        arrears_amt=as_total("greatest(due_amt - paid_amt, 0)"),
+        arrears_dpd="coalesce(datediff(snapshot_dt, oldest_unpaid_dt) + 1, 0)",
+        roll_dpd="dpd",
+    )

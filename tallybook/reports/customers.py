@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.functions.dates import month_of
-from tallybook.functions.frames import derive, over, project, stack, summarize
+from tallybook.functions.dates import month_number, month_of
+from tallybook.functions.frames import EARLIER_ROWS, derive, over, project, stack, summarize
 from tallybook.functions.money import as_total
 from tallybook.mart import dimension, ledger
 from tallybook.operators.graphs import connected_components, trace_roots
@@ -54,7 +54,7 @@ def approx_paying_customers(spark: SparkSession, source: Source) -> DataFrame:
     )
 
     def merged(since: str) -> str:
-        span = over([], ["year(month_start) * 12 + month(month_start)"], f"RANGE BETWEEN {since} PRECEDING AND CURRENT ROW")
+        span = over([], [month_number("month_start")], f"RANGE BETWEEN {since} PRECEDING AND CURRENT ROW")
         return f"hll_sketch_estimate(hll_union_agg(sketch) {span})"
 
     return project(
@@ -74,20 +74,7 @@ def refinance_chains(spark: SparkSession, source: Source) -> DataFrame:
     """
     sources = LoanBook.of(spark, source).sources
     accounts = project(sources["loan_account"], "loan_id", "loan_name", started="accrual_start_date")
-    payoffs = ledger.refinance_payoffs(sources["payment_transaction"]).select("loan_id", "refi_loan_name").distinct()
-    old_loans = summarize(
-        payoffs.join(accounts, "loan_id"),
-        ["refi_loan_name AS loan_name", "started AS old_started"],
-        old_loan_id="min(loan_id)",
-    )
-    links = stage(
-        summarize(
-            accounts.join(old_loans, "loan_name").where("started > old_started"),
-            ["loan_id AS node"],
-            parent="min(old_loan_id)",
-        ),
-        "refinance_links",
-    )
+    links = stage(_refinance_links(accounts, sources["payment_transaction"]), "refinance_links")
     traced = project(
         project(accounts, node="loan_id").join(links, "node", "left").join(trace_roots(links), "node", "left"),
         loan_id="node",
@@ -98,10 +85,25 @@ def refinance_chains(spark: SparkSession, source: Source) -> DataFrame:
     return with_group_totals(traced, ["root_loan_id"], "loan_id", chain_size=("sum", "1"))
 
 
+def _refinance_links(accounts: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each refinancing loan as ``node`` with its ``parent``. Names need not be unique, so loans meet by start date."""
+    dated = accounts.where("started IS NOT NULL")
+    payoffs = project(ledger.refinance_payoffs(payments), "loan_id", "refi_loan_name").distinct().join(dated, "loan_id")
+    starts = summarize(
+        stack(project(payoffs, "started", loan_name="refi_loan_name", old_loan_id="loan_id"), dated),
+        ["loan_name", "started"],
+        old_loan_id="min(old_loan_id)",
+    )
+    parents = derive(starts, parent=f"min(old_loan_id) {over(['loan_name'], ['started'], EARLIER_ROWS)}")
+    linked = dated.join(parents.where("parent IS NOT NULL"), ["loan_name", "started"])
+    return project(linked, "parent", node="loan_id")
+
+
 def referral_networks(spark: SparkSession, source: Source) -> DataFrame:
     """For every customer, the network that referrals tie them into, with its size and all its lending."""
     book = LoanBook.of(spark, source)
-    contacts = dimension.published(book.sources["contact"], "customer_id", "ambassador_id").where("customer_id IS NOT NULL")
+    identified = book.sources["contact"].where("customer_id IS NOT NULL")
+    contacts = dimension.published(identified, "customer_id", "ambassador_id")
     loans = dimension.published(book.with_customer(book.sources["loan_account"]), "customer_id", "orig_loan_amt")
     customers = summarize(
         stack(contacts, derive(loans.where("customer_id IS NOT NULL"), is_loan="true")),
@@ -110,7 +112,8 @@ def referral_networks(spark: SparkSession, source: Source) -> DataFrame:
         lent="coalesce(sum(orig_loan_amt), 0)",
     )
     customers = stage(customers, "customers")
-    referrals = project(contacts, a="customer_id", b="ambassador_id").join(project(customers, b="node"), "b", "left_semi")
+    named = project(contacts, a="customer_id", b="ambassador_id")
+    referrals = named.join(project(customers, b="node"), "b", "left_semi")
     members = derive(
         customers.join(connected_components(referrals), "node", "left"), network_id="coalesce(component, node)"
     )

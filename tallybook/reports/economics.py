@@ -7,7 +7,7 @@ the JVM. The array has one entry per date, so the calendar bounds its length.
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.functions.frames import derive, project, summarize
-from tallybook.functions.money import as_amount, total
+from tallybook.functions.money import as_amount, from_cents
 from tallybook.mart import endings
 from tallybook.mart.ledger import PAYMENT_AMOUNTS
 from tallybook.plans.book import LoanBook, Source
@@ -21,14 +21,14 @@ def loan_realized_yield(spark: SparkSession, source: Source) -> DataFrame:
     book = LoanBook.of(spark, source)
     cash = f"({' + '.join(PAYMENT_AMOUNTS)})"
     is_receipt = f"counted AND loan_transaction_date > first_dt AND {cash} > 0"
-    receipt = f"struct(datediff(loan_transaction_date, first_dt) AS days, double({cash}) AS amount)"
+    receipt = f"struct(datediff(loan_transaction_date, first_dt) AS days, {cash} / 100 AS amount)"
     lives = book.lives(
-        received=total(f"if({is_receipt}, {cash}, NULL)"),
+        received=from_cents(f"sum(if({is_receipt}, {cash}, 0))"),
         receipts=f"sort_array(collect_list(if({is_receipt}, {receipt}, NULL)))",
     )
-    finished = lives.where(f"{endings.final_status(book.report_day)} IS NOT NULL AND total_grs_disb_amt > 0 AND received > 0")
+    finished = lives.where(f"{endings.final_status(book.report_day)} IS NOT NULL")
     return project(
-        finished,
+        finished.where("total_grs_disb_amt > 0 AND received > 0"),
         "loan_id",
         outlay="total_grs_disb_amt",
         received="received",
@@ -79,23 +79,11 @@ def contractual_amortization(spark: SparkSession, source: Source) -> DataFrame:
         "accrual_start_date",
         rate="CAST(contractual_interest_rate AS DECIMAL(11,4))",
     )
-    schedules = summarize(book.instalments, ["loan_id"], dues="sort_array(collect_list(struct(end_dt, schd_pmt_amt)))")
+    instalments = book.instalments.repartition(book.tasks, "loan_id")
+    schedules = summarize(instalments, ["loan_id"], dues="sort_array(collect_list(struct(end_dt, schd_pmt_amt)))")
     plans = derive(contracts.join(schedules, "loan_id"), ahead="filter(dues, due -> due.end_dt > accrual_start_date)")
-
-    # Percent and cents cancel, which leaves an exact whole-number division; adding half rounds halves up.
-    days = "CAST(datediff(due.end_dt, last.end_dt) AS DECIMAL(7,0))"
-    interest = as_amount(f"((last.closing_bal * rate * {days} + 182.5) DIV 365) * 0.01")
-    closing = as_amount("greatest(last.closing_bal - greatest(coalesce(due.schd_pmt_amt, 0) - interest, 0), 0)")
-    next_line = f"""transform(
-        slice(lines, -1, 1),
-        last -> transform(
-            array({interest}),
-            interest -> struct(due.end_dt AS end_dt, last.closing_bal AS opening_bal, interest AS int_due, {closing} AS closing_bal)
-        )[0]
-    )"""
-    funding = "struct(accrual_start_date AS end_dt, loan_amount AS opening_bal, loan_amount AS int_due, loan_amount AS closing_bal)"
-    lines = f"aggregate(ahead, array({funding}), (lines, due) -> concat(lines, {next_line}))"
-    amortized = plans.selectExpr("loan_id", "size(dues) - size(ahead) AS skipped", f"posexplode({lines}) AS (step, line)")
+    lines = amortization_lines("ahead", "loan_amount", "rate", "accrual_start_date")
+    amortized = project(plans, "loan_id", f"posexplode({lines}) AS (step, line)", skipped="size(dues) - size(ahead)")
     return project(
         amortized.where("step > 0"),
         "loan_id",
@@ -106,3 +94,21 @@ def contractual_amortization(spark: SparkSession, source: Source) -> DataFrame:
         prin_due=as_amount("line.opening_bal - line.closing_bal"),
         closing_bal="line.closing_bal",
     )
+
+
+def amortization_lines(dues: str, lent: str, rate: str, start: str) -> str:
+    """An array with a line for the funding and one for each of ``dues``, at an exact ``rate`` in percent."""
+
+    def line(day: str, opening: str, interest: str, closing: str) -> str:
+        return f"struct({day} AS end_dt, {opening} AS opening_bal, {interest} AS int_due, {closing} AS closing_bal)"
+
+    # Percent and cents cancel, which leaves an exact whole-number division; adding half takes halves up.
+    days = "CAST(datediff(due.end_dt, last.end_dt) AS DECIMAL(7,0))"
+    accrued = as_amount(f"((last.closing_bal * {rate} * {days} + 182.5) DIV 365) * 0.01")
+    left_over = as_amount("greatest(last.closing_bal - greatest(coalesce(due.schd_pmt_amt, 0) - interest, 0), 0)")
+    billed = f"transform(array({accrued}), interest -> {line('due.end_dt', 'last.closing_bal', 'interest', left_over)})"
+    return f"""aggregate(
+        {dues},
+        array({line(start, as_amount("0"), as_amount("0"), lent)}),
+        (lines, due) -> concat(lines, transform(slice(lines, -1, 1), last -> {billed}[0]))
+    )"""

@@ -43,7 +43,8 @@ def vintage_loss_curves(spark: SparkSession, source: Source) -> DataFrame:
 
 def recovery_curves(spark: SparkSession, source: Source) -> DataFrame:
     """Recoveries after charge-off, per month of charge-off and months since, against the principal lost."""
-    written_off = LoanBook.of(spark, source).booked().where(f"from_dt >= {CHARGE_OFF.day} AND {CHARGE_OFF.principal_plug} > 0")
+    booked = LoanBook.of(spark, source).booked()
+    written_off = booked.where(f"from_dt >= {CHARGE_OFF.day} AND {CHARGE_OFF.principal_plug} > 0")
     loan_months = summarize(
         roll.by_month(written_off),
         ["loan_id", f"{month_of(CHARGE_OFF.day)} AS cohort", "month_start"],

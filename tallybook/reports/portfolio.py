@@ -17,6 +17,21 @@ from tallybook.plans.dimension import build_loan_dimension
 # A quantile is off by at most one part in this many of its group's rows.
 QUANTILE_ACCURACY = 1000
 
+# The books that are closed separately, and a window on the previous month's row of the same book.
+OWNER = ("legal_entity", "bs_type")
+MONTH_BEFORE = over(OWNER, ["unix_date(month_start)"], "RANGE BETWEEN 31 PRECEDING AND 1 PRECEDING")
+
+
+def months_by_owner(book: LoanBook, stretches: DataFrame) -> DataFrame:
+    """``stretches`` cut by month, with the `OWNER` of their loan."""
+    owners = dimension.with_legal_entity(book.with_bs_type(book.accounts), book.lookup)
+    return roll.by_month(stretches.join(dimension.published(owners, "loan_id", *OWNER), "loan_id"))
+
+
+def closes_month(book: LoanBook) -> str:
+    """Whether a stretch reaches the end of its month. A month still running closes on the day before the run."""
+    return f"to_dt IN (last_day(month_start), {book.report_day})"
+
 
 def portfolio_daily_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Per day: open and past-due loans, flows, closing principal with its 30-day mean, and interest earned."""
@@ -44,23 +59,19 @@ def portfolio_daily_totals(spark: SparkSession, source: Source) -> DataFrame:
 def monthly_roll_forward(spark: SparkSession, source: Source) -> DataFrame:
     """Principal from opening to closing per month, legal entity and balance-sheet type.
 
-    ``unexplained`` is what the movements do not account for: balances zeroed at a close and jumps
-    caused by plugs. A month that is still running closes on the day before the run date.
+    ``unexplained`` is what the movements do not account for: balances zeroed at a close, and plugs.
     """
     book = LoanBook.of(spark, source)
-    group = ["legal_entity", "bs_type"]
-    owners = dimension.with_legal_entity(book.with_bs_type(book.accounts), book.lookup)
     months = summarize(
-        roll.by_month(book.stretches().join(dimension.published(owners, "loan_id", *group), "loan_id")),
-        ["month_start", *group],
-        closing_bal=total(f"if(to_dt IN (last_day(month_start), {book.report_day}), prin_end_bal, NULL)"),
+        months_by_owner(book, book.stretches()),
+        ["month_start", *OWNER],
+        closing_bal=total(f"if({closes_month(book)}, prin_end_bal, NULL)"),
         **totals(*PRINCIPAL_MOVEMENTS),
     )
-    month_before = over(group, ["unix_date(month_start)"], "RANGE BETWEEN 31 PRECEDING AND 1 PRECEDING")
     return project(
-        derive(months, opening_bal=total("closing_bal", month_before)),
+        derive(months, opening_bal=total("closing_bal", MONTH_BEFORE)),
         "month_start",
-        *group,
+        *OWNER,
         "opening_bal",
         *PRINCIPAL_MOVEMENTS,
         unexplained=as_total(f"closing_bal - opening_bal - {net_principal()}"),
@@ -69,16 +80,19 @@ def monthly_roll_forward(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def portfolio_yield(spark: SparkSession, source: Source) -> DataFrame:
-    """Average daily balance, interest earned and annual yield in percent, per month and risk segment."""
+    """Average daily balance, interest earned and annual yield in percent, per month and risk segment.
+
+    Only days that open with some principal and have a known interest charge count.
+    """
     book = LoanBook.of(spark, source)
-    earning = book.stretches(interest=True).where("prin_beg_bal > 0 AND int_charged IS NOT NULL")
+    active = book.stretches(interest=True).where("loan_active_flag = 1").join(book.risk_segments, "loan_id")
     months = summarize(
-        roll.by_month(earning.join(book.risk_segments, "loan_id")),
+        derive(roll.by_month(active), days=f"if(prin_beg_bal > 0 AND int_charged IS NOT NULL, {DAY_COUNT}, NULL)"),
         ["month_start", "app_risk_segment"],
-        loan_days=f"sum({DAY_COUNT})",
-        int_charged=f"sum(int_charged * {DAY_COUNT})",
-        balance_days=f"double(sum(prin_beg_bal * {DAY_COUNT}))",
-    )
+        loan_days="sum(days)",
+        int_charged="sum(int_charged * days)",
+        balance_days="double(sum(prin_beg_bal * days))",
+    ).where("loan_days > 0")
     return derive(
         months,
         avg_daily_balance="balance_days / day(last_day(month_start))",

@@ -67,7 +67,7 @@ class Calendar:
 
     def contains(self, day: str) -> str:
         """Whether ``day`` is covered."""
-        if self.spans and all(span.last + ONE_DAY == following.first for span, following in pairwise(self.spans)):
+        if self._is_unbroken:
             return f"({day} >= {date_literal(self.spans[0].first)} AND {day} <= {self.last_day})"
         return self._by_span(day, lambda span: f"{day} >= {date_literal(span.first)}", "false")
 
@@ -81,8 +81,14 @@ class Calendar:
 
     def position(self, day: str, start: str) -> str:
         """The number of a covered day, counting covered days from ``start`` as 1."""
+        if self._is_unbroken:
+            return f"(datediff({day}, {start}) + 1)"
         return f"({self._ordinal(day)} - {self._ordinal(start)} + 1)"
 
+    @property
+    def _is_unbroken(self) -> bool:
+        return bool(self.spans) and all(span.last + ONE_DAY == after.first for span, after in pairwise(self.spans))
+
     def _ordinal(self, day: str) -> str:
         return self._by_span(
             day, lambda span: f"{span.days_before} + datediff({day}, {date_literal(span.first)})", "int(NULL)"

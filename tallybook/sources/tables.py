@@ -1,6 +1,6 @@
 """The source tables, as they stand or as they stood at an earlier moment."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import cached_property
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallybook.functions.dates import date_literal, instant_literal
-from tallybook.functions.frames import derive, join_null_safe
+from tallybook.functions.frames import derive
 from tallybook.sources.calendar import Calendar
 from tallybook.sources.files import Folder
 from tallybook.sources.schemas import SOURCE_SCHEMAS
@@ -29,13 +29,11 @@ class Sources:
 
     spark: SparkSession
     location: str
-    views: tuple[Callable[[DataFrame], DataFrame], ...] = ()
+    cutoff: datetime | None = None
 
     def __getitem__(self, table: str) -> DataFrame:
         rows = self._read(table)
-        for view in self.views:
-            rows = view(rows)
-        return rows
+        return _as_known(rows, self.cutoff) if self.cutoff else rows
 
     @cached_property
     def calendar(self) -> Calendar:
@@ -63,26 +61,7 @@ class Sources:
 
     def as_known(self, cutoff: datetime) -> Self:
         """The sources without the entries, reversals and snapshots that came at or after ``cutoff``."""
-        moment = instant_literal(cutoff)
-
-        def known(rows: DataFrame) -> DataFrame:
-            if "createddate" in rows.columns:
-                rows = rows.where(f"createddate < {moment}")
-            if "modified_ts" in rows.columns:
-                rows = derive(rows, reversed=f"reversed AND modified_ts < {moment}")
-            if "snapshot_dt" in rows.columns:
-                rows = rows.where(f"snapshot_dt < {date_literal(cutoff.astimezone(UTC).date())}")
-            return rows
-
-        return replace(self, views=(*self.views, known))
-
-    def of_loans(self, loans: DataFrame) -> Self:
-        """The sources narrowed to the ``loan_id`` values in ``loans``, null included if it is there."""
-
-        def narrowed(rows: DataFrame) -> DataFrame:
-            return join_null_safe(rows, loans, ["loan_id"], "left_semi") if "loan_id" in rows.columns else rows
-
-        return replace(self, views=(*self.views, narrowed))
+        return replace(self, cutoff=min(cutoff, self.cutoff or cutoff))
 
     def path(self, table: str) -> str:
         """Where a table's files are."""
@@ -120,3 +99,14 @@ class CatalogSources(Sources):
     def _stored_types(self, table: str) -> dict[str, str] | None:
         name = f"{self.location}.{table}"
         return dict(self.spark.table(name).dtypes) if self.spark.catalog.tableExists(name) else None
+
+
+def _as_known(rows: DataFrame, cutoff: datetime) -> DataFrame:
+    moment = instant_literal(cutoff)
+    if "createddate" in rows.columns:
+        rows = rows.where(f"createddate < {moment}")
+    if "modified_ts" in rows.columns:
+        rows = derive(rows, reversed=f"reversed AND modified_ts < {moment}")
+    if "snapshot_dt" in rows.columns:
+        rows = rows.where(f"snapshot_dt < {date_literal(cutoff.astimezone(UTC).date())}")
+    return rows

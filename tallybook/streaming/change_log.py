@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallybook.functions.frames import project, stack, summarize
 from tallybook.mart import change_log, rates
 from tallybook.operators.intervals import number_islands
-from tallybook.sources.stored import DELETED, StoredTable
-from tallybook.streaming.job import StreamJob, held, is_applied
+from tallybook.sources.stored import DELETED, Label, StoredTable
+from tallybook.streaming.job import StreamJob, held, stored_rows
 
 SESSION_GAP_SECONDS = 30 * 60
 
@@ -38,23 +38,21 @@ def stream_net_rate_changes(spark: SparkSession, source_dir: str, workspace: str
     """Keep the netted daily rate changes current. A late edit may alter, withdraw or restore a published one."""
     job = StreamJob(spark, source_dir, workspace)
     opening, published = job.table("opening_edits", *rates.LOAN_DAY), job.table("net_rate_changes", *rates.LOAN_DAY)
-    job.apply(change_log.rate_edits(job.feed("account_history")), partial(apply_rate_edits, opening, published))
+    edits = change_log.rate_edits(job.feed("account_history"))
+    job.apply(edits, partial(_net_again, opening, published), marks=opening)
     return published.read()
 
 
-def apply_rate_edits(opening: StoredTable, published: StoredTable, edits: DataFrame, batch_id: int) -> None:
-    """Net again the days that a batch touches. ``opening`` keeps each day's first two edits, which is all it takes.
+def _net_again(opening: StoredTable, published: StoredTable, edits: DataFrame, label: Label) -> None:
+    """Net the days that a batch touches. All that takes is each day's first two edits, which ``opening`` keeps.
 
-    ``opening`` is written last and marks the batch as applied; until then, a replay publishes the same again.
+    It is written last. A stop before that only makes the same changes be published again.
     """
-    if is_applied(opening, batch_id):
-        return
-    candidates = rates.opening_edits(edits)
-    if opening.exists():
-        candidates = stack(candidates, opening.read().join(candidates, list(rates.LOAN_DAY), "left_semi"))
+    arrived = rates.opening_edits(edits)
+    candidates = stack(arrived, *stored_rows(opening, project(arrived, *rates.LOAN_DAY)))
     with held(rates.opening_edits(candidates)) as first_edits:
         published.merge(rates.netted_days(first_edits).withColumnRenamed("undone", DELETED))
-        opening.merge(first_edits, {"batch_id": batch_id})
+        opening.merge(first_edits, label)
 
 
 def stream_account_edit_sessions(spark: SparkSession, source_dir: str, workspace: str | None = None) -> DataFrame:
@@ -68,20 +66,16 @@ def stream_account_edit_sessions(spark: SparkSession, source_dir: str, workspace
         "createddate",
         is_rate_edit=f"field = '{change_log.RATE_FIELD}'",
     )
-    job.apply(edits.dropDuplicates(["history_id"]), partial(apply_session_edits, sessions))
+    job.apply(edits.dropDuplicates(["history_id"]), partial(_add_to_sessions, sessions), marks=sessions)
     return sessions.read()
 
 
-def apply_session_edits(sessions: StoredTable, edits: DataFrame, batch_id: int) -> None:
+def _add_to_sessions(sessions: StoredTable, edits: DataFrame, label: Label) -> None:
     """Add a batch of new edits to the stored sessions, joining those that it bridges.
 
     Edits within one half hour of the clock share a session, so they are summed into slots first. What
     one task sorts for a loan is thus bounded by time, however hard a sync job hammers it.
     """
-    if is_applied(sessions, batch_id):
-        # The stream saves the ids it has seen only as the batch is read, so a replay must still be read.
-        edits.write.format("noop").mode("append").save()
-        return
     slots = summarize(
         edits,
         ["loan_id", f"floor(unix_seconds(createddate) / {SESSION_GAP_SECONDS}) AS slot"],
@@ -91,10 +85,9 @@ def apply_session_edits(sessions: StoredTable, edits: DataFrame, batch_id: int)
         rate_edit_count="count_if(is_rate_edit)",
         is_new="true",
     ).drop("slot")
-    with held(slots) as spans:
-        if sessions.exists():
-            spans = stack(spans, sessions.read().join(spans.select("loan_id").distinct(), "loan_id", "left_semi"))
-        sessions.merge(_session_changes(spans), {"batch_id": batch_id})
+    with held(slots) as new_spans:
+        spans = stack(new_spans, *stored_rows(sessions, project(new_spans, "loan_id")))
+        sessions.merge(_session_changes(spans), label)
 
 
 def _session_changes(spans: DataFrame) -> DataFrame:
@@ -110,7 +103,15 @@ def _session_changes(spans: DataFrame) -> DataFrame:
         is_touched="max(is_new)",
         stored_starts="collect_list(if(is_new, NULL, first_edit))",
     )
-    starts = merged.where("is_touched").selectExpr("*", "explode(array_union(array(began), stored_starts)) AS first_edit")
+    starts = merged.where("is_touched").selectExpr(
+        "*", "explode(array_union(array(began), stored_starts)) AS first_edit"
+    )
     return project(
-        starts, "loan_id", "first_edit", "last_edit", "edit_count", "rate_edit_count", **{DELETED: "first_edit != began"}
+        starts,
+        "loan_id",
+        "first_edit",
+        "last_edit",
+        "edit_count",
+        "rate_edit_count",
+        **{DELETED: "first_edit != began"},
     )

@@ -11,7 +11,7 @@ from tallybook.session import session_settings
 from tallybook.sources.files import Folder
 from tallybook.sources.schemas import SOURCE_SCHEMAS
 from tallybook.sources.scratch import scratch_folder
-from tallybook.sources.stored import StoredTable
+from tallybook.sources.stored import Label, StoredTable
 from tallybook.sources.tables import Sources
 
 BACKLOG_BATCHES = 3
@@ -41,25 +41,36 @@ class StreamJob:
         folder = self.sources.path(table)
         if Folder(self.spark, folder).is_file():
             folder = self._cut_into_files(table)
-        files = len(self.spark.read.schema(SOURCE_SCHEMAS[table]).parquet(folder).inputFiles())
+        schema = SOURCE_SCHEMAS[table]
+        files = len(self.spark.read.schema(schema).parquet(folder).inputFiles())
         per_batch = min(max(ceil(files / BACKLOG_BATCHES), 1), MAX_FILES_PER_BATCH)
-        return self.spark.readStream.schema(SOURCE_SCHEMAS[table]).option("maxFilesPerTrigger", per_batch).parquet(folder)
+        return self.spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(folder)
 
     def table(self, name: str, *key: str) -> StoredTable:
         """A table in the workspace."""
         return StoredTable(self.spark, f"{self.workspace}/{name}", key)
 
     def upsert(self, totals: DataFrame, table: StoredTable) -> DataFrame:
-        """Run a streaming aggregate, merging the keys that each batch changes into ``table``; return its rows.
+        """Run a streaming aggregate, merging the keys that each batch changes into ``table``; return its rows."""
+        self.apply(totals, table.merge, marks=table)
+        return table.read()
 
-        A batch carries whole totals, not increments, so one that is replayed after a stop does no harm.
+    def apply(self, rows: DataFrame, apply_batch: Callable[[DataFrame, Label], None], marks: StoredTable) -> None:
+        """Run a stream through ``apply_batch``, which must end by merging into ``marks`` with the label it is given.
+
+        A batch that comes again after a stop is recognized by that label, so each takes effect once.
         """
-        self.apply(totals, lambda changed, batch_id: table.merge(changed, {"batch_id": batch_id}))
-        return table.read() if table.exists() else self.spark.createDataFrame([], totals.schema)
 
-    def apply(self, rows: DataFrame, apply_batch: Callable[[DataFrame, int], None]) -> None:
-        """Run a stream through ``apply_batch``, which must cope with seeing its last batch again."""
-        self._run(rows.writeStream.outputMode("update").foreachBatch(apply_batch))
+        def apply_once(batch: DataFrame, batch_id: int) -> None:
+            if (marks.label or {}).get("batch_id", -1) < batch_id:
+                apply_batch(batch, {"batch_id": batch_id})
+            else:
+                # The stream saves its own state only as a batch is read.
+                batch.write.format("noop").mode("append").save()
+
+        self._run(rows.writeStream.outputMode("update").foreachBatch(apply_once))
+        if not marks.exists():
+            apply_batch(self.spark.createDataFrame([], rows.schema), {})
 
     def append(self, rows: DataFrame, name: str) -> DataFrame:
         """Run a stream into Parquet files, whose commit log makes each row count once, and return them all."""
@@ -68,9 +79,9 @@ class StreamJob:
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def _run(self, writer: DataStreamWriter) -> None:
+        writer = writer.option("checkpointLocation", f"{self.workspace}/checkpoint").trigger(availableNow=True)
         with session_settings(self.spark, STATE_SETTINGS):
-            query = writer.option("checkpointLocation", f"{self.workspace}/checkpoint").trigger(availableNow=True).start()
-            query.awaitTermination()
+            writer.start().awaitTermination()
 
     def _cut_into_files(self, table: str) -> str:
         """Files are the unit of a batch, so a table that is one file is copied, once, as several."""
@@ -83,9 +94,11 @@ class StreamJob:
         return copy.folders()[0]
 
 
-def is_applied(table: StoredTable, batch_id: int) -> bool:
-    """Whether ``table`` already holds the effect of this batch."""
-    return (table.label or {}).get("batch_id", -1) >= batch_id
+def stored_rows(table: StoredTable, keys: DataFrame | None = None) -> list[DataFrame]:
+    """What ``table`` holds, or holds for ``keys``, to be stacked with a batch; nothing before the first batch."""
+    if not table.exists():
+        return []
+    return [table.read() if keys is None else table.read().join(keys.distinct(), keys.columns, "left_semi")]
 
 
 @contextmanager

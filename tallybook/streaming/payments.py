@@ -1,13 +1,18 @@
 """Streaming jobs on payments and disbursals."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.functions.frames import derive, project, stack, summarize
 from tallybook.functions.money import as_total, total, totals
 from tallybook.mart import dimension, ledger
-from tallybook.streaming.job import StreamJob
+from tallybook.operators.skew import frequent_keys, salted_join
+from tallybook.sources.stored import Label, StoredTable
+from tallybook.streaming.job import StreamJob, stored_rows
 
 FUNDING_WINDOW_DAYS = 3
+HOT_LOAN_SHARE = 0.02
 
 
 def stream_payment_ledger(spark: SparkSession, source_dir: str, workspace: str | None = None) -> DataFrame:
@@ -38,24 +43,33 @@ def stream_principal_positions(spark: SparkSession, source_dir: str, workspace:
 def stream_rolling_collections(spark: SparkSession, source_dir: str, workspace: str | None = None) -> DataFrame:
     """Keep collections and reversals per bank current, over seven-day windows that start every midnight UTC."""
     job = StreamJob(spark, source_dir, workspace)
+    windows = job.table("rolling_collections", "window_start", "originating_bank")
+    banks = dimension.with_bank(job.sources["loan_account"], job.sources.lookup("loan_lookup"))
     payments = project(
         job.feed("payment_transaction"),
         "payment_id",
         "loan_id",
         "createddate",
-        "reversed",
-        collected="if(reversed, NULL, coalesce(principal, 0) + coalesce(interest, 0))",
-    ).dropDuplicates(["payment_id"])
-    banks = dimension.with_bank(job.sources["loan_account"], job.sources.lookup("loan_lookup"))
-    windows = summarize(
-        payments.join(project(banks, "loan_id", "originating_bank"), "loan_id", "left"),
-        ["window(createddate, '7 days', '1 day')", "originating_bank"],
-        payment_count="count(*)",
-        reversed_count="count_if(reversed)",
-        collected_amt=total("collected"),
+        payment_count="1",
+        reversed_count="int(reversed IS TRUE)",
+        collected_amt="if(reversed, NULL, coalesce(principal, 0) + coalesce(interest, 0))",
     )
-    flat = project(windows, "window.start AS window_start", "*").drop("window")
-    return job.upsert(flat, job.table("rolling_collections", "window_start", "originating_bank"))
+    job.apply(payments.dropDuplicates(["payment_id"]), partial(_add_collections, windows, banks), marks=windows)
+    return windows.read()
+
+
+def _add_collections(windows: StoredTable, banks: DataFrame, payments: DataFrame, label: Label) -> None:
+    """Add a batch of new payments to the stored windows.
+
+    Payments are summed per loan and day before the join, and per bank and day before they are spread
+    over seven windows, so neither step sees a hot loan's rows.
+    """
+    sums = {"payment_count": "sum(payment_count)", "reversed_count": "sum(reversed_count)", **totals("collected_amt")}
+    loan_days = summarize(payments, ["loan_id", "window(createddate, '1 day').start AS day"], **sums)
+    bank_days = summarize(loan_days.join(banks, "loan_id", "left"), ["originating_bank", "day"], **sums)
+    spread = derive(bank_days, window_start="window(day, '7 days', '1 day').start", is_new="true")
+    merged = summarize(stack(spread, *stored_rows(windows)), windows.key, **sums, is_new="max(is_new)")
+    windows.merge(merged.where("is_new").drop("is_new"), label)
 
 
 def stream_refinance_funding_match(spark: SparkSession, source_dir: str, workspace: str | None = None) -> DataFrame:
@@ -75,10 +89,13 @@ def stream_refinance_funding_match(spark: SparkSession, source_dir: str, workspa
         .selectExpr("*", f"explode(sequence(-{FUNDING_WINDOW_DAYS}, {FUNDING_WINDOW_DAYS})) AS days_apart")
         .transform(derive, disbursal_date="loan_transaction_date + days_apart")
     )
-    fundings = (
-        project(ledger.paid_out(job.feed("disbursal_transaction")), "disbursal_id", "loan_id", "disbursal_date", "disbursed_amt")
-        .dropDuplicates(["disbursal_id"])
-        .join(project(job.sources["loan_account"], "loan_id", "loan_name"), "loan_id")
+    payouts = ledger.paid_out(job.feed("disbursal_transaction"))
+    fundings = salted_join(
+        project(payouts, "disbursal_id", "loan_id", "disbursal_date", "disbursed_amt").dropDuplicates(["disbursal_id"]),
+        project(job.sources["loan_account"], "loan_id", "loan_name"),
+        "loan_id",
+        hot_keys=frequent_keys(job.sources["disbursal_transaction"], "loan_id", HOT_LOAN_SHARE),
+        spread_by="disbursal_id",
     )
     matches = project(
         offers.join(fundings, ["loan_name", "disbursal_date"]),

@@ -53,7 +53,9 @@ class Book:
         if columns[first] == "BIGINT":
             values.setdefault(first, next(self.ids))
         row = {
-            name: FROM_SHORTHAND[columns[name]](value) if value is not None and columns[name] in FROM_SHORTHAND else value
+            name: FROM_SHORTHAND[
+                columns[name]
+            ](value) if value is not None and columns[name] in FROM_SHORTHAND else value
             for name, value in values.items()
         }
         self.rows[table].append(row)
@@ -75,24 +77,32 @@ class Book:
 
     def payout(self, loan_id, day, amount, **values) -> dict:
         usual = {"financed_amt": amount, "cleared": True, "reversed": False, "createddate": day}
-        return self.add("disbursal_transaction", loan_id=loan_id, disbursal_date=day, disbursed_amt=amount, **usual | values)
+        return self.add(
+            "disbursal_transaction", loan_id=loan_id, disbursal_date=day, disbursed_amt=amount, **usual | values
+        )
 
     def payment(self, loan_id, day, principal, interest=0, **values) -> dict:
         usual = {"transaction_date": day, "reversed": False, "recovery": False, "createddate": day, "modified_ts": day}
-        return self.add("payment_transaction", loan_id=loan_id, principal=principal, interest=interest, **usual | values)
+        return self.add(
+            "payment_transaction", loan_id=loan_id, principal=principal, interest=interest, **usual | values
+        )
 
     def other(self, loan_id, day, txn_type, **values) -> dict:
         usual = {"reversed": False, "createddate": day, "modified_ts": day}
         return self.add("other_transaction", loan_id=loan_id, txn_date=day, txn_type=txn_type, **usual | values)
 
     def edit(self, loan_id, when, field, new, old=None, **values) -> dict:
-        return self.add("account_history", loan_id=loan_id, createddate=when, field=field, oldvalue=old, newvalue=new, **values)
+        return self.add(
+            "account_history", loan_id=loan_id, createddate=when, field=field, oldvalue=old, newvalue=new, **values
+        )
 
     def rate_edit(self, loan_id, when, old, new) -> dict:
         return self.edit(loan_id, when, change_log.RATE_FIELD, str(new), str(old))
 
     def due(self, loan_id, day, amount, created="2024-01-01") -> dict:
-        return self.add("repayment_schedule", loan_id=loan_id, due_date=day, total_installment=amount, createddate=created)
+        return self.add(
+            "repayment_schedule", loan_id=loan_id, due_date=day, total_installment=amount, createddate=created
+        )
 
     def table(self, name: str) -> pa.Table:
         schema = pa.schema({column: ARROW_TYPES[data_type] for column, data_type in columns_of(name).items()})
@@ -112,7 +122,9 @@ def unruly_book(seed: int, loans: int = 160, calendar_gaps: bool = False) -> Boo
     book = Book()
     book.ids = iter(draw.sample(range(-(2**22), 2**22), loans * 100))
     if calendar_gaps:
-        book.rows["calendar"] = [day for day in book.rows["calendar"] if draw.random() > _gap_chance(day["calendar_date"])]
+        book.rows["calendar"] = [
+            day for day in book.rows["calendar"] if draw.random() > _gap_chance(day["calendar_date"])
+        ]
     _unruly_parties(book, draw, loans)
     for number in range(loans):
         _unruly_loan(book, draw, number, loans)
@@ -150,7 +162,9 @@ def _unruly_parties(book: Book, draw: random.Random, size: int) -> None:
 
 def _unruly_loan(book: Book, draw: random.Random, number: int, size: int) -> None:
     origin = date.fromisoformat(
-        draw.choice(["2019-06-20", "2020-12-15", "2022-04-10", "2023-02-01", *["2024-04-20", "2024-05-20", "2024-06-10"] * 4])
+        draw.choice(
+            ["2019-06-20", "2020-12-15", "2022-04-10", "2023-02-01", *["2024-04-20", "2024-05-20", "2024-06-10"] * 4]
+        )
     )
     span = draw.choice([4, 12, 30])
 
@@ -176,7 +190,9 @@ def _unruly_loan(book: Book, draw: random.Random, number: int, size: int) -> Non
             loan_id=loan_id,
             loan_name=f"LN-{number - number % draw.choice([1, 1, 2]):09d}",
             app_id=app_id,
-            bank_partner_name=draw.choice([None, "", "A Partner Bank With A Long Name", "A Partner Bank With A Long Nose"]),
+            bank_partner_name=draw.choice(
+                [None, "", "A Partner Bank With A Long Name", "A Partner Bank With A Long Nose"]
+            ),
             branch_id=or_null(f"K{draw.randrange(5)}"),
             product_id=or_null(f"K{draw.randrange(5)}"),
             contract_type=draw.choice(["New", "New", "Refinance", "Refinanced", None]),
@@ -236,13 +252,33 @@ def _unruly_loan(book: Book, draw: random.Random, number: int, size: int) -> Non
         book.due(or_null(loan_id), or_null(due), amount(), moment())
         book.add("amortization_schedule", app_id=app_id, due_date=or_null(due), isdeleted=flag(0.3))
 
-    numbers = ["10", "10.00", " 10 ", "20", "20", "36.5", "0", "-0", "1.005", "-2.675", "36%", "1,250.00", "1e3", "10\n", "", None]
+    numbers = [
+        "10",
+        "10.00",
+        " 10 ",
+        "20",
+        "20",
+        "36.5",
+        "0",
+        "-0",
+        "1.005",
+        "-2.675",
+        "36%",
+        "1,250.00",
+        "1e3",
+        "10\n",
+        "",
+        None,
+    ]
     for _ in range(draw.randint(0, 8)):
         book.edit(loan_id, moment(), change_log.RATE_FIELD, draw.choice(numbers), draw.choice(numbers))
     for _ in range(draw.choice([0, 0, 1, 8])):
         field, values = draw.choice(
             [
-                (change_log.CHARGE_OFF_DATE_FIELD, [str(day()), f" {day()} ", "2023-02-30", "2024-6-1", "0000-01-01", None]),
+                (
+                    change_log.CHARGE_OFF_DATE_FIELD,
+                    [str(day()), f" {day()} ", "2023-02-30", "2024-6-1", "0000-01-01", None],
+                ),
                 (change_log.CHARGE_OFF_PRINCIPAL_FIELD, numbers),
                 (change_log.CHARGE_OFF_INTEREST_FIELD, numbers),
                 (change_log.WAIVER_FIELD, numbers),

@@ -1,5 +1,7 @@
 """Expected results from the SQL definitions, run by DuckDB, and their comparison with Spark's."""
 
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -60,4 +62,26 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [
+        (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema
+    ]
+
+
+class ByLoan:
+    """A small result as plain values, with dates as text and money as floats, for tests worked out by hand."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = [{name: _plain(value) for name, value in row.items()} for row in rows.toArrow().to_pylist()]
+
+    def __call__(self, loan_id: str | None, *columns: str) -> list[tuple]:
+        """The loan's rows in the order of ``columns``, nulls last."""
+        found = [tuple(row[column] for column in columns) for row in self.rows if row["loan_id"] == loan_id]
+        return sorted(found, key=lambda row: [(value is None, value) for value in row])
+
+    def on(self, loan_id: str, day: str, *columns: str) -> tuple:
+        (row,) = (row[1:] for row in self(loan_id, "snapshot_dt", *columns) if row[0] == day)
+        return row
+
+
+def _plain(value: object) -> object:
+    return float(value) if isinstance(value, Decimal) else str(value) if isinstance(value, date) else value
