@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.functions.dates import month_number
-from tallybook.functions.frames import derive
-from tallybook.functions.money import as_amount
 from tallybook.mart import roll
 from tallybook.mart.ledger import LEDGER_KEY
 from tallybook.sources.scratch import scratch_folder
-from tallybook.sources.stored import MONTH, StoredTable
+from tallybook.sources.stored import MONTH, StoredTable, narrow
 
 MONTH_LANES = 8
 
@@ -41,8 +39,13 @@ def publish(table: StoredTable, rows: DataFrame) -> DataFrame:
     return table.read()
 
 
-def roll_for_storage(monthly_stretches: DataFrame, tasks: int) -> DataFrame:
-    """Turn stretches that are cut by month into the roll's rows, already arranged as its files will be.
+def roll_months(stretches: DataFrame) -> DataFrame:
+    """Full stretches with only the stored columns, in their stored types, cut by month."""
+    return roll.by_month(narrow(roll.compact(stretches), roll.ROLL_MONEY))
+
+
+def roll_for_storage(months: DataFrame, tasks: int) -> DataFrame:
+    """Turn `roll_months` into the roll's rows, already arranged as its files will be.
 
     A task takes every eighth month of one slice of the loans, which evens out the growth of the book
     and gives few, large files ordered by loan. Only stretches are shuffled and sorted for this.
@@ -50,9 +53,6 @@ def roll_for_storage(monthly_stretches: DataFrame, tasks: int) -> DataFrame:
     slices = ceil(tasks / MONTH_LANES)
     lane = f"{month_number(MONTH)} % {MONTH_LANES}"
     task = f"int(pmod(xxhash64(loan_id), {slices}) * {MONTH_LANES} + {lane})"
-    arranged = (
-        derive(monthly_stretches, **{column: as_amount(column) for column in roll.ROLL_MONEY})
-        .repartitionById(MONTH_LANES * slices, F.expr(task))
-        .sortWithinPartitions(MONTH, "loan_id", "from_dt")
-    )
+    spread = months.repartitionById(MONTH_LANES * slices, F.expr(task))
+    arranged = spread.sortWithinPartitions(MONTH, "loan_id", "from_dt")
     return roll.daily(arranged, *roll.ROLL_VALUES, MONTH)

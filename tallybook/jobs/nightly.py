@@ -8,8 +8,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.functions.frames import stack, summarize
-from tallybook.jobs.mart import Mart, publish, roll_for_storage
-from tallybook.mart import rates, roll
+from tallybook.jobs.mart import Mart, publish, roll_for_storage, roll_months
+from tallybook.mart import rates
 from tallybook.plans.book import LoanBook, Source
 from tallybook.sources.scratch import stage
 from tallybook.sources.stored import StoredTable
@@ -87,7 +87,7 @@ def describe(mart: Mart) -> DataFrame:
 
 def roll_rows(book: LoanBook) -> DataFrame:
     """The whole daily balance roll, ready to be stored."""
-    return roll_for_storage(roll.by_month(roll.compact(book.roll)), book.tasks)
+    return roll_for_storage(roll_months(book.roll), book.tasks)
 
 
 def build_loan_transactions(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

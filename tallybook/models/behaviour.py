@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.functions.frames import ALL_ROWS, SO_FAR, derive, over, project, summarize
+from tallybook.functions.frames import ALL_ROWS, SO_FAR, derive, first_match, over, project, summarize
 from tallybook.functions.money import as_total, from_cents
 from tallybook.mart import change_log, endings
 from tallybook.plans.book import LoanBook, Source
@@ -39,7 +39,7 @@ def payer_behaviour_clusters(spark: SparkSession, source: Source, kinds: int = 4
     if points.count() < 2:
         return project(payers, "loan_id", *PAYER_SHARES, cluster_id="0")
 
-    k_means = KMeans(k=kinds, weightCol="loans", predictionCol="cluster_id", maxIter=100, tol=1e-3)
+    k_means = KMeans(k=kinds, weightCol="loans", predictionCol="cluster_id", maxIter=100)
     attempts = [k_means.fit(points, {k_means.seed: seed + attempt}) for attempt in range(K_MEANS_ATTEMPTS)]
     model = min(attempts, key=lambda attempt: attempt.summary.trainingCost)
     return project(model.transform(payers.withColumn("features", position)), "loan_id", *PAYER_SHARES, "cluster_id")
@@ -73,20 +73,23 @@ def with_rarity(rows: DataFrame, signals: tuple[str, ...]) -> DataFrame:
 
     Tails are read from histograms with logarithmic bins, of which a signal has under a thousand.
     """
-    bins = {signal: f"int(log2(1 + {signal}) * {BINS_PER_DOUBLING})" for signal in signals}
-    cells = ", ".join(f"struct('{signal}' AS signal, {bins[signal]} AS bin)" for signal in signals)
-    histogram = summarize(rows.selectExpr(f"inline(array({cells}))"), ["signal", "bin"], members="count(*)")
-    everyone, as_high = (f"sum(members) {over(['signal'], ['bin DESC'], frame)}" for frame in (ALL_ROWS, SO_FAR))
-    rarities = derive(histogram, rarity=f"log10({everyone} / {as_high})").selectExpr(
-        "map_from_entries(collect_list(struct(struct(signal, bin), rarity)))"
-    )
-    parts = ", ".join(
-        f"struct(rarities[struct('{signal}' AS signal, {bins[signal]} AS bin)] AS rarity, '{signal}' AS signal)"
-        for signal in signals
+    # One number names both the signal and the bin, so that a single small map holds all rarities.
+    cells = {
+        signal: f"int(log2(1 + {signal}) * {BINS_PER_DOUBLING}) * {len(signals)} + {index}"
+        for index, signal in enumerate(signals)
+    }
+    listed = rows.selectExpr(f"posexplode(array({', '.join(cells.values())})) AS (signal, cell)")
+    everyone, as_high = (f"sum(members) {over(['signal'], ['cell DESC'], frame)}" for frame in (ALL_ROWS, SO_FAR))
+    rarities = (
+        summarize(listed, ["signal", "cell"], members="count(*)")
+        .transform(derive, rarity=f"log10({everyone} / {as_high})")
+        .selectExpr("map_from_entries(collect_list(struct(cell, rarity)))")
     )
+    parts = {f"{signal}_rarity": f"rarities[{cell}]" for signal, cell in cells.items()}
+    highest = f"greatest({', '.join(parts)})"
     return project(
-        derive(rows.withColumn("rarities", rarities.scalar()), parts=f"array({parts})"),
+        derive(rows.withColumn("rarities", rarities.scalar()), **parts),
         *rows.columns,
-        score="aggregate(parts.rarity, 0D, (sum, rarity) -> sum + rarity)",
-        main_reason="if(array_max(parts).rarity > 0, array_max(parts).signal, NULL)",
+        score=" + ".join(parts),
+        main_reason=first_match((f"{signal}_rarity = nullif({highest}, 0)", f"'{signal}'") for signal in signals),
     )

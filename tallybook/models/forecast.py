@@ -3,7 +3,7 @@
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.functions.dates import month_of
+from tallybook.functions.dates import month_number, month_of
 from tallybook.functions.frames import derive, over, project, summarize
 from tallybook.functions.money import from_cents
 from tallybook.mart import roll
@@ -20,7 +20,8 @@ def daily_collections_forecast(spark: SparkSession, source: Source, model_dir: s
     """Each day's regular collections, and a forecast of them from what was known when the month began.
 
     The forecast weighs the instalments that fall due on and around the day, of the loans that were open
-    at the last month-end, by how those loans then stood. The last six months are held out for testing.
+    at the last month-end, by how those loans then stood, and adds a part of last month's daily mean.
+    The last six months are held out for testing.
     """
     book = LoanBook.of(spark, source)
     booked = with_status(book.booked(book.standing), book.calendar)
@@ -39,11 +40,13 @@ def daily_collections_forecast(spark: SparkSession, source: Source, model_dir: s
         within_month = over([month_of("snapshot_dt")], ["snapshot_dt"], f"ROWS BETWEEN {frame}")
         return f"avg(coalesce(due_current, 0)) {within_month}"
 
+    last_month = over([], [month_number("snapshot_dt")], "RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING")
     features = {
         "due_current": "due_current",
         "due_late": "due_late",
         "due_soon": due_within("CURRENT ROW AND 3 FOLLOWING"),
         "due_lately": due_within("5 PRECEDING AND CURRENT ROW"),
+        "collected_last_month": f"avg(label) {last_month}",
         "due_this_month": due_within("UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"),
     }
     examples = derive(

@@ -12,7 +12,6 @@ from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, StructType
 
 from tallybook.functions.dates import month_of
 from tallybook.functions.frames import derive, join_null_safe, over, project, stack
@@ -31,6 +30,11 @@ UNSORTED_MONTHS = {"spark.sql.maxConcurrentOutputFileWriters": "20"}
 Label = Mapping[str, str | int]
 
 
+def narrow(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Cast money ``columns`` to the type in which they are filed."""
+    return derive(rows, **{column: as_amount(column) for column in columns})
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """The table in folder ``path``.
@@ -66,7 +70,7 @@ class StoredTable:
         version = self._version()
         if not version["layers"]:
             raise FileNotFoundError(f"Nothing is stored in {self.path}")
-        schema = StructType.fromJson(version["schema"]).add(DELETED, BooleanType())
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in {**version["columns"], DELETED: "boolean"}.items())
         whole, changes = [], []
         for number, layer in enumerate(version["layers"]):
             rows = self.spark.read.schema(schema).parquet(f"{self.path}/{layer['folder']}")
@@ -110,10 +114,11 @@ class StoredTable:
         """The current layers. After `replace` or `compact` there is one, which any Parquet reader can use."""
         return [f"{self.path}/{layer['folder']}" for layer in self._version()["layers"]]
 
-    def superseded_folders(self) -> list[str]:
-        """The layers that the current version does not use. Nothing is deleted here; that is retention's job."""
+    def superseded_paths(self) -> list[str]:
+        """The layers and version files that are no longer current, for a retention job to remove between writes."""
         layers = {f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if name.startswith("layer-")}
-        return sorted(layers - set(self.folders()))
+        versions = [f"{self.path}/versions/{name}" for name in self._version_files()[:-1]]
+        return [*sorted(layers - set(self.folders())), *versions]
 
     def _amended(self, whole: list[DataFrame], changes: DataFrame) -> DataFrame:
         untouched = [join_null_safe(rows, project(changes, *self.key), self.key, "left_anti") for rows in whole]
@@ -123,23 +128,36 @@ class StoredTable:
     def _with_month(self, rows: DataFrame) -> DataFrame:
         return derive(rows, **{MONTH: month_of(self.dated_by)}) if self.dated_by and MONTH not in rows.columns else rows
 
+    @property
+    def _versions(self) -> Folder:
+        return Folder(self.spark, f"{self.path}/versions")
+
+    def _version_files(self) -> list[str]:
+        return [name for name in self._versions.names() if name.endswith(".json")]
+
     def _version(self) -> dict:
-        folder = Folder(self.spark, f"{self.path}/versions")
-        names = [name for name in folder.names() if name.endswith(".json")]
-        return json.loads(folder.read_text(names[-1])) if names else {"number": 0, "label": None, "layers": []}
+        names = self._version_files()
+        return json.loads(self._versions.read_text(names[-1])) if names else {"number": 0, "label": None, "layers": []}
 
     def _add_layer(self, rows: DataFrame, kept: list[dict], label: Label | None, is_change: bool = False) -> None:
-        number = self._version()["number"] + 1
+        current = self._version()
+        rows = narrow(rows, self.narrowed)
+        columns = {name: data_type for name, data_type in rows.dtypes if name != DELETED}
+        if kept and columns != current["columns"]:
+            raise ValueError(f"{self.name} has the columns {current['columns']}, not {columns}")
+
+        number = current["number"] + 1
         folder = f"layer-{number:010d}-{uuid4().hex}"
-        rows = derive(rows, **{column: as_amount(column) for column in self.narrowed})
-        writer = rows.write.partitionBy(MONTH) if self.dated_by and not is_change else rows.write
-        with session_settings(self.spark, UNSORTED_MONTHS):
-            writer.parquet(f"{self.path}/{folder}")
+        if self.dated_by and not is_change:
+            with session_settings(self.spark, UNSORTED_MONTHS):
+                rows.write.partitionBy(MONTH).parquet(f"{self.path}/{folder}")
+        else:
+            rows.write.parquet(f"{self.path}/{folder}")
+
         version = {
             "number": number,
             "label": dict(label or {}),
-            "schema": StructType([field for field in rows.schema if field.name != DELETED]).jsonValue(),
+            "columns": current["columns"] if kept else columns,
             "layers": [*kept, {"folder": folder, "is_change": is_change, "replaced_months": []}],
         }
-        versions = Folder(self.spark, f"{self.path}/versions")
-        versions.publish_text(f"{number:010d}.json", json.dumps(version), draft_name=f"{folder}.draft")
+        self._versions.publish_text(f"{number:010d}.json", json.dumps(version), draft_name=f"{folder}.draft")

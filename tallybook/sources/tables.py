@@ -72,7 +72,10 @@ class Sources:
 
     def _stored_types(self, table: str) -> dict[str, str] | None:
         path = self.path(table)
-        return dict(self.spark.read.parquet(path).dtypes) if Folder(self.spark, path).names() else None
+        if not Folder(self.spark, path).names():
+            return None
+        # The reader takes timestamps that are filed without a zone as UTC, which is what they are.
+        return {name: data_type.removesuffix("_ntz") for name, data_type in self.spark.read.parquet(path).dtypes}
 
     def _problems(self, table: str) -> list[str]:
         stored = self._stored_types(table)

@@ -44,7 +44,8 @@ class StreamJob:
         schema = SOURCE_SCHEMAS[table]
         files = len(self.spark.read.schema(schema).parquet(folder).inputFiles())
         per_batch = min(max(ceil(files / BACKLOG_BATCHES), 1), MAX_FILES_PER_BATCH)
-        return self.spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(folder)
+        # By default, Spark would skip a file that is stamped a week before the newest it has seen.
+        return self.spark.readStream.load(folder, "parquet", schema, maxFilesPerTrigger=per_batch, maxFileAge="36500d")
 
     def table(self, name: str, *key: str) -> StoredTable:
         """A table in the workspace."""
@@ -80,7 +81,9 @@ class StreamJob:
 
     def _run(self, writer: DataStreamWriter) -> None:
         writer = writer.option("checkpointLocation", f"{self.workspace}/checkpoint").trigger(availableNow=True)
-        with session_settings(self.spark, STATE_SETTINGS):
+        # Streams do not adapt their number of tasks. The session's own choices take precedence.
+        defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        with session_settings(self.spark, {name: self.spark.conf.get(name, value) for name, value in defaults.items()}):
             writer.start().awaitTermination()
 
     def _cut_into_files(self, table: str) -> str:

@@ -62,7 +62,7 @@ def _add_collections(windows: StoredTable, banks: DataFrame, payments: DataFrame
     """Add a batch of new payments to the stored windows.
 
     Payments are summed per loan and day before the join, and per bank and day before they are spread
-    over seven windows, so neither step sees a hot loan's rows.
+    over seven windows, so neither step sees a hot loan's rows. The table is small: a row per bank and day.
     """
     sums = {"payment_count": "sum(payment_count)", "reversed_count": "sum(reversed_count)", **totals("collected_amt")}
     loan_days = summarize(payments, ["loan_id", "window(createddate, '1 day').start AS day"], **sums)

@@ -65,7 +65,14 @@ def test_a_table_can_be_replaced_from_itself_while_a_reader_keeps_its_version(sp
     table.replace(before.selectExpr("key", "value + 1 AS value"), {"run": 2})
     assert (content(table), table.label) == ([("a", 2)], {"run": 2})
     assert before.first().value == 1
-    assert len(table.superseded_folders()) == 1
+    assert [Path(path).name[:16] for path in table.superseded_paths()] == ["layer-0000000001", "0000000001.json"]
+
+
+def test_a_merge_cannot_change_the_columns(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), key=("key",))
+    table.replace(rows(spark, "('a', 1)"))
+    with pytest.raises(ValueError, match="columns"):
+        table.merge(rows(spark, "('a', 'one')"))
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):

@@ -1,5 +1,6 @@
 """Streams must end where the batch definition does, however rows are batched and wherever they stop."""
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -16,14 +17,20 @@ STREAMED = ("payment_transaction", "disbursal_transaction", "account_history")
 
 
 def deliver(book: Book, folder: Path, part: int, parts: int) -> str:
-    """Add one of ``parts`` slices of each streamed table to its folder. The other tables come whole with the first."""
+    """Add one of ``parts`` slices of each streamed table to its folder.
+
+    The other tables come whole with the first slice. Later files look decades old, as restored ones may.
+    """
     for name in SOURCE_SCHEMAS if part == 0 else STREAMED:
         table = book.table(name)
         if name in STREAMED:
             size = -(-table.num_rows // parts)
             table = table.slice(part * size, size)
         (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-        pq.write_table(table, folder / f"{name}.parquet" / f"part-{part}.parquet")
+        path = folder / f"{name}.parquet" / f"part-{part}.parquet"
+        pq.write_table(table, path)
+        if part:
+            os.utime(path, (part, part))
     return str(folder)
 
 
