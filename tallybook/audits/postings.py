@@ -54,7 +54,7 @@ def principal_add_disbursal_match(spark: SparkSession, source: Source) -> DataFr
     postings = stack(project(additions, *same, id="txn_id", is_payout="false"), payouts.dropna())
     queues = project(postings, "id", "is_payout", posting=f"struct({', '.join(same)})").distinct()
     pairs = summarize(
-        number_rows(queues, ["posting", "is_payout"], ["id"], id_block("id")),
+        number_rows(queues, ["posting", "is_payout"], ["id"]),
         ["posting", "position"],
         txn_id="max(if(is_payout, NULL, id))",
         disbursal_id="max(if(is_payout, id, NULL))",

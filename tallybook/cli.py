@@ -2,7 +2,8 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from types import ModuleType
 
@@ -86,12 +87,22 @@ def _month(text: str) -> date:
     return date.fromisoformat(f"{text}-01")
 
 
+def _catalogue(queries: Mapping[str, Callable]) -> str:
+    return "\n".join(f"{name}\n    {queries[name].__doc__.splitlines()[0]}" for name in sorted(queries))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallybook")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(run: Callable) -> argparse.ArgumentParser:
-        sub = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+    def command(run: Callable, named: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+        sub = commands.add_parser(
+            run.__name__.lstrip("_"),
+            help=run.__doc__,
+            description=run.__doc__,
+            epilog=_catalogue(named or {}),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         sub.set_defaults(run=run)
         sub.add_argument("--source", required=True, help="folder of the source tables")
         sub.add_argument("--catalog", action="store_true", help="the source is a catalog schema, not a folder")
@@ -106,16 +117,18 @@ def _parser() -> argparse.ArgumentParser:
     command(_backfill).add_argument("months", type=_month, nargs="+", metavar="YYYY-MM")
     for run in (_validate, _repair, _land):
         command(run)
-    query = command(_query)
-    query.add_argument("names", nargs="+", choices=sorted(QUERIES), metavar="name", help="any of %(choices)s")
+    query = command(_query, QUERIES)
+    query.add_argument("names", nargs="+", choices=sorted(QUERIES), metavar="name", help="any of those below")
     query.add_argument("--share-roll", action="store_true", help="compute the roll once for all the queries")
-    command(_stream).add_argument("name", choices=sorted(STREAMS))
+    command(_stream, STREAMS).add_argument("name", choices=sorted(STREAMS), metavar="name", help="one of those below")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tallybook").setLevel(logging.INFO)
     spark = spark or build_session()
     sources = (CatalogSources if options.catalog else Sources)(spark, options.source)
     book = LoanBook(sources, options.run_date, options.partner_bank, options.single_charge_offs)

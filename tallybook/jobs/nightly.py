@@ -1,5 +1,6 @@
 """The nightly rebuild of the mart's five tables, and each table's build on its own."""
 
+import logging
 from collections.abc import Callable, Iterator
 from datetime import date
 from functools import cache
@@ -14,6 +15,8 @@ from tallybook.plans.book import LoanBook, Source
 from tallybook.sources.scratch import stage
 from tallybook.sources.stored import StoredTable
 
+log = logging.getLogger(__name__)
+
 LEDGER_SOURCES = ("payment_transaction", "other_transaction", "disbursal_transaction", "account_history")
 ROLL_SOURCES = (*LEDGER_SOURCES, "repayment_schedule", "loan_account", "snapshot_loan_account", "calendar")
 
@@ -41,7 +44,9 @@ def rebuild(book: LoanBook, mart: Mart, *, resume: bool = False, through: str |
 
     written = []
     for table, build in _steps(book, mart):
-        if table.label != run:
+        if table.label == run:
+            log.info("Keeping %s, which this run has already finished", table.name)
+        else:
             table.replace(build(), run)
             written.append(table.name)
         if table.name == through:

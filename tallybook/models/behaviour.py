@@ -1,5 +1,8 @@
 """Patterns in how loans behave, found without labels."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -40,8 +43,9 @@ def payer_behaviour_clusters(spark: SparkSession, source: Source, kinds: int = 4
         return project(payers, "loan_id", *PAYER_SHARES, cluster_id="0")
 
     k_means = KMeans(k=kinds, weightCol="loans", predictionCol="cluster_id", maxIter=100)
-    attempts = [k_means.fit(points, {k_means.seed: seed + attempt}) for attempt in range(K_MEANS_ATTEMPTS)]
-    model = min(attempts, key=lambda attempt: attempt.summary.trainingCost)
+    attempt = inheritable_thread_target(spark)(lambda number: k_means.fit(points, {k_means.seed: seed + number}))
+    with ThreadPoolExecutor(K_MEANS_ATTEMPTS) as pool:
+        model = min(pool.map(attempt, range(K_MEANS_ATTEMPTS)), key=lambda fitted: fitted.summary.trainingCost)
     return project(model.transform(payers.withColumn("features", position)), "loan_id", *PAYER_SHARES, "cluster_id")
 
 

@@ -1,8 +1,8 @@
 """Order-dependent operators for groups of any size.
 
-A plain window sends a whole group to one task. These operators cut each group into *blocks*, coarse
-ranges of its sort order such as the hour of a timestamp. Rows are only ever sorted within a block,
-and blocks are tied together through one summary row each.
+A plain window sends a whole group to one task. These operators cut each group into *blocks*, ranges of
+its sort order. Rows are only ever sorted within a block, and blocks are tied together through one
+summary row each.
 """
 
 from collections.abc import Sequence
@@ -10,11 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallybook.functions.frames import ALL_ROWS, SO_FAR, derive, over, project, summarize
+from tallybook.sources.scratch import stage
 
 
 def id_block(column: str) -> str:
-    """A block of about a million consecutive values of an integer id."""
-    return f"shiftright({column}, 20)"
+    """A block of 65,536 consecutive values of a serial id."""
+    return f"shiftright({column}, 16)"
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, name: str) -> DataFrame:
@@ -34,19 +35,23 @@ def number_rows(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    block: str,
     *,
+    block: str | None = None,
     weight: str = "1",
     limit: str = "group_size",
 ) -> DataFrame:
-    """Add ``position``, which counts a group's rows from 1 in ``order``, and ``group_size``.
+    """Add ``position``, which counts a group's rows from 1 in ``order``, and ``group_size``. Keys must not be null.
 
-    ``block`` must never fall along ``order``, and neither it nor a key may be null. A row stands for
-    ``weight`` equal rows and gets the position of the first. Only positions up to ``limit``, which
-    may refer to ``group_size``, are returned; blocks beyond it are not sorted at all.
+    Blocks are even ranges that Spark finds in the data, unless ``block`` gives an expression that never
+    falls along ``order``. A row stands for ``weight`` equal rows and gets the position of the first. Only
+    positions up to ``limit``, which may refer to ``group_size``, are returned; blocks beyond it are not sorted.
     """
     cell = [*keys, "_block"]
-    blocked = derive(rows, _block=block)
+    if block:
+        blocked = derive(rows, _block=block)
+    else:
+        # Ranges come from a sample, so they are fixed by writing them down before they are read twice.
+        blocked = stage(derive(rows.repartitionByRange(*keys, *order), _block="spark_partition_id()"), "blocks")
     offsets = project(
         summarize(blocked, cell, _size=f"sum({weight})"),
         *cell,

@@ -12,8 +12,7 @@ from tallybook.plans.book import LoanBook, Source
 def rate_change_log(spark: SparkSession, source: Source) -> DataFrame:
     """Every rate edit, redelivered ones included, typed and numbered per loan in the order it was made."""
     edits = count_copies(change_log.rate_edits(LoanBook.of(spark, source).sources["account_history"]))
-    hour = "unix_seconds(createddate) DIV 3600"
-    numbered = number_rows(edits, ["loan_id"], change_log.EDIT_ORDER, block=hour, weight="copies")
+    numbered = number_rows(edits, ["loan_id"], change_log.EDIT_ORDER, weight="copies")
     return project(
         repeat_rows(project(numbered, "loan_id", "position", "chng_dt", "prev_int_rate", "curr_int_rate", "copies")),
         "loan_id",

@@ -111,11 +111,12 @@ def cumulative_arrears(spark: SparkSession, source: Source) -> DataFrame:
         paid.join(fallen_due, "loan_id", "left"),
         due_so_far=total("if(end_dt >= first_dt, schd_pmt_amt, NULL)", over(["loan_id"], ["end_dt"], SO_FAR)),
     )
+    uncovered = f"end_dt >= first_dt AND (due_so_far - paid_amt) * 100 > {TOLERATED_SHORTFALL_CENTS}"
     accounts = summarize(
         dues,
         ["loan_id", "paid_amt"],
         due_amt="max(due_so_far)",
-        oldest_unpaid_dt=f"min(if((due_so_far - paid_amt) * 100 > {TOLERATED_SHORTFALL_CENTS}, end_dt, NULL))",
+        oldest_unpaid_dt=f"min(if({uncovered}, end_dt, NULL))",
     )
     return project(
         roll.on_day(book.stretches(status=True), book.report_day).where(OPEN_STATUS).join(accounts, "loan_id"),

@@ -6,6 +6,7 @@ read the table that it replaces, and a small change costs a small write. A table
 """
 
 import json
+import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -20,6 +21,8 @@ from tallybook.functions.text import one_of
 from tallybook.session import session_settings
 from tallybook.sources.files import Folder
 
+log = logging.getLogger(__name__)
+
 MONTH = "month_start"
 DELETED = "is_deleted"
 MAX_LAYERS = 12
@@ -161,3 +164,4 @@ class StoredTable:
             "layers": [*kept, {"folder": folder, "is_change": is_change, "replaced_months": []}],
         }
         self._versions.publish_text(f"{number:010d}.json", json.dumps(version), draft_name=f"{folder}.draft")
+        log.info("Published version %d of %s %s", number, self.path, version["label"] or "")

@@ -175,7 +175,8 @@ def _unruly_loan(book: Book, draw: random.Random, number: int, size: int) -> Non
         return origin + timedelta(draw.randint(-1, span))
 
     def moment():
-        return f"{day() + timedelta(draw.choice([0, 0, 0, 30]))} {draw.choice(['00:00', '00:30', '01:00:00.000001', '05:30', '23:59'])}"
+        entered = day() + timedelta(draw.choice([0, 0, 0, 30]))
+        return f"{entered} {draw.choice(['00:00', '00:30', '01:00:00.000001', '05:30', '23:59'])}"
 
     def amount():
         return or_null(draw.choice(["0", "0", "0.01", "0.02", "-5", "5", "49.97", "49.98", "50", "50", "100", "200"]))

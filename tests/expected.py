@@ -10,13 +10,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallybook import definitions
+from tallybook.plans.book import DEFAULT_RUN_DATE
 from tallybook.sources.schemas import SOURCE_SCHEMAS
 
 
 class Expected:
     """An in-process DuckDB over one folder of source tables. Each definition is computed once, when first needed."""
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, run_date: date = DEFAULT_RUN_DATE):
+        self.run_date = run_date
         self.db = duckdb.connect()
         self.db.execute("SET TimeZone = 'UTC'")
         self.built: set[str] = set()
@@ -27,7 +29,7 @@ class Expected:
     def query(self, sql: str) -> pa.Table:
         for name in definitions.needed_by(sql):
             if name not in self.built:
-                self.db.execute(f"CREATE TABLE {name} AS {definitions.definition(name)}")
+                self.db.execute(f"CREATE TABLE {name} AS {definitions.definition(name, self.run_date)}")
                 self.built.add(name)
         return self.db.sql(sql).to_arrow_table()
 

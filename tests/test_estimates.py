@@ -23,7 +23,8 @@ def source(request, data_dir, unruly_dir, unruly):
 def test_balance_quantiles_are_values_of_nearly_the_right_rank(spark, source):
     folder, expected = source
     groups = expected.rows(
-        """SELECT date_trunc('month', snapshot_dt)::DATE AS month_start, status, list_sort(list(prin_end_bal)) AS balances
+        """SELECT date_trunc('month', snapshot_dt)::DATE AS month_start, status,
+               list_sort(list(prin_end_bal)) AS balances
            FROM daily_positions WHERE status IN ('ACTIVE', 'PAST DUE') GROUP BY ALL"""
     )
     found = {(row.month_start, row.status): row for row in approx_balance_quantiles(spark, folder).collect()}

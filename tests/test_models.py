@@ -13,7 +13,8 @@ from tests.expected import ByLoan, Expected, assert_same_rows
 
 LABELLED_ROWS = {
     credit.charge_off_model: """
-        SELECT loan_id, if(first_dt < '2022-07-01', 'train', 'test') AS split, if(co_date <= first_dt + 365, 1, 0) AS label
+        SELECT loan_id, if(first_dt < '2022-07-01', 'train', 'test') AS split,
+            if(co_date <= first_dt + 365, 1, 0) AS label
         FROM rolled_loans LEFT JOIN last_event_dates USING (loan_id) WHERE first_dt < '2023-07-01'
     """,
     credit.instalment_miss_model: """
@@ -35,7 +36,8 @@ LABELLED_ROWS = {
     """,
     behaviour.payer_behaviour_clusters: """
         SELECT loan_id, avg(1 - paid_in_full_flag) AS miss_share,
-            avg(if(event_dt < end_dt, paid_in_full_flag, 0)) AS early_share, avg((paid_amt > schd_pmt_amt)::INT) AS over_share
+            avg(if(event_dt < end_dt, paid_in_full_flag, 0)) AS early_share,
+            avg((paid_amt > schd_pmt_amt)::INT) AS over_share
         FROM billed_periods WHERE paid_in_full_flag IS NOT NULL GROUP BY ALL HAVING count(*) >= 3
     """,
 }

@@ -5,8 +5,10 @@ from collections import Counter
 from datetime import date, timedelta
 
 import pyarrow as pa
+import pytest
 
 from tallybook.operators import graphs, intervals, ordering, skew, stretches
+from tallybook.session import session_settings
 
 START = date(2024, 1, 20)
 
@@ -19,21 +21,19 @@ def tuples(rows, *columns):
     return Counter(tuple(row) for row in rows.selectExpr(*columns).collect())
 
 
-def test_number_rows_across_blocks_with_weights_and_a_limit(spark):
+@pytest.mark.parametrize("block", [None, "floor(value / 7)"])
+def test_number_rows_across_blocks_with_weights_and_a_limit(spark, block):
     draw = random.Random(1)
     rows = [(draw.choice("aab"), value, draw.randint(1, 3)) for value in range(-60, 60)]
     expected, sizes = [], Counter()
     for key, value, weight in rows:
         expected.append((key, value, sizes[key] + 1))
         sizes[key] += weight
-    numbered = ordering.number_rows(
-        frame(spark, "key value weight", rows),
-        ["key"],
-        ["value"],
-        "floor(value / 7)",
-        weight="weight",
-        limit="group_size / 2",
-    )
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        weighted = frame(spark, "key value weight", rows)
+        numbered = ordering.number_rows(
+            weighted, ["key"], ["value"], block=block, weight="weight", limit="group_size / 2"
+        )
     assert tuples(numbered, "key", "value", "position") == Counter(
         row for row in expected if row[2] <= sizes[row[0]] / 2
     )
@@ -57,6 +57,17 @@ def test_group_totals_equal_a_plain_window(spark):
     assert tuples(salted, "*") == tuples(rows, "*", f"count(*) {window}", f"min(id) {window}")
 
 
+def test_a_salted_join_spreads_the_hot_key_and_equals_a_plain_join(spark):
+    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, 'h\\'ot', string(nullif(id % 500, 1))) AS key")
+    lookup = rows.where("id < 400").selectExpr("key", "length(key) AS size").distinct()
+    hot_keys = skew.frequent_keys(rows, "key", 0.1)
+    assert "h'ot" in hot_keys and len(hot_keys) <= 10
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = skew.salted_join(rows, lookup, "key", hot_keys, "id")
+        assert tuples(joined, "*") == tuples(rows.join(lookup, "key"), "*")
+        assert max(tuples(joined, "spark_partition_id()").values()) < 600
+
+
 def test_many_copies_of_one_row_are_made_by_several_tasks(spark):
     many = 8 * skew.COPIES_PER_CHUNK + 1
     repeated = skew.repeat_rows(frame(spark, "name copies", [("hot", many), (None, 1)]))

@@ -132,7 +132,9 @@ def test_every_day_of_an_unruly_book_balances(spark, unruly_dir):
     faults = days.selectExpr(
         "count(*) - count(DISTINCT loan_id, snapshot_dt)",
         "count_if(prin_beg_bal + grs_disb_amt - prin_pmt - prin_bal_adj - prin_refi - prin_chrg_off != prin_end_bal)",
-        "count_if(abs(int_beg_bal + int_charged - int_pmt - int_chrg_off - int_refi - int_reschd_adj - int_end_bal) > 1e-8)",
+        """count_if(
+            abs(int_beg_bal + int_charged - int_pmt - int_chrg_off - int_refi - int_reschd_adj - int_end_bal) > 1e-8
+        )""",
         "count_if((status = 'PAST DUE') != (dpd > 0))",
     )
     assert tuple(faults.first()) == (0, 0, 0, 0)
