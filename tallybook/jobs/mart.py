@@ -11,7 +11,10 @@ from tallybook.mart.ledger import LEDGER_KEY
 from tallybook.sources.scratch import scratch_folder
 from tallybook.sources.stored import MONTH, StoredTable, narrow
 
-MONTH_LANES = 8
+# Enough lanes for each month of five years to have its own.
+MONTH_LANES = 64
+# A loan is in the roll for about this many months, so one month of this many times the loans is a task's work.
+MONTHS_PER_LOAN = 32
 
 
 class Mart:
@@ -47,10 +50,10 @@ def roll_months(stretches: DataFrame) -> DataFrame:
 def roll_for_storage(months: DataFrame, tasks: int) -> DataFrame:
     """Turn `roll_months` into the roll's rows, already arranged as its files will be.
 
-    A task takes every eighth month of one slice of the loans, which evens out the growth of the book
-    and gives few, large files ordered by loan. Only stretches are shuffled and sorted for this.
+    A task takes one month of one slice of the loans, so it fills a single large file ordered by loan.
+    Only stretches are shuffled and sorted for this.
     """
-    slices = ceil(tasks / MONTH_LANES)
+    slices = ceil(tasks / MONTHS_PER_LOAN)
     lane = f"{month_number(MONTH)} % {MONTH_LANES}"
     task = f"int(pmod(xxhash64(loan_id), {slices}) * {MONTH_LANES} + {lane})"
     spread = months.repartitionById(MONTH_LANES * slices, F.expr(task))

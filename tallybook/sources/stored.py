@@ -27,8 +27,8 @@ MONTH = "month_start"
 DELETED = "is_deleted"
 MAX_LAYERS = 12
 
-# A task keeps a file open for each of its months. Otherwise Spark would first sort all its rows by month.
-UNSORTED_MONTHS = {"spark.sql.maxConcurrentOutputFileWriters": "20"}
+# Without this, Spark sorts all of a task's rows by month, even if they are of one or two months only.
+UNSORTED_MONTHS = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
 Label = Mapping[str, str | int]
 

@@ -77,6 +77,29 @@ def test_a_refresh_equals_a_rebuild_and_a_second_one_changes_nothing(spark, unru
     assert files_in(tmp_path) == written
 
 
+def test_a_merge_moves_reversals_unseats_charge_offs_and_finds_returned_payouts(spark, tmp_path):
+    book, mart = Book(), Mart(spark, tmp_path / "mart")
+    book.payment("quiet", "2024-03-01", 1)
+    payment = book.payment("reversed", "2024-03-01", 5)
+    payout = book.payout("returned", "2024-03-01", 100)
+    book.other("charged_off", "2024-03-01", "Charge Off", charged_off_principal=20)
+    nightly.build_loan_transactions(spark, book.write(tmp_path / "before"), mart.target)
+
+    payment.update(reversed=True, modified_ts=utc_midnight(LAST_CLOSE))
+    payout.update(reversed=True)
+    book.other("charged_off", "2024-06-05", "Charge Off", charged_off_principal=30)
+    later = LoanBook.of(spark, book.write(tmp_path / "after"))
+    changes = incremental.merge_ledger(later, mart, utc_midnight(LAST_CLOSE))
+    assert sorted(map(tuple, changes.select("loan_id", "change_type", "prin_delta").collect())) == [
+        ("charged_off", "delete", 20),
+        ("charged_off", "insert", -30),
+        ("returned", "delete", -100),
+        ("reversed", "delete", 5),
+        ("reversed", "insert", -5),
+    ]
+    assert_same_rows(mart.ledger.read(), later.ledger)
+
+
 def test_a_backfill_writes_only_the_chosen_months(spark, unruly_dir, unruly, tmp_path):
     mart, whole = Mart(spark, tmp_path), spark.createDataFrame(unruly["build_daily_bal_roll"])
     may = "trunc(snapshot_dt, 'MM') = '2024-05-01'"
