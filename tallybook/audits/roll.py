@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.functions.frames import derive, first_match, over, project, stack, summarize
+from tallybook.functions.frames import derive, first_match, over, project, shuffled, stack, summarize
 from tallybook.functions.money import as_total, totals
 from tallybook.mart import closures, endings
 from tallybook.mart.interest import rate_states
@@ -92,7 +92,7 @@ def ledger_roll_tie_out(spark: SparkSession, source: Source) -> DataFrame:
 def rate_snapshot_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     """The snapshots whose recorded rate is not the roll's for that day, with where the roll got its rate."""
     book = LoanBook.of(spark, source)
-    recorded = book.sources["snapshot_loan_account"].join(book.loans, "loan_id")
+    recorded = shuffled(book.sources["snapshot_loan_account"]).join(book.loans, "loan_id")
     snapshots = project(
         recorded.where(endings.is_rolled("snapshot_dt", book.calendar)),
         "loan_id",

@@ -42,6 +42,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
+def shuffled(details: DataFrame) -> DataFrame:
+    """Mark a side of a join that has many rows per loan, so that it is sorted and merged and never broadcast.
+
+    Spark decides by compressed size, and millions of such rows can fit under its threshold.
+    """
+    return details.hint("merge")
+
+
 def over(keys: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
     """The ``OVER`` clause of a window per ``keys``."""
     partition_by = f"PARTITION BY {', '.join(keys)}" if keys else ""

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tallybook.functions.frames import derive, first_match, summarize
+from tallybook.functions.frames import derive, first_match, shuffled, summarize
 from tallybook.functions.money import as_total, in_currency
 from tallybook.mart.spine import LOAN_TERMS
 from tallybook.sources.calendar import Calendar
@@ -118,7 +118,7 @@ def loan_lives(loans: DataFrame, bookings: DataFrame, calendar: Calendar, **aggr
     """
     sums = {name: f"sum(if(counted, {amount}, 0))" for name, amount in LIFETIME_TOTALS.items()}
     lives = summarize(
-        derive(loans.join(bookings, "loan_id"), counted=reaches_roll(calendar)),
+        derive(loans.join(shuffled(bookings), "loan_id"), counted=reaches_roll(calendar)),
         ["loan_id", *LOAN_TERMS],
         **{name: f"max({day})" for name, day in EVENT_DATES.items()},
         **sums,

@@ -7,7 +7,7 @@ recognized by the change that undoes it, runs between the two edits.
 
 from pyspark.sql import DataFrame
 
-from tallybook.functions.frames import derive, first_match, over, project, summarize
+from tallybook.functions.frames import derive, first_match, over, project, shuffled, summarize
 from tallybook.mart.change_log import EDIT_ORDER
 from tallybook.operators.intervals import close_intervals, with_latest_event
 from tallybook.operators.ordering import first_rows
@@ -50,7 +50,7 @@ def classify_changes(changes: DataFrame, due_eves: DataFrame, ledger: DataFrame)
     """
     eve_days = project(due_eves, "loan_id", chng_dt="exp_pmt_dt", on_eve="true").distinct()
     anchored = with_latest_event(
-        changes.join(eve_days, list(LOAN_DAY), "left"),
+        changes.join(shuffled(eve_days), list(LOAN_DAY), "left"),
         ledger.where("revs_flag = 0 AND loan_id IS NOT NULL"),
         key="loan_id",
         probe_day="chng_dt",

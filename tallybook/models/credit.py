@@ -8,7 +8,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.functions.frames import EARLIER_ROWS, derive, over, summarize
+from tallybook.functions.frames import EARLIER_ROWS, derive, over, shuffled, summarize
 from tallybook.mart import change_log, endings
 from tallybook.models.training import fit_and_score, months_before, split_at
 from tallybook.plans.book import LoanBook, Source
@@ -81,7 +81,8 @@ def instalment_miss_model(spark: SparkSession, source: Source, model_dir: str |
         split=split_at("end_dt", months_before(book.run_date, 12)),
     )
     examples = (
-        records.join(book.lives(), "loan_id")
+        shuffled(records)
+        .join(book.lives(), "loan_id")
         .where(f"label IS NOT NULL AND end_dt <= {book.report_day}")
         .where(endings.is_open("start_dt - 1", book.calendar))
         .join(book.with_application(book.accounts), "loan_id")
@@ -105,7 +106,7 @@ def recovery_share_model(spark: SparkSession, source: Source, model_dir: str | N
     # A payment that was reversed only after the charge-off still looked good on that day.
     seemed_repaid = f"{days_after} <= 0 AND (revs_flag = 0 OR loan_reversal_date > charge_off_date)"
     outcomes = summarize(
-        losses.join(book.bookings, "loan_id"),
+        losses.join(shuffled(book.bookings), "loan_id"),
         ["loan_id", "charge_off_date", "lost"],
         recovered=f"sum(if({recovered}, prin_recovery_pmt + int_recovery_pmt, 0)) / 100",
         repaid=f"sum(if({seemed_repaid}, prin_pmt, 0)) / 100",

@@ -4,7 +4,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.functions.dates import month_number, month_of
-from tallybook.functions.frames import derive, over, project, summarize
+from tallybook.functions.frames import derive, over, project, shuffled, summarize
 from tallybook.functions.money import from_cents
 from tallybook.mart import roll
 from tallybook.mart.delinquency import OPEN_STATUS, with_status
@@ -29,7 +29,7 @@ def daily_collections_forecast(spark: SparkSession, source: Source, model_dir: s
     stretches = stage(positions, "positions")
     opening = derive(roll.month_ends(stretches.where(OPEN_STATUS)), month_start="snapshot_dt + 1")
     dues = summarize(
-        derive(book.instalments, month_start=month_of("end_dt")).join(opening, ["loan_id", "month_start"]),
+        derive(book.instalments, month_start=month_of("end_dt")).join(shuffled(opening), ["loan_id", "month_start"]),
         ["end_dt AS snapshot_dt"],
         due_current="sum(if(dpd = 0, double(schd_pmt_amt), 0))",
         due_late="sum(if(dpd BETWEEN 1 AND 30, double(schd_pmt_amt), 0))",

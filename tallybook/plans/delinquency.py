@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.functions.frames import derive, project, summarize
+from tallybook.functions.frames import derive, project, shuffled, summarize
 from tallybook.functions.money import in_currency
 from tallybook.mart import delinquency, roll
 from tallybook.plans.book import LoanBook, Source
@@ -32,7 +32,8 @@ def instalment_verdicts(spark: SparkSession, source: Source) -> DataFrame:
     """For every instalment, whether and when it was paid in full or missed; null if it cannot be judged."""
     book = LoanBook.of(spark, source)
     key = ["loan_id", "pmt_number"]
-    return project(book.periods, *key).join(project(book.verdicts, *key, "paid_in_full_flag", "event_dt"), key, "left")
+    verdicts = project(book.verdicts, *key, "paid_in_full_flag", "event_dt")
+    return project(book.periods, *key).join(shuffled(verdicts), key, "left")
 
 
 def delinquency_intervals(spark: SparkSession, source: Source) -> DataFrame:

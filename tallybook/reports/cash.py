@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.functions.dates import month_of, utc_date
-from tallybook.functions.frames import EARLIER_ROWS, SO_FAR, derive, over, project, summarize
+from tallybook.functions.frames import EARLIER_ROWS, SO_FAR, derive, over, project, shuffled, summarize
 from tallybook.functions.money import as_total, total
 from tallybook.mart import dimension, endings, roll
 from tallybook.mart.delinquency import OPEN_STATUS, TOLERATED_SHORTFALL_CENTS
@@ -13,7 +13,7 @@ from tallybook.plans.book import LoanBook, Source
 def billed_periods(book: LoanBook) -> DataFrame:
     """The judged periods that asked for money and fell due while their loan was open."""
     periods = book.open_verdicts.where("schd_pmt_amt > 0")
-    return periods.join(book.lives(), "loan_id").where(endings.is_open("end_dt", book.calendar))
+    return shuffled(periods).join(book.lives(), "loan_id").where(endings.is_open("end_dt", book.calendar))
 
 
 def collections_vs_schedule(spark: SparkSession, source: Source) -> DataFrame:
@@ -42,7 +42,7 @@ def scheduled_cash_runoff(spark: SparkSession, source: Source) -> DataFrame:
     open_loans = book.lives().where(endings.is_open(book.report_day, book.calendar))
     typed = project(book.with_bs_type(book.accounts), "loan_id", "bs_type").join(open_loans, "loan_id", "left_semi")
     months = summarize(
-        loan_months.join(typed, "loan_id"),
+        shuffled(loan_months).join(typed, "loan_id"),
         ["bs_type", "month_start"],
         loan_count="count(*)",
         instalments="sum(instalments)",
@@ -108,7 +108,7 @@ def cumulative_arrears(spark: SparkSession, source: Source) -> DataFrame:
     paid = project(book.lives(), "loan_id", "first_dt", paid_amt=as_total("total_prin_pmt + total_int_pmt"))
     fallen_due = book.instalments.where(f"end_dt <= {book.report_day} AND schd_pmt_amt > 0")
     dues = derive(
-        paid.join(fallen_due, "loan_id", "left"),
+        paid.join(shuffled(fallen_due), "loan_id", "left"),
         due_so_far=total("if(end_dt >= first_dt, schd_pmt_amt, NULL)", over(["loan_id"], ["end_dt"], SO_FAR)),
     )
     uncovered = f"end_dt >= first_dt AND (due_so_far - paid_amt) * 100 > {TOLERATED_SHORTFALL_CENTS}"

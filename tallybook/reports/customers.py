@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.functions.dates import month_number, month_of
-from tallybook.functions.frames import EARLIER_ROWS, derive, over, project, stack, summarize
+from tallybook.functions.frames import EARLIER_ROWS, derive, over, project, shuffled, stack, summarize
 from tallybook.functions.money import as_total
 from tallybook.mart import dimension, ledger
 from tallybook.operators.graphs import connected_components, trace_roots
@@ -48,7 +48,7 @@ def approx_paying_customers(spark: SparkSession, source: Source) -> DataFrame:
     loan_months = project(paid, "loan_id", month_start=month_of("transaction_date")).distinct()
     owners = book.with_customer(book.sources["loan_account"]).where("customer_id IS NOT NULL")
     months = summarize(
-        loan_months.join(project(owners, "loan_id", customer="xxhash64(customer_id)"), "loan_id"),
+        shuffled(loan_months).join(project(owners, "loan_id", customer="xxhash64(customer_id)"), "loan_id"),
         ["month_start"],
         sketch=f"hll_sketch_agg(customer, {SKETCH_BITS})",
     )

@@ -124,7 +124,8 @@ class StoredTable:
         return [*sorted(layers - set(self.folders())), *versions]
 
     def _amended(self, whole: list[DataFrame], changes: DataFrame) -> DataFrame:
-        untouched = [join_null_safe(rows, project(changes, *self.key), self.key, "left_anti") for rows in whole]
+        changed_keys = project(changes, *self.key).distinct()
+        untouched = [join_null_safe(rows, changed_keys, self.key, "left_anti") for rows in whole]
         newest = derive(changes, _age=f"rank() {over(self.key, ['_layer DESC'])}").where("_age = 1")
         return stack(*untouched, newest.where(f"{DELETED} IS NOT TRUE").drop("_layer", "_age"))
 

@@ -37,7 +37,10 @@ class StreamJob:
         self.workspace = str(workspace).rstrip("/") if workspace else scratch_folder(spark, "stream")
 
     def feed(self, table: str) -> DataFrame:
-        """A source table as a stream of the files in its folder, with the backlog spread over several batches."""
+        """A source table as a stream of the files in its folder, with the backlog spread over several batches.
+
+        New rows must arrive as new files. A table that is a single file is a fixed backlog and is read once.
+        """
         folder = self.sources.path(table)
         if Folder(self.spark, folder).is_file():
             folder = self._cut_into_files(table)
@@ -63,11 +66,14 @@ class StreamJob:
         """
 
         def apply_once(batch: DataFrame, batch_id: int) -> None:
-            if (marks.label or {}).get("batch_id", -1) < batch_id:
+            applied = (marks.label or {}).get("batch_id", -1)
+            if batch_id > applied:
                 apply_batch(batch, {"batch_id": batch_id})
-            else:
+            elif batch_id == applied:
                 # The stream saves its own state only as a batch is read.
                 batch.write.format("noop").mode("append").save()
+            else:
+                raise RuntimeError(f"{marks.name} is at batch {applied}, but the checkpoint only at {batch_id}")
 
         self._run(rows.writeStream.outputMode("update").foreachBatch(apply_once))
         if not marks.exists():

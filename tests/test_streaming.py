@@ -65,6 +65,13 @@ def test_a_table_in_one_file_is_read_in_several_batches_and_only_once(spark, unr
         assert StoredTable(spark, f"{tmp_path}/payment_ledger").label == {"batch_id": 2}
 
 
+def test_a_table_that_is_ahead_of_the_checkpoint_stops_the_stream(spark, unruly_dir, unruly, tmp_path):
+    rows = spark.createDataFrame(unruly["stream_payment_ledger"])
+    StoredTable(spark, f"{tmp_path}/payment_ledger").replace(rows, {"batch_id": 7})
+    with pytest.raises(Exception, match="is at batch 7"):
+        payments.stream_payment_ledger(spark, unruly_dir, tmp_path)
+
+
 def test_a_late_edit_withdraws_and_another_restores_a_rate_change(spark, tmp_path):
     book = Book()
     book.rate_edit("L", "2024-03-05 08:00", 10, 12)
