@@ -1,7 +1,7 @@
 """The nightly rebuild of the mart's five tables, and each table's build on its own."""
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import date
 from functools import cache
 from uuid import uuid4
@@ -18,7 +18,15 @@ from tallybook.sources.stored import StoredTable
 log = logging.getLogger(__name__)
 
 LEDGER_SOURCES = ("payment_transaction", "other_transaction", "disbursal_transaction", "account_history")
-ROLL_SOURCES = (*LEDGER_SOURCES, "repayment_schedule", "loan_account", "snapshot_loan_account", "calendar")
+RATE_SOURCES = (*LEDGER_SOURCES, "repayment_schedule")
+ROLL_SOURCES = (*RATE_SOURCES, "loan_account", "snapshot_loan_account", "calendar")
+
+
+def checked_book(spark: SparkSession, source: Source, tables: Iterable[str], run_date: date | None = None) -> LoanBook:
+    """The book, once ``tables`` are known to have their declared columns, so that no table is built from nulls."""
+    book = LoanBook.of(spark, source, run_date)
+    book.sources.verify(tables)
+    return book
 
 
 def nightly_rebuild(
@@ -58,11 +66,11 @@ def _steps(book: LoanBook, mart: Mart) -> Iterator[tuple[StoredTable, Callable[[
     """Each table with the way to build it. Later steps read what the earlier ones have stored."""
     yield mart.ledger, lambda: book.ledger
     yield mart.eves, lambda: rates.eves(book.sources["repayment_schedule"])
-    on_ledger = book.using(ledger=mart.ledger.read())
-    changes = cache(lambda: stage(on_ledger.rate_changes, "rate_changes"))
+    ledger = mart.ledger.read()
+    changes = cache(lambda: stage(book.using(ledger=ledger).rate_changes, "rate_changes"))
     yield mart.permanent_rates, lambda: rates.permanent_changes(changes())
     yield mart.rate_history, lambda: rates.rate_intervals(changes())
-    yield mart.roll, lambda: roll_rows(on_ledger.using(rate_history=mart.rate_history.read()))
+    yield mart.roll, lambda: roll_rows(book.using(ledger=ledger, rate_history=mart.rate_history.read()))
 
 
 def describe(mart: Mart) -> DataFrame:
@@ -97,23 +105,24 @@ def roll_rows(book: LoanBook) -> DataFrame:
 
 def build_loan_transactions(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Replace the stored daily ledger and return its rows."""
-    return publish(Mart(spark, target).ledger, LoanBook.of(spark, source).ledger)
+    return publish(Mart(spark, target).ledger, checked_book(spark, source, LEDGER_SOURCES).ledger)
 
 
 def due_date_eves(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Replace the stored eves of due dates, on which permanent rate changes are expected, and return them."""
-    return publish(Mart(spark, target).eves, rates.eves(LoanBook.of(spark, source).sources["repayment_schedule"]))
+    book = checked_book(spark, source, ["repayment_schedule"])
+    return publish(Mart(spark, target).eves, rates.eves(book.sources["repayment_schedule"]))
 
 
 def permanent_rate_changes(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Replace the stored rate changes made on the eve of a due date, with their backdated start, and return them."""
-    changes = LoanBook.of(spark, source).rate_changes
+    changes = checked_book(spark, source, RATE_SOURCES).rate_changes
     return publish(Mart(spark, target).permanent_rates, rates.permanent_changes(changes))
 
 
 def build_int_rate_history(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Replace the stored rate history, along with the eves and permanent changes behind it, and return it."""
-    book, mart = LoanBook.of(spark, source), Mart(spark, target)
+    book, mart = checked_book(spark, source, RATE_SOURCES), Mart(spark, target)
     mart.eves.replace(rates.eves(book.sources["repayment_schedule"]))
     changes = stage(book.rate_changes, "rate_changes")
     mart.permanent_rates.replace(rates.permanent_changes(changes))
@@ -126,7 +135,7 @@ def build_rates_then_ledger(spark: SparkSession, source: Source, target: str) ->
     This order leaves the rates one run behind late postings. It is there to reproduce figures that were
     published that way; `nightly_rebuild` dates rates against the current ledger.
     """
-    book, mart = LoanBook.of(spark, source), Mart(spark, target)
+    book, mart = checked_book(spark, source, RATE_SOURCES), Mart(spark, target)
     history = publish(mart.rate_history, book.using(ledger=mart.ledger.read()).rate_history)
     mart.ledger.replace(book.ledger)
     return history
@@ -136,4 +145,4 @@ def build_daily_bal_roll(
     spark: SparkSession, source: Source, run_date: date | None = None, target: str | None = None
 ) -> DataFrame:
     """Replace the stored daily balance roll, 30 columns for every loan and day, and return its rows."""
-    return publish(Mart(spark, target).roll, roll_rows(LoanBook.of(spark, source, run_date)))
+    return publish(Mart(spark, target).roll, roll_rows(checked_book(spark, source, ROLL_SOURCES, run_date)))

@@ -18,7 +18,7 @@ from tallybook.operators.stretches import from_marks, split_first_day
 from tallybook.sources.calendar import Calendar
 
 # The net payout is shown beside the gross one, but not totalled.
-DAILY_AMOUNTS = ("grs_disb_amt", "net_disb_amt", *ROLLED_AMOUNTS[1:])
+DAILY_AMOUNTS = tuple(dict.fromkeys(["grs_disb_amt", "net_disb_amt", *ROLLED_AMOUNTS]))
 
 # Days on which a flag, the status or the day count changes without any transaction.
 MILESTONES = ("loan_start_dt + 1", "loan_closed_dt", "loan_closed_dt + 1", ACTUAL_YEAR_START)

@@ -44,10 +44,10 @@ def daily_collections_forecast(spark: SparkSession, source: Source, model_dir: s
     features = {
         "due_current": "due_current",
         "due_late": "due_late",
-        "due_soon": due_within("CURRENT ROW AND 3 FOLLOWING"),
+        "due_soon": due_within("CURRENT ROW AND 5 FOLLOWING"),
         "due_lately": due_within("5 PRECEDING AND CURRENT ROW"),
-        "collected_last_month": f"avg(label) {last_month}",
         "due_this_month": due_within("UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"),
+        "collected_last_month": f"avg(label) {last_month}",
     }
     examples = derive(
         days,

@@ -66,15 +66,15 @@ class LoanBook:
         return self.over(self.sources.as_known(utc_midnight(run_date)), run_date)
 
     def using(self, **datasets: DataFrame) -> Self:
-        """This book with some datasets given."""
-        return replace(self, given={**self.given, **datasets})
+        """This book with just these datasets given. Any given before are dropped, as they may no longer agree."""
+        return replace(self, given=datasets)
 
     def staging(self, *names: str) -> Self:
         """This book with the named datasets computed now, in that order, for queries that share them."""
         book = self
         for name in names:
             if name not in book.given:
-                book = book.using(**{name: stage(getattr(book, name), name)})
+                book = book.using(**book.given, **{name: stage(getattr(book, name), name)})
         return book
 
     def shared(self) -> Self:

@@ -5,10 +5,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Results are the same without these; they suit the shape of the work.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # An amount that overflows must stop the job.
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

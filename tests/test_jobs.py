@@ -154,7 +154,9 @@ def test_repair_moves_closing_dates_to_the_evidence_and_zeroes_what_follows(spar
     book.loan("charged_off")
     book.other("charged_off", "2024-06-11", "Charge Off", charged_off_principal=900)
 
-    days = ByLoan(repair.closure_date_repair(spark, book.write(tmp_path / "sources"), tmp_path / "mart"))
+    # The book already holds a roll with the wrong dates, which the repair must not reuse.
+    shared = LoanBook.of(spark, book.write(tmp_path / "sources")).shared()
+    days = ByLoan(repair.closure_date_repair(spark, shared, tmp_path / "mart"))
     for loan_id in ("right", "early", "late", "missing", "forgiven", "charged_off"):
         assert days.on(loan_id, "2024-06-10", "status", "prin_end_bal") == ("ACTIVE", 1000)
         closed = [
