@@ -1,5 +1,6 @@
 WITH additions AS (
-    SELECT DISTINCT txn_id, loan_id, txn_date, txn_amt, dense_rank() OVER (PARTITION BY loan_id, txn_date, txn_amt ORDER BY txn_id) AS k
+    SELECT DISTINCT txn_id, loan_id, txn_date, txn_amt,
+        dense_rank() OVER (PARTITION BY loan_id, txn_date, txn_amt ORDER BY txn_id) AS k
     FROM other_transaction WHERE txn_type = 'PrincipalAdjustment-Add' AND reversed IS NOT TRUE
 ),
 payouts AS (

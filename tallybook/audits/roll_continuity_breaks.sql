@@ -1,5 +1,6 @@
 WITH balances AS (
-    SELECT loan_id, snapshot_dt, 'principal' AS balance_type, status, prin_beg_bal::DOUBLE AS opening, prin_end_bal::DOUBLE AS closing
+    SELECT loan_id, snapshot_dt, 'principal' AS balance_type, status, prin_beg_bal::DOUBLE AS opening,
+        prin_end_bal::DOUBLE AS closing
     FROM build_daily_bal_roll
     UNION ALL
     SELECT loan_id, snapshot_dt, 'interest', status, int_beg_bal, int_end_bal FROM build_daily_bal_roll

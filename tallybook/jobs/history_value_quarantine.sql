@@ -4,7 +4,8 @@ WHERE field = 'loan__Interest_Rate__c' AND oldvalue IS NOT NULL AND old_number I
 UNION
 SELECT history_id, 'newvalue', loan_id, field, newvalue, 'number'
 FROM typed_history
-WHERE field IN ('loan__Interest_Rate__c', 'loan__Charged_Off_Principal__c', 'loan__Charged_Off_Interest__c', 'loan__Interest_Waived__c')
+WHERE field IN ('loan__Interest_Rate__c', 'loan__Charged_Off_Principal__c', 'loan__Charged_Off_Interest__c',
+    'loan__Interest_Waived__c')
     AND newvalue IS NOT NULL AND new_number IS NULL
 UNION
 SELECT history_id, 'newvalue', loan_id, field, newvalue, 'date'

@@ -2,7 +2,8 @@ SELECT 'exp_pmt_dts_temp' AS table_name, count(*) AS row_count, count(DISTINCT l
     min(exp_pmt_dt) AS first_dt, max(exp_pmt_dt) AS last_dt
 FROM due_date_eves
 UNION ALL
-SELECT 'int_rate_temp_perm_rate', count(*), count(DISTINCT loan_id), min(chng_dt), max(chng_dt) FROM permanent_rate_changes
+SELECT 'int_rate_temp_perm_rate', count(*), count(DISTINCT loan_id), min(chng_dt),
+    max(chng_dt) FROM permanent_rate_changes
 UNION ALL
 SELECT 'int_rate_history', count(*), count(DISTINCT loan_id), min(start_dt), max(start_dt) FROM build_int_rate_history
 UNION ALL

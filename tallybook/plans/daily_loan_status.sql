@@ -11,7 +11,8 @@ WITH days AS (
         ON behind.loan_id = s.loan_id AND snapshot_dt BETWEEN start_dt AND end_dt
 )
 SELECT * EXCLUDE (first_due_dt, event_number),
-    if(status IN ('ACTIVE', 'PAST DUE'), count(*) OVER (PARTITION BY loan_id ORDER BY snapshot_dt), 0)::INT AS days_on_book,
+    if(status IN ('ACTIVE', 'PAST DUE'), count(*) OVER (PARTITION BY loan_id ORDER BY snapshot_dt), 0)::INT
+        AS days_on_book,
     if(status = 'PAST DUE', count(*) OVER (PARTITION BY loan_id, event_number ORDER BY snapshot_dt), 0)::INT AS dpd,
     if(status = 'PAST DUE' AND snapshot_dt = first_due_dt, 1, 0) AS frst_pmt_miss_flag
 FROM days

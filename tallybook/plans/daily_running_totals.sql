@@ -7,5 +7,6 @@ days AS (
     SELECT loan_id, snapshot_dt, coalesce(COLUMNS('^(prin|int|grs|net)_'), 0)
     FROM loan_day_spine LEFT JOIN standing USING (loan_id, snapshot_dt)
 )
-SELECT *, (sum(COLUMNS('^(prin|int|grs)_.*')) OVER (PARTITION BY loan_id ORDER BY snapshot_dt))::DECIMAL(28, 2) AS "cumm_\0"
+SELECT *, (sum(COLUMNS('^(prin|int|grs)_.*')) OVER (PARTITION BY loan_id ORDER BY snapshot_dt))::DECIMAL(28, 2)
+    AS "cumm_\0"
 FROM days

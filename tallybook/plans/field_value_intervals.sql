@@ -7,5 +7,6 @@ runs AS (
     QUALIFY row_number() OVER w = 1 OR field_value IS DISTINCT FROM lag(field_value) OVER w
 )
 SELECT loan_id, field, start_dt,
-    coalesce(lead(start_dt) OVER (PARTITION BY loan_id, field ORDER BY start_dt) - 1, DATE '9999-12-31') AS end_dt, field_value
+    coalesce(lead(start_dt) OVER (PARTITION BY loan_id, field ORDER BY start_dt) - 1, DATE '9999-12-31') AS end_dt,
+    field_value
 FROM runs

@@ -3,7 +3,8 @@ WITH days AS (
         last(cumm_int_charged) OVER life AS accrued,
         if(written_off.int_step != 0, written_off.event_dt, NULL) AS written_off_dt,
         if(refinanced.int_step != 0, refinanced.event_dt, NULL) AS refinanced_dt,
-        if(paid_off.int_step != 0 AND last(greatest(cumm_int_refi, cumm_int_chrg_off)) OVER life <= 0, paid_off.event_dt, NULL)
+        if(paid_off.int_step != 0 AND last(greatest(cumm_int_refi, cumm_int_chrg_off)) OVER life <= 0,
+            paid_off.event_dt, NULL)
             AS paid_off_dt
     FROM days_with_plugs JOIN interest_accrual USING (loan_id, snapshot_dt)
     WINDOW life AS (PARTITION BY loan_id ORDER BY snapshot_dt ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)

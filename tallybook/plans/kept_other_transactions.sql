@@ -1,5 +1,6 @@
 SELECT txn_id, loan_id, txn_date AS loan_transaction_date,
-    if(reversed, timezone('UTC', modified_ts)::DATE, NULL) AS loan_reversal_date, coalesce(reversed, false)::INT AS revs_flag,
+    if(reversed, timezone('UTC', modified_ts)::DATE, NULL) AS loan_reversal_date,
+    coalesce(reversed, false)::INT AS revs_flag,
     txn_type AS tran_type, if(txn_type = 'PrincipalAdjustment-Subtract', txn_amt, 0) AS prin_bal_adj,
     charged_off_principal AS prin_chrg_off, charged_off_interest AS int_chrg_off,
     if(txn_type = 'Reschedule', total_interest_due, 0) AS int_reschd_adj

@@ -7,7 +7,8 @@ SELECT loan_id, score AS app_credit_score,
         ]), NULL)
         WHEN false THEN CASE
             WHEN score >= 351 THEN 1 + (score < 472)::INT + (score < 397)::INT
-            WHEN (source_type = 'Reloan' AND score >= 250) OR (source_type = 'Refinance' AND app_status = 'LOAN APPROVED') THEN 4
+            WHEN (source_type = 'Reloan' AND score >= 250)
+                OR (source_type = 'Refinance' AND app_status = 'LOAN APPROVED') THEN 4
         END
     END, 999)::INT AS app_risk_segment
 FROM (SELECT *, if(total_score > 0, total_score, bcs_score) AS score FROM loan_profiles)

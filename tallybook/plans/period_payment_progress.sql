@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT d.loan_id, snapshot_dt, coalesce(pmt_number, 0) AS pmt_number, (prin_pmt + int_pmt)::DECIMAL(28, 2) AS tot_pmt,
+    SELECT d.loan_id, snapshot_dt, coalesce(pmt_number, 0) AS pmt_number,
+        (prin_pmt + int_pmt)::DECIMAL(28, 2) AS tot_pmt,
         if(snapshot_dt = start_dt OR (p.pmt_number = 1 AND snapshot_dt = first_dt), schd_pmt_amt, 0) AS posted
     FROM daily_running_totals d
     JOIN rolled_loans USING (loan_id)

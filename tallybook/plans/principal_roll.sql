@@ -11,4 +11,5 @@ WITH plugged AS (
     FROM days_with_plugs
 )
 SELECT loan_id, snapshot_dt, (COLUMNS('^(prin|grs)_') * loan_active_flag)::DECIMAL(28, 2)
-FROM (SELECT prin_end_bal - grs_disb_amt + (prin_pmt + prin_bal_adj + prin_refi + prin_chrg_off) AS prin_beg_bal, * FROM plugged)
+FROM (SELECT prin_end_bal - grs_disb_amt + (prin_pmt + prin_bal_adj + prin_refi + prin_chrg_off) AS prin_beg_bal,
+    * FROM plugged)

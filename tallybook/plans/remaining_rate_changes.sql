@@ -3,8 +3,10 @@ WITH remaining AS (
 ),
 paired AS (
     SELECT *,
-        (loan_id, trans_number + 1, prev_int_rate) IN (SELECT loan_id, trans_number, curr_int_rate FROM remaining) AS undone,
-        (loan_id, trans_number - 1, curr_int_rate) IN (SELECT loan_id, trans_number, prev_int_rate FROM remaining) AS undoes
+        (loan_id, trans_number + 1, prev_int_rate) IN (SELECT loan_id, trans_number, curr_int_rate FROM remaining)
+            AS undone,
+        (loan_id, trans_number - 1, curr_int_rate) IN (SELECT loan_id, trans_number, prev_int_rate FROM remaining)
+            AS undoes
     FROM remaining
 )
 SELECT loan_id, chng_dt, prev_int_rate, curr_int_rate, (undone OR undoes)::INT AS temp_rate_chng_flag,

@@ -6,8 +6,10 @@ WITH exits AS (
 ),
 steps AS (
     SELECT app_risk_segment, duration_days,
-        (SELECT count(*) FROM exits e WHERE e.app_risk_segment = l.app_risk_segment AND e.duration_days >= l.duration_days) AS at_risk,
+        (SELECT count(*) FROM exits e WHERE e.app_risk_segment = l.app_risk_segment
+            AND e.duration_days >= l.duration_days) AS at_risk,
         losses
     FROM (SELECT app_risk_segment, duration_days, count(*) AS losses FROM exits WHERE is_loss GROUP BY ALL) l
 )
-SELECT *, product(1 - losses / at_risk) OVER (PARTITION BY app_risk_segment ORDER BY duration_days) AS survival FROM steps
+SELECT *, product(1 - losses / at_risk) OVER (PARTITION BY app_risk_segment ORDER BY duration_days) AS survival
+FROM steps

@@ -1,5 +1,6 @@
 WITH RECURSIVE moves AS (
-    SELECT from_bucket AS here, to_bucket AS there, sum(loan_count) / sum(sum(loan_count)) OVER (PARTITION BY from_bucket) AS odds
+    SELECT from_bucket AS here, to_bucket AS there,
+        sum(loan_count) / sum(sum(loan_count)) OVER (PARTITION BY from_bucket) AS odds
     FROM roll_rate_matrix WHERE month_end < $run_date - 1 GROUP BY from_bucket, to_bucket
 ),
 walk AS (

@@ -6,7 +6,8 @@ WITH months AS (
     GROUP BY ALL
 )
 SELECT month_start, legal_entity, bs_type, opening_bal, COLUMNS('^(grs|prin)_'),
-    (closing_bal - opening_bal - grs_disb_amt + (prin_pmt + prin_bal_adj + prin_refi + prin_chrg_off))::DECIMAL(28, 2) AS unexplained,
+    (closing_bal - opening_bal - grs_disb_amt + (prin_pmt + prin_bal_adj + prin_refi + prin_chrg_off))::DECIMAL(28, 2)
+        AS unexplained,
     closing_bal
 FROM (
     SELECT m.*, coalesce(p.closing_bal, 0) AS opening_bal

@@ -1,6 +1,7 @@
 WITH loan_months AS (
     SELECT loan_id, prin_plug, date_trunc('month', event_dt)::DATE AS cohort,
-        datediff('month', event_dt, snapshot_dt)::INT AS months_since, sum(prin_recovery_pmt + int_recovery_pmt) AS recovered
+        datediff('month', event_dt, snapshot_dt)::INT AS months_since,
+        sum(prin_recovery_pmt + int_recovery_pmt) AS recovered
     FROM end_of_life_plugs JOIN daily_running_totals USING (loan_id)
     WHERE event_type = 'CHARGE OFF' AND prin_plug > 0 AND snapshot_dt >= event_dt
     GROUP BY ALL

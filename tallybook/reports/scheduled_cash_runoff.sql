@@ -1,4 +1,5 @@
-SELECT *, (sum(due_amt) OVER (PARTITION BY bs_type ORDER BY month_start DESC) - due_amt)::DECIMAL(28, 2) AS remaining_amt
+SELECT *, (sum(due_amt) OVER (PARTITION BY bs_type ORDER BY month_start DESC) - due_amt)::DECIMAL(28, 2)
+    AS remaining_amt
 FROM (
     SELECT bs_type, date_trunc('month', end_dt)::DATE AS month_start, count(DISTINCT loan_id) AS loan_count,
         count(*) AS instalments, coalesce(sum(schd_pmt_amt), 0)::DECIMAL(28, 2) AS due_amt

@@ -7,6 +7,7 @@ WITH months AS (
 )
 SELECT * EXCLUDE (disbursed, lost),
     (sum(disbursed) OVER (PARTITION BY vintage, app_risk_segment))::DECIMAL(28, 2) AS disbursed_amt,
-    (sum(lost) OVER (PARTITION BY vintage, app_risk_segment ORDER BY months_on_book))::DECIMAL(28, 2) AS cumm_charged_off,
+    (sum(lost) OVER (PARTITION BY vintage, app_risk_segment ORDER BY months_on_book))::DECIMAL(28, 2)
+        AS cumm_charged_off,
     cumm_charged_off / nullif(disbursed_amt, 0) AS loss_rate
 FROM months

@@ -1,4 +1,5 @@
-SELECT loan_id, coalesce(sum(grs_disb_amt), 0)::DECIMAL(28, 2) AS disbursed_amt, coalesce(sum(principal), 0)::DECIMAL(28, 2) AS repaid_amt,
+SELECT loan_id, coalesce(sum(grs_disb_amt), 0)::DECIMAL(28, 2) AS disbursed_amt,
+    coalesce(sum(principal), 0)::DECIMAL(28, 2) AS repaid_amt,
     (disbursed_amt - repaid_amt)::DECIMAL(28, 2) AS net_principal, count(*) AS movement_count
 FROM (
     FROM cleared_disbursals
