@@ -126,7 +126,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.catalog and options.run in (_land, _stream):
+        parser.error("this command reads files, so its source must be a folder")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallybook").setLevel(logging.INFO)
     spark = spark or build_session()
