@@ -47,6 +47,16 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot_keys: Sequence
     return salted.join(copies, [key, "_salt"]).drop("_salt")
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal ``rows`` out by ``keys`` over the whole cluster, for work that is much larger than its input.
+
+    The number of tasks is stated, since Spark would size them by their input alone.
+    """
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
+
+
 def count_copies(rows: DataFrame) -> DataFrame:
     """Collapse equal rows into one, with their number in ``copies``."""
     return summarize(rows, rows.columns, copies="count(*)")
@@ -55,14 +65,11 @@ def count_copies(rows: DataFrame) -> DataFrame:
 def repeat_rows(rows: DataFrame) -> DataFrame:
     """Undo `count_copies`: emit each row ``copies`` times, with ``copy_index`` counting from 0.
 
-    The copies of one row are made in chunks that are spread over the cluster. The number of tasks is
-    stated, since Spark would size them by their input, which says nothing about their output here.
+    The copies of one row are made in chunks that are spread over the cluster.
     """
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    chunks = rows.selectExpr("*", f"explode(sequence(0L, copies - 1, {COPIES_PER_CHUNK}L)) AS _chunk")
     return (
-        rows.selectExpr("*", f"explode(sequence(0L, copies - 1, {COPIES_PER_CHUNK}L)) AS _chunk")
-        .repartition(tasks, *rows.columns, "_chunk")
+        spread(chunks, *chunks.columns)
         .selectExpr("*", f"explode(sequence(_chunk, least(_chunk + {COPIES_PER_CHUNK}, copies) - 1)) AS copy_index")
         .drop("_chunk", "copies")
     )

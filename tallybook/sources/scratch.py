@@ -1,12 +1,16 @@
 """Working storage in the cluster's shared checkpoint folder, where it outlives any executor."""
 
 import tempfile
+from collections.abc import Mapping
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.sources.files import Folder
 
+# For rows of megabytes. Parquet would put a hundred in a row group, all of which a reader takes in at once.
+LARGE_ROWS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder that lasts until the application ends."""
@@ -15,10 +19,10 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
+def stage(rows: DataFrame, label: str, writer_options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` once and read them back, which cuts their lineage and gives Spark their true size."""
     path = f"{scratch_folder(rows.sparkSession, label)}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**(writer_options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
