@@ -12,9 +12,10 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tallybook.functions.frames import derive, join_null_safe, over, project, summarize
+from tallybook.functions.frames import derive, project, summarize
 from tallybook.llm import golay
 from tallybook.llm.links import unite
 from tallybook.llm.texts import WHOLE_TEXT, blocks, id_and_text, stretches
@@ -65,15 +66,16 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, with all its columns, of each group that `near_duplicate_groups` finds.
 
-    The least ``doc_id`` stays, null ones last. Among rows with that id, a hash of the row decides.
+    The least ``doc_id`` stays, null ones last. Among rows with that id, a hash of the text and then the other
+    columns decide. The rows are shuffled once, by id, to meet the list of those that stay.
     """
-    prints = _fingerprints(documents, shingle_words)
-    classes = summarize(prints, ["fingerprint"], first="min(struct(doc_id IS NULL AS unnamed, doc_id, text_hash))")
-    keepers = summarize(_grouped(classes, max_distance, tile_size), ["root"], first="min(first)")
-    rows = project(documents, row="struct(*)", doc_id="bigint(doc_id)", text_hash=f"xxhash64({WHOLE_TEXT})")
-    identity = ["doc_id", "text_hash"]
-    single = derive(rows, copy=f"row_number() {over(identity, ['xxhash64(to_json(row))'])}").where("copy = 1")
-    return join_null_safe(single, keepers.select("first.*"), identity, "left_semi").select("row.*")
+    identity = "struct(doc_id IS NULL AS unnamed, bigint(doc_id) AS doc_id, {} AS text_hash)".format
+    classes = summarize(_fingerprints(documents, shingle_words), ["fingerprint"], first=f"min({identity('text_hash')})")
+    keepers = summarize(_grouped(classes, max_distance, tile_size), ["root"], identity="min(first)")
+    rows = documents.select(F.struct("*").alias("row"), F.expr(identity(f"xxhash64({WHOLE_TEXT})")).alias("identity"))
+    copies = Window.partitionBy("identity").orderBy(F.to_json(F.col("row").dropFields("text")))
+    single = rows.withColumn("copy", F.row_number().over(copies)).where("copy = 1")
+    return single.join(keepers, "identity", "left_semi").select("row.*")
 
 
 def spanning_links(fingerprints: DataFrame, max_distance: int = 4, tile_size: int = TILE_SIZE) -> DataFrame:
