@@ -65,11 +65,12 @@ def principal_add_disbursal_match(spark: SparkSession, source: Source) -> DataFr
 def charge_off_overcounts(spark: SparkSession, source: Source) -> DataFrame:
     """The loans whose logged charge-off the ledger counts more than once, and by how much it overstates them.
 
-    This is what a book with ``single_charge_offs`` would take out of the ledger.
+    The one that stands has the date that was logged last. Repeated entries, further bankruptcy filings and
+    dates that were later corrected all add more, which a book with ``single_charge_offs`` leaves out.
     """
     events = replace(LoanBook.of(spark, source), single_charge_offs=False).servicing_events
     return summarize(
-        derive(events.where(f"tran_type = '{ledger.CHARGE_OFF}' AND copies > 1"), extra="copies - 1"),
+        derive(events, extra="copies - true_copies").where("extra > 0"),
         ["loan_id"],
         extra_rows="sum(extra)",
         prin_overstated=total("prin_chrg_off * extra"),

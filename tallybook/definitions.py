@@ -3,6 +3,7 @@
 Beside most queries lies a ``.sql`` file of the same name, in DuckDB's dialect. It states the result as
 directly as possible, day by day and without regard for scale, and may select from other definitions.
 ``$run_date`` stands for the run date, and ``{name as of date}`` for a definition as an earlier run saw it.
+``{name counted once}`` is a definition over sources without redelivered rows and with one logged charge-off per loan.
 """
 
 import re
@@ -14,6 +15,7 @@ from tallybook.plans.book import DEFAULT_RUN_DATE
 
 _SELECTED_FROM = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 _AS_OF = re.compile(r"\{(\w+) as of ([0-9-]+)\}")
+_COUNTED_ONCE = re.compile(r"\{(\w+) counted once\}")
 
 SOURCES_AS_KNOWN = """
 WITH account_history AS (SELECT * FROM account_history WHERE createddate < $cutoff),
@@ -30,6 +32,19 @@ other_transaction AS (
 )
 """
 
+SOURCES_COUNTED_ONCE = """
+WITH payment_transaction AS (SELECT DISTINCT * FROM payment_transaction),
+other_transaction AS (SELECT DISTINCT * FROM other_transaction),
+disbursal_transaction AS (SELECT DISTINCT * FROM disbursal_transaction),
+account_history AS (
+    SELECT DISTINCT * FROM account_history WHERE field NOT IN ('loan__Charged_Off_Date__c', 'Bankruptcy_Status__c')
+    UNION ALL
+    SELECT * FROM account_history
+    WHERE field = 'loan__Charged_Off_Date__c' AND trim(newvalue, ' ') = try_cast(newvalue AS DATE)::VARCHAR
+    QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY createddate DESC, history_id DESC) = 1
+)
+"""
+
 
 @cache
 def _texts() -> dict[str, str]:
@@ -39,7 +54,8 @@ def _texts() -> dict[str, str]:
 def definition(name: str, run_date: date = DEFAULT_RUN_DATE) -> str:
     """One definition, which still selects from the others by name."""
     text = _texts()[name].replace("$run_date", f"DATE '{run_date}'")
-    return _AS_OF.sub(lambda match: _as_of(match[1], date.fromisoformat(match[2])), text)
+    text = _COUNTED_ONCE.sub(lambda match: _over(SOURCES_COUNTED_ONCE, match[1], run_date), text)
+    return _AS_OF.sub(lambda match: as_of(match[1], date.fromisoformat(match[2])), text)
 
 
 @cache
@@ -55,7 +71,11 @@ def standalone(sql: str, run_date: date = DEFAULT_RUN_DATE) -> str:
     return f"WITH {steps}\nSELECT * FROM ({sql})" if steps else sql
 
 
-def _as_of(name: str, run_date: date) -> str:
+def as_of(name: str, run_date: date) -> str:
+    """A subquery for a definition as the run on ``run_date`` saw it."""
     sources = SOURCES_AS_KNOWN.replace("$cutoff", f"TIMESTAMPTZ '{run_date} 00:00:00+00'")
-    sources = sources.replace("$run_date", f"DATE '{run_date}'")
+    return _over(sources.replace("$run_date", f"DATE '{run_date}'"), name, run_date)
+
+
+def _over(sources: str, name: str, run_date: date) -> str:
     return f"({sources} SELECT * FROM ({standalone(f'FROM {name}', run_date)}))"

@@ -18,6 +18,11 @@ def as_total(value: str) -> str:
     return f"CAST({value} AS {TOTAL})"
 
 
+def rounded(value: str) -> str:
+    """A double as a sum in whole cents, halves away from zero. Its binary noise is dropped first, so a half is a half."""
+    return as_total(f"CAST({value} AS DECIMAL(38,6))")
+
+
 def total(value: str, window: str = "") -> str:
     """The sum of ``value`` over a group or ``window``; 0 if there is nothing to add."""
     return as_total(f"coalesce(sum({value}) {window}, 0)")

@@ -55,6 +55,7 @@ def logged_events(history: DataFrame) -> DataFrame:
 
     Each charge-off date ever logged for a loan is an event, with the loan's latest logged amounts. The
     mart counts it once for every time it was logged, and again for every bankruptcy filing of the loan.
+    The date that was logged last ``is_latest``, as is every waiver.
     """
 
     def latest(field: str) -> str:
@@ -70,17 +71,20 @@ def logged_events(history: DataFrame) -> DataFrame:
         edits,
         ["loan_id", "event_dt", f"if({is_waiver}, struct(event_dt, amount), NULL) AS waiver"],
         entries="count(*)",
+        logged=f"max(if(event_dt IS NULL, NULL, struct({', '.join(EDIT_ORDER)})))",
         filings=f"count_if({IS_FILING})",
         principal=latest(CHARGE_OFF_PRINCIPAL_FIELD),
         interest=latest(CHARGE_OFF_INTEREST_FIELD),
     )
     # Amounts and filings sit in the loan's one undated row, from which its charge-off dates take them.
     # Each waiver is a group of its own.
-    shared = {name: f"max({name}) {over(['loan_id', 'waiver'])}" for name in ("filings", "principal", "interest")}
+    of_loan = over(["loan_id", "waiver"])
+    shared = {name: f"max({name}) {of_loan}" for name in ("filings", "principal", "interest")}
     return project(
-        derive(counted, **shared).where("event_dt IS NOT NULL"),
+        derive(counted, **shared, is_latest=f"logged = max(logged) {of_loan}").where("event_dt IS NOT NULL"),
         "loan_id",
         "event_dt",
+        "is_latest",
         is_charge_off="waiver IS NULL",
         prin_chrg_off="if(waiver IS NULL, principal.amount, 0)",
         int_chrg_off="if(waiver IS NULL, interest.amount, 0)",

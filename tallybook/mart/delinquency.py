@@ -6,8 +6,8 @@ over, and an instalment that is still running on the last day counts as missed u
 
 from pyspark.sql import DataFrame
 
-from tallybook.functions.dates import OPEN_END
-from tallybook.functions.frames import SO_FAR, derive, first_match, over, project, stack, summarize
+from tallybook.functions.dates import OPEN_END, utc_date
+from tallybook.functions.frames import EARLIER_ROWS, SO_FAR, derive, first_match, over, project, stack, summarize
 from tallybook.functions.money import from_cents, to_cents
 from tallybook.mart.endings import final_status, is_rolled
 from tallybook.mart.ledger import PAYMENT_KINDS
@@ -31,6 +31,21 @@ def instalments(schedule: DataFrame) -> DataFrame:
     return project(latest, "loan_id", end_dt="due_date", schd_pmt_amt="total_installment")
 
 
+def instalments_in_force(schedule: DataFrame) -> DataFrame:
+    """The `instalments` without the due dates that a reschedule withdrew before they came.
+
+    The schedule marks no withdrawal. Two or more due dates that were entered for a loan on one day are taken to
+    be a new plan, which replaces all that was due after that day. A single one only corrects or adds itself.
+    """
+    dated = derive(schedule.where("loan_id IS NOT NULL AND due_date IS NOT NULL"), entered_dt=utc_date("createddate"))
+    versions = summarize(dated, ["loan_id", "entered_dt"], is_plan="min(due_date) < max(due_date)")
+    next_plan = f"min(if(is_plan, entered_dt, NULL)) {over(['loan_id'], ['entered_dt DESC'], EARLIER_ROWS)}"
+    latest = latest_rows(dated, ["loan_id", "due_date"], ["createddate", "schedule_id"])
+    judged = latest.join(derive(versions, replaced_dt=next_plan), ["loan_id", "entered_dt"])
+    standing = judged.where("(due_date > replaced_dt) IS NOT TRUE")
+    return project(standing, "loan_id", end_dt="due_date", schd_pmt_amt="total_installment")
+
+
 def periods(due: DataFrame) -> DataFrame:
     """Number each loan's instalments; a period runs from the day after the previous due date to its own."""
     in_order = over(["loan_id"], ["end_dt"])
@@ -51,6 +66,13 @@ def daily_payments(payments: DataFrame) -> DataFrame:
     return summarize(regular, ["loan_id", "transaction_date AS from_dt"], tot_pmt=f"sum({paid})")
 
 
+def booked_payments(bookings: DataFrame) -> DataFrame:
+    """`daily_payments` from a ledger in cents that is already built."""
+    regular = bookings.where("revs_flag = 0 AND loan_id IS NOT NULL AND loan_transaction_date IS NOT NULL")
+    paid = project(regular, "loan_id", from_dt="loan_transaction_date", tot_pmt="prin_pmt + int_pmt")
+    return paid.where("tot_pmt != 0")
+
+
 def progress_stretches(
     loans: DataFrame, billing: DataFrame, paid: DataFrame, calendar: Calendar, tasks: int
 ) -> DataFrame:

@@ -33,6 +33,9 @@ PRINCIPAL_ADDITION = "PrincipalAdjustment-Add"
 REFINANCE_NOTE = "Refinanced by "
 LOAN_NAME_LENGTH = 12
 
+# Through the plugs, a balance can hold an amount up to four times.
+MAX_TURNOVER_CENTS = 2**63 // 4
+
 PAYMENT_KINDS = {
     "pmt": "NOT recovery AND refinance_ref IS NULL",
     "refi": "NOT recovery AND refinance_ref IS NOT NULL",
@@ -123,11 +126,13 @@ def kept_transactions(other: DataFrame) -> DataFrame:
 def weighted_servicing_events(other: DataFrame, history: DataFrame, single_charge_offs: bool = False) -> DataFrame:
     """Kept transactions, waivers, and logged charge-offs of loans that have no posted one.
 
-    A row stands for ``copies`` equal events. With ``single_charge_offs``, a logged charge-off date
-    counts once, however often it or a bankruptcy was logged.
+    A row stands for ``copies`` equal events. With ``single_charge_offs``, a loan has one logged
+    charge-off, on the date that was logged last, however many dates or bankruptcies were logged.
+    The ``true_copies`` are what that would leave.
     """
     posted = kept_transactions(other)
     charged_off = project(posted.where("greatest(prin_chrg_off, int_chrg_off) > 0"), "loan_id", is_charge_off="true")
+    true_copies = "if(is_charge_off, bigint(is_latest), copies)"
     logged = derive(
         change_log.logged_events(history).join(charged_off.distinct(), ["loan_id", "is_charge_off"], "left_anti"),
         loan_transaction_date="event_dt",
@@ -135,10 +140,12 @@ def weighted_servicing_events(other: DataFrame, history: DataFrame, single_charg
         prin_bal_adj=as_amount("0"),
         int_reschd_adj=as_amount("0"),
         tran_type=f"if(is_charge_off, '{CHARGE_OFF}', 'Interest Waived')",
-        copies="if(is_charge_off, 1, copies)" if single_charge_offs else "copies",
+        copies=true_copies if single_charge_offs else "copies",
+        true_copies=true_copies,
     )
-    events = stack(derive(posted, bankruptcy_flag="0", int_waived=as_amount("0"), copies="1L"), logged)
-    return project(events, *LEDGER_KEY, "bankruptcy_flag", "tran_type", *SERVICING_AMOUNTS, "copies")
+    posted = derive(posted, bankruptcy_flag="0", int_waived=as_amount("0"), copies="1L", true_copies="1L")
+    events = stack(posted, logged.where("copies > 0"))
+    return project(events, *LEDGER_KEY, "bankruptcy_flag", "tran_type", *SERVICING_AMOUNTS, "copies", "true_copies")
 
 
 def movements(payments: DataFrame, weighted_events: DataFrame, disbursals: DataFrame) -> DataFrame:
@@ -168,6 +175,14 @@ def daily_bookings(all_movements: DataFrame) -> DataFrame:
     return summarize(all_movements, LEDGER_KEY, **sums)
 
 
+def check_range(all_movements: DataFrame) -> None:
+    """Raise `OverflowError` if a loan has moved so much money that its balances in cents could exceed 64 bits."""
+    moved = " + ".join(f"abs(coalesce(double({name}), 0))" for name in LEDGER_AMOUNTS)
+    loans = summarize(all_movements, ["loan_id"], cents=f"100 * sum({moved})")
+    if loan := loans.where(f"cents >= {MAX_TURNOVER_CENTS}").first():
+        raise OverflowError(f"The amounts of loan {loan.loan_id} are too large to be added up in cents")
+
+
 def as_bookings(ledger: DataFrame) -> DataFrame:
     """`daily_bookings` from a ledger that is already built."""
     return project(ledger, *LEDGER_KEY, **{name: to_cents(name) for name in LEDGER_AMOUNTS})

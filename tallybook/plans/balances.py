@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.functions.frames import derive, project
+from tallybook.functions.frames import derive, project, stack
 from tallybook.functions.money import in_currency
 from tallybook.mart import endings, roll, spine
-from tallybook.mart.interest import INTEREST_COLUMNS, RATE_COLUMNS
+from tallybook.mart.interest import ACTUAL_YEAR_START, INTEREST_COLUMNS, RATE_COLUMNS, rate_states, with_rates
 from tallybook.mart.principal import PRINCIPAL_COLUMNS
 from tallybook.mart.timeline import DAILY_AMOUNTS
+from tallybook.operators.stretches import from_marks
 from tallybook.plans.book import LoanBook, Source
 
 
@@ -47,7 +48,16 @@ def principal_roll(spark: SparkSession, source: Source) -> DataFrame:
 
 def daily_rates(spark: SparkSession, source: Source) -> DataFrame:
     """The annual and the daily rate in force on every loan-day."""
-    return roll.daily(LoanBook.of(spark, source).stretches(interest=True), *RATE_COLUMNS)
+    book = LoanBook.of(spark, source)
+    marks = stack(spine.loan_marks(book.loans, book.calendar, [ACTUAL_YEAR_START]), rate_states(book.rate_history))
+    stretches = from_marks(
+        derive(marks, precedence="0").repartition(book.tasks, "loan_id"),
+        "loan_id",
+        book.calendar.last_day,
+        carried=["first_dt", "int_rate_orig", "history_rate"],
+    )
+    rolled = stretches.where(endings.is_rolled("from_dt", book.calendar))
+    return roll.daily(with_rates(rolled, book.calendar), *RATE_COLUMNS)
 
 
 def interest_accrual(spark: SparkSession, source: Source) -> DataFrame:

@@ -10,9 +10,10 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.functions.dates import date_literal, utc_midnight
-from tallybook.mart import change_log, delinquency, dimension, endings, ledger, rates, roll, spine
-from tallybook.mart.interest import rate_states, with_interest
-from tallybook.mart.principal import with_principal
+from tallybook.functions.frames import derive
+from tallybook.mart import change_log, closures, delinquency, dimension, endings, ledger, rates, roll, spine
+from tallybook.mart.interest import INTEREST_COLUMNS, rate_states, with_interest
+from tallybook.mart.principal import PRINCIPAL_COLUMNS, with_principal
 from tallybook.mart.timeline import booked_stretches
 from tallybook.sources.calendar import Calendar
 from tallybook.sources.scratch import stage
@@ -40,15 +41,17 @@ def dataset(build: Callable[["LoanBook"], DataFrame]) -> cached_property:
 class LoanBook:
     """One run over one set of sources. The roll covers the days before ``run_date``.
 
-    ``partner_bank`` decides the balance-sheet type. With ``single_charge_offs``, a charge-off known only
-    from the change log counts once, however often it was logged. Frames in ``given`` take the place of
-    the datasets of the same name, which is how a job builds on tables that are already stored.
+    ``partner_bank`` decides the balance-sheet type. With ``single_charge_offs``, a loan that is charged off
+    only in the change log is charged off once, on the date logged last. With ``repair_closures``, the roll
+    takes the closing dates that the ledger supports and shows no interest after them. Frames in ``given``
+    take the place of the datasets of the same name, which is how a job builds on tables that are already stored.
     """
 
     sources: Sources
     run_date: date = DEFAULT_RUN_DATE
     partner_bank: str = DEFAULT_PARTNER_BANK
     single_charge_offs: bool = False
+    repair_closures: bool = False
     given: Mapping[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
@@ -65,6 +68,10 @@ class LoanBook:
         """The book as an earlier run saw it, with only what was known when ``run_date`` began."""
         return self.over(self.sources.as_known(utc_midnight(run_date)), run_date)
 
+    def counted_once(self) -> Self:
+        """The book without the mart's repeats: a redelivered row or a logged charge-off counts a single time."""
+        return replace(self, single_charge_offs=True).over(replace(self.sources, deduplicated=True))
+
     def using(self, **datasets: DataFrame) -> Self:
         """This book with just these datasets given. Any given before are dropped, as they may no longer agree."""
         return replace(self, given=datasets)
@@ -131,7 +138,17 @@ class LoanBook:
     def loans(self) -> DataFrame:
         """The loans in the roll, with their first day, closing date and contract rate."""
         disbursals, snapshots = self.sources["disbursal_transaction"], self.sources["snapshot_loan_account"]
-        return spine.funded_loans(self.accounts, disbursals, snapshots, self.calendar)
+        recorded = spine.funded_loans(self.accounts, disbursals, snapshots, self.calendar)
+        if not self.repair_closures:
+            return recorded
+        return closures.with_true_closes(recorded, self.staging("closure_corrections").closure_corrections)
+
+    @dataset
+    def closure_corrections(self) -> DataFrame:
+        """The recorded closing dates that the unreversed movements, each counted once, contradict."""
+        book = replace(self, repair_closures=False).counted_once()
+        standing = book.using(bookings=book.bookings.where("revs_flag = 0"))
+        return closures.corrections(closures.settlements(standing.booked(), self.calendar))
 
     @dataset
     def servicing_events(self) -> DataFrame:
@@ -152,14 +169,21 @@ class LoanBook:
 
     @dataset
     def bookings(self) -> DataFrame:
-        """The daily ledger in cents."""
+        """The daily ledger in cents. In ANSI mode Spark stops at an overflow; otherwise the range is checked first."""
+        if self.sources.spark.conf.get("spark.sql.ansi.enabled").lower() != "true":
+            ledger.check_range(self.given.get("ledger", self.movements))
         return ledger.as_bookings(self.ledger) if "ledger" in self.given else ledger.daily_bookings(self.movements)
 
+    @dataset
+    def eves(self) -> DataFrame:
+        """The day before every due date."""
+        return rates.eves(self.sources["repayment_schedule"])
+
     @dataset
     def rate_changes(self) -> DataFrame:
         """Net rate changes, classified and dated against the ledger."""
         changes = rates.net_changes(change_log.rate_edits(self.sources["account_history"]))
-        return rates.classify_changes(changes, rates.eves(self.sources["repayment_schedule"]), self.bookings)
+        return rates.classify_changes(changes, self.eves, self.bookings)
 
     @dataset
     def rate_history(self) -> DataFrame:
@@ -179,7 +203,10 @@ class LoanBook:
     @dataset
     def progress(self) -> DataFrame:
         """Stretches of what is due and paid within the running period, in cents."""
-        paid = delinquency.daily_payments(self.sources["payment_transaction"])
+        if self.given.keys() & {"bookings", "ledger"}:
+            paid = delinquency.booked_payments(self.bookings)
+        else:
+            paid = delinquency.daily_payments(self.sources["payment_transaction"])
         return delinquency.progress_stretches(self.loans, self.periods, paid, self.calendar, self.tasks)
 
     @dataset
@@ -222,6 +249,9 @@ class LoanBook:
         rows = with_principal(book.booked(*states))
         if interest:
             rows = with_interest(rows, self.calendar)
+        if self.repair_closures:
+            closed = (*PRINCIPAL_COLUMNS, *(INTEREST_COLUMNS if interest else ()))
+            rows = derive(rows, **{column: f"if(loan_active_flag = 1, {column}, 0)" for column in closed})
         if status:
             rows = delinquency.with_status(rows, self.calendar)
         return roll.finished(rows)

@@ -43,7 +43,7 @@ def kept_other_transactions(spark: SparkSession, source: Source) -> DataFrame:
 
 def servicing_events(spark: SparkSession, source: Source) -> DataFrame:
     """Posted adjustments together with waivers and with the charge-offs that only the change log knows."""
-    return repeat_rows(LoanBook.of(spark, source).servicing_events).drop("copy_index")
+    return repeat_rows(LoanBook.of(spark, source).servicing_events).drop("copy_index", "true_copies")
 
 
 def cleared_disbursals(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,14 +1,16 @@
--- Above the floor of a scale, the segment is 1 plus the number of its limits that the score falls short of.
-SELECT loan_id, score AS app_credit_score,
-    coalesce(CASE source_type = 'Low'
-        WHEN true THEN if(score >= 330, 1 + list_sum([
-            (score < 521)::INT, (score < 472)::INT, (score < 416)::INT, (score < 377)::INT, (score < 360)::INT,
-            (score < CASE originating_bank = 'Core' WHEN true THEN 345 WHEN false THEN 350 ELSE 360 END)::INT
-        ]), NULL)
-        WHEN false THEN CASE
-            WHEN score >= 351 THEN 1 + (score < 472)::INT + (score < 397)::INT
-            WHEN (source_type = 'Reloan' AND score >= 250)
-                OR (source_type = 'Refinance' AND app_status = 'LOAN APPROVED') THEN 4
-        END
-    END, 999)::INT AS app_risk_segment
-FROM (SELECT *, if(total_score > 0, total_score, bcs_score) AS score FROM loan_profiles)
+-- A loan gets the best segment whose least score it reaches and whose condition it meets.
+WITH bands (is_low, least_score, own_bank, only_source, segment) AS (
+    VALUES
+        (true, 521, NULL, NULL, 1), (true, 472, NULL, NULL, 2), (true, 416, NULL, NULL, 3), (true, 377, NULL, NULL, 4),
+        (true, 360, NULL, NULL, 5), (true, 350, false, NULL, 6), (true, 345, true, NULL, 6), (true, 330, NULL, NULL, 7),
+        (false, 472, NULL, NULL, 1), (false, 397, NULL, NULL, 2), (false, 351, NULL, NULL, 3),
+        (false, 250, NULL, 'Reloan', 4)
+),
+scored AS (SELECT *, if(total_score > 0, total_score, bcs_score) AS app_credit_score FROM loan_profiles)
+SELECT loan_id, app_credit_score,
+    coalesce(min(segment), min(if(source_type = 'Refinance' AND app_status = 'LOAN APPROVED', 4, 999)))::INT
+        AS app_risk_segment
+FROM scored LEFT JOIN bands ON is_low = (source_type = 'Low') AND app_credit_score >= least_score
+    AND (own_bank IS NULL OR own_bank = (originating_bank = 'Core'))
+    AND (only_source IS NULL OR only_source = source_type)
+GROUP BY loan_id, app_credit_score

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.functions.dates import month_of, utc_date
+from tallybook.functions.dates import date_literal, month_of, utc_date
 from tallybook.functions.frames import EARLIER_ROWS, SO_FAR, derive, over, project, shuffled, summarize
-from tallybook.functions.money import as_total, total
+from tallybook.functions.money import as_total, from_cents, rounded, total
 from tallybook.mart import dimension, endings, roll
-from tallybook.mart.delinquency import OPEN_STATUS, TOLERATED_SHORTFALL_CENTS
+from tallybook.mart.delinquency import OPEN_STATUS, TOLERATED_SHORTFALL_CENTS, instalments_in_force
+from tallybook.mart.interest import with_rates
 from tallybook.plans.book import LoanBook, Source
 
 
@@ -79,52 +80,74 @@ def payment_reversal_rates(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def payoff_quotes(spark: SparkSession, source: Source) -> DataFrame:
-    """What it takes to settle each open loan on the run date, and what each further day adds.
+    """What it takes to settle each open loan on the run date, in cents, and what each further day adds.
 
-    Interest that was overpaid is credited. Without a known rate, interest and the quote are null.
+    That is the principal and the accrued interest, less the interest that was waived, plus the run date's own
+    ``per_diem`` at that day's rate. A redelivered row counts once. If more has been paid, the quote is 0 and the
+    surplus is ``credit_amt``. Without a known rate, the interest and the quote are null.
     """
-    book = LoanBook.of(spark, source)
-    owing = roll.on_day(book.stretches(interest=True), book.report_day).where(
-        f"{endings.final_status('snapshot_dt')} IS NULL AND prin_end_bal > 0"
+    book = LoanBook.of(spark, source).counted_once().staging("loans", "bookings", "rate_history")
+    return _quoted(book, book.stretches(interest=True)).select(
+        *("loan_id", "curr_int_rate", "principal", "accrued_interest", "waived_interest"),
+        *("per_diem", "payoff_amt", "credit_amt"),
     )
-    quoted = project(
-        owing,
+
+
+def _quoted(book: LoanBook, stretches: DataFrame, *carried: str) -> DataFrame:
+    """The quote of each loan that is open on the last day of ``stretches``, with its ``first_dt`` and ``paid_amt``."""
+    run_date = date_literal(book.run_date)
+    positions = project(
+        roll.on_day(stretches, book.report_day).where(f"{endings.final_status('snapshot_dt')} IS NULL"),
         "loan_id",
-        "curr_int_rate",
+        *carried,
         principal="prin_end_bal",
-        accrued_interest="int_end_bal",
-        per_diem="prin_end_bal * curr_daily_int_rate * int(snapshot_dt >= loan_start_dt)",
+        accrued_interest=rounded("int_end_bal"),
+        from_dt=run_date,
+    )
+    in_force = book.rate_history.where(f"{run_date} BETWEEN start_dt AND end_dt")
+    known = positions.join(book.lives(waived="sum(if(counted, int_waived, 0))"), "loan_id").join(
+        project(in_force, "loan_id", history_rate="curr_int_rate"), "loan_id", "left"
+    )
+    priced = derive(
+        with_rates(known, book.sources.calendar),
+        waived_interest=from_cents("waived"),
+        per_diem=rounded(f"greatest(principal, 0) * curr_daily_int_rate * int({run_date} > loan_start_dt)"),
+        paid_amt=as_total("total_prin_pmt + total_int_pmt"),
+    )
+    owed = "(principal + accrued_interest - waived_interest + per_diem)"
+    return derive(
+        priced, payoff_amt=as_total(f"if({owed} < 0, 0, {owed})"), credit_amt=as_total(f"if({owed} > 0, 0, -{owed})")
     )
-    return derive(quoted, payoff_amt="principal + accrued_interest + per_diem")
 
 
 def cumulative_arrears(spark: SparkSession, source: Source) -> DataFrame:
     """Each open loan's arrears if payments settle the oldest instalment first, beside the roll's days past due.
 
-    The roll judges each period alone, so it overlooks both prepayments and old shortfalls. Here the
-    oldest uncovered due date since funding is day 1 of ``arrears_dpd``.
+    The roll judges each period alone, so it overlooks both prepayments and old shortfalls. Here the instalments
+    are those since funding that were in force on their due date, a redelivered payment counts once, and the
+    oldest uncovered due date is day 1 of ``arrears_dpd``. No loan is behind by more than its payoff quote.
     """
-    book = LoanBook.of(spark, source).staging("loans", "bookings")
-    paid = project(book.lives(), "loan_id", "first_dt", paid_amt=as_total("total_prin_pmt + total_int_pmt"))
-    fallen_due = book.instalments.where(f"end_dt <= {book.report_day} AND schd_pmt_amt > 0")
+    book = LoanBook.of(spark, source).counted_once().staging("loans", "bookings", "rate_history")
+    in_force = instalments_in_force(book.sources["repayment_schedule"])
+    fallen_due = in_force.where(f"end_dt <= {book.report_day} AND schd_pmt_amt > 0")
     dues = derive(
-        paid.join(shuffled(fallen_due), "loan_id", "left"),
+        _quoted(book, book.roll, "dpd").join(shuffled(fallen_due), "loan_id", "left"),
         due_so_far=total("if(end_dt >= first_dt, schd_pmt_amt, NULL)", over(["loan_id"], ["end_dt"], SO_FAR)),
     )
-    uncovered = f"end_dt >= first_dt AND (due_so_far - paid_amt) * 100 > {TOLERATED_SHORTFALL_CENTS}"
+    uncovered = f"end_dt >= first_dt AND least(due_so_far - paid_amt, payoff_amt) * 100 > {TOLERATED_SHORTFALL_CENTS}"
     accounts = summarize(
         dues,
-        ["loan_id", "paid_amt"],
+        ["loan_id", "paid_amt", "payoff_amt", "dpd"],
         due_amt="max(due_so_far)",
         oldest_unpaid_dt=f"min(if({uncovered}, end_dt, NULL))",
     )
     return project(
-        roll.on_day(book.stretches(status=True), book.report_day).where(OPEN_STATUS).join(accounts, "loan_id"),
+        accounts,
         "loan_id",
         "due_amt",
         "paid_amt",
         "oldest_unpaid_dt",
-        arrears_amt=as_total("greatest(due_amt - paid_amt, 0)"),
-        arrears_dpd="coalesce(datediff(snapshot_dt, oldest_unpaid_dt) + 1, 0)",
+        arrears_amt=as_total("least(greatest(due_amt - paid_amt, 0), payoff_amt)"),
+        arrears_dpd=f"coalesce(datediff({book.report_day}, oldest_unpaid_dt) + 1, 0)",
         roll_dpd="dpd",
     )

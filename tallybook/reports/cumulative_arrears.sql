@@ -1,16 +1 @@
-WITH dues AS (
-    SELECT loan_id, end_dt, sum(schd_pmt_amt) OVER (PARTITION BY loan_id ORDER BY end_dt) AS due_so_far
-    FROM billing_periods JOIN rolled_loans USING (loan_id)
-    WHERE end_dt BETWEEN first_dt AND last_dt AND schd_pmt_amt > 0
-),
-loans AS (
-    SELECT loan_id, dpd, (total_prin_pmt + total_int_pmt)::DECIMAL(28, 2) AS paid_amt
-    FROM daily_loan_status JOIN loan_lifetime_totals USING (loan_id)
-    WHERE snapshot_dt = $run_date - 1 AND status IN ('ACTIVE', 'PAST DUE')
-)
-SELECT loan_id, coalesce(max(due_so_far), 0)::DECIMAL(28, 2) AS due_amt, paid_amt,
-    min(end_dt) FILTER (due_so_far > paid_amt + 0.02) AS oldest_unpaid_dt,
-    greatest(due_amt - paid_amt, 0)::DECIMAL(28, 2) AS arrears_amt,
-    coalesce($run_date - oldest_unpaid_dt, 0)::INT AS arrears_dpd, dpd AS roll_dpd
-FROM loans LEFT JOIN dues USING (loan_id)
-GROUP BY loan_id, paid_amt, dpd
+FROM {uncovered_instalments counted once}

@@ -1,5 +1 @@
-SELECT loan_id, curr_int_rate, prin_end_bal AS principal, int_end_bal AS accrued_interest,
-    prin_end_bal * curr_daily_int_rate * ($run_date > accrual_start_date)::INT AS per_diem,
-    principal + accrued_interest + per_diem AS payoff_amt
-FROM build_daily_bal_roll JOIN loan_account USING (loan_id)
-WHERE snapshot_dt = $run_date - 1 AND status IN ('ACTIVE', 'PAST DUE') AND prin_end_bal > 0
+FROM {settlement_amounts counted once}

@@ -41,3 +41,6 @@ SOURCE_SCHEMAS = {
     "loan_lookup": "lookup_id STRING, lookup_kind STRING, lookup_name STRING, originating_bank STRING",
     "calendar": "calendar_date DATE, calendar_year INT, days_in_year INT",
 }
+
+# The tables of the ledger in which a row can come more than once, equal in every column.
+REDELIVERED = ("account_history", "payment_transaction", "other_transaction", "disbursal_transaction")

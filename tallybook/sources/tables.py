@@ -1,7 +1,7 @@
 """The source tables, as they stand or as they stood at an earlier moment."""
 
-from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from collections.abc import Collection
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from functools import cached_property
 from typing import Self
@@ -14,7 +14,7 @@ from tallybook.functions.dates import date_literal, instant_literal
 from tallybook.functions.frames import derive
 from tallybook.sources.calendar import Calendar
 from tallybook.sources.files import Folder
-from tallybook.sources.schemas import SOURCE_SCHEMAS
+from tallybook.sources.schemas import REDELIVERED, SOURCE_SCHEMAS
 
 BROADCAST_LIMIT_BYTES = 4 * 1024 * 1024
 
@@ -25,14 +25,23 @@ class SourceSchemaError(Exception):
 
 @dataclass(frozen=True)
 class Sources:
-    """The source tables in ``location``, each a Parquet file or folder named ``<table>.parquet``."""
+    """The source tables in ``location``, each a Parquet file or folder named ``<table>.parquet``.
+
+    If ``checked``, every table is verified before it is first read. If ``deduplicated``, a redelivered row
+    comes only once.
+    """
 
     spark: SparkSession
     location: str
     cutoff: datetime | None = None
+    checked: bool = False
+    deduplicated: bool = False
+    _verified: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def __getitem__(self, table: str) -> DataFrame:
-        rows = self._read(table)
+        if self.checked and table not in self._verified:
+            self.verify([table])
+        rows = self._read(table).distinct() if self.deduplicated and table in REDELIVERED else self._read(table)
         return _as_known(rows, self.cutoff) if self.cutoff else rows
 
     @cached_property
@@ -50,7 +59,7 @@ class Sources:
         small = Folder(self.spark, self.path(table)).size_in_bytes() <= BROADCAST_LIMIT_BYTES
         return F.broadcast(self[table]) if small else self[table]
 
-    def verify(self, tables: Iterable[str]) -> None:
+    def verify(self, tables: Collection[str]) -> None:
         """Raise `SourceSchemaError`, listing every missing table and every missing or mistyped column.
 
         Reading with a declared schema would silently turn a missing column into nulls.
@@ -58,6 +67,7 @@ class Sources:
         problems = [problem for table in tables for problem in self._problems(table)]
         if problems:
             raise SourceSchemaError("; ".join(problems))
+        self._verified.update(tables)
 
     def as_known(self, cutoff: datetime) -> Self:
         """The sources without the entries, reversals and snapshots that came at or after ``cutoff``."""
@@ -81,7 +91,7 @@ class Sources:
         stored = self._stored_types(table)
         if stored is None:
             return [f"table {table} is missing"]
-        declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(SOURCE_SCHEMAS[table])}
+        declared = {each.name: each.dataType.simpleString() for each in StructType.fromDDL(SOURCE_SCHEMAS[table])}
         return [
             f"{table}.{column} should be {data_type} but is {stored.get(column, 'missing')}"
             for column, data_type in declared.items()
