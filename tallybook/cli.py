@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.audits import activity, postings, roll, sampling
 from tallybook.functions.dates import utc_midnight
-from tallybook.jobs import incremental, ingest, nightly, repair, validation
+from tallybook.jobs import incremental, ingest, nightly, repair, tape, validation
 from tallybook.jobs.mart import Mart
 from tallybook.models import behaviour, credit, forecast
 from tallybook.plans import balances, delinquency, dimension, history, ledger, rates
 from tallybook.plans.book import DEFAULT_PARTNER_BANK, LoanBook
-from tallybook.reports import aging, cash, close, customers, economics, losses, portfolio
+from tallybook.reports import aging, cash, close, customers, economics, losses, portfolio, prepayment
 from tallybook.session import build_session
 from tallybook.sources.tables import CatalogSources, Sources
 from tallybook.streaming import change_log, payments
@@ -33,10 +33,11 @@ def _queries_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
 
 
 STAGES = _queries_in(balances, delinquency, dimension, history, ledger, rates)
-REPORTS = _queries_in(aging, cash, close, customers, economics, losses, portfolio, activity, postings, roll, sampling)
+REPORTS = _queries_in(aging, cash, close, customers, economics, losses, portfolio, prepayment)
+AUDITS = _queries_in(activity, postings, roll, sampling)
 MODELS = _queries_in(behaviour, credit, forecast)
 STREAMS = _queries_in(change_log, payments)
-QUERIES = {**STAGES, **REPORTS, **MODELS}
+QUERIES = {**STAGES, **REPORTS, **AUDITS, **MODELS}
 
 
 def _nightly(book: LoanBook, mart: Mart, options: argparse.Namespace) -> None:
@@ -65,6 +66,23 @@ def _repair(book: LoanBook, mart: Mart, _options: argparse.Namespace) -> None:
     repair.closure_date_repair(mart.spark, book, mart.target)
 
 
+def _publish(_book: LoanBook, mart: Mart, options: argparse.Namespace) -> None:
+    """Name the five stored tables in a catalog schema; every later write keeps the names current."""
+    mart.name_in(options.schema)
+
+
+def _superseded(_book: LoanBook, mart: Mart, _options: argparse.Namespace) -> None:
+    """Print the paths that the mart no longer needs, for a retention job to remove."""
+    for path in mart.superseded_paths():
+        print(path)
+
+
+def _tape(book: LoanBook, mart: Mart, options: argparse.Namespace) -> None:
+    """Deliver the month-end loan tape as CSV files per legal entity, and print their folder."""
+    tape.loan_tape_export(mart.spark, book, options.cutoff, mart.target)
+    print(tape.delivery_folder(mart, options.cutoff))
+
+
 def _land(_book: LoanBook, mart: Mart, options: argparse.Namespace) -> None:
     """Load the payment extract files in the source folder."""
     ingest.land_payments(mart.spark, options.source, mart.target)
@@ -104,18 +122,21 @@ def _parser() -> argparse.ArgumentParser:
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         sub.set_defaults(run=run)
-        sub.add_argument("--source", required=True, help="folder of the source tables")
+        sub.add_argument("--source", required=run not in (_publish, _superseded), help="folder of the source tables")
         sub.add_argument("--catalog", action="store_true", help="the source is a catalog schema, not a folder")
         sub.add_argument("--target", required=True, help="folder of the mart")
         sub.add_argument("--run-date", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today")
         sub.add_argument("--partner-bank", default=DEFAULT_PARTNER_BANK)
-        sub.add_argument("--single-charge-offs", action="store_true", help="count a logged charge-off only once")
+        sub.add_argument("--single-charge-offs", action="store_true", help="count one logged charge-off per loan")
+        sub.add_argument("--repair-closures", action="store_true", help="use the closing dates that repair would")
         return sub
 
     command(_nightly).add_argument("--resume", action="store_true", help="keep what a stopped run has finished")
     command(_refresh).add_argument("--since", type=date.fromisoformat, required=True, help="date of the last run")
     command(_backfill).add_argument("months", type=_month, nargs="+", metavar="YYYY-MM")
-    for run in (_validate, _repair, _land):
+    command(_publish).add_argument("schema", help="the schema, which is created if need be")
+    command(_tape).add_argument("cutoff", type=date.fromisoformat, help="a month-end")
+    for run in (_validate, _repair, _land, _superseded):
         command(run)
     query = command(_query, QUERIES)
     query.add_argument("names", nargs="+", choices=sorted(QUERIES), metavar="name", help="any of those below")
@@ -133,6 +154,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallybook").setLevel(logging.INFO)
     spark = spark or build_session()
-    sources = (CatalogSources if options.catalog else Sources)(spark, options.source)
-    book = LoanBook(sources, options.run_date, options.partner_bank, options.single_charge_offs)
+    sources = (CatalogSources if options.catalog else Sources)(spark, options.source, checked=True)
+    book = LoanBook(sources, options.run_date, options.partner_bank, options.single_charge_offs, options.repair_closures)
     options.run(book, Mart(spark, options.target), options)

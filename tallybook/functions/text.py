@@ -12,6 +12,11 @@ def quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def identifier(name: str) -> str:
+    """``name`` as a quoted identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def one_of(column: str, *choices: str) -> str:
     """Whether ``column`` is exactly one of ``choices``."""
     return f"{column} IN ({', '.join(map(quoted, choices))})" if choices else "false"

@@ -1,18 +1 @@
-WITH facts AS (
-    SELECT loan_id, max(snapshot_dt) FILTER (snapshot_dt = co_date OR snapshot_dt = refi_date) AS ended_dt,
-        max(snapshot_dt) FILTER (grs_disb_amt != prin_pmt + prin_bal_adj + prin_refi + prin_chrg_off) AS moved_dt
-    FROM daily_running_totals LEFT JOIN last_event_dates USING (loan_id)
-    GROUP BY ALL
-),
-judged AS (
-    SELECT *, CASE
-        WHEN settled_dt IS NOT NULL AND total_grs_disb_amt > 0 THEN 'principal_settled'
-        WHEN ended_dt IS NOT NULL THEN 'charged_off_or_refinanced'
-        WHEN moved_dt > loan_closed_dt THEN 'still_running'
-    END AS evidence
-    FROM loan_lifetime_totals JOIN loan_settlements USING (loan_id) JOIN facts USING (loan_id)
-)
-SELECT loan_id, loan_closed_dt AS recorded_closed_dt,
-    greatest(if(evidence = 'principal_settled', settled_dt, NULL), ended_dt) AS true_closed_dt, evidence
-FROM judged
-WHERE evidence IS NOT NULL AND true_closed_dt IS DISTINCT FROM loan_closed_dt
+FROM {contradicted_closes counted once}

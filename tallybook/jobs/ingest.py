@@ -1,39 +1,22 @@
 """Getting payments from the servicing system into tables: full extracts and change batches."""
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 
+from tallybook.functions.dates import month_of, utc_date
 from tallybook.functions.frames import derive, first_match, project, stack, summarize
 from tallybook.jobs.mart import Mart, publish
+from tallybook.sources.csv_files import csv_reader
 from tallybook.sources.schemas import SOURCE_SCHEMAS
 from tallybook.sources.scratch import stage
-from tallybook.sources.stored import StoredTable
-
-# The extracts' CSV dialect. Quotes are doubled, an empty field is null, and "" is empty text.
-EXTRACT_FORMAT = {
-    "header": "true",
-    "encoding": "UTF-8",
-    "lineSep": "\n",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-}
+from tallybook.sources.stored import MONTH, StoredTable
 
 REPLICA_COLUMNS = ("loan_id", "transaction_date", "principal", "interest", "reversed")
 
 
 def read_extracts(spark: SparkSession, folder: str) -> DataFrame:
     """All payment extract files under ``folder``, typed. A record that cannot be read keeps its ``unreadable_text``."""
-    return (
-        spark.read.schema(f"{SOURCE_SCHEMAS['payment_transaction']}, unreadable_text STRING")
-        .options(**EXTRACT_FORMAT, multiLine=True, recursiveFileLookup=True, enforceSchema=False)
-        .option("columnNameOfCorruptRecord", "unreadable_text")
-        # Spark reads text equal to the null marker as null, so the marker must be something no file holds.
-        .option("nullValue", uuid4().hex)
-        .csv(folder)
-    )
+    reader = csv_reader(spark, f"{SOURCE_SCHEMAS['payment_transaction']}, unreadable_text STRING")
+    return reader.options(recursiveFileLookup=True, columnNameOfCorruptRecord="unreadable_text").csv(folder)
 
 
 def land_payments(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -55,8 +38,8 @@ def land_payments(spark: SparkSession, folder: str, target: str | None = None) -
 
 
 def payment_replica(mart: Mart) -> StoredTable:
-    """The table that `upsert_payments` maintains."""
-    return mart.table("payment_replica", key=("payment_id",))
+    """The table that `upsert_payments` maintains, by the month in which a payment was entered."""
+    return mart.table("payment_replica", key=("payment_id",), dated_by=utc_date("createddate"))
 
 
 def upsert_payments(replica: StoredTable, batch: DataFrame) -> None:
@@ -64,19 +47,25 @@ def upsert_payments(replica: StoredTable, batch: DataFrame) -> None:
 
     Batches may come in any order and more than once. Only payments that the batch changes are written.
     """
+    replica.merge(replica_changes(replica, batch))
+
+
+def replica_changes(replica: StoredTable, batch: DataFrame) -> DataFrame:
+    """The rows that ``batch`` changes. Only its months of the replica are read, and only its payments shuffled."""
     version = f"struct(modified_ts, {', '.join(REPLICA_COLUMNS)})"
-    candidates = project(batch, "payment_id", version=version, first_seen="modified_ts", is_stored="false")
+    batch = derive(batch, **{MONTH: month_of(replica.dated_by)}, first_seen="modified_ts", is_stored="false")
+    candidates = [batch]
     if replica.exists():
-        stored = replica.read().join(project(batch, "payment_id").distinct(), "payment_id", "left_semi")
-        candidates = stack(candidates, project(stored, "payment_id", "first_seen", version=version, is_stored="true"))
+        candidates.append(derive(replica.lookup(batch), is_stored="true"))
+    candidates = [project(rows, "payment_id", MONTH, "first_seen", "is_stored", version=version) for rows in candidates]
 
     # On a tie the stored row wins, so the batch changes a payment only if it wins at one end or the other.
     merged = summarize(
-        candidates,
-        ["payment_id"],
+        stack(*candidates),
+        ["payment_id", MONTH],
         latest="max(struct(version, is_stored))",
         earliest="min(struct(first_seen, NOT is_stored AS is_new))",
     )
     changed = merged.where("NOT latest.is_stored OR earliest.is_new")
     columns = [f"latest.version.{column} AS {column}" for column in (*REPLICA_COLUMNS, "modified_ts")]
-    replica.merge(project(changed, "payment_id", *columns, first_seen="earliest.first_seen"))
+    return project(changed, "payment_id", *columns, "earliest.first_seen", MONTH)

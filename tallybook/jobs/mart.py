@@ -1,6 +1,7 @@
 """Where the mart's tables are stored, and how the roll is laid out in files."""
 
 from math import ceil
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 from tallybook.functions.dates import month_number
 from tallybook.mart import roll
 from tallybook.mart.ledger import LEDGER_KEY
+from tallybook.plans.book import LoanBook
+from tallybook.sources.files import Folder
 from tallybook.sources.scratch import scratch_folder
-from tallybook.sources.stored import MONTH, StoredTable, narrow
+from tallybook.sources.stored import MONTH, Label, StoredTable
 
 # Enough lanes for each month of five years to have its own.
 MONTH_LANES = 64
@@ -18,7 +21,11 @@ MONTHS_PER_LOAN = 32
 
 
 class Mart:
-    """The stored tables under folder ``target``."""
+    """The stored tables under folder ``target``.
+
+    Beside the five ``published`` ones it keeps the ``stretches`` from which the roll's days were made, under
+    the same label. A refresh compares these instead of the days.
+    """
 
     def __init__(self, spark: SparkSession, target: str | None = None):
         self.spark = spark
@@ -27,28 +34,44 @@ class Mart:
         self.eves = self.table("exp_pmt_dts_temp")
         self.permanent_rates = self.table("int_rate_temp_perm_rate")
         self.rate_history = self.table("int_rate_history")
-        self.roll = StoredTable(
-            spark, f"{self.target}/daily_bal_roll", ("loan_id", MONTH), dated_by="snapshot_dt", narrowed=roll.ROLL_MONEY
-        )
+        self.stretches = self.table("daily_bal_roll_stretches")
+        self.roll = self.table("daily_bal_roll", key=("loan_id", MONTH), dated_by="snapshot_dt")
+        self.published = (self.eves, self.permanent_rates, self.rate_history, self.ledger, self.roll)
 
-    def table(self, name: str, key: tuple[str, ...] = ()) -> StoredTable:
+    def table(self, name: str, key: tuple[str, ...] = (), dated_by: str | None = None) -> StoredTable:
         """Any table in the mart's folder."""
-        return StoredTable(self.spark, f"{self.target}/{name}", key)
+        return StoredTable(self.spark, f"{self.target}/{name}", key, dated_by)
+
+    def name_in(self, schema: str) -> None:
+        """Let SQL read the published tables by their names in ``schema``, now and after every later write."""
+        for table in self.published:
+            table.name_in(schema)
+
+    def superseded_paths(self) -> list[str]:
+        """What the mart's tables no longer need. The library never deletes it; that is left to a retention job."""
+        return [path for name in Folder(self.spark, self.target).names() for path in self.table(name).superseded_paths()]
+
+
+def new_run(book: LoanBook) -> Label:
+    """The label of the tables that one run writes."""
+    return {"run_date": book.run_date.isoformat(), "run_id": uuid4().hex}
 
 
-def publish(table: StoredTable, rows: DataFrame) -> DataFrame:
+def publish(table: StoredTable, rows: DataFrame, label: Label | None = None) -> DataFrame:
     """Replace ``table`` with ``rows`` and return what is then stored."""
-    table.replace(rows)
+    table.replace(rows, label)
     return table.read()
 
 
-def roll_months(stretches: DataFrame) -> DataFrame:
-    """Full stretches with only the stored columns, in their stored types, cut by month."""
-    return roll.by_month(narrow(roll.compact(stretches), roll.ROLL_MONEY))
+def store_roll(book: LoanBook, mart: Mart, run: Label | None = None) -> None:
+    """Replace the stored roll and the stretches behind it."""
+    run = run or new_run(book)
+    stretches = publish(mart.stretches, roll.compact(book.roll), run)
+    mart.roll.replace(roll_for_storage(roll.by_month(stretches), book.tasks), run)
 
 
 def roll_for_storage(months: DataFrame, tasks: int) -> DataFrame:
-    """Turn `roll_months` into the roll's rows, already arranged as its files will be.
+    """Turn full stretches that are cut by month into the roll's rows, already arranged as its files will be.
 
     A task takes one month of one slice of the loans, so it fills a single large file ordered by loan.
     Only stretches are shuffled and sorted for this.

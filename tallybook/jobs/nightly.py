@@ -1,28 +1,39 @@
 """The nightly rebuild of the mart's five tables, and each table's build on its own."""
 
 import logging
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from datetime import date
-from functools import cache
-from uuid import uuid4
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.functions.frames import stack, summarize
-from tallybook.jobs.mart import Mart, publish, roll_for_storage, roll_months
+from tallybook.jobs.mart import Mart, new_run, publish, store_roll
 from tallybook.mart import rates
 from tallybook.plans.book import LoanBook, Source
 from tallybook.sources.scratch import stage
-from tallybook.sources.stored import StoredTable
+from tallybook.sources.stored import Label, StoredTable
 
 log = logging.getLogger(__name__)
 
-LEDGER_SOURCES = ("payment_transaction", "other_transaction", "disbursal_transaction", "account_history")
+SERVICING_SOURCES = ("other_transaction", "account_history")
+LEDGER_SOURCES = ("payment_transaction", "disbursal_transaction", *SERVICING_SOURCES)
 RATE_SOURCES = (*LEDGER_SOURCES, "repayment_schedule")
 ROLL_SOURCES = (*RATE_SOURCES, "loan_account", "snapshot_loan_account", "calendar")
 
+# The date by which each published table is described.
+DATE_COLUMNS = {
+    "exp_pmt_dts_temp": "exp_pmt_dt",
+    "int_rate_temp_perm_rate": "chng_dt",
+    "int_rate_history": "start_dt",
+    "loan_transactions": "loan_transaction_date",
+    "daily_bal_roll": "snapshot_dt",
+}
 
-def checked_book(spark: SparkSession, source: Source, tables: Iterable[str], run_date: date | None = None) -> LoanBook:
+
+def checked_book(
+    spark: SparkSession, source: Source, tables: Collection[str], run_date: date | None = None
+) -> LoanBook:
     """The book, once ``tables`` are known to have their declared columns, so that no table is built from nulls."""
     book = LoanBook.of(spark, source, run_date)
     book.sources.verify(tables)
@@ -45,43 +56,39 @@ def rebuild(book: LoanBook, mart: Mart, *, resume: bool = False, through: str |
     With ``resume``, the last run for the same date is continued and its finished tables are kept.
     """
     book.sources.verify(ROLL_SOURCES)
-    run = {"run_date": book.run_date.isoformat(), "run_id": uuid4().hex}
-    begun = mart.ledger.label or {}
+    run, begun = new_run(book), mart.ledger.label or {}
     if resume and begun.get("run_date") == run["run_date"]:
         run = begun
 
     written = []
-    for table, build in _steps(book, mart):
+    for table, write in _steps(book, mart):
         if table.label == run:
             log.info("Keeping %s, which this run has already finished", table.name)
         else:
-            table.replace(build(), run)
+            write(run)
             written.append(table.name)
         if table.name == through:
             break
     return written
 
 
-def _steps(book: LoanBook, mart: Mart) -> Iterator[tuple[StoredTable, Callable[[], DataFrame]]]:
-    """Each table with the way to build it. Later steps read what the earlier ones have stored."""
-    yield mart.ledger, lambda: book.ledger
-    yield mart.eves, lambda: rates.eves(book.sources["repayment_schedule"])
-    ledger = mart.ledger.read()
-    changes = cache(lambda: stage(book.using(ledger=ledger).rate_changes, "rate_changes"))
-    yield mart.permanent_rates, lambda: rates.permanent_changes(changes())
-    yield mart.rate_history, lambda: rates.rate_intervals(changes())
-    yield mart.roll, lambda: roll_rows(book.using(ledger=ledger, rate_history=mart.rate_history.read()))
+def _steps(book: LoanBook, mart: Mart) -> Iterator[tuple[StoredTable, Callable[[Label], None]]]:
+    """Each table with the way to write it under a label. Later steps read what the earlier ones have stored."""
+
+    def step(table: StoredTable, build: Callable[[], DataFrame]) -> tuple[StoredTable, Callable[[Label], None]]:
+        return table, lambda run: table.replace(build(), run)
+
+    yield step(mart.ledger, lambda: book.ledger)
+    yield step(mart.eves, lambda: book.eves)
+    stored = {"ledger": mart.ledger.read(), "eves": mart.eves.read()}
+    changes = cache(lambda: stage(book.using(**stored).rate_changes, "rate_changes"))
+    yield step(mart.permanent_rates, lambda: rates.permanent_changes(changes()))
+    yield step(mart.rate_history, lambda: rates.rate_intervals(changes()))
+    yield mart.roll, partial(store_roll, book.using(**stored, rate_history=mart.rate_history.read()), mart)
 
 
 def describe(mart: Mart) -> DataFrame:
     """One row per stored table with its rows, loans and first and last date."""
-    dated_by = {
-        mart.eves: "exp_pmt_dt",
-        mart.permanent_rates: "chng_dt",
-        mart.rate_history: "start_dt",
-        mart.ledger: "loan_transaction_date",
-        mart.roll: "snapshot_dt",
-    }
     return stack(
         *(
             summarize(
@@ -90,19 +97,14 @@ def describe(mart: Mart) -> DataFrame:
                 table_name=f"'{table.name}'",
                 row_count="count(*)",
                 loan_count="count(DISTINCT loan_id)",
-                first_dt=f"min({day})",
-                last_dt=f"max({day})",
+                first_dt=f"min({DATE_COLUMNS[table.name]})",
+                last_dt=f"max({DATE_COLUMNS[table.name]})",
             )
-            for table, day in dated_by.items()
+            for table in mart.published
         )
     )
 
 
-def roll_rows(book: LoanBook) -> DataFrame:
-    """The whole daily balance roll, ready to be stored."""
-    return roll_for_storage(roll_months(book.roll), book.tasks)
-
-
 def build_loan_transactions(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Replace the stored daily ledger and return its rows."""
     return publish(Mart(spark, target).ledger, checked_book(spark, source, LEDGER_SOURCES).ledger)
@@ -110,8 +112,7 @@ def build_loan_transactions(spark: SparkSession, source: Source, target: str | N
 
 def due_date_eves(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Replace the stored eves of due dates, on which permanent rate changes are expected, and return them."""
-    book = checked_book(spark, source, ["repayment_schedule"])
-    return publish(Mart(spark, target).eves, rates.eves(book.sources["repayment_schedule"]))
+    return publish(Mart(spark, target).eves, checked_book(spark, source, ["repayment_schedule"]).eves)
 
 
 def permanent_rate_changes(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -123,8 +124,8 @@ def permanent_rate_changes(spark: SparkSession, source: Source, target: str | No
 def build_int_rate_history(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Replace the stored rate history, along with the eves and permanent changes behind it, and return it."""
     book, mart = checked_book(spark, source, RATE_SOURCES), Mart(spark, target)
-    mart.eves.replace(rates.eves(book.sources["repayment_schedule"]))
-    changes = stage(book.rate_changes, "rate_changes")
+    eves = publish(mart.eves, book.eves)
+    changes = stage(book.using(**{**book.given, "eves": eves}).rate_changes, "rate_changes")
     mart.permanent_rates.replace(rates.permanent_changes(changes))
     return publish(mart.rate_history, rates.rate_intervals(changes))
 
@@ -145,4 +146,6 @@ def build_daily_bal_roll(
     spark: SparkSession, source: Source, run_date: date | None = None, target: str | None = None
 ) -> DataFrame:
     """Replace the stored daily balance roll, 30 columns for every loan and day, and return its rows."""
-    return publish(Mart(spark, target).roll, roll_rows(checked_book(spark, source, ROLL_SOURCES, run_date)))
+    book, mart = checked_book(spark, source, ROLL_SOURCES, run_date), Mart(spark, target)
+    store_roll(book, mart)
+    return mart.roll.read()

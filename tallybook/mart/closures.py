@@ -2,18 +2,29 @@
 
 from pyspark.sql import DataFrame
 
-from tallybook.functions.frames import derive, summarize
+from tallybook.functions.frames import derive, first_match, project, summarize
 from tallybook.functions.money import from_cents
 from tallybook.mart.endings import net_principal
 from tallybook.sources.calendar import Calendar
 
+# The evidence for a loan's true close, strongest first: its name, when it applies, and the date it gives.
+EVIDENCE = (
+    (
+        "principal_settled",
+        "settled_dt IS NOT NULL AND total_grs_disb_amt > 0",
+        "greatest(settled_dt, ended_dt, last_activity_dt)",
+    ),
+    ("charged_off_or_refinanced", "ended_dt IS NOT NULL", "greatest(ended_dt, last_activity_dt)"),
+    ("still_running", "last_activity_dt > loan_closed_dt", "NULL"),
+)
+
 
 def settlements(booked: DataFrame, calendar: Calendar) -> DataFrame:
     """One row per loan, from its booked stretches.
 
     ``settled_dt`` is the day from which no principal is owed any more; null if ``final_balance`` is
     above 0. ``ended_dt`` is the later of the charge-off and the refinance, if one is in the roll, and
-    ``last_movement_dt`` the last day on which principal changed.
+    ``last_activity_dt`` the last day on which principal changed or a regular payment was made.
     """
     loans = summarize(
         booked,
@@ -21,6 +32,24 @@ def settlements(booked: DataFrame, calendar: Calendar) -> DataFrame:
         final_balance=from_cents("max(total_net_principal)"),
         clear_from=f"max(if({net_principal('cumm_')} > 0, to_dt + 1, first_dt))",
         ended_dt="max(if(from_dt IN (charge_off_date, refi_date), from_dt, NULL))",
-        last_movement_dt=f"max(if({net_principal()} != 0, from_dt, NULL))",
+        last_activity_dt=f"max(if({net_principal()} != 0 OR prin_pmt != 0 OR int_pmt != 0, from_dt, NULL))",
     )
     return derive(loans, settled_dt=calendar.on_or_after("clear_from")).drop("clear_from")
+
+
+def corrections(settled: DataFrame) -> DataFrame:
+    """Those `settlements` whose recorded closing date the `EVIDENCE` contradicts."""
+    judged = project(
+        settled,
+        "loan_id",
+        recorded_closed_dt="loan_closed_dt",
+        true_closed_dt=first_match([(applies, day) for _, applies, day in EVIDENCE], "loan_closed_dt"),
+        evidence=first_match((applies, f"'{name}'") for name, applies, _ in EVIDENCE),
+    )
+    return judged.where("true_closed_dt IS DISTINCT FROM recorded_closed_dt")
+
+
+def with_true_closes(loans: DataFrame, corrected: DataFrame) -> DataFrame:
+    """``loans`` with the closing dates of their `corrections`."""
+    closed = "if(evidence IS NULL, loan_closed_dt, true_closed_dt)"
+    return derive(loans.join(corrected, "loan_id", "left"), loan_closed_dt=closed).select(loans.columns)

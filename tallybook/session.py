@@ -1,7 +1,6 @@
 """Spark session settings."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The roll alone generates more classes than Spark caches by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Without this, Spark sorts all of a task's rows by month, even if they are of one or two months only.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 
@@ -23,17 +24,10 @@ def build_session(app_name: str = "tallybook", settings: Mapping[str, str] | Non
     return SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` for the length of a block, then put the caller's back."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def private_session(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    """A session with the settings of ``spark``, and ``defaults`` where that has none. The caller's is not changed."""
+    session = spark.newSession()
+    for name, value in {**defaults, **spark.conf.getAll}.items():
+        if session.conf.isModifiable(name) or name in defaults:
+            session.conf.set(name, value)
+    return session

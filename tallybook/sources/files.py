@@ -21,6 +21,10 @@ class Folder:
         """Whether the path turns out to name a single file."""
         return self._system.getFileStatus(self._path).isFile()
 
+    def modified_at(self) -> int:
+        """When the path was last changed, in milliseconds since 1970."""
+        return self._system.getFileStatus(self._path).getModificationTime()
+
     def size_in_bytes(self) -> int:
         """The size of everything under the path."""
         return self._system.getContentSummary(self._path).getLength()

@@ -5,46 +5,42 @@ the table's layers appears, which happens last. So a stopped job leaves the tabl
 read the table that it replaces, and a small change costs a small write. A table has one writer at a time.
 """
 
-import json
 import logging
-from collections.abc import Iterable, Mapping
+from collections import Counter
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.functions.dates import month_of
-from tallybook.functions.frames import derive, join_null_safe, over, project, stack
-from tallybook.functions.money import as_amount, as_total
-from tallybook.functions.text import one_of
-from tallybook.session import session_settings
+from tallybook.functions.frames import derive, over, summarize
+from tallybook.functions.text import identifier, one_of
+from tallybook.operators.sieve import sieved
 from tallybook.sources.files import Folder
+from tallybook.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 
 MONTH = "month_start"
 DELETED = "is_deleted"
-MAX_LAYERS = 12
+MAX_CHANGE_LAYERS = 12
 
-# Without this, Spark sorts all of a task's rows by month, even if they are of one or two months only.
-UNSORTED_MONTHS = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+# Up to so many changed keys are broadcast, so that readers pass the other rows on without a shuffle.
+MAX_BROADCAST_KEYS = 2_000_000
 
-Label = Mapping[str, str | int]
+# A table without dates is a single month of this name.
+_UNDATED = "all"
 
-
-def narrow(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Cast money ``columns`` to the type in which they are filed."""
-    return derive(rows, **{column: as_amount(column) for column in columns})
+Label = Mapping[str, object]
 
 
 @dataclass(frozen=True)
 class StoredTable:
     """The table in folder ``path``.
 
-    `merge` needs a ``key``. With ``dated_by``, the table is partitioned by that column's month, which
-    may be used in the key as `MONTH`. The ``narrowed`` money columns are read as decimal(28,2) but filed
-    as decimal(18,2), which Parquet packs as integers, at half the time and size. A write's ``label``
+    `merge` needs a ``key``. With ``dated_by``, a date that is never null, the table is partitioned by its
+    `MONTH`, which may be part of the key; all rows of one key must lie in one month. A write's ``label``
     records what it completed, such as a run date.
     """
 
@@ -52,7 +48,6 @@ class StoredTable:
     path: str
     key: tuple[str, ...] = ()
     dated_by: str | None = None
-    narrowed: tuple[str, ...] = ()
 
     @property
     def name(self) -> str:
@@ -70,99 +65,213 @@ class StoredTable:
 
     def read(self, with_month: bool = False) -> DataFrame:
         """The rows as they are now; later writes do not affect the result. Filters on `MONTH` prune folders."""
+        return self._read(self._version(), with_month)
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The rows, with their `MONTH`, that agree with ``keys`` in the key's columns that it has, and a few more.
+
+        Other rows are dropped as they are scanned. If ``keys`` has a `MONTH`, other months are not even read.
+        """
         version = self._version()
-        if not version["layers"]:
-            raise FileNotFoundError(f"Nothing is stored in {self.path}")
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in {**version["columns"], DELETED: "boolean"}.items())
-        whole, changes = [], []
-        for number, layer in enumerate(version["layers"]):
-            rows = self.spark.read.schema(schema).parquet(f"{self.path}/{layer['folder']}")
-            if layer["replaced_months"]:
-                rows = rows.where(f"({one_of(MONTH, *layer['replaced_months'])}) IS NOT TRUE")
-            if layer["is_change"]:
-                changes.append(derive(rows, _layer=str(number)))
-            else:
-                whole.append(rows)
-        rows = self._amended(whole, stack(*changes)) if changes else stack(*whole)
-        hidden = [DELETED, MONTH] if self.dated_by and not with_month else [DELETED]
-        return derive(rows, **{column: as_total(column) for column in self.narrowed}).drop(*hidden)
-
-    def replace(self, rows: DataFrame, label: Label | None = None) -> None:
+        if MONTH in keys.columns:
+            version = _within(version, [month.isoformat() for (month,) in keys.select(MONTH).distinct().collect()])
+        return self._read(version, True, keys=keys.select([name for name in self.key if name in keys.columns]))
+
+    def replace(self, rows: DataFrame, label: Label | None = None, **writer_options: str) -> None:
         """Make ``rows`` the whole table."""
-        self._add_layer(self._with_month(rows), [], label)
+        version, rows = self._version(), self._with_month(rows)
+        self._publish(version, rows, [self._write_whole(rows, writer_options)], label)
+
+    def replace_months(
+        self, rows: DataFrame, months: Iterable[date], label: Label | None = None, changes: DataFrame | None = None
+    ) -> None:
+        """Make the given months hold what ``rows`` has for them, and in the same step `merge` any ``changes``.
 
-    def replace_months(self, rows: DataFrame, months: Iterable[date]) -> None:
-        """Make the given months hold what ``rows`` has for them. Other months and the label stay as they are."""
-        starts = [month.replace(day=1).isoformat() for month in months]
+        Other months stay as they are, and so does the label unless one is given.
+        """
+        starts = {month.replace(day=1).isoformat() for month in months}
         version = self._version()
-        kept = [{**layer, "replaced_months": [*layer["replaced_months"], *starts]} for layer in version["layers"]]
-        self._add_layer(self._with_month(rows).where(one_of(MONTH, *starts)), kept, version["label"])
+        rows = self._conforming(rows, version).where(one_of(MONTH, *sorted(starts)))
+        others = _within(version, _months(version["layers"]).keys() - starts)["layers"]
+        merged = [] if changes is None else [self._write_changes(self._conforming(changes, version))]
+        self._publish(version, rows, [*others, self._write_whole(rows, {}), *merged], label or version["label"])
+        self._compact_if_due()
 
     def merge(self, changes: DataFrame, label: Label | None = None) -> None:
         """Replace the stored rows of each key in ``changes`` with its rows there; null equals null.
 
         A row with `DELETED` true only removes its key. Just the changes are written, until so many
-        have piled up that the table is compacted.
+        have piled up that their months are compacted.
         """
-        layers = self._version()["layers"]
-        self._add_layer(self._with_month(changes), layers, label, is_change=True)
-        if len(layers) >= MAX_LAYERS:
-            self.compact()
+        version = self._version()
+        changes = self._conforming(changes, version)
+        self._publish(version, changes, [*version["layers"], self._write_changes(changes)], label)
+        self._compact_if_due()
 
     def compact(self) -> None:
-        """Rewrite the table as one layer, which spares readers the work of applying changes."""
-        self.replace(self.read(with_month=True), self.label)
+        """Rewrite the months that have been merged into, which spares readers the work of applying changes."""
+        version = self._version()
+        months = _months(_changes(version))
+        rows = self._read(_within(version, months), with_month=True, arranged=True)
+        if version["dated"]:
+            self.replace_months(rows, map(date.fromisoformat, months))
+        elif months:
+            self.replace(rows, version["label"])
+
+    def changed_keys(self) -> Counter[str]:
+        """Per month, how many changes to keys readers have to apply."""
+        return _months(_changes(self._version()))
+
+    def name_in(self, schema: str) -> None:
+        """Give the table its name in a ``schema`` of the session's catalog, as a view that every write keeps current."""
+        version = self._version()
+        if version["label"] is not None and version.get("schema") != schema:
+            self._versions.publish(version, schema=schema)
+        self._update_view()
 
     def folders(self) -> list[str]:
-        """The current layers. After `replace` or `compact` there is one, which any Parquet reader can use."""
+        """The current layers. After `replace` there is one, which any Parquet reader can use."""
         return [f"{self.path}/{layer['folder']}" for layer in self._version()["layers"]]
 
     def superseded_paths(self) -> list[str]:
-        """The layers and version files that are no longer current, for a retention job to remove between writes."""
-        layers = {f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if name.startswith("layer-")}
-        versions = [f"{self.path}/versions/{name}" for name in self._version_files()[:-1]]
-        return [*sorted(layers - set(self.folders())), *versions]
+        """The layers and version files that are no longer current, for a retention job to remove."""
+        return self._versions.superseded({layer["folder"] for layer in self._version()["layers"]})
+
+    @property
+    def _versions(self) -> Versions:
+        return Versions(self.spark, self.path)
+
+    def _version(self) -> dict:
+        return {"label": None, "layers": [], **self._versions.current()}
+
+    def _read(
+        self, version: Mapping, with_month: bool, arranged: bool = False, keys: DataFrame | None = None
+    ) -> DataFrame:
+        if version["label"] is None:
+            raise FileNotFoundError(f"Nothing is stored in {self.path}")
+        columns = {**version["columns"], DELETED: "boolean"}
+        schema = ", ".join(f"{identifier(name)} {data_type}" for name, data_type in columns.items())
+        scans = {
+            f"layer{number}": self.spark.read.schema(schema).parquet(f"{self.path}/{layer['folder']}")
+            for number, layer in enumerate(version["layers"])
+        }
+        if keys is not None:
+            scans = {name: sieved(rows, keys) for name, rows in scans.items()}
+        return self.spark.sql(_current_rows(version, [f"{{{name}}}" for name in scans], with_month, arranged), **scans)
 
-    def _amended(self, whole: list[DataFrame], changes: DataFrame) -> DataFrame:
-        changed_keys = project(changes, *self.key).distinct()
-        untouched = [join_null_safe(rows, changed_keys, self.key, "left_anti") for rows in whole]
-        newest = derive(changes, _age=f"rank() {over(self.key, ['_layer DESC'])}").where("_age = 1")
-        return stack(*untouched, newest.where(f"{DELETED} IS NOT TRUE").drop("_layer", "_age"))
+    def _update_view(self) -> None:
+        version = self._version()
+        if schema := version.get("schema"):
+            scans = [f"parquet.{identifier(folder)}" for folder in self.folders()]
+            name = f"{schema}.{identifier(self.name)}"
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {_current_rows(version, scans)}")
 
     def _with_month(self, rows: DataFrame) -> DataFrame:
         return derive(rows, **{MONTH: month_of(self.dated_by)}) if self.dated_by and MONTH not in rows.columns else rows
 
-    @property
-    def _versions(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/versions")
+    def _conforming(self, rows: DataFrame, version: Mapping) -> DataFrame:
+        rows = self._with_month(rows)
+        if _columns(rows) != version.get("columns", _columns(rows)):
+            raise ValueError(f"{self.name} has the columns {version['columns']}, not {_columns(rows)}")
+        return rows.select(*version.get("columns", _columns(rows)), *{DELETED}.intersection(rows.columns))
+
+    def _write_whole(self, rows: DataFrame, options: Mapping[str, str]) -> dict:
+        folder, months = self._versions.new_layer(), [_UNDATED]
+        rows.write.options(**options).parquet(f"{self.path}/{folder}", partitionBy=MONTH if self.dated_by else None)
+        if self.dated_by:
+            names = Folder(self.spark, f"{self.path}/{folder}").names()
+            months = [name.removeprefix(f"{MONTH}=") for name in names if name.startswith(MONTH)]
+        return {"folder": folder, "is_change": False, "months": dict.fromkeys(months, 0)}
+
+    def _write_changes(self, changes: DataFrame) -> dict:
+        folder = self._versions.new_layer()
+        changes = changes if DELETED in changes.columns else derive(changes, **{DELETED: "false"})
+        changes.write.parquet(f"{self.path}/{folder}")
+        written = self.spark.read.schema(changes.schema).parquet(f"{self.path}/{folder}")
+        month = f"string({MONTH})" if self.dated_by else f"'{_UNDATED}'"
+        counts = summarize(written, [f"{month} AS month"], keys=f"count(DISTINCT struct({', '.join(self.key)}))")
+        return {"folder": folder, "is_change": True, "months": dict(counts.collect())}
+
+    def _publish(self, earlier: Mapping, rows: DataFrame, layers: Sequence[dict], label: Label | None) -> None:
+        self._versions.publish(
+            earlier,
+            label=dict(label or {}),
+            columns=_columns(rows),
+            dated=bool(self.dated_by),
+            key=self.key,
+            layers=[layer for layer in layers if layer["months"]],
+        )
+        self._update_view()
+        log.info("Published version %d of %s %s", earlier["number"] + 1, self.path, label or "")
+
+    def _compact_if_due(self) -> None:
+        if len(_changes(self._version())) >= MAX_CHANGE_LAYERS:
+            self.compact()
 
-    def _version_files(self) -> list[str]:
-        return [name for name in self._versions.names() if name.endswith(".json")]
 
-    def _version(self) -> dict:
-        names = self._version_files()
-        return json.loads(self._versions.read_text(names[-1])) if names else {"number": 0, "label": None, "layers": []}
-
-    def _add_layer(self, rows: DataFrame, kept: list[dict], label: Label | None, is_change: bool = False) -> None:
-        current = self._version()
-        rows = narrow(rows, self.narrowed)
-        columns = {name: data_type for name, data_type in rows.dtypes if name != DELETED}
-        if kept and columns != current["columns"]:
-            raise ValueError(f"{self.name} has the columns {current['columns']}, not {columns}")
-
-        number = current["number"] + 1
-        folder = f"layer-{number:010d}-{uuid4().hex}"
-        if self.dated_by and not is_change:
-            with session_settings(self.spark, UNSORTED_MONTHS):
-                rows.write.partitionBy(MONTH).parquet(f"{self.path}/{folder}")
-        else:
-            rows.write.parquet(f"{self.path}/{folder}")
-
-        version = {
-            "number": number,
-            "label": dict(label or {}),
-            "columns": current["columns"] if kept else columns,
-            "layers": [*kept, {"folder": folder, "is_change": is_change, "replaced_months": []}],
-        }
-        self._versions.publish_text(f"{number:010d}.json", json.dumps(version), draft_name=f"{folder}.draft")
-        log.info("Published version %d of %s %s", number, self.path, version["label"] or "")
+def _columns(rows: DataFrame) -> dict[str, str]:
+    return {name: data_type for name, data_type in rows.dtypes if name != DELETED}
+
+
+def _changes(version: Mapping) -> list[dict]:
+    return [layer for layer in version["layers"] if layer["is_change"]]
+
+
+def _months(layers: Iterable[Mapping]) -> Counter[str]:
+    """The months that ``layers`` hold, with the number of keys that they change in each."""
+    months = Counter()
+    for layer in layers:
+        months.update(layer["months"])
+    return months
+
+
+def _within(version: Mapping, months: Collection[str]) -> dict:
+    """``version`` as if it had only these ``months``."""
+    layers = (
+        {**layer, "months": {month: keys for month, keys in layer["months"].items() if month in months}}
+        for layer in version["layers"]
+    )
+    return {**version, "layers": [layer for layer in layers if layer["months"]]}
+
+
+def _current_rows(version: Mapping, scans: Sequence[str], with_month: bool = False, arranged: bool = False) -> str:
+    """A query for the rows of ``version``, given what to select each layer from.
+
+    Months without changes are plain scans. If ``arranged``, the changed rows come together by month, as the
+    others are already, so that they can be written to few files.
+    """
+    key, stored = version["key"], ", ".join(map(identifier, version["columns"]))
+    amended = _months(_changes(version))
+
+    def rows_of(scan: str, months: Collection[str], more: str = "") -> str:
+        return f"SELECT {stored}{more} FROM {scan} WHERE {one_of(MONTH, *sorted(months)) if version['dated'] else True}"
+
+    layers = list(zip(scans, version["layers"]))
+    changes = " UNION ALL ".join(
+        rows_of(scan, layer["months"], f", {DELETED}, {number} AS _layer")
+        for number, (scan, layer) in enumerate(layers)
+        if layer["is_change"]
+    )
+    join = "/*+ BROADCAST(changed) */" if amended.total() <= MAX_BROADCAST_KEYS else ""
+    parts = []
+    for scan, months in ((scan, layer["months"].keys()) for scan, layer in layers if not layer["is_change"]):
+        if months - amended.keys():
+            parts.append(rows_of(scan, months - amended.keys()))
+        if months & amended.keys():
+            parts.append(
+                f"""SELECT {join} * FROM ({rows_of(scan, months & amended.keys())}) AS old
+                LEFT ANTI JOIN (SELECT DISTINCT {", ".join(key)} FROM ({changes})) AS changed
+                ON {" AND ".join(f"old.{column} <=> changed.{column}" for column in key)}"""
+            )
+    if changes:
+        parts.append(
+            f"""SELECT {f"/*+ REBALANCE({MONTH}) */" if arranged and version["dated"] else ""} {stored}
+            FROM (SELECT *, rank() {over(key, ["_layer DESC"])} AS _age FROM ({changes}))
+            WHERE _age = 1 AND {DELETED} IS NOT TRUE"""
+        )
+    if not parts:
+        nulls = (f"CAST(NULL AS {data_type}) AS {identifier(name)}" for name, data_type in version["columns"].items())
+        parts.append(f"SELECT {', '.join(nulls)} WHERE false")
+    shown = [name for name in version["columns"] if name != MONTH or with_month or not version["dated"]]
+    return f"SELECT {', '.join(map(identifier, shown))} FROM ({' UNION ALL '.join(parts)})"

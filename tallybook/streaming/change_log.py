@@ -4,11 +4,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.functions.frames import project, stack, summarize
+from tallybook.functions.dates import month_of, utc_date
+from tallybook.functions.frames import derive, project, stack, summarize
 from tallybook.mart import change_log, rates
 from tallybook.operators.intervals import number_islands
-from tallybook.sources.stored import DELETED, Label, StoredTable
-from tallybook.streaming.job import StreamJob, held, stored_rows
+from tallybook.operators.sieve import sieved
+from tallybook.sources.stored import DELETED, MONTH, Label, StoredTable
+from tallybook.streaming.job import StreamJob, held
 
 SESSION_GAP_SECONDS = 30 * 60
 
@@ -37,7 +39,8 @@ def stream_latest_field_values(spark: SparkSession, source_dir: str, workspace:
 def stream_net_rate_changes(spark: SparkSession, source_dir: str, workspace: str | None = None) -> DataFrame:
     """Keep the netted daily rate changes current. A late edit may alter, withdraw or restore a published one."""
     job = StreamJob(spark, source_dir, workspace)
-    opening, published = job.table("opening_edits", *rates.LOAN_DAY), job.table("net_rate_changes", *rates.LOAN_DAY)
+    opening = job.table("opening_edits", *rates.LOAN_DAY, dated_by="chng_dt")
+    published = job.table("net_rate_changes", *rates.LOAN_DAY, dated_by="chng_dt")
     edits = change_log.rate_edits(job.feed("account_history"))
     job.apply(edits, partial(_net_again, opening, published), marks=opening)
     return published.read()
@@ -48,17 +51,18 @@ def _net_again(opening: StoredTable, published: StoredTable, edits: DataFrame, l
 
     It is written last. A stop before that only makes the same changes be published again.
     """
-    arrived = rates.opening_edits(edits)
-    candidates = stack(arrived, *stored_rows(opening, project(arrived, *rates.LOAN_DAY)))
-    with held(rates.opening_edits(candidates)) as first_edits:
-        published.merge(rates.netted_days(first_edits).withColumnRenamed("undone", DELETED))
-        opening.merge(first_edits, label)
+    with held(rates.opening_edits(edits)) as arrived:
+        days = derive(arrived, **{MONTH: month_of("chng_dt")})
+        stored = [opening.lookup(days).drop(MONTH)] if opening.exists() else []
+        with held(rates.opening_edits(stack(arrived, *stored))) as first_edits:
+            published.merge(rates.netted_days(first_edits).withColumnRenamed("undone", DELETED))
+            opening.merge(first_edits, label)
 
 
 def stream_account_edit_sessions(spark: SparkSession, source_dir: str, workspace: str | None = None) -> DataFrame:
     """Keep each loan's servicing sessions current: runs of edits that are at most half an hour apart."""
     job = StreamJob(spark, source_dir, workspace)
-    sessions = job.table("edit_sessions", "loan_id", "first_edit")
+    sessions = job.table("edit_sessions", "loan_id", "first_edit", dated_by=utc_date("first_edit"))
     edits = project(
         job.feed("account_history"),
         "history_id",
@@ -74,7 +78,8 @@ def _add_to_sessions(sessions: StoredTable, edits: DataFrame, label: Label) -> N
     """Add a batch of new edits to the stored sessions, joining those that it bridges.
 
     Edits within one half hour of the clock share a session, so they are summed into slots first. What
-    one task sorts for a loan is thus bounded by time, however hard a sync job hammers it.
+    one task sorts for a loan is thus bounded by time, however hard a sync job hammers it. Of the stored
+    sessions, only those of the batch's loans and days are shuffled.
     """
     slots = summarize(
         edits,
@@ -86,8 +91,21 @@ def _add_to_sessions(sessions: StoredTable, edits: DataFrame, label: Label) -> N
         is_new="true",
     ).drop("slot")
     with held(slots) as new_spans:
-        spans = stack(new_spans, *stored_rows(sessions, project(new_spans, "loan_id")))
-        sessions.merge(_session_changes(spans), label)
+        loans = new_spans.select("loan_id")
+        stored = [sessions_near(sessions.lookup(loans).drop(MONTH), new_spans)] if sessions.exists() else []
+        sessions.merge(_session_changes(stack(new_spans, *stored)), label)
+
+
+def sessions_near(sessions: DataFrame, spans: DataFrame) -> DataFrame:
+    """At least the ``sessions`` that ``spans`` can join: those that touch a day within the gap of one."""
+
+    def days(first: str, last: str) -> str:
+        return f"explode(sequence(unix_date({utc_date(first)}), unix_date({utc_date(last)})))"
+
+    gap = f"INTERVAL {SESSION_GAP_SECONDS} SECONDS"
+    reached = project(spans, "loan_id", day=days(f"first_edit - {gap}", f"last_edit + {gap}"))
+    by_day = project(sessions, "*", day=days("first_edit", "last_edit"))
+    return sieved(by_day, reached).drop("day").distinct()
 
 
 def _session_changes(spans: DataFrame) -> DataFrame:

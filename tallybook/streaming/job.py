@@ -7,7 +7,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallybook.session import session_settings
+from tallybook.session import private_session
 from tallybook.sources.files import Folder
 from tallybook.sources.schemas import SOURCE_SCHEMAS
 from tallybook.sources.scratch import scratch_folder
@@ -28,31 +28,40 @@ STATE_SETTINGS = {
 }
 
 
+class SourceChangedError(Exception):
+    """A table that a stream has read as one file is no longer that file."""
+
+
 class StreamJob:
     """One streaming job over the tables in ``source_dir``, with all that it keeps in folder ``workspace``."""
 
     def __init__(self, spark: SparkSession, source_dir: str, workspace: str | None = None):
+        # Streams do not adapt their number of tasks. The caller's own choices take precedence.
+        defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
         self.spark = spark
-        self.sources = Sources(spark, str(source_dir))
+        self.sources = Sources(private_session(spark, defaults), str(source_dir), checked=True)
         self.workspace = str(workspace).rstrip("/") if workspace else scratch_folder(spark, "stream")
 
     def feed(self, table: str) -> DataFrame:
         """A source table as a stream of the files in its folder, with the backlog spread over several batches.
 
-        New rows must arrive as new files. A table that is a single file is a fixed backlog and is read once.
+        New rows must arrive as new files. A table that is a single file is a fixed backlog: it is read once,
+        and `SourceChangedError` is raised if it is found changed later, since its new rows cannot be told apart.
         """
-        folder = self.sources.path(table)
-        if Folder(self.spark, folder).is_file():
-            folder = self._cut_into_files(table)
+        self.sources.verify([table])
+        folder, copy = self.sources.path(table), self.table(f"feeds/{table}")
+        if copy.exists() or Folder(self.spark, folder).is_file():
+            folder = self._cut_into_files(table, copy)
         schema = SOURCE_SCHEMAS[table]
         files = len(self.spark.read.schema(schema).parquet(folder).inputFiles())
         per_batch = min(max(ceil(files / BACKLOG_BATCHES), 1), MAX_FILES_PER_BATCH)
         # By default, Spark would skip a file that is stamped a week before the newest it has seen.
-        return self.spark.readStream.load(folder, "parquet", schema, maxFilesPerTrigger=per_batch, maxFileAge="36500d")
+        reader = self.sources.spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge="36500d")
+        return reader.schema(schema).parquet(folder)
 
-    def table(self, name: str, *key: str) -> StoredTable:
+    def table(self, name: str, *key: str, dated_by: str | None = None) -> StoredTable:
         """A table in the workspace."""
-        return StoredTable(self.spark, f"{self.workspace}/{name}", key)
+        return StoredTable(self.spark, f"{self.workspace}/{name}", key, dated_by)
 
     def upsert(self, totals: DataFrame, table: StoredTable) -> DataFrame:
         """Run a streaming aggregate, merging the keys that each batch changes into ``table``; return its rows."""
@@ -87,29 +96,24 @@ class StreamJob:
 
     def _run(self, writer: DataStreamWriter) -> None:
         writer = writer.option("checkpointLocation", f"{self.workspace}/checkpoint").trigger(availableNow=True)
-        # Streams do not adapt their number of tasks. The session's own choices take precedence.
-        defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with session_settings(self.spark, {name: self.spark.conf.get(name, value) for name, value in defaults.items()}):
-            writer.start().awaitTermination()
+        writer.start().awaitTermination()
 
-    def _cut_into_files(self, table: str) -> str:
+    def _cut_into_files(self, table: str, copy: StoredTable) -> str:
         """Files are the unit of a batch, so a table that is one file is copied, once, as several."""
-        copy = self.table(f"feeds/{table}")
+        source = Folder(self.spark, self.sources.path(table))
+        stamp = {"bytes": source.size_in_bytes(), "modified_at": source.modified_at()}
         if not copy.exists():
             rows = self.sources[table]
             rows_per_file = min(ceil(rows.count() / BACKLOG_BATCHES), MAX_ROWS_PER_FILE)
-            with session_settings(self.spark, {"spark.sql.files.maxRecordsPerFile": str(rows_per_file)}):
-                copy.replace(rows)
+            copy.replace(rows, stamp, maxRecordsPerFile=str(rows_per_file))
+        if copy.label != stamp:
+            raise SourceChangedError(
+                f"{self.sources.path(table)} has changed since the stream in {self.workspace} read it. Start a new"
+                " workspace, and from then on deliver new rows as new files in a folder of that name."
+            )
         return copy.folders()[0]
 
 
-def stored_rows(table: StoredTable, keys: DataFrame | None = None) -> list[DataFrame]:
-    """What ``table`` holds, or holds for ``keys``, to be stacked with a batch; nothing before the first batch."""
-    if not table.exists():
-        return []
-    return [table.read() if keys is None else table.read().join(keys.distinct(), keys.columns, "left_semi")]
-
-
 @contextmanager
 def held(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache part of a batch while it is used more than once."""

@@ -7,13 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tallybook.functions.frames import derive, project, stack, summarize
 from tallybook.functions.money import as_total, total, totals
 from tallybook.mart import dimension, ledger
+from tallybook.operators.sieve import sieved
 from tallybook.operators.skew import frequent_keys, salted_join
+from tallybook.sources.scratch import stage
 from tallybook.sources.stored import Label, StoredTable
-from tallybook.streaming.job import StreamJob, stored_rows
+from tallybook.streaming.job import StreamJob, held
 
 FUNDING_WINDOW_DAYS = 3
 HOT_LOAN_SHARE = 0.02
 
+# The payouts of one loan and day are spread over so many keys of the match's state. A workspace must keep its number.
+FUNDING_SALTS = 16
+
 
 def stream_payment_ledger(spark: SparkSession, source_dir: str, workspace: str | None = None) -> DataFrame:
     """Keep the payment side of the daily ledger current. As in the nightly ledger, every delivered row counts."""
@@ -44,7 +49,8 @@ def stream_rolling_collections(spark: SparkSession, source_dir: str, workspace:
     """Keep collections and reversals per bank current, over seven-day windows that start every midnight UTC."""
     job = StreamJob(spark, source_dir, workspace)
     windows = job.table("rolling_collections", "window_start", "originating_bank")
-    banks = dimension.with_bank(job.sources["loan_account"], job.sources.lookup("loan_lookup"))
+    accounts = dimension.with_bank(job.sources["loan_account"], job.sources.lookup("loan_lookup"))
+    banks = stage(accounts.select("loan_id", "originating_bank"), "banks")
     payments = project(
         job.feed("payment_transaction"),
         "payment_id",
@@ -62,20 +68,22 @@ def _add_collections(windows: StoredTable, banks: DataFrame, payments: DataFrame
     """Add a batch of new payments to the stored windows.
 
     Payments are summed per loan and day before the join, and per bank and day before they are spread
-    over seven windows, so neither step sees a hot loan's rows. The table is small: a row per bank and day.
+    over seven windows, so neither step sees a hot loan's rows. Only the batch's loans are taken from ``banks``.
+    The table is small: a row per bank and day.
     """
     sums = {"payment_count": "sum(payment_count)", "reversed_count": "sum(reversed_count)", **totals("collected_amt")}
-    loan_days = summarize(payments, ["loan_id", "window(createddate, '1 day').start AS day"], **sums)
-    bank_days = summarize(loan_days.join(banks, "loan_id", "left"), ["originating_bank", "day"], **sums)
-    spread = derive(bank_days, window_start="window(day, '7 days', '1 day').start", is_new="true")
-    merged = summarize(stack(spread, *stored_rows(windows)), windows.key, **sums, is_new="max(is_new)")
-    windows.merge(merged.where("is_new").drop("is_new"), label)
+    with held(summarize(payments, ["loan_id", "window(createddate, '1 day').start AS day"], **sums)) as loan_days:
+        known = loan_days.join(sieved(banks, loan_days.select("loan_id")), "loan_id", "left")
+        bank_days = summarize(known, ["originating_bank", "day"], **sums)
+        spread = derive(bank_days, window_start="window(day, '7 days', '1 day').start", is_new="true")
+        stored = [windows.read()] if windows.exists() else []
+        merged = summarize(stack(spread, *stored), windows.key, **sums, is_new="max(is_new)")
+        windows.merge(merged.where("is_new").drop("is_new"), label)
 
 
 def stream_refinance_funding_match(spark: SparkSession, source_dir: str, workspace: str | None = None) -> DataFrame:
     """Match each refinance payoff with the payouts of the new loan within three days, whichever arrives first."""
     job = StreamJob(spark, source_dir, workspace)
-    # A payoff is offered for each day of its window, which makes the join an equality on loan and day.
     payoffs = project(
         ledger.refinance_payoffs(job.feed("payment_transaction")),
         "payment_id",
@@ -84,11 +92,6 @@ def stream_refinance_funding_match(spark: SparkSession, source_dir: str, workspa
         old_loan_id="loan_id",
         loan_name="refi_loan_name",
     )
-    offers = (
-        payoffs.dropDuplicates(["payment_id"])
-        .selectExpr("*", f"explode(sequence(-{FUNDING_WINDOW_DAYS}, {FUNDING_WINDOW_DAYS})) AS days_apart")
-        .transform(derive, disbursal_date="loan_transaction_date + days_apart")
-    )
     payouts = ledger.paid_out(job.feed("disbursal_transaction"))
     fundings = salted_join(
         project(payouts, "disbursal_id", "loan_id", "disbursal_date", "disbursed_amt").dropDuplicates(["disbursal_id"]),
@@ -97,8 +100,19 @@ def stream_refinance_funding_match(spark: SparkSession, source_dir: str, workspa
         hot_keys=frequent_keys(job.sources["disbursal_transaction"], "loan_id", HOT_LOAN_SHARE),
         spread_by="disbursal_id",
     )
-    matches = project(
-        offers.join(fundings, ["loan_name", "disbursal_date"]),
+    return job.append(funding_matches(payoffs.dropDuplicates(["payment_id"]), fundings), "refinance_funding_matches")
+
+
+def funding_matches(payoffs: DataFrame, fundings: DataFrame) -> DataFrame:
+    """Join by equality on loan, day and salt: a payoff is offered for each day of its window and each salt."""
+    offers = (
+        payoffs.selectExpr("*", f"explode(sequence(-{FUNDING_WINDOW_DAYS}, {FUNDING_WINDOW_DAYS})) AS days_apart")
+        .selectExpr("*", f"explode(sequence(0L, {FUNDING_SALTS - 1})) AS salt")
+        .transform(derive, disbursal_date="loan_transaction_date + days_apart")
+    )
+    salted = derive(fundings, salt=f"pmod(xxhash64(disbursal_id), {FUNDING_SALTS})")
+    return project(
+        offers.join(salted, ["loan_name", "disbursal_date", "salt"]),
         "payment_id",
         "disbursal_id",
         "old_loan_id",
@@ -107,4 +121,3 @@ def stream_refinance_funding_match(spark: SparkSession, source_dir: str, workspa
         "prin_refi",
         "disbursed_amt",
     )
-    return job.append(matches, "refinance_funding_matches")
