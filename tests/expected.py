@@ -1,5 +1,7 @@
 """Expected results from the SQL definitions, run by DuckDB, and their comparison with Spark's."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -10,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallybook import definitions
-from tallybook.plans.book import DEFAULT_RUN_DATE
+from tallybook.plans.book import DEFAULT_RUN_DATE, LoanBook
 from tallybook.sources.schemas import SOURCE_SCHEMAS
 
 
@@ -77,7 +79,11 @@ class ByLoan:
 
     def __call__(self, loan_id: str | None, *columns: str) -> list[tuple]:
         """The loan's rows in the order of ``columns``, nulls last."""
-        found = [tuple(row[column] for column in columns) for row in self.rows if row["loan_id"] == loan_id]
+        return self.where(*columns, loan_id=loan_id)
+
+    def where(self, *columns: str, **values: object) -> list[tuple]:
+        """The rows that have these ``values``, in the order of ``columns``, nulls last."""
+        found = [tuple(row[column] for column in columns) for row in self.rows if values.items() <= row.items()]
         return sorted(found, key=lambda row: [(value is None, value) for value in row])
 
     def on(self, loan_id: str, day: str, *columns: str) -> tuple:
@@ -85,5 +91,12 @@ class ByLoan:
         return row
 
 
+def side_by_side(book: LoanBook, *queries: Callable[..., DataFrame]) -> dict[str, ByLoan]:
+    """The results of ``queries`` by name. Each alone would leave most cores idle."""
+    with ThreadPoolExecutor(4) as pool:
+        results = pool.map(lambda query: ByLoan(query(book.sources.spark, book)), queries)
+        return {query.__name__: result for query, result in zip(queries, results)}
+
+
 def _plain(value: object) -> object:
     return float(value) if isinstance(value, Decimal) else str(value) if isinstance(value, date) else value

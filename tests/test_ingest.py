@@ -6,6 +6,7 @@ import pytest
 
 from tallybook.jobs import ingest
 from tallybook.jobs.mart import Mart
+from tallybook.sources.csv_files import CSV_FORMAT
 from tests.books import Book
 from tests.expected import assert_same_rows
 
@@ -32,9 +33,7 @@ def test_extracts_load_without_altering_a_value(spark, tmp_path):
     book.payment("L", "2024-01-01", 1, payment_id=-2, transaction_date=None)
 
     extracts = tmp_path / "extracts"
-    spark.createDataFrame(
-        book.table("payment_transaction")
-    ).write.options(**ingest.EXTRACT_FORMAT).csv(str(extracts / "2024"))
+    spark.createDataFrame(book.table("payment_transaction")).write.options(**CSV_FORMAT).csv(str(extracts / "2024"))
     # Made up for the test: a record whose date is damaged.
     (extracts / "damaged.csv").write_text(",".join(loadable.column_names) + "\n-3,L,someday,1,1,false,false,,,,\n")
 
@@ -53,10 +52,11 @@ def test_the_replica_ignores_batch_order_and_replays(spark, tmp_path, order):
 
     replica = ingest.payment_replica(Mart(spark, tmp_path))
     for index in order:
+        layers = replica.folders()
         ingest.upsert_payments(replica, spark.createDataFrame((entered, reversal)[index].table("payment_transaction")))
     stored = replica.read().orderBy("payment_id").select("reversed", "modified_ts", "first_seen").toArrow().to_pylist()
     assert [tuple(row.values()) for row in stored] == [
         (True, datetime(2024, 1, 5, tzinfo=UTC), datetime(2023, 12, 30, tzinfo=UTC)),
         (False, datetime(2023, 12, 31, tzinfo=UTC), datetime(2023, 12, 31, tzinfo=UTC)),
     ]
-    assert spark.read.parquet(replica.folders()[-1]).isEmpty()
+    assert replica.folders() == layers

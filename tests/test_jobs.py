@@ -1,18 +1,22 @@
 """Jobs that write: what they store, and how they behave when stopped, repeated or given late data."""
 
+import csv
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tallybook import LoanBook, cli
 from tallybook.functions.dates import utc_midnight
-from tallybook.jobs import incremental, nightly, repair, validation
-from tallybook.jobs.mart import Mart
+from tallybook.jobs import incremental, nightly, repair, tape, validation
+from tallybook.jobs.mart import Mart, store_roll
 from tallybook.sources.tables import SourceSchemaError
 from tests.books import Book
 from tests.expected import ByLoan, assert_same_rows
+from tests.plans import session_settings
 
 LAST_CLOSE = date(2024, 6, 1)
 
@@ -34,11 +38,11 @@ def test_a_stopped_rebuild_keeps_the_old_roll_and_resumes(spark, unruly_dir, unr
     assert len(nightly.rebuild(LoanBook.of(spark, book, date(2024, 6, 30)), mart)) == 5
     old_roll = mart.roll.read().toArrow()
 
-    def failing_roll(_book):
+    def failing_roll(*_):
         return mart.roll.read().where("if(snapshot_dt = '2024-06-29', raise_error('executor lost'), true)")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="executor lost"):
-        patch.setattr(nightly, "roll_rows", failing_roll)
+        patch.setattr("tallybook.jobs.mart.roll_for_storage", failing_roll)
         nightly.rebuild(book, mart, resume=True)
     assert_same_rows(mart.roll.read(), old_roll)
 
@@ -53,28 +57,94 @@ def test_a_stopped_rebuild_keeps_the_old_roll_and_resumes(spark, unruly_dir, unr
     assert_mart_is_current(mart, unruly)
 
 
-def test_a_missing_column_stops_the_rebuild_before_any_write(spark, tmp_path):
+@pytest.mark.parametrize("command", [["nightly"], ["query", "loan_maturities"]])
+def test_a_missing_column_stops_a_command_before_any_write(spark, tmp_path, command):
     folder = Book().write(tmp_path / "sources")
     pq.write_table(
         Book().table("snapshot_loan_account").drop_columns("closed_date"), f"{folder}/snapshot_loan_account.parquet"
     )
     with pytest.raises(SourceSchemaError, match="closed_date"):
-        cli.main(["nightly", "--source", folder, "--target", str(tmp_path / "mart")], spark)
+        cli.main([*command, "--source", folder, "--target", str(tmp_path / "mart")], spark)
     assert not (tmp_path / "mart").exists()
 
 
 def test_a_refresh_equals_a_rebuild_and_a_second_one_changes_nothing(spark, unruly_dir, unruly, tmp_path):
     book, mart = LoanBook.of(spark, unruly_dir), Mart(spark, tmp_path)
     nightly.rebuild(book.as_run_on(LAST_CLOSE), mart)
+    cli.main(["publish", "refreshed", "--target", mart.target], spark)
     changes = incremental.refresh_mart(book, mart, utc_midnight(LAST_CLOSE))
     assert changes.count() == 6
     assert_mart_is_current(mart, unruly)
     assert spark.read.parquet(mart.roll.folders()[-1]).count() < unruly["build_daily_bal_roll"].num_rows / 2
 
-    written = files_in(tmp_path)
+    for table in mart.published:
+        assert_same_rows(spark.table(f"refreshed.{table.name}"), table.read())
+
+    layers = [table.folders() for table in mart.published]
     assert incremental.merge_ledger(book, mart, utc_midnight(LAST_CLOSE)).isEmpty()
     assert incremental.refresh_roll(book, mart).isEmpty()
-    assert files_in(tmp_path) == written
+    assert [table.folders() for table in mart.published] == layers
+
+
+def test_a_refresh_mends_a_backfilled_month_and_follows_a_stopped_refresh(spark, tmp_path, monkeypatch):
+    sources, mart = Book(), Mart(spark, tmp_path / "mart")
+    sources.loan("L", "2024-04-01")
+    book = LoanBook.of(spark, sources.write(tmp_path / "right")).staging("roll")
+    sources.payment("L", "2024-05-05", 100)
+    wrong = LoanBook.of(spark, sources.write(tmp_path / "wrong")).staging("roll")
+    store_roll(book, mart)
+    right = mart.roll.read().toArrow()
+
+    incremental.backfill_roll(wrong, mart, [date(2024, 5, 1)])
+    incremental.refresh_roll(book, mart)
+    assert_same_rows(mart.roll.read(), right)
+
+    store_roll(wrong, mart)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(incremental, "roll_for_storage", lambda *_: 1 / 0)
+        incremental.refresh_roll(book, mart)
+    incremental.refresh_roll(book, mart)
+    assert_same_rows(mart.roll.read(), right)
+
+
+def test_the_stored_roll_holds_balances_beyond_the_type_of_single_amounts(spark, tmp_path):
+    book, mart = Book(), Mart(spark, tmp_path / "mart")
+    book.loan("large", "2024-06-30", amount="9e15")
+    book.payout("large", "2024-06-30", "9e15")
+    nightly.build_daily_bal_roll(spark, book.write(tmp_path / "sources"), target=mart.target)
+    balances = pq.read_table(mart.roll.folders()[0])["prin_end_bal"]
+    assert (balances.type, balances.to_pylist()) == (pa.decimal128(28, 2), [Decimal("1.8e16")])
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_cents_that_overflow_stop_the_job_in_any_mode(spark, tmp_path, ansi):
+    book = Book()
+    book.loan("large")
+    for day in range(10, 21):
+        book.payout("large", f"2024-06-{day}", "9e15")
+    with session_settings(spark, {"spark.sql.ansi.enabled": ansi}), pytest.raises(Exception, match="OVERFLOW|too large"):
+        cli.QUERIES["principal_roll"](spark, book.write(tmp_path)).collect()
+
+
+def test_each_entity_gets_its_own_tape_and_a_new_delivery_replaces_the_old(spark, tmp_path, capsys):
+    # Made up for the test: entities that folder names or CSV could confuse.
+    entities = [None, "", " ", "007", "a/b", "a_b", 'Crédito "日月",\n', "unassigned"]
+    book, mart, cutoff = Book(), Mart(spark, tmp_path / "mart"), date(2024, 5, 31)
+    assert tape.loan_tape_export(spark, book.write(tmp_path / "empty"), cutoff, mart.target).isEmpty()
+    earlier = tape.delivery_folder(mart, cutoff)
+
+    for number, entity in enumerate(entities * 2):
+        book.loan(f"L{number}", "2024-05-01", legal_entity=entity)
+    delivered = ByLoan(tape.loan_tape_export(spark, book.write(tmp_path / "sources"), cutoff, mart.target))
+    assert [delivered(f"L{number}", "legal_entity") for number in range(16)] == [[(entity,)] for entity in entities * 2]
+    folder = Path(tape.delivery_folder(mart, cutoff))
+    assert len(list(folder.glob("tape/recipient=*"))) == len(entities)
+    files = [path.read_text().splitlines(keepends=True) for path in folder.glob("control_totals/*/*.csv")]
+    totals = [[(row["loan_count"], row["prin_end_bal"]) for row in csv.DictReader(lines)] for lines in files]
+    assert totals == [[("2", "2000.00")]] * len(entities)
+
+    cli.main(["superseded", "--target", mart.target], spark)
+    assert earlier in capsys.readouterr().out.splitlines() and Path(earlier).exists()
 
 
 def test_a_merge_moves_reversals_unseats_charge_offs_and_finds_returned_payouts(spark, tmp_path):
@@ -169,6 +239,11 @@ def test_repair_moves_closing_dates_to_the_evidence_and_zeroes_what_follows(spar
     corrections = Mart(spark, tmp_path / "mart").table("closure_corrections").read().collect()
     assert {row.loan_id for row in corrections} == {"early", "late", "missing", "running", "charged_off"}
 
+    options = ["--source", shared.sources.location, "--target", str(tmp_path / "mart"), "--run-date", "2024-07-01"]
+    repaired = Mart(spark, tmp_path / "mart").roll.read()
+    cli.main(["nightly", "--repair-closures", *options], spark)
+    assert_same_rows(Mart(spark, tmp_path / "mart").roll.read(), repaired)
+
 
 def test_the_command_line_stores_queries_under_their_names(spark, unruly_dir, unruly, tmp_path):
     names = ["build_loan_dimension", "audit_loan_sample"]

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tallybook.operators import graphs, intervals, ordering, skew, stretches
-from tallybook.session import session_settings
+from tests.plans import session_settings
 
 START = date(2024, 1, 20)
 

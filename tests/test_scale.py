@@ -1,31 +1,30 @@
 """Properties of the plans that decide whether they hold up on a large cluster."""
 
-import io
 import re
-from contextlib import redirect_stdout
+from datetime import date
+from pathlib import Path
 
 import pytest
 
-from tallybook import cli
+from tallybook import LoanBook, cli
+from tallybook.functions.dates import utc_midnight
+from tallybook.jobs import incremental, ingest
+from tallybook.jobs.mart import Mart, store_roll
 from tallybook.mart import change_log
-from tallybook.session import session_settings
+from tallybook.operators.sieve import sieved
+from tallybook.streaming.change_log import sessions_near
+from tallybook.streaming.payments import funding_matches
 from tests.books import Book
 from tests.expected import Expected, assert_same_rows
+from tests.plans import LARGE_TABLES, explained, largest_shuffle, session_settings
 
-# What a cluster sees: no table is small enough to broadcast on the strength of its statistics.
-LARGE_TABLES = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+LAST_NIGHT = date(2024, 6, 30)
 
 # The JVM interprets methods of more bytes than this instead of compiling them.
 JIT_METHOD_LIMIT = 8000
 HOT_ROWS = 30_000
 
 
-def explained(rows, mode: str = "simple") -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain(mode=mode)
-    return text.getvalue()
-
-
 @pytest.fixture
 def static_plans(spark):
     settings = {**LARGE_TABLES, "spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "10000"}
@@ -75,21 +74,94 @@ def hot_dir(tmp_path_factory) -> str:
     return book.write(tmp_path_factory.mktemp("hot"))
 
 
-def shuffled_rows(plan) -> list[int]:
-    """The number of rows that each shuffle of an executed plan wrote."""
-    if plan.nodeName() == "AdaptiveSparkPlan":
-        return shuffled_rows(plan.executedPlan())
-    if plan.nodeName().endswith("QueryStage"):
-        return shuffled_rows(plan.plan())
-    own = [plan.metrics().apply("shuffleRecordsWritten").value()] if plan.nodeName() == "Exchange" else []
-    return own + [
-        rows for index in range(plan.children().size()) for rows in shuffled_rows(plan.children().apply(index))
-    ]
-
-
 @pytest.mark.parametrize("name", ["daily_loan_status", "remaining_rate_changes", "field_value_intervals"])
 def test_a_hot_account_is_reduced_to_days_before_any_shuffle(spark, hot_dir, name):
     with session_settings(spark, LARGE_TABLES):
         rows = cli.QUERIES[name](spark, hot_dir)
         assert_same_rows(rows, Expected(hot_dir)[name])
-        assert 0 < max(shuffled_rows(rows._jdf.queryExecution().executedPlan())) < HOT_ROWS / 100
+        assert 0 < largest_shuffle(rows) < HOT_ROWS / 100
+
+
+@pytest.mark.usefixtures("static_plans")
+def test_the_roll_takes_its_payments_from_the_staged_ledger(spark, unruly_dir):
+    assert "payment_transaction" not in explained(LoanBook.of(spark, unruly_dir).roll)
+
+
+@pytest.fixture
+def large_tables(spark):
+    with session_settings(spark, LARGE_TABLES):
+        yield
+
+
+@pytest.fixture(scope="module")
+def quiet_night(spark, tmp_path_factory) -> LoanBook:
+    """A book of 1,000 loans in which last night brought one payment, and one that is dated back to May."""
+    book = Book()
+    for number in range(1000):
+        book.loan(f"L{number}", f"2024-02-{1 + number % 28:02d}")
+        for month in range(3, 7):
+            book.payment(f"L{number}", f"2024-0{month}-15", 10)
+    book.payment("L1", "2024-06-30", 10)
+    book.payment("L2", "2024-05-20", 10, createddate="2024-06-30")
+    return LoanBook.of(spark, book.write(tmp_path_factory.mktemp("quiet")))
+
+
+@pytest.mark.usefixtures("large_tables")
+def test_after_a_refresh_no_stored_day_is_shuffled_and_compaction_keeps_the_layout(spark, quiet_night, tmp_path):
+    mart = Mart(spark, tmp_path)
+    store_roll(quiet_night.as_run_on(LAST_NIGHT), mart)
+    incremental.refresh_roll(quiet_night, mart)
+    _, june, changes = map(Path, mart.roll.folders())
+    assert [path.name for path in june.glob("month_start=*")] == ["month_start=2024-06-01"]
+    assert largest_shuffle(mart.roll.read()) == spark.read.parquet(str(changes)).count() == 31
+
+    mart.roll.compact()
+    assert largest_shuffle(mart.roll.read()) == 0
+    files = list(Path(mart.roll.folders()[-1]).glob("*/*.parquet"))
+    assert {path.parent.name for path in files} == {"month_start=2024-05-01"} and len(files) <= 2
+    assert_same_rows(mart.roll.read(), Expected(quiet_night.sources.location)["build_daily_bal_roll"])
+
+
+@pytest.mark.usefixtures("large_tables")
+def test_a_ledger_merge_shuffles_only_what_arrived(spark, quiet_night, tmp_path):
+    stored = Mart(spark, tmp_path).ledger
+    stored.replace(quiet_night.as_run_on(LAST_NIGHT).ledger)
+    differences = incremental.ledger_differences(quiet_night, stored.read(), utc_midnight(LAST_NIGHT))
+    assert largest_shuffle(differences) == differences.count() == 2
+
+
+@pytest.mark.usefixtures("large_tables")
+def test_an_upsert_shuffles_only_its_batch_and_reads_only_its_months(spark, quiet_night, tmp_path):
+    replica, payments = ingest.payment_replica(Mart(spark, tmp_path)), quiet_night.sources["payment_transaction"]
+    for months in ("< 5", ">= 5"):
+        ingest.upsert_payments(replica, payments.where(f"month(transaction_date) {months}"))
+    reversal = payments.where("loan_id = 'L7' AND transaction_date = '2024-03-15'").replace(False, True, "reversed")
+    changes = ingest.replica_changes(replica, reversal)
+    assert changes.count() == 1 and largest_shuffle(changes) <= 2
+    assert not any(replica.folders()[1] in path for path in changes.inputFiles())
+
+
+@pytest.mark.usefixtures("large_tables")
+def test_a_batch_of_edits_shuffles_only_the_sessions_of_its_days(spark):
+    hourly = "timestamp_seconds(id * 3600)"
+    sessions = spark.range(HOT_ROWS).selectExpr("'hot' AS loan_id", f"{hourly} AS first_edit", f"{hourly} AS last_edit")
+    near = sessions_near(sessions, sessions.where("first_edit = timestamp_seconds(36 * 3600)"))
+    assert largest_shuffle(near) == near.count() == 24
+
+
+@pytest.mark.usefixtures("static_plans")
+def test_the_payouts_of_a_hot_loan_and_day_are_matched_in_several_tasks(spark):
+    loan_day = ["'hot' AS loan_name", "DATE'2024-06-01' AS loan_transaction_date", "DATE'2024-06-01' AS disbursal_date"]
+    payoffs = spark.range(1).selectExpr("id AS payment_id", "'old' AS old_loan_id", "1 AS prin_refi", *loan_day[:2])
+    fundings = spark.range(HOT_ROWS).selectExpr("id AS disbursal_id", "'new' AS loan_id", "1 AS disbursed_amt", *loan_day[::2])
+    per_task = funding_matches(payoffs, fundings).selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    sizes = [row["count"] for row in per_task.collect()]
+    assert sum(sizes) == HOT_ROWS and max(sizes) < HOT_ROWS / 2
+
+
+def test_a_sieve_passes_every_key_and_few_others(spark):
+    rows = spark.range(200_000).selectExpr("nullif(id, 0) AS key")
+    keys = rows.where("key IS NULL OR key % 4 = 0")
+    passed = sieved(rows, keys)
+    assert keys.subtract(passed).isEmpty()
+    assert passed.count() == 200_000 - sieved(rows, keys, keep=False).count() < 50_100

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallybook import CatalogSources, LoanBook, Sources
 from tallybook.sources import stored
@@ -68,6 +69,39 @@ def test_a_table_can_be_replaced_from_itself_while_a_reader_keeps_its_version(sp
     assert [Path(path).name[:16] for path in table.superseded_paths()] == ["layer-0000000001", "0000000001.json"]
 
 
+def test_a_write_in_progress_and_foreign_files_are_not_superseded(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    table.replace(rows(spark, "('a', 1)"))
+    (tmp_path / "layer-0000000002-unfinished").mkdir()
+    (tmp_path / "notes.txt").touch()
+    assert table.superseded_paths() == []
+
+
+def test_a_name_follows_its_table_through_every_write_and_a_new_session_can_give_it_again(spark, tmp_path):
+    def dated(values: str):
+        return rows(spark, values, f"key, value, day, {DELETED}").withColumn("day", F.to_date("day"))
+
+    def assert_current(session=spark):
+        assert_same_rows(session.sql("SELECT * FROM named.`odd_table`"), table.read())
+
+    table = StoredTable(spark, f"{tmp_path}/a b/odd_table", key=("key",), dated_by="day")
+    table.replace(dated("('a', 1, '2024-01-01', false)").where("false").drop(DELETED))
+    table.name_in("named")
+    assert_current()
+    table.replace(dated("('a', 1, '2024-01-01', false), ('b', 1, '2024-02-01', false)").drop(DELETED))
+    assert_current()
+    table.merge(dated("('b', 0, '2024-02-01', true), ('c', 2, '2024-02-02', false)"))
+    assert_current()
+    assert content(table) == [("a", 1), ("c", 2)]
+
+    versions = sorted(Path(table.path, "versions").iterdir())
+    spark.sql("DROP SCHEMA named CASCADE")
+    other_session = spark.newSession()
+    StoredTable(other_session, table.path).name_in("named")
+    assert_current(other_session)
+    assert sorted(Path(table.path, "versions").iterdir()) == versions
+
+
 def test_a_merge_cannot_change_the_columns(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), key=("key",))
     table.replace(rows(spark, "('a', 1)"))
@@ -85,8 +119,10 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert (content(table), table.label) == ([("a", 1)], {"run": 1})
 
 
-def test_merges_update_insert_delete_and_restore_keys_and_are_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_LAYERS", 3)
+@pytest.mark.parametrize("broadcast_keys", [0, 100])
+def test_merges_update_insert_delete_and_restore_keys_and_are_compacted(spark, tmp_path, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(stored, "MAX_BROADCAST_KEYS", broadcast_keys)
+    monkeypatch.setattr(stored, "MAX_CHANGE_LAYERS", 3)
     table = StoredTable(spark, str(tmp_path), key=("key",))
     table.replace(rows(spark, "('a', 1), ('b', 1), ('kept', 1), (NULL, 1)"))
     table.merge(

@@ -9,7 +9,9 @@ import pytest
 from tallybook import cli
 from tallybook.sources.schemas import SOURCE_SCHEMAS
 from tallybook.sources.stored import StoredTable
+from tallybook.sources.tables import SourceSchemaError
 from tallybook.streaming import change_log, payments
+from tallybook.streaming.job import SourceChangedError
 from tests.books import Book, unruly_book
 from tests.expected import ByLoan, Expected, assert_same_rows
 
@@ -65,6 +67,31 @@ def test_a_table_in_one_file_is_read_in_several_batches_and_only_once(spark, unr
         assert StoredTable(spark, f"{tmp_path}/payment_ledger").label == {"batch_id": 2}
 
 
+def test_a_one_file_table_that_was_rewritten_stops_the_stream(spark, tmp_path):
+    book, settings = Book(), spark.conf.getAll
+    book.payment("L", "2024-03-01", 5)
+    assert payments.stream_payment_ledger(spark, book.write(tmp_path / "sources"), tmp_path / "job").count() == 1
+    book.payment("L", "2024-03-02", 7)
+    with pytest.raises(SourceChangedError, match="payment_transaction"):
+        payments.stream_payment_ledger(spark, book.write(tmp_path / "sources"), tmp_path / "job")
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "column"),
+    [
+        ("stream_payment_ledger", "payment_transaction", "principal"),
+        ("stream_rolling_collections", "loan_account", "product_id"),
+    ],
+)
+def test_a_missing_column_stops_the_stream_before_any_write(spark, tmp_path, name, table, column):
+    folder = Book().write(tmp_path / "sources")
+    pq.write_table(Book().table(table).drop_columns(column), f"{folder}/{table}.parquet")
+    with pytest.raises(SourceSchemaError, match=column):
+        cli.STREAMS[name](spark, folder, tmp_path / "job")
+    assert not (tmp_path / "job").exists()
+
+
 def test_a_table_that_is_ahead_of_the_checkpoint_stops_the_stream(spark, unruly_dir, unruly, tmp_path):
     rows = spark.createDataFrame(unruly["stream_payment_ledger"])
     StoredTable(spark, f"{tmp_path}/payment_ledger").replace(rows, {"batch_id": 7})
@@ -86,10 +113,17 @@ def test_a_late_edit_withdraws_and_another_restores_a_rate_change(spark, tmp_pat
     assert published == [[(10, 12)], [], [(10, 15)]]
 
 
-def test_a_late_edit_joins_two_sessions_at_exactly_half_an_hour(spark, tmp_path):
+@pytest.mark.parametrize(
+    "times",
+    [
+        ("03-05 08:00", "03-05 09:00", "03-05 08:30", "03-05 09:30:00.000001"),
+        ("03-31 23:30", "04-01 00:30", "04-01 00:00", "04-01 01:00:00.000001"),
+    ],
+)
+def test_a_late_edit_joins_two_sessions_at_exactly_half_an_hour(spark, tmp_path, times):
     book = Book()
-    for time in ("08:00", "09:00", "08:30", "09:30:00.000001"):
-        book.edit("L", f"2024-03-05 {time}", "Note", None)
+    for time in times:
+        book.edit("L", f"2024-{time}", "Note", None)
     counts = []
     for part in range(2):
         sessions = change_log.stream_account_edit_sessions(
