@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -26,12 +26,18 @@ from tallybook.sources.scratch import stage
 # Distances are stored in single precision. Bounds give way by this share of them, several times their error.
 TOLERANCE = 1e-6
 
+# Candidates are scored in growing batches of up to so many, between which the stopping rule is checked.
+BATCH_ROWS = 2048
+
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
 
 @dataclass(frozen=True)
 class PivotRows:
-    """Rows of the pivot table. ``distances`` has a row per pivot and a column per vector."""
+    """Rows of the pivot table. ``distances`` has a row per pivot and a column per vector.
+
+    ``vectors`` have the narrowest type that holds them, since candidates are fetched out of order.
+    """
 
     ids: np.ndarray
     vectors: np.ndarray
@@ -42,6 +48,7 @@ class PivotRows:
     def of(cls, rows: pa.Table) -> "PivotRows":
         """Unpack one or more rows."""
         vectors = matrix(rows["vector"])
+        vectors = vectors.astype(np.min_scalar_type(-1 - np.abs(vectors).max()))
         distances = np.ascontiguousarray(matrix(rows["distances"]).T)
         return cls(rows["vec_id"].to_numpy(), vectors, np.square(vectors, dtype=float).sum(axis=1), distances)
 
@@ -86,11 +93,12 @@ def search(table: DataFrame, is_query: str, k: int = 20, query_block: int = 1024
     queries = table.where(is_query)
     across, down = max(1, math.ceil(queries.count() / query_block)), max(1, math.ceil(table.count() / block))
 
-    def tiled(rows: DataFrame, **tile: str):
-        return spread(project(rows, "vec_id", "vector", "distances", **tile), *tile).groupBy(*tile)
+    def tiled(rows: DataFrame, tiles: str) -> GroupedData:
+        copies = project(rows, "vec_id", "vector", "distances", tile=f"explode({tiles})")
+        return spread(copies, "tile").groupBy("tile")
 
-    asking = tiled(queries, x=f"pmod(hash(vec_id), {across})", y=f"explode(sequence(0, {down - 1}))")
-    offered = tiled(table, x=f"explode(sequence(0, {across - 1}))", y=f"pmod(hash(vec_id), {down})")
+    asking = tiled(queries, f"transform(sequence(0L, {down - 1}), y -> y * {across} + pmod(hash(vec_id), {across}))")
+    offered = tiled(table, f"transform(sequence(0L, {across - 1}), x -> pmod(hash(vec_id), {down}L) * {across} + x)")
     hits = asking.cogroup(offered).applyInArrow(partial(_search_tile, k), from_arrow_schema(_HITS))
     ranked = derive(hits, rank=f"row_number() {over(['query_id'], ['score DESC', 'vec_id'])}")
     return ranked.where(f"rank <= {k}").select("query_id", "rank", "vec_id", "score")
@@ -98,28 +106,42 @@ def search(table: DataFrame, is_query: str, k: int = 20, query_block: int = 1024
 
 def eliminate(queries: PivotRows, query: int, candidates: PivotRows, k: int) -> tuple[np.ndarray, np.ndarray, int]:
     """The ids and scores of one query's ``k`` best candidates, and how many had to be scored to be sure."""
-    own, squared_norms = queries.distances[:, [query]], queries.squared_norms[query] + candidates.squared_norms
-    gaps = candidates.distances - own
-    least_distance = np.abs(gaps, out=gaps).max(axis=0).astype(float) * (1 - TOLERANCE) - TOLERANCE * own.max()
-    ceilings = (squared_norms * (1 + TOLERANCE) - np.maximum(least_distance, 0) ** 2) / 2
-    order = np.argsort(-ceilings)
-    order = order[candidates.ids[order] != queries.ids[query]]
-    falling = -ceilings[order]
+    order, shortfalls, highest = _by_ceiling(queries, query, candidates)
+    # No partial sum exceeds the product of the two lengths, and floats add up whole numbers exactly within their range.
+    largest = math.sqrt(queries.squared_norms[query] * candidates.squared_norms.max())
+    exact_type = np.float32 if largest < 2**23 else np.float64 if largest < 2**52 else np.int64
+    vector = queries.vectors[query].astype(exact_type)
 
     ids, scores, scored, worth_scoring = np.empty(0, np.int64), np.empty(0, np.int64), 0, len(order)
     while scored < worth_scoring:
-        batch = order[scored : min(2 * scored + 2 * k, worth_scoring)]
-        found = np.einsum("ij,j->i", candidates.vectors.take(batch, axis=0), queries.vectors[query])
-        contends = found >= scores[-1] if len(scores) == k else slice(None)
-        ids, scores = np.concatenate([ids, candidates.ids[batch[contends]]]), np.concatenate([scores, found[contends]])
+        batch = order[scored : min(3 * scored + 2 * k, scored + BATCH_ROWS, worth_scoring)]
+        found = (candidates.vectors.take(batch, axis=0).astype(exact_type) @ vector).astype(np.int64)
+        scored += len(batch)
+        contenders = np.flatnonzero(found >= scores[-1]) if len(scores) == k else np.arange(len(batch))
+        contenders = contenders[candidates.ids[batch[contenders]] != queries.ids[query]]
+        ids, scores = np.append(ids, candidates.ids[batch[contenders]]), np.append(scores, found[contenders])
         best = np.lexsort([ids, -scores])[:k]
-        ids, scores, scored = ids[best], scores[best], scored + len(batch)
+        ids, scores = ids[best], scores[best]
         if len(scores) == k:
-            # A ceiling equal to the k-th score can still win the tie.
-            worth_scoring = np.searchsorted(falling, -scores[-1], "right")
+            # A ceiling equal to the k-th score can still win the tie. Rounding keeps order, so it loses no such one.
+            worth_scoring = shortfalls.searchsorted(np.float32(highest - scores[-1]), "right")
     return ids, scores, scored
 
 
+def _by_ceiling(queries: PivotRows, query: int, candidates: PivotRows) -> tuple[np.ndarray, np.ndarray, float]:
+    """The candidates from the highest ceiling down, by how much each one's falls short of that, and the highest."""
+    own = queries.distances[:, query, None]
+    gaps = candidates.distances - own
+    least_distances = np.maximum(np.abs(gaps, out=gaps).max(axis=0) * (1 - TOLERANCE) - TOLERANCE * own.max(), 0)
+    ceilings = ((queries.squared_norms[query] + candidates.squared_norms) * (1 + TOLERANCE) - least_distances**2) / 2
+    highest = ceilings.max()
+    # Floats that are not negative sort as their bits do, and sorting them with the row attached beats an argsort.
+    keyed = np.empty(len(ceilings), [("row", "<i4"), ("shortfall", "<f4")])
+    keyed["row"], keyed["shortfall"] = np.arange(len(ceilings)), highest - ceilings
+    keyed.view("<i8").sort()
+    return keyed["row"], keyed["shortfall"].copy(), highest
+
+
 def _search_tile(k: int, asking: pa.Table, offered: pa.Table) -> pa.Table:
     if not len(asking) or not len(offered):
         return _HITS.empty_table()
