@@ -32,7 +32,7 @@ ODD_TEXTS = [
     "\n\n\t ",
     "one",
     "it's they'll I'M 'tis ''s",
-    "naïve 日本語 🙂🙂 é ﻿ \x00   x",
+    "naïve 日本語 🙂🙂 e\u0301 \ufeff \x00 \xa0\u2003x",
     "a<|endoftext|> <|endoftext|><|endoftext <s></s>",
     "12345 3.14 !!! ---",
 ]

@@ -16,7 +16,7 @@ from tallybook.llm.pieces import END_OF_TEXT
 from tallybook.llm.vocabularies import tokenizer_file
 from tests.llm.corpus import documents, library, library_ids, odd_rows, packed, tally
 
-FRAGMENTS = ["'", "s", "re", "ll", " ", "  ", "\n", " ", "\x85", "\x1c", "a", "é", "1", "٣", "!", "🙂", "中", "<|"]
+FRAGMENTS = [*"'s \n\u2003\x85\x1caé1٣!🙂中", "re", "ll", "  ", "<|"]
 TEXTS = st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]) | st.text(max_size=3), max_size=40).map("".join)
 
 

@@ -90,7 +90,8 @@ def test_ties_repeats_and_nulls_have_a_fixed_order(odd):
 
 def test_unknown_kinds_and_sizes_fall_back(odd):
     assert trained(odd[3]) == ["plain"]
-    assert [(it.kind, it.uri, it.n_tokens) for it in odd[3].attachments] == [("document", "v", 256), ("audio", None, 750)]
+    found = [(it.kind, it.uri, it.n_tokens) for it in odd[3].attachments]
+    assert found == [("document", "v", 256), ("audio", None, 750)]
 
 
 def test_a_very_long_turn_stays_whole(odd):

@@ -17,10 +17,11 @@ def labelled(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     """One language is written in two scripts and another swamped by copies; odd rows are among the examples."""
-    rows = [(number, prose(number, 5 + number % 200, LANGUAGES[number % 3]), LANGUAGES[number % 3]) for number in range(450)]
+    rows = [(number, prose(number, 5 + number % 200, lang), lang) for number, lang in enumerate(LANGUAGES * 150)]
     rows += [(number, prose(number, 80).translate(OTHER_SCRIPT), "aa") for number in range(500, 560)]
     rows += [(600, "ung ung zu", "bb")] * 300
-    rows += [(doc_id, text, "aa") for doc_id, text in odd_rows()] + [(700, "ωψ", None), (701, "ωψ", "und"), (702, "1", "dd")]
+    rows += [(doc_id, text, "aa") for doc_id, text in odd_rows()]
+    rows += [(700, "ωψ", None), (701, "ωψ", "und"), (702, "1", "dd")]
     return fit_languages(labelled(spark, rows), max_examples=100)
 
 
@@ -70,4 +71,5 @@ def test_texts_without_a_letter_are_undetermined_and_go(spark, model):
 def test_a_model_of_an_empty_table_rejects_only_texts_without_letters(spark):
     model = fit_languages(labelled(spark, []))
     assert model.identify(documents(spark, [])).collect() == []
-    assert tally(model.identify(documents(spark, [(1, "ka"), (2, "")]))) == tally([(1, "und", 0, False), (2, "und", 0, True)])
+    found = model.identify(documents(spark, [(1, "ka"), (2, "")]))
+    assert tally(found) == tally([(1, "und", 0, False), (2, "und", 0, True)])

@@ -9,6 +9,7 @@ from tests.llm.corpus import CLASHING, library, prose
 from tests.llm.test_toxicity import written
 
 DOCUMENTS = pa.schema({"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"})
+LABELS = pa.schema({"doc_id": "int64", "toxic": "int32"})
 
 
 def write_corpus(folder, texts: list[tuple[int | None, str | None, str | None]]) -> str:
@@ -16,15 +17,17 @@ def write_corpus(folder, texts: list[tuple[int | None, str | None, str | None]])
     table = pa.Table.from_pylist(rows, pa.schema([*DOCUMENTS, *((name, "string") for name in CLASHING)]))
     pq.write_table(table, folder / "documents.parquet")
     labels = [{"doc_id": doc_id, "toxic": int(doc_id % 5 == 0)} for doc_id in range(min(len(texts), 300))]
-    pq.write_table(pa.Table.from_pylist(labels, pa.schema({"doc_id": "int64", "toxic": "int32"})), folder / "labels.parquet")
+    pq.write_table(pa.Table.from_pylist(labels, LABELS), folder / "labels.parquet")
     return str(folder)
 
 
 def test_every_stage_takes_effect_and_clean_documents_come_out_whole(spark, tmp_path):
     ordinary = {doc_id: written(doc_id) for doc_id in range(400)}
-    clean = {doc_id: text for doc_id, text in ordinary.items() if doc_id % 5} | {None: prose(-1, 50), 500: prose(-2, 200_000)}
-    leaky = prose(-3, 200) + " password=made-up-for-the-test end"
-    doomed = [(600, None), (601, ""), (602, "12 34"), (603, "ωψφ χθξ " * 30), (604, ordinary[1].upper()), (2, ordinary[2])]
+    clean = {doc_id: text for doc_id, text in ordinary.items() if doc_id % 5}
+    clean |= {None: prose(5001, 50), 500: prose(5002, 200_000)}
+    leaky = prose(5003, 200) + " password=made-up-for-the-test end"
+    doomed = [(600, None), (601, ""), (602, "12 34"), (603, "ωψφ χθξ " * 30)]
+    doomed += [(604, f"{ordinary[1]}\n"), (2, ordinary[2])]
     rows = [(doc_id, text, "aa") for doc_id, text in (ordinary | clean | {501: leaky}).items()]
     corpus = write_corpus(tmp_path, [*rows, *((doc_id, text, None) for doc_id, text in doomed)])
 

@@ -13,7 +13,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, library, library_ids, odd_row
 def awkward_texts() -> list[str]:
     """Texts in which a cut does the most harm: long words, runs of blanks, special tokens and wide characters."""
     draw = random.Random(0)
-    alphabets = [["<|endoftext|>", " a", "'s", "'"], " \n x", "etaoin", "0123456789", "🙂日本語é", "=- "]
+    alphabets = [["<|endoftext|>", " a", "'s", "'"], " \n\u2003x", "etaoin", "0123456789", "🙂日本語e\u0301", "=- "]
     runs = ["b" + "a" * 3000, prose(1, 50) + " " * 2001 + prose(2, 50), "x" * 257, "y " * 256]
     return [*("".join(draw.choices(alphabet, k=1500)) for alphabet in alphabets), *runs, prose(3, 1000)]
 

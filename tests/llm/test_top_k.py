@@ -13,7 +13,8 @@ def brute_force(rows: dict[int, list[float]], queries: list[int], k: int) -> lis
     whole = {vec_id: [math.floor(64 * float(np.float32(x))) for x in vector] for vec_id, vector in rows.items()}
     found = []
     for query in queries:
-        scored = sorted((-sum(map(math.prod, zip(whole[query], whole[other]))), other) for other in whole.keys() - {query})
+        others = whole.keys() - {query}
+        scored = sorted((-sum(map(math.prod, zip(whole[query], whole[other]))), other) for other in others)
         found += [(query, rank, other, -score) for rank, (score, other) in enumerate(scored[:k], 1)]
     return found
 

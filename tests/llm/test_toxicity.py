@@ -57,7 +57,8 @@ def test_near_insults_form_one_passage_and_distant_ones_two():
     text = "İ🙂 Grubwits, a grubwit " + "filler " * 30 + "grubwit."
     n_words, segments = Lexicon({"grubwit": 5.0}, background=-0.5).search(text)
     assert n_words == 35
-    assert [(text[start:end], score) for start, end, score in segments] == [("Grubwits, a grubwit", 9.5), ("grubwit", 5)]
+    passages = [(text[start:end], score) for start, end, score in segments]
+    assert passages == [("Grubwits, a grubwit", 9.5), ("grubwit", 5)]
 
 
 def test_a_segment_surprises_less_in_a_longer_text_and_significant_ones_add_up():
