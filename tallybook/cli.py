@@ -155,5 +155,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("tallybook").setLevel(logging.INFO)
     spark = spark or build_session()
     sources = (CatalogSources if options.catalog else Sources)(spark, options.source, checked=True)
-    book = LoanBook(sources, options.run_date, options.partner_bank, options.single_charge_offs, options.repair_closures)
+    rules = {"single_charge_offs": options.single_charge_offs, "repair_closures": options.repair_closures}
+    book = LoanBook(sources, options.run_date, options.partner_bank, **rules)
     options.run(book, Mart(spark, options.target), options)

@@ -19,7 +19,7 @@ def as_total(value: str) -> str:
 
 
 def rounded(value: str) -> str:
-    """A double as a sum in whole cents, halves away from zero. Its binary noise is dropped first, so a half is a half."""
+    """A double as a sum in whole cents, halves away from zero. Binary noise is dropped first, to keep halves exact."""
     return as_total(f"CAST({value} AS DECIMAL(38,6))")
 
 

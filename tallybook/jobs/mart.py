@@ -49,7 +49,8 @@ class Mart:
 
     def superseded_paths(self) -> list[str]:
         """What the mart's tables no longer need. The library never deletes it; that is left to a retention job."""
-        return [path for name in Folder(self.spark, self.target).names() for path in self.table(name).superseded_paths()]
+        tables = map(self.table, Folder(self.spark, self.target).names())
+        return [path for table in tables for path in table.superseded_paths()]
 
 
 def new_run(book: LoanBook) -> Label:

@@ -6,7 +6,7 @@ from tallybook.functions.dates import date_literal, month_of, utc_date
 from tallybook.functions.frames import EARLIER_ROWS, SO_FAR, derive, over, project, shuffled, summarize
 from tallybook.functions.money import as_total, from_cents, rounded, total
 from tallybook.mart import dimension, endings, roll
-from tallybook.mart.delinquency import OPEN_STATUS, TOLERATED_SHORTFALL_CENTS, instalments_in_force
+from tallybook.mart.delinquency import TOLERATED_SHORTFALL_CENTS, instalments_in_force
 from tallybook.mart.interest import with_rates
 from tallybook.plans.book import LoanBook, Source
 

@@ -123,7 +123,7 @@ class StoredTable:
         return _months(_changes(self._version()))
 
     def name_in(self, schema: str) -> None:
-        """Give the table its name in a ``schema`` of the session's catalog, as a view that every write keeps current."""
+        """Name the table in a ``schema`` of the session's catalog, by a view that every write keeps current."""
         version = self._version()
         if version["label"] is not None and version.get("schema") != schema:
             self._versions.publish(version, schema=schema)

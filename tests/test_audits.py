@@ -77,7 +77,8 @@ def test_only_standing_rows_close_a_loan_and_never_before_its_last_payment(close
 
 
 def test_plugs_that_differ_from_what_was_booked(closes):
-    assert closes["plug_reconciliation"].where("loan_id", "event_type", "prin_computed", "prin_booked", "prin_diff") == [
+    found = closes["plug_reconciliation"].where("loan_id", "event_type", "prin_computed", "prin_booked", "prin_diff")
+    assert found == [
         ("lost", "CHARGE OFF", 1000, 900, 100),
         ("undone", "REFINANCE", 1000, 0, 1000),
     ]
@@ -96,7 +97,8 @@ def test_a_backdated_payment_restates_the_rest_of_its_month(closes):
 
 
 def test_snapshot_rates_against_the_contract_and_the_history(closes):
-    assert closes["rate_snapshot_mismatches"]("cheap", "snapshot_dt", "snapshot_rate", "curr_int_rate", "rate_source") == [
+    found = closes["rate_snapshot_mismatches"]("cheap", "snapshot_dt", "snapshot_rate", "curr_int_rate", "rate_source")
+    assert found == [
         ("2024-06-04", 30, 36.6, "contract"),
         ("2024-06-15", 36.6, 18.3, "history"),
         ("2024-06-30", None, 36.6, "history"),
@@ -176,4 +178,5 @@ def test_an_auditor_can_repeat_the_draw(spark, tmp_path):
         book.loan(loan_id)
     first, second, *_ = sorted(loan_ids, key=lambda loan_id: hashlib.sha256(f"audit-2024:{loan_id}".encode()).digest())
     drawn = ByLoan(sampling.audit_loan_sample(spark, book.write(tmp_path)))
-    assert drawn.where("draw_number", "loan_id", "stratum_size", "sample_size") == [(1, first, 51, 2), (2, second, 51, 2)]
+    found = drawn.where("draw_number", "loan_id", "stratum_size", "sample_size")
+    assert found == [(1, first, 51, 2), (2, second, 51, 2)]

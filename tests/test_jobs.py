@@ -122,7 +122,8 @@ def test_cents_that_overflow_stop_the_job_in_any_mode(spark, tmp_path, ansi):
     book.loan("large")
     for day in range(10, 21):
         book.payout("large", f"2024-06-{day}", "9e15")
-    with session_settings(spark, {"spark.sql.ansi.enabled": ansi}), pytest.raises(Exception, match="OVERFLOW|too large"):
+    mode = {"spark.sql.ansi.enabled": ansi}
+    with session_settings(spark, mode), pytest.raises(Exception, match="OVERFLOW|too large"):
         cli.QUERIES["principal_roll"](spark, book.write(tmp_path)).collect()
 
 

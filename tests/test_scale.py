@@ -8,6 +8,7 @@ import pytest
 
 from tallybook import LoanBook, cli
 from tallybook.functions.dates import utc_midnight
+from tallybook.functions.frames import project
 from tallybook.jobs import incremental, ingest
 from tallybook.jobs.mart import Mart, store_roll
 from tallybook.mart import change_log
@@ -151,9 +152,11 @@ def test_a_batch_of_edits_shuffles_only_the_sessions_of_its_days(spark):
 
 @pytest.mark.usefixtures("static_plans")
 def test_the_payouts_of_a_hot_loan_and_day_are_matched_in_several_tasks(spark):
-    loan_day = ["'hot' AS loan_name", "DATE'2024-06-01' AS loan_transaction_date", "DATE'2024-06-01' AS disbursal_date"]
-    payoffs = spark.range(1).selectExpr("id AS payment_id", "'old' AS old_loan_id", "1 AS prin_refi", *loan_day[:2])
-    fundings = spark.range(HOT_ROWS).selectExpr("id AS disbursal_id", "'new' AS loan_id", "1 AS disbursed_amt", *loan_day[::2])
+    loan, day = "'hot' AS loan_name", "DATE'2024-06-01'"
+    payoffs = project(spark.range(1), loan, payment_id="id", old_loan_id="1", prin_refi="1", loan_transaction_date=day)
+    fundings = project(
+        spark.range(HOT_ROWS), loan, disbursal_id="id", loan_id="2", disbursed_amt="1", disbursal_date=day
+    )
     per_task = funding_matches(payoffs, fundings).selectExpr("spark_partition_id() AS task").groupBy("task").count()
     sizes = [row["count"] for row in per_task.collect()]
     assert sum(sizes) == HOT_ROWS and max(sizes) < HOT_ROWS / 2
