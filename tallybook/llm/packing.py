@@ -10,11 +10,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tallybook.functions.frames import derive, project, summarize
 from tallybook.llm.merges import ID_TYPE
-from tallybook.llm.texts import blocks, bounds_of, cut, id_and_text
+from tallybook.llm.texts import Batches, blocks, bounds_of, cut, id_and_text
 from tallybook.llm.vocabularies import Tokenizer, load_tokenizer
 from tallybook.sources.scratch import LARGE_ROWS, stage
 
@@ -42,18 +43,20 @@ def pack(
     if length < 1:
         raise ValueError("A sequence must hold at least one token")
     concatenate = partial(_concatenate, load_tokenizer(tokenizer_path), separator_id)
-    encoded = derive(id_and_text(documents).mapInArrow(concatenate, _SLABS), part="spark_partition_id()")
-    slabs = stage(encoded, "slabs", LARGE_ROWS)
+    encoded, window_bytes = id_and_text(documents).mapInArrow(concatenate, _SLABS), length * ID_TYPE.itemsize
+    # With copies of a slab's two ends, its scraps can be cut without reading the rest.
+    ends = {"front": f"substring(ids, 1, {window_bytes})", "back": f"substring(ids, -{window_bytes})"}
+    slabs = stage(derive(encoded, part="spark_partition_id()", **ends), "slabs", LARGE_ROWS)
 
     totals = dict(sorted(summarize(slabs, ["part"], n_tokens="sum(n_tokens)").collect()))
     part_offsets = dict(zip(totals, bounds_of(list(totals.values())).tolist()))
 
-    whole = slabs.mapInArrow(partial(_cut_windows, part_offsets, length, True), _SEQUENCES)
-    scraps = slabs.mapInArrow(partial(_cut_windows, part_offsets, length, False), _SEQUENCES)
+    whole = slabs.drop(*ends).mapInArrow(partial(_whole_windows, part_offsets, length), _SEQUENCES)
+    scraps = slabs.drop("ids").mapInArrow(partial(_scraps, part_offsets, length), _SEQUENCES)
     return whole.unionByName(_joined(scraps, length, pad_id))
 
 
-def _concatenate(tokenizer: Tokenizer, separator: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _concatenate(tokenizer: Tokenizer, separator: int, batches: Batches) -> Batches:
     offset = 0
     for block in blocks(batches):
         ids, bounds = tokenizer.encode(block["text"])
@@ -70,35 +73,45 @@ def _concatenate(tokenizer: Tokenizer, separator: int, batches: Iterator[pa.Reco
         offset += len(ids)
 
 
-def _cut_windows(
-    part_offsets: Mapping[int, int], length: int, whole: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The windows that a slab fills on its own if ``whole``, and otherwise the scraps at its two ends."""
-    for batch in batches:
-        for slab in batch.to_struct_array():
-            begin = part_offsets[slab["part"].as_py()] + slab["offset"].as_py()
-            doc_tokens = slab["doc_tokens"].values.to_numpy()
-            doc_bounds = begin + bounds_of(doc_tokens)
-            numbers = np.arange(begin // length, (doc_bounds[-1] - 1) // length + 2)
-            window_bounds = np.clip(numbers * length, begin, doc_bounds[-1])
-
-            piece_bounds = np.union1d(doc_bounds, window_bounds)
-            doc = np.searchsorted(doc_bounds, piece_bounds[:-1], "right") - 1
-            pieces = {
-                "doc_id": slab["doc_ids"].values.take(doc),
-                "start": piece_bounds[:-1] - doc_bounds[doc],
-                "length": np.diff(piece_bounds),
-                "doc_tokens": doc_tokens[doc],
-                "offset": piece_bounds[:-1] % length,
-            }
-            first_pieces = np.searchsorted(piece_bounds, window_bounds)
-            windows = {
-                "sequence_id": numbers[:-1],
-                "n_tokens": np.diff(window_bounds),
-                "ids": cut(np.frombuffer(slab["ids"].as_buffer(), ID_TYPE), window_bounds - begin),
-                "pieces": pa.ListArray.from_arrays(first_pieces, pa.record_batch(pieces).to_struct_array()),
-            }
-            yield pa.record_batch(windows).filter((windows["n_tokens"] == length) == whole)
+def _whole_windows(offsets: Mapping[int, int], length: int, batches: Batches) -> Batches:
+    """The windows that a slab fills on its own."""
+    for slab, windows in _cut_slabs(offsets, length, batches):
+        ids = cut(np.frombuffer(slab["ids"].as_buffer(), ID_TYPE), bounds_of(windows["n_tokens"].to_numpy()))
+        yield windows.add_column(2, "ids", ids).filter(pc.equal(windows["n_tokens"], length))
+
+
+def _scraps(offsets: Mapping[int, int], length: int, batches: Batches) -> Batches:
+    """The parts of windows at a slab's two ends."""
+    for slab, windows in _cut_slabs(offsets, length, batches):
+        outer = windows.take([0, len(windows) - 1])
+        first, last = outer["n_tokens"].to_numpy() * ID_TYPE.itemsize
+        ids = pa.array([slab["front"].as_py()[:first], slab["back"].as_py()[-last:]])
+        outer = outer.add_column(2, "ids", ids).slice(0, len(windows))
+        yield outer.filter(pc.less(outer["n_tokens"], length))
+
+
+def _cut_slabs(
+    part_offsets: Mapping[int, int], length: int, batches: Batches
+) -> Iterator[tuple[pa.StructScalar, pa.RecordBatch]]:
+    """Each slab with the number, size and boundary records of every window that it reaches into."""
+    for slab in (slab for batch in batches for slab in batch.to_struct_array()):
+        doc_tokens = slab["doc_tokens"].values.to_numpy()
+        doc_bounds = part_offsets[slab["part"].as_py()] + slab["offset"].as_py() + bounds_of(doc_tokens)
+        numbers = np.arange(doc_bounds[0] // length, (doc_bounds[-1] - 1) // length + 2)
+        window_bounds = np.clip(numbers * length, doc_bounds[0], doc_bounds[-1])
+
+        piece_bounds = np.union1d(doc_bounds, window_bounds)
+        doc = np.searchsorted(doc_bounds, piece_bounds[:-1], "right") - 1
+        records = {
+            "doc_id": slab["doc_ids"].values.take(doc),
+            "start": piece_bounds[:-1] - doc_bounds[doc],
+            "length": np.diff(piece_bounds),
+            "doc_tokens": doc_tokens[doc],
+            "offset": piece_bounds[:-1] % length,
+        }
+        first_pieces = np.searchsorted(piece_bounds, window_bounds)
+        pieces = pa.ListArray.from_arrays(first_pieces, pa.record_batch(records).to_struct_array())
+        yield slab, pa.record_batch({"sequence_id": numbers[:-1], "n_tokens": np.diff(window_bounds), "pieces": pieces})
 
 
 def _joined(scraps: DataFrame, length: int, pad_id: int) -> DataFrame:

@@ -19,6 +19,8 @@ BLOCK_BYTES = 1 << 20
 # A null text is empty, and bytes that are not UTF-8 become replacement characters.
 WHOLE_TEXT = "make_valid_utf8(coalesce(string(text), ''))"
 
+Batches = Iterator[pa.RecordBatch]
+
 _BLANK = re.compile(r"[\x20\x09-\x0D]")
 
 
@@ -28,7 +30,10 @@ def id_and_text(documents: DataFrame) -> DataFrame:
 
 
 def per_text(function: Callable[[str], object], result_type: str) -> Column:
-    """A column with the result of ``function`` for each row's `WHOLE_TEXT`. Texts are unpacked one at a time."""
+    """A column with the result of ``function`` for each row's `WHOLE_TEXT`. Texts are unpacked one at a time.
+
+    Either select it or filter by it. For both at once, Spark would compute it twice, in two Python workers.
+    """
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     @F.arrow_udf(result_type)
@@ -38,7 +43,7 @@ def per_text(function: Callable[[str], object], result_type: str) -> Column:
     return apply(F.expr(WHOLE_TEXT))
 
 
-def blocks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def blocks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batches:
     """The rows of ``batches`` in runs that hold about `BLOCK_BYTES` of ``column``, or one longer value."""
     for batch in filter(len, batches):
         ends = np.cumsum(pc.binary_length(batch[column]).to_numpy())
