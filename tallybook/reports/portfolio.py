@@ -1,7 +1,6 @@
 """The size, movement and earnings of the portfolio."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallybook.functions.dates import month_of
 from tallybook.functions.frames import derive, over, project, summarize
@@ -117,7 +116,8 @@ def rate_concession_cost(spark: SparkSession, source: Source) -> DataFrame:
 def origination_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Loans, customers, amount and amount-weighted rate by year, subtype, balance-sheet type and bank.
 
-    Every subtotal is there; ``total_level`` adds 8, 4, 2 and 1 for the columns that are summed over.
+    Every subtotal is there; ``total_level`` adds 8, 4, 2 and 1 for the columns that are summed over. Rows are
+    multiplied by 16 only once they are together by customer, where their customers can be counted in place.
     """
     axes = ["start_year", "loan_type_sub", "bs_type", "originating_bank"]
     loans = derive(
@@ -125,16 +125,23 @@ def origination_cube(spark: SparkSession, source: Source) -> DataFrame:
         start_year="year(loan_start_dt)",
         weight="if(orig_loan_amt > 0 AND int_rate_orig IS NOT NULL, double(orig_loan_amt), NULL)",
     )
-    measures = {
-        "loan_count": "count(*)",
-        "customer_count": "count(DISTINCT customer_id)",
-        "orig_loan_amt": total("orig_loan_amt"),
-        "avg_rate": "sum(int_rate_orig * weight) / sum(weight)",
-    }
-    cube = loans.cube(*axes).agg(
-        F.expr("int(grouping_id()) AS total_level"), *(F.expr(f"{text} AS {name}") for name, text in measures.items())
+    cells = summarize(
+        loans,
+        ["customer_id", *axes],
+        loans="count(*)",
+        amount="sum(orig_loan_amt)",
+        rated="sum(int_rate_orig * weight)",
+        weight="sum(weight)",
+    )
+    levels = project(cells.repartition("customer_id"), "*", total_level="explode(sequence(0, 15))")
+    return summarize(
+        derive(levels, **{axis: f"if(total_level & {bit} = 0, {axis}, NULL)" for axis, bit in zip(axes, (8, 4, 2, 1))}),
+        ["total_level", *axes],
+        loan_count="sum(loans)",
+        customer_count="count(DISTINCT customer_id)",
+        orig_loan_amt=total("amount"),
+        avg_rate="sum(rated) / sum(weight)",
     )
-    return project(cube, "total_level", *axes, *measures)
 
 
 def partner_purchase_balances(spark: SparkSession, source: Source) -> DataFrame:

@@ -13,7 +13,8 @@ from tests.expected import assert_same_rows
 # Made up for the test: texts that CSV readers and writers tend to damage.
 AWKWARD_TEXTS = [
     *(None, "", " ", "NULL", "\\N", '""', '"', '"a"', 'a"', ",", "\\", 'a\\"b', "a\\"),
-    *("\n", "a\nb", "a\r\nb", "\r", "a\r", "\n\n", " a ", "\t", "#a", "\x00", "a\x00b", "\ufeffa", "é 日月 🙂", "x" * 20_000),
+    *("\n", "a\nb", "a\r\nb", "\r", "a\r", "\n\n", " a ", "\t", "#a", "\x00", "a\x00b", "\ufeffa"),
+    *("é 日月 🙂", "x" * 20_000),
 ]
 
 

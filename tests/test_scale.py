@@ -4,6 +4,7 @@ import re
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallybook import LoanBook, cli
@@ -162,6 +163,28 @@ def test_the_payouts_of_a_hot_loan_and_day_are_matched_in_several_tasks(spark):
     assert sum(sizes) == HOT_ROWS and max(sizes) < HOT_ROWS / 2
 
 
+@pytest.mark.parametrize("name", ["kept_other_transactions", "loan_segments"])
+def test_spark_splits_the_joins_in_which_a_raw_key_is_hot(spark, tmp_path, name):
+    book = Book()
+    for number in range(HOT_ROWS // 5):
+        book.loan(f"L{number}", app_id=None if number % 3 else f"A{number}")
+        book.add("loan_application", app_id=f"A{number}")
+        book.other("hot" if number % 3 else f"L{number}", "2024-06-01", "Reschedule", total_interest_due=number)
+    folder = book.write(tmp_path)
+    for table in ("loan_account", "other_transaction"):
+        pq.write_table(book.table(table), f"{folder}/{table}.parquet", row_group_size=500)
+    scaled_down = {
+        "spark.sql.files.maxPartitionBytes": "16k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with session_settings(spark, LARGE_TABLES | scaled_down):
+        rows = cli.QUERIES[name](spark, folder)
+        rows.toArrow()
+        assert "skew=true" in explained(rows)
+
+
 def test_a_sieve_passes_every_key_and_few_others(spark):
     rows = spark.range(200_000).selectExpr("nullif(id, 0) AS key")
     keys = rows.where("key IS NULL OR key % 4 = 0")
