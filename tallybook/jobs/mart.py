@@ -49,8 +49,10 @@ class Mart:
 
     def superseded_paths(self) -> list[str]:
         """What the mart's tables no longer need. The library never deletes it; that is left to a retention job."""
-        tables = map(self.table, Folder(self.spark, self.target).names())
-        return [path for table in tables for path in table.superseded_paths()]
+        names = Folder(self.spark, self.target).names()
+        for workspace in [name for name in names if not self.table(name).exists()]:
+            names += [f"{workspace}/{name}" for name in Folder(self.spark, f"{self.target}/{workspace}").names()]
+        return [path for name in names for path in self.table(name).superseded_paths()]
 
 
 def new_run(book: LoanBook) -> Label:

@@ -2,6 +2,7 @@
 
 import tempfile
 from collections.abc import Mapping
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,5 +34,7 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallybook-"))
+    root = Path(tempfile.gettempdir(), f"tallybook-{uuid4().hex}").as_uri()
+    Folder(spark, root).create_until_exit()
+    context.setCheckpointDir(root)
     return context.getCheckpointDir()
