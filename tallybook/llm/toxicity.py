@@ -15,7 +15,8 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import cache, cached_property
+from functools import cached_property
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -172,8 +173,7 @@ def fit_toxicity(
     both labels is toxic. Without examples of both classes, the model finds nothing toxic.
     """
     examples = stage(_examples(documents, labels, max_examples), "toxicity-examples")
-    tallies = examples.mapInArrow(_tally_stems, "stem string, toxic boolean, calibrates boolean, n bigint")
-    counts = stage(summarize(tallies, ["stem", "toxic", "calibrates"], n="sum(n)"), "toxicity-stems")
+    counts = stage(_stem_counts(examples), "toxicity-stems")
     trial = _lexicon(counts.where("NOT calibrates"), max_stems)
     return ToxicityModel(_lexicon(counts, max_stems), _calibration(examples.where("calibrates"), trial))
 
@@ -210,17 +210,23 @@ def _family(text: str) -> int:
     return (min(hashes(), default=None) or xxhash.xxh64_intdigest(text.encode())) >> 1
 
 
-def _tally_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many examples each stem stands. Counting repeats would let one repetitive text make a word toxic."""
-    for block in blocks(batches):
-        tallies, stems = defaultdict(Counter), cache(_stems)
-        for example in block.to_pylist():
-            words = set().union(*(_WORD.findall(_folded(stretch)) for stretch in stretches(example["text"])))
-            tallies[example["toxic"], example["calibrates"]].update(set().union(*map(stems, words)))
-        for (toxic, calibrates), tally in tallies.items():
-            if tally:
+def _stem_counts(examples: DataFrame) -> DataFrame:
+    """A stem counts once for each different word of an example that has it, so a repeated line counts for no more."""
+
+    def tally_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            tallies = defaultdict(Counter)
+            for example in block.to_pylist():
+                words = set().union(*(_WORD.findall(_folded(stretch)) for stretch in stretches(example["text"])))
+                tallies[example["toxic"], example["calibrates"]].update(words)
+            for (toxic, calibrates), tally in filter(itemgetter(1), tallies.items()):
                 sides = {"toxic": np.full(len(tally), toxic), "calibrates": np.full(len(tally), calibrates)}
-                yield pa.record_batch({"stem": list(tally), **sides, "n": list(tally.values())})
+                yield pa.record_batch({"text": list(tally), **sides, "n": list(tally.values())})
+
+    tallies = examples.mapInArrow(tally_words, "text string, toxic boolean, calibrates boolean, n bigint")
+    words = summarize(tallies, ["text", "toxic", "calibrates"], n="sum(n)")
+    stems = words.withColumn("stem", F.explode(per_text(_stems, "array<string>")))
+    return summarize(stems, ["stem", "toxic", "calibrates"], n="sum(n)")
 
 
 def _lexicon(counts: DataFrame, max_stems: int) -> Lexicon:
