@@ -9,8 +9,9 @@ Pruning needs data of low intrinsic dimension. On directions that are spread eve
 exact method can rule out much, and the work approaches that of a blocked matrix product.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,9 @@ from tallybook.sources.scratch import LARGE_ROWS, stage
 
 TREE_SIZE = 2048
 
+# A task takes the pairs between two bundles of so many neighbouring trees, and so gets each tree once for all of them.
+BUNDLE_TREES = 6
+
 _BALLS = "id bigint, weight bigint, vector array<double>, reach double"
 
 
@@ -44,9 +48,7 @@ def near_duplicate_vectors(embeddings: DataFrame, min_cosine: float = 0.95, tree
     its size per pair of trees. ``tree_size`` is also the size of the sample by which cells are laid out.
     """
     members, points = _directions(embeddings)
-    tallies = _tree_pairs(padded(points), min_cosine, tree_size).mapInArrow(
-        partial(_tally_links, min_cosine), "id bigint, linked bigint, leader bigint"
-    )
+    tallies = _traversed(padded(points), min_cosine, tree_size, _tally_links, "id bigint, linked bigint, leader bigint")
     tallies = stage(summarize(tallies, ["id", "leader"], linked="sum(linked)"), "vector-links")
     components = connected_components(project(tallies, a="id", b="leader"))
     described = (
@@ -100,23 +102,36 @@ def _unit(vector: np.ndarray | None) -> np.ndarray | None:
 
 def _close_pairs(balls: DataFrame, min_cosine: float, tree_size: int) -> DataFrame:
     """The ids ``a`` and ``b`` of every two different balls in which two vectors can link."""
-    return _tree_pairs(balls, min_cosine, tree_size).mapInArrow(partial(_list_links, min_cosine), "a bigint, b bigint")
+    return _traversed(balls, min_cosine, tree_size, _list_links, "a bigint, b bigint")
 
 
-def _tree_pairs(balls: DataFrame, min_cosine: float, tree_size: int) -> DataFrame:
-    """Rows of two trees, ``one`` and ``other``, that may hold links. A tree's own row has no ``other``."""
+def _traversed(balls: DataFrame, min_cosine: float, tree_size: int, report: Callable, schema: str) -> DataFrame:
+    """What ``report`` makes of every tree with itself, and of every two trees that may hold links."""
     if not -1 <= min_cosine <= 1 or tree_size < 2:
         raise ValueError("The cosine must lie between -1 and 1, and a tree must hold at least two vectors")
     cells = _with_cells(balls, tree_size).groupBy("cell")
-    forest = stage(cells.applyInArrow(_plant, f"{_BALLS}, tree binary"), "cover-trees", LARGE_ROWS)
+    forest = stage(cells.applyInArrow(_plant, f"{_BALLS}, bundle bigint, tree binary"), "cover-trees", LARGE_ROWS)
     pairs = project(forest, a="id", b="id")
     if forest.count() > 1:
         pairs = stack(pairs, _close_pairs(forest.drop("tree"), min_cosine, tree_size))
 
-    # Each tree goes to its pairs separately, so that no task has to take all the pairs of one tree.
-    uses = pairs.selectExpr("a", "b", "explode(array_distinct(array(a, b))) AS id")
-    dealt = spread(uses.join(forest.select("id", "tree"), "id"), "a", "b")
-    return summarize(dealt, ["a", "b"], one="max(tree) FILTER (WHERE id = a)", other="max(tree) FILTER (WHERE id != a)")
+    for side in ("a", "b"):
+        pairs = pairs.join(project(forest, **{side: "id", f"bundle_{side}": "bundle"}), side)
+    pairs = stage(project(pairs, "a", "b", tile="sort_array(array(bundle_a, bundle_b))"), "tree-pairs")
+    trees = project(pairs, "tile", id="explode(array(a, b))").distinct().join(forest.select("id", "tree"), "id")
+
+    def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
+        for _, tile in groupby(rows, itemgetter("tile")):
+            held = {}
+            for row in tile:
+                if row["tree"]:
+                    held[row["id"]] = CoverTree.from_bytes(row["tree"])
+                else:
+                    yield from report(held[row["a"]], held[row["b"]], min_cosine)
+
+    # A tile's trees, which have no ``a``, come before its pairs.
+    return spread(stack(trees, pairs), "tile").sortWithinPartitions("tile", "a").mapInArrow(traverse, schema)
 
 
 def _with_cells(balls: DataFrame, tree_size: int) -> DataFrame:
@@ -153,46 +168,38 @@ def _plant(balls: pa.Table) -> pa.Table:
     """The tree of one cell, with its root as a ball for the tier above."""
     tree = _grow(balls)
     root = {"id": tree.ids[:1], "weight": [tree.weights.sum()], "vector": lists(tree.points[:1])}
-    return pa.table({**root, "reach": tree.radius[:1] + SLACK, "tree": [tree.to_bytes()]})
-
-
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[CoverTree, CoverTree]]:
-    for batch in batches:
-        for one, other in zip(batch["one"], batch["other"]):
-            tree = CoverTree.from_bytes(one.as_py())
-            yield tree, CoverTree.from_bytes(other.as_py()) if other.is_valid else tree
-
-
-def _list_links(min_cosine: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for one, other in _unpacked(batches):
-        for a, b in linked_nodes(one, other, min_cosine):
-            widths = other.high[b] - other.low[b]
-            bounds = bounds_of((one.high[a] - one.low[a]) * widths)
-            pair = np.repeat(np.arange(len(a)), np.diff(bounds))
-            row, column = np.divmod(np.arange(bounds[-1]) - bounds[pair], widths[pair])
-            yield pa.record_batch({"a": one.ids[one.low[a][pair] + row], "b": other.ids[other.low[b][pair] + column]})
-
-
-def _tally_links(min_cosine: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per pair of trees and linked point, the weight of its partners and the least id that links lead it to."""
-    for one, other in _unpacked(batches):
-        ids = one.ids if one is other else np.concatenate([one.ids, other.ids])
-        shift = len(ids) - len(other.ids)
-        weight_before = bounds_of(np.concatenate([one.weights[:shift], other.weights]))
-        # A node is a range of points, so what holds for all of them is noted at the range's two ends.
-        linked, tied, leaders = np.zeros(len(ids) + 1, np.int64), np.zeros(len(ids), np.int64), np.arange(len(ids))
-        for a, b in linked_nodes(one, other, min_cosine):
-            ranges = (one.low[a], one.high[a]), (other.low[b] + shift, other.high[b] + shift)
-            for (low, high), (facing_low, facing_high) in (ranges, ranges[::-1]):
-                partners = weight_before[facing_high] - weight_before[facing_low]
-                np.add.at(linked, low, partners)
-                np.subtract.at(linked, high, partners)
-                np.add.at(tied, low, 1)
-                np.subtract.at(tied, high - 1, 1)
-            unite(leaders, ranges[0][0], ranges[1][0])
-        tied_to_next = np.flatnonzero(np.cumsum(tied))
-        unite(leaders, tied_to_next, tied_to_next + 1)
-        least = ids.copy()
-        np.minimum.at(least, leaders, ids)
-        totals = np.cumsum(linked[:-1])
-        yield pa.record_batch({"id": ids, "linked": totals, "leader": least[leaders]}).filter(totals > 0)
+    bundle = balls["cell"][0].as_py() // BUNDLE_TREES
+    return pa.table({**root, "reach": tree.radius[:1] + SLACK, "bundle": [bundle], "tree": [tree.to_bytes()]})
+
+
+def _list_links(one: CoverTree, other: CoverTree, min_cosine: float) -> Iterator[pa.RecordBatch]:
+    for a, b in linked_nodes(one, other, min_cosine):
+        widths = other.high[b] - other.low[b]
+        bounds = bounds_of((one.high[a] - one.low[a]) * widths)
+        pair = np.repeat(np.arange(len(a)), np.diff(bounds))
+        row, column = np.divmod(np.arange(bounds[-1]) - bounds[pair], widths[pair])
+        yield pa.record_batch({"a": one.ids[one.low[a][pair] + row], "b": other.ids[other.low[b][pair] + column]})
+
+
+def _tally_links(one: CoverTree, other: CoverTree, min_cosine: float) -> Iterator[pa.RecordBatch]:
+    """For each point that is linked within these trees, the weight of its partners and the least id that it reaches."""
+    ids = one.ids if one is other else np.concatenate([one.ids, other.ids])
+    shift = len(ids) - len(other.ids)
+    weight_before = bounds_of(np.concatenate([one.weights[:shift], other.weights]))
+    # A node is a range of points, so what holds for all of them is noted at the range's two ends.
+    linked, tied, leaders = np.zeros(len(ids) + 1, np.int64), np.zeros(len(ids), np.int64), np.arange(len(ids))
+    for a, b in linked_nodes(one, other, min_cosine):
+        ranges = (one.low[a], one.high[a]), (other.low[b] + shift, other.high[b] + shift)
+        for (low, high), (facing_low, facing_high) in (ranges, ranges[::-1]):
+            partners = weight_before[facing_high] - weight_before[facing_low]
+            np.add.at(linked, low, partners)
+            np.subtract.at(linked, high, partners)
+            np.add.at(tied, low, 1)
+            np.subtract.at(tied, high - 1, 1)
+        unite(leaders, ranges[0][0], ranges[1][0])
+    tied_to_next = np.flatnonzero(np.cumsum(tied))
+    unite(leaders, tied_to_next, tied_to_next + 1)
+    least = ids.copy()
+    np.minimum.at(least, leaders, ids)
+    totals = np.cumsum(linked[:-1])
+    yield pa.record_batch({"id": ids, "linked": totals, "leader": least[leaders]}).filter(totals > 0)
