@@ -120,7 +120,7 @@ def fit_languages(documents: DataFrame, max_examples: int = 2000, centroids_each
 
     Rows whose ``lang`` is null or ``und``, or whose text has no letter, teach nothing.
     """
-    examples = stage(_examples(documents, max_examples), "language-examples")
+    examples = stage(_examples(documents, max_examples), "language-examples").where("size(features) > 0")
     frequencies = np.zeros(1 << FEATURE_BITS)
     for feature, frequency in project(examples, feature="explode(features)").groupBy("feature").count().collect():
         frequencies[feature] = frequency
@@ -134,7 +134,7 @@ def fit_languages(documents: DataFrame, max_examples: int = 2000, centroids_each
     centroids = np.frombuffer(b"".join(row.centroid for row in rows), np.float32).reshape(-1, len(idf))
     model = LanguageModel(idf, np.ascontiguousarray(centroids.T), [row.lang for row in rows], {})
 
-    judged = examples.select("lang", model.verdict().alias("it")).where("it.score > 0")
+    judged = examples.select("lang", model.verdict().alias("it"))
     spreads = summarize(judged, ["lang"], spread="median(it.n_features * (pow(it.score, -2) - 1))")
     return replace(model, spreads=dict(spreads.collect()))
 
@@ -149,8 +149,7 @@ def _examples(documents: DataFrame, max_examples: int) -> DataFrame:
     numbered = derive(thinned.dropDuplicates(["lang", "draw"]), number=f"row_number() {over(['lang'], ['draw'])}")
     drawn = spread(numbered.where(f"number <= {max_examples}"), "draw")
     counts = per_text(GramCounter(), "struct<features array<int>, counts array<bigint>>")
-    counted = drawn.select("lang", "number", "text", counts.alias("it")).select("lang", "number", "text", "it.*")
-    return counted.where("size(features) > 0")
+    return drawn.select("lang", "number", "text", counts.alias("it")).select("lang", "number", "text", "it.*")
 
 
 def _cluster(examples: pa.Table, idf: np.ndarray, clusters: int) -> pa.Table:
