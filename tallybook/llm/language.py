@@ -44,7 +44,10 @@ class Vector(NamedTuple):
 
 
 class GramCounter:
-    """Counts n-grams of lower-case letters, with one blank for each run of anything else."""
+    """Counts n-grams of lower-case letters, with one blank for each run of anything else.
+
+    Keys, addresses and other codes belong to no language, and are skipped unless they hold all the letters.
+    """
 
     @cached_property
     def _letters(self) -> np.ndarray:
@@ -59,7 +62,10 @@ class GramCounter:
         return counts
 
     def _features(self, text: str) -> np.ndarray:
-        points = self._letters[np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4")]
+        written = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4")
+        points = self._letters[written]
+        if (in_code := _in_codes(written)) is not None and (points[~in_code] != ord(" ")).any():
+            points[in_code] = ord(" ")
         is_letter = points != ord(" ")
         points = points[is_letter | np.concatenate([[True], is_letter[:-1]])]
         hashes = points * _MULTIPLIER
@@ -174,6 +180,16 @@ def _cluster(examples: pa.Table, idf: np.ndarray, clusters: int) -> pa.Table:
     )
 
 
+def _in_codes(points: np.ndarray) -> np.ndarray | None:
+    """Which characters are in a run of visible ASCII that has a digit or an at sign; ``None`` if there is none."""
+    signs = (points >= ord("0")) & (points <= ord("9")) | (points == ord("@"))
+    if not signs.any():
+        return None
+    visible = (points > ord(" ")) & (points <= ord("~"))
+    run = np.cumsum(~visible)
+    return visible & np.isin(run, run[signs], kind="table")
+
+
 def _tf_idf(counts: Vector, idf: np.ndarray) -> Vector:
     """Counts are damped by their logarithm, so that a repeated line does not drown the rest of a text."""
     weights = (1 + np.log(counts.values, dtype=np.float32)) * idf[counts.features]

@@ -51,6 +51,12 @@ def test_a_mixed_or_repetitive_text_is_kept(model):
     assert not model.judge(prose(1, 100, "bb") + " SCH!!" * 5000)["rejected"]
 
 
+def test_codes_do_not_count_against_a_text_unless_it_has_nothing_else(model):
+    words = prose(3, 4, "bb")
+    assert model.judge(f"{words} made.up@example.com qx7wjfyp") == model.judge(words)
+    assert model.judge("zu2ung")["lang_pred"] == "bb"
+
+
 def test_a_very_long_text_is_counted_to_its_end():
     count, text = GramCounter(), "ka " * 800_000 + "ωψ"
     assert set(count("ωψ").features) <= set(count(text).features)
