@@ -16,10 +16,11 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallybook.functions.frames import derive, join_null_safe, project, summarize
+from tallybook.functions.frames import derive, join_null_safe, project, stack
 from tallybook.llm.texts import BLOCK_BYTES, WHOLE_TEXT, bounds_of
 from tallybook.llm.vocabularies import Tokenizer, load_tokenizer
 from tallybook.sources.scratch import stage
@@ -145,9 +146,10 @@ def format_conversations(
     ``loss_spans`` cover the assistant's text, and ``attachments`` their placeholders, in code points of ``text``.
     ``n_tokens`` counts the prose by the tokenizer, one per marker, and attachments as expanded.
 
-    A conversation is one row unless it is huge. One of more than ``block_turns`` turns is spread over tasks in
-    blocks of so many turn numbers, and a new segment starts at the first turn beyond ``segment_chars``. In the
-    order of ``block`` and ``segment`` its rows give the whole; offsets and attachment numbers restart in each.
+    A conversation is one row unless it is huge. A new segment starts at the first turn beyond ``segment_chars``,
+    and follows the one before in the same partition. Only a conversation of more than ``block_turns`` turns
+    ``is_spread`` over tasks, in blocks of so many turn numbers. In the order of ``block`` and ``segment`` its rows
+    give the whole; offsets and attachment numbers restart in each.
 
     Turns go by number, null ones last, and ties by role and then parts. Repeated rows are all kept. A null role
     or text is empty, null parts are skipped, and a null ``conv_id`` is a conversation like any other. A part of
@@ -155,15 +157,17 @@ def format_conversations(
     """
     rows = project(turns, "parts", conv_id="bigint(conv_id)", turn="bigint(turn)", role="coalesce(string(role), '')")
     rows = rows.to(StructType.fromDDL(f"conv_id bigint, turn bigint, role string, parts {PARTS}"))
-    sizes = summarize(rows, ["conv_id"], is_huge=f"count(*) > {block_turns}")
-    known = join_null_safe(rows, stage(sizes.where("is_huge"), "huge-conversations"), ["conv_id"], "left")
-    blocked = derive(known, block=f"if(is_huge, coalesce(turn div {block_turns}, {(1 << 63) - 1}), 0)").drop("is_huge")
-    ordered = blocked.repartition("conv_id", "block").sortWithinPartitions(
-        "conv_id", "block", blocked.turn.asc_nulls_last(), "role", "parts"
-    )
+    huge = stage(rows.groupBy("conv_id").count().where(f"count > {block_turns}").drop("count"), "huge-conversations")
     schema = StructType.fromDDL(SEGMENTS)
     run = partial(_format, load_tokenizer(tokenizer_path), expansion, segment_chars, to_arrow_schema(schema))
-    return ordered.mapInArrow(run, schema)
+
+    def formatted(is_spread: bool, block: str) -> DataFrame:
+        chosen = derive(join_null_safe(rows, huge, ["conv_id"], "left_semi" if is_spread else "left_anti"), block=block)
+        order = ["conv_id", "block", F.asc_nulls_last("turn"), "role", "parts"]
+        segments = chosen.repartition("conv_id", "block").sortWithinPartitions(order).mapInArrow(run, schema)
+        return segments.withColumn("is_spread", F.lit(is_spread))
+
+    return stack(formatted(False, "0L"), formatted(True, f"coalesce(turn div {block_turns}, {(1 << 63) - 1})"))
 
 
 def _format(

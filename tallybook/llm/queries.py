@@ -11,8 +11,9 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallybook.functions.frames import derive, project
+from tallybook.functions.frames import derive, project, stack
 from tallybook.functions.text import one_of
 from tallybook.llm import bpe, top_k
 from tallybook.llm.chat import as_text_parts, format_conversations, read_turns, unescape
@@ -32,6 +33,18 @@ TOKEN_LIMIT = 512
 TOXICITY_HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 LANGUAGE_HELD_OUT = "crc32(string(doc_id)) % 4 = 2"
 
+_CHAT_DIGESTS = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "n_turns": pa.int64(),
+        "turns_sha256": pa.string(),
+        "loss_chars": pa.int64(),
+        "loss_sha256": pa.string(),
+        "formatted_chars": pa.int64(),
+        "n_tokens": pa.int64(),
+    }
+)
+
 
 def corpus_table(spark: SparkSession, corpus: str, name: str) -> DataFrame:
     """One table of the folder ``corpus``."""
@@ -41,13 +54,10 @@ def corpus_table(spark: SparkSession, corpus: str, name: str) -> DataFrame:
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format plain-text turns, and per conversation digest the turns and the trained text read back from the result."""
     segments = format_conversations(as_text_parts(turns), tokenizer_file()).drop("attachments")
-    # SHA-256 cannot be computed in parts, so the segments of a conversation stream through one task.
-    ordered = segments.repartition("conv_id").sortWithinPartitions("conv_id", "block", "segment")
-    return ordered.mapInArrow(
-        _digest_conversations,
-        """conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,
-        formatted_chars bigint, n_tokens bigint""",
-    )
+    # SHA-256 cannot be computed in parts, so the segments of a huge conversation have to stream through one task.
+    gathered = segments.where("is_spread").repartition("conv_id").sortWithinPartitions("conv_id", "block", "segment")
+    schema = from_arrow_schema(_CHAT_DIGESTS)
+    return stack(*(rows.mapInArrow(_digest_chats, schema) for rows in (segments.where("NOT is_spread"), gathered)))
 
 
 def token_counts(spark: SparkSession, corpus: str) -> DataFrame:
@@ -62,12 +72,11 @@ def embedding_duplicates(spark: SparkSession, corpus: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, corpus: str) -> DataFrame:
-    """Every document's toxicity and toxic passages, learned from the labels that are not held out."""
+    """Every document's toxicity and number of toxic passages, learned from the labels that are not held out."""
     documents, labels = corpus_table(spark, corpus, "documents"), corpus_table(spark, corpus, "labels")
     scored = fit_toxicity(documents, labels.where(f"NOT {TOXICITY_HELD_OUT}")).score(documents)
-    return project(
-        scored, "doc_id", held_out=TOXICITY_HELD_OUT, score="score", predicted="int(score >= 0.5)", passages="passages"
-    )
+    reported = derive(scored, held_out=TOXICITY_HELD_OUT, predicted="int(score >= 0.5)", n_passages="size(passages)")
+    return reported.select("doc_id", "held_out", "score", "predicted", "n_passages")
 
 
 def bpe_round_trip(spark: SparkSession, corpus: str) -> DataFrame:
@@ -124,13 +133,11 @@ def document_languages(spark: SparkSession, corpus: str) -> DataFrame:
     return derive(found, held_out=LANGUAGE_HELD_OUT).select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
-def _digest_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _digest_chats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     segments = (segment for batch in batches for segment in batch.to_pylist())
     digests = ((conv_id, *_digest(group)) for conv_id, group in groupby(segments, itemgetter("conv_id")))
-    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "n_tokens"]
     for rows in batched(digests, 10_000):
-        conv_ids, *others = zip(*rows)
-        yield pa.record_batch([pa.array(conv_ids, pa.int64()), *map(pa.array, others)], names)
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_CHAT_DIGESTS)))
 
 
 def _digest(segments: Iterator[dict]) -> tuple[int, str, int, str, int, int]:

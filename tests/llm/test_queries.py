@@ -47,6 +47,13 @@ def test_chat_digests_are_those_of_the_turns(spark, corpus):
     assert tally(found.drop("formatted_chars", "n_tokens")) == tally(expected)
 
 
+def test_the_digest_of_a_conversation_that_is_spread_over_tasks(spark):
+    # Made up for the test: one conversation that holds nearly all turns.
+    turns = spark.range(3000).selectExpr("int(id = 0) AS conv_id", "-id AS turn", "'assistant' AS role", "id AS text")
+    digests = {row.conv_id: (row.n_turns, row.loss_sha256) for row in queries.chat_digests(turns).collect()}
+    assert digests == {0: (2999, sha256("".join(map(str, range(2999, 0, -1))))), 1: (1, sha256("0"))}
+
+
 def test_token_counts_and_round_trips_are_the_librarys(spark, corpus, texts):
     encoded = [(doc_id, text, library_ids(text)) for doc_id, text in texts.items()]
     assert tally(queries.token_counts(spark, corpus).drop("n_chunks")) == tally(
