@@ -69,10 +69,11 @@ def drop_near_duplicates(
     The least ``doc_id`` stays, null ones last. Among rows with that id, a hash of the text and then the other
     columns decide. The rows are shuffled once, by id, to meet the list of those that stay.
     """
-    identity = "struct(doc_id IS NULL AS unnamed, bigint(doc_id) AS doc_id, {} AS text_hash)".format
-    classes = summarize(_fingerprints(documents, shingle_words), ["fingerprint"], first=f"min({identity('text_hash')})")
-    keepers = summarize(_grouped(classes, max_distance, tile_size), ["root"], identity="min(first)")
-    rows = documents.select(F.struct("*").alias("row"), F.expr(identity(f"xxhash64({WHOLE_TEXT})")).alias("identity"))
+    order = "struct(doc_id IS NULL, bigint(doc_id), {text_hash})"
+    first = f"min({order.format(text_hash='text_hash')})"
+    classes = summarize(_fingerprints(documents, shingle_words), ["fingerprint"], first=first)
+    keepers = summarize(_grouped(classes, max_distance, tile_size), ["root"], identity="string(min(first))")
+    rows = project(documents, row="struct(*)", identity=f"string({order.format(text_hash=f'xxhash64({WHOLE_TEXT})')})")
     copies = Window.partitionBy("identity").orderBy(F.to_json(F.col("row").dropFields("text")))
     single = rows.withColumn("copy", F.row_number().over(copies)).where("copy = 1")
     return single.join(keepers, "identity", "left_semi").select("row.*")

@@ -12,6 +12,7 @@ from tallybook.llm import golay
 from tallybook.llm.links import unite
 from tallybook.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups, spanning_links
 from tests.llm.corpus import ODD_TEXTS, documents, least_reachable, odd_rows, prose, tally
+from tests.plans import LARGE_TABLES, explained, session_settings
 
 
 def plain_fingerprint(text: str | None, size: int = 4) -> int:
@@ -95,6 +96,8 @@ def test_exactly_one_whole_row_of_each_group_stays(spark, rows):
     firsts = set(least_reachable([(doc_id is None, doc_id, row) for row, (doc_id, _) in enumerate(rows)], pairs))
     kept = drop_near_duplicates(documents(spark, rows))
     assert kept.columns == documents(spark, rows).columns
+    with session_settings(spark, LARGE_TABLES):
+        assert len(re.findall(r"Exchange hashpartitioning\(.*identity", explained(kept))) == 2
     assert tally(kept.select("doc_id", "text")) == tally(rows[row] for _, _, row in firsts)
 
 
