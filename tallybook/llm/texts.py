@@ -7,7 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -16,6 +16,9 @@ from tallybook.functions.frames import project
 
 BLOCK_BYTES = 1 << 20
 
+# Spark would send texts to Python 64 MB at a time, and both sides hold a batch several times over.
+BATCH_LIMIT, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * BLOCK_BYTES
+
 # A null text is empty, and bytes that are not UTF-8 become replacement characters.
 WHOLE_TEXT = "make_valid_utf8(coalesce(string(text), ''))"
 
@@ -24,8 +27,15 @@ Batches = Iterator[pa.RecordBatch]
 _BLANK = re.compile(r"[\x20\x09-\x0D]")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Give the session a limit on the size of Arrow batches, unless it has one of its own. No result depends on it."""
+    if spark.conf.get(BATCH_LIMIT, None) is None:
+        spark.conf.set(BATCH_LIMIT, BATCH_BYTES)
+
+
 def id_and_text(documents: DataFrame) -> DataFrame:
     """Only ``doc_id`` and a ``text`` that is never null, so that no other column can clash with an operator's own."""
+    limit_batches(documents.sparkSession)
     return project(documents, doc_id="bigint(doc_id)", text=WHOLE_TEXT)
 
 
@@ -34,6 +44,7 @@ def per_text(function: Callable[[str], object], result_type: str) -> Column:
 
     Either select it or filter by it. For both at once, Spark would compute it twice, in two Python workers.
     """
+    limit_batches(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     @F.arrow_udf(result_type)
@@ -47,7 +58,7 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batches:
     """The rows of ``batches`` in runs that hold about `BLOCK_BYTES` of ``column``, or one longer value."""
     for batch in filter(len, batches):
         ends = np.cumsum(pc.binary_length(batch[column]).to_numpy())
-        cuts = np.flatnonzero(np.diff(ends // BLOCK_BYTES)) + 1
+        cuts = np.flatnonzero(np.diff(ends * round(ends[-1] / BLOCK_BYTES) // (ends[-1] + 1))) + 1
         for start, stop in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, stop - start)
 
