@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallybook.functions.frames import derive, over, project, summarize
+from tallybook.functions.frames import derive, project, summarize
 from tallybook.functions.text import one_of
 
 SALTS = 1024
@@ -15,13 +15,14 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **to
     """Add to every row aggregates of its whole group, as a window over ``keys`` would, but salted.
 
     Each total is ``(function, value)`` with ``min``, ``max`` or ``sum`` as the function. A group is
-    split by a hash of ``spread_by``, and only its partial results, one per salt, meet in one task.
-    Keys must not be null.
+    split by a hash of ``spread_by``, and only its partial results, combined once more on their way, meet in
+    one task. Keys must not be null.
     """
     cell = [*keys, "_salt"]
     salted = derive(rows, _salt=f"pmod(xxhash64({spread_by}), {SALTS})")
     partial = summarize(salted, cell, **{name: f"{function}({value})" for name, (function, value) in totals.items()})
-    whole = derive(partial, **{name: f"{function}({name}) {over(keys)}" for name, (function, _) in totals.items()})
+    combined = {name: f"{function}({name})" for name, (function, _) in totals.items()}
+    whole = derive(summarize(partial, keys, **combined, _salt="collect_list(_salt)"), _salt="explode(_salt)")
     return project(salted.join(whole, cell), *rows.columns, *totals)
 
 
