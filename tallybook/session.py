@@ -16,8 +16,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Without this, Spark sorts all of a task's rows by month, even if they are of one or two months only.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # Batches of long texts would otherwise take 64 MB each, several times over in the JVM and in Python.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
