@@ -5,9 +5,15 @@ last return the columns that they were given. Rows with nulls pass like any othe
 letter has no language and goes; repeated rows are copies, of which one stays; and no rows give no rows.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybook.functions.frames import project, stack, summarize
 from tallybook.llm.language import fit_languages
 from tallybook.llm.packing import pack
 from tallybook.llm.queries import LANGUAGE_HELD_OUT, TOXICITY_HELD_OUT, corpus_table
@@ -15,7 +21,9 @@ from tallybook.llm.secret_scan import BlobLedger
 from tallybook.llm.simhash import drop_near_duplicates
 from tallybook.llm.toxicity import fit_toxicity
 from tallybook.llm.vocabularies import tokenizer_file
+from tallybook.session import build_session
 from tallybook.sources.scratch import scratch_folder, stage
+from tallybook.sources.stored import StoredTable
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,9 +42,12 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
-def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret with a marker, and make ``n_chars`` the length of what is left."""
-    redacted = BlobLedger(spark, scratch_folder(spark, "blob-ledger")).redact(docs)
+def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str, *, ledger: str | None = None) -> DataFrame:
+    """Replace every secret with a marker, and make ``n_chars`` the length of what is left.
+
+    Texts that are on record in the folder ``ledger`` are not scanned again. By default the ledger is a new one.
+    """
+    redacted = BlobLedger(spark, ledger or scratch_folder(spark, "blob-ledger")).redact(docs)
     return redacted.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else redacted
 
 
@@ -60,3 +71,46 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, step in STAGES:
         docs = stage(step(spark, docs, sf_dir), name)
     return docs
+
+
+def build(spark: SparkSession, corpus: str, target: str, resume: bool = False) -> dict[str, StoredTable]:
+    """Like `run`, but keep every stage's result as a table of its name under ``target``, and return these tables.
+
+    The ledger of secrets is kept there too, so a later build scans only new texts. With ``resume``, the stages
+    that the last build finished are not repeated, unless a file of the corpus has changed since.
+    """
+    target = target.rstrip("/")
+    steps = dict(STAGES, secret_scan=partial(redact_secrets, ledger=f"{target}/secret_ledger"))
+    tables = {name: StoredTable(spark, f"{target}/{name}") for name in steps}
+    label, files = next(iter(tables.values())).label, _checksum_of_files(spark, corpus)
+    if not (resume and label and label["files"] == files):
+        label = {"files": files, "run_id": uuid4().hex}
+    docs = corpus_table(spark, corpus, "documents")
+    for name, table in tables.items():
+        if table.label != label:
+            table.replace(steps[name](spark, docs, corpus), label)
+        docs = table.read()
+    return tables
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Build the training sequences of a corpus, and print how many rows each stage gave and where they are."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--source", required=True, help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("--target", required=True, help="the folder for the results of the stages")
+    parser.add_argument("--resume", action="store_true", help="skip the stages that a stopped build has finished")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
+    for name, table in build(spark, options.source, options.target, options.resume).items():
+        print(name, table.read().count(), *table.folders(), sep="\t")
+
+
+def _checksum_of_files(spark: SparkSession, corpus: str) -> int | None:
+    """Changes when a file of documents or labels is added, removed or rewritten. No column is read for it."""
+    stamp = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+    stamps = stack(*(project(corpus_table(spark, corpus, name), stamp=stamp) for name in ("documents", "labels")))
+    return summarize(stamps.distinct(), [], checksum="bit_xor(stamp)").first().checksum
+
+
+if __name__ == "__main__":
+    main()
