@@ -3,8 +3,10 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
+from tallybook.llm.secret_scan import BlobLedger
 from tests.llm.corpus import CLASHING, library, prose
 from tests.llm.test_toxicity import written
 
@@ -49,3 +51,44 @@ def test_redaction_keeps_the_columns_and_updates_the_length(spark):
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).collect() == []
+
+
+def test_the_command_stores_every_stage_and_prints_its_rows_and_folder(spark, tmp_path, capsys):
+    texts = [prose(1, 40), prose(1, 40), prose(2, 40), None]
+    corpus = write_corpus(tmp_path, [(doc_id, text, "aa") for doc_id, text in enumerate(texts, 1)])
+    corpus_pipeline.main(["--source", corpus, "--target", str(tmp_path / "built")])
+    names, counts, folders = zip(*(line.split("\t") for line in capsys.readouterr().out.splitlines()))
+    assert list(names) == [name for name, _ in corpus_pipeline.STAGES]
+    assert counts == ("4", "3", "2", "2", "1")
+    assert sorted(piece.doc_id for piece in spark.read.parquet(folders[-1]).first().pieces) == [1, 3]
+
+
+def test_a_build_resumes_after_its_finished_stages_unless_the_corpus_has_changed(spark, tmp_path, monkeypatch):
+    started, failing = [], {"last"}
+
+    def passing_on(name):
+        def step(_spark, docs, _corpus):
+            started.append(name)
+            if name in failing:
+                raise InterruptedError(name)
+            return docs
+
+        return name, step
+
+    def resumed(corpus):
+        started.clear()
+        built = corpus_pipeline.build(spark, corpus, str(tmp_path / "built"), resume=True)
+        return sorted(row.text for row in built["last"].read().collect())
+
+    stages = [passing_on("first"), ("secret_scan", corpus_pipeline.redact_secrets), passing_on("last")]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    rows = [(1, "token=made-up-for-the-test", "aa")]
+    corpus = write_corpus(tmp_path, rows)
+    with pytest.raises(InterruptedError):
+        resumed(corpus)
+    failing.clear()
+    assert (resumed(corpus), started) == (["token=[REDACTED]"], ["last"])
+
+    grown = write_corpus(tmp_path, [*rows, (2, "new", "aa")])
+    assert (resumed(grown), started) == (["new", "token=[REDACTED]"], ["first", "last"])
+    assert BlobLedger(spark, str(tmp_path / "built" / "secret_ledger")).entries().count() == 2
