@@ -15,6 +15,9 @@ from tallybook.plans.book import LoanBook, Source
 MAX_NEWTON_STEPS = 60
 NEWTON_TOLERANCE = "1e-14"
 
+# Appending to an array copies it, so a schedule's lines are gathered in runs of so many, which are joined at the end.
+LINES_PER_RUN = 16
+
 
 def loan_realized_yield(spark: SparkSession, source: Source) -> DataFrame:
     """The internal rate of return of every finished loan, in percent a year, from the cash it really brought."""
@@ -107,8 +110,14 @@ def amortization_lines(dues: str, lent: str, rate: str, start: str) -> str:
     accrued = as_amount(f"((last.closing_bal * {rate} * {days} + 182.5) DIV 365) * 0.01")
     left_over = as_amount("greatest(last.closing_bal - greatest(coalesce(due.schd_pmt_amt, 0) - interest, 0), 0)")
     billed = f"transform(array({accrued}), interest -> {line('due.end_dt', 'last.closing_bal', 'interest', left_over)})"
-    return f"""aggregate(
-        {dues},
-        array({line(start, as_amount("0"), as_amount("0"), lent)}),
-        (lines, due) -> concat(lines, transform(slice(lines, -1, 1), last -> {billed}[0]))
+    next_run = f"""aggregate(
+        slice({dues}, place, {LINES_PER_RUN}),
+        slice(element_at(runs, -1), -1, 1),
+        (lines, due) -> concat(lines, transform(array(element_at(lines, -1)), last -> {billed}[0])),
+        lines -> slice(lines, 2, {LINES_PER_RUN})
     )"""
+    return f"""flatten(aggregate(
+        sequence(1, greatest(size({dues}), 1), {LINES_PER_RUN}),
+        array(array({line(start, as_amount("0"), as_amount("0"), lent)})),
+        (runs, place) -> concat(runs, array({next_run}))
+    ))"""
