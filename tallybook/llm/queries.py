@@ -5,7 +5,8 @@ an operator's output is as large as the corpus, the report gives digests by whic
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -13,12 +14,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallybook.functions.frames import derive, project, stack
+from tallybook.functions.frames import derive, join_null_safe, project, stack
 from tallybook.functions.text import one_of
 from tallybook.llm import bpe, top_k
 from tallybook.llm.chat import as_text_parts, format_conversations, read_turns, unescape
+from tallybook.llm.chat_repair import repair_conversations
+from tallybook.llm.divergence import audit_sources, count_terms
+from tallybook.llm.edit_lattice import DELETE, INSERT
 from tallybook.llm.embedding_dedup import near_duplicate_vectors
 from tallybook.llm.language import fit_languages
+from tallybook.llm.mixing import plan_mix
 from tallybook.llm.packing import pack
 from tallybook.llm.secret_scan import BASE_RULES, BlobLedger
 from tallybook.llm.simhash import near_duplicate_groups
@@ -44,6 +49,12 @@ _CHAT_DIGESTS = pa.schema(
         "n_tokens": pa.int64(),
     }
 )
+_NOTHING_SHA256 = hashlib.sha256().hexdigest()
+_FAULTS = ("blank", "duplicate", "truncated")
+_REPAIR_COUNTS = ("gaps", *_FAULTS, "illegal", "cost")
+_REPAIRS = pa.schema(
+    {**dict.fromkeys(["conv_id", *_REPAIR_COUNTS], pa.int64()), "audit": pa.string(), "repaired_sha256": pa.string()}
+)
 
 
 def corpus_table(spark: SparkSession, corpus: str, name: str) -> DataFrame:
@@ -54,10 +65,20 @@ def corpus_table(spark: SparkSession, corpus: str, name: str) -> DataFrame:
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format plain-text turns, and per conversation digest the turns and the trained text read back from the result."""
     segments = format_conversations(as_text_parts(turns), tokenizer_file()).drop("attachments")
-    # SHA-256 cannot be computed in parts, so the segments of a huge conversation have to stream through one task.
-    gathered = segments.where("is_spread").repartition("conv_id").sortWithinPartitions("conv_id", "block", "segment")
-    schema = from_arrow_schema(_CHAT_DIGESTS)
-    return stack(*(rows.mapInArrow(_digest_chats, schema) for rows in (segments.where("NOT is_spread"), gathered)))
+    return _per_conversation(segments, "segment", _digest, _CHAT_DIGESTS)
+
+
+def repair_report(turns: DataFrame, expected: DataFrame | None = None) -> DataFrame:
+    """Repair ``turns``, and per conversation count its faults and give the edits with a digest of what they leave.
+
+    ``gaps`` are the missing turn numbers, and ``illegal`` the neighbouring roles that may not follow each other.
+    An ``expected`` ``conv_id`` of which no turn is left has zeros, no edits and the digest of the empty text.
+    """
+    report = _per_conversation(repair_conversations(turns), "step", _account_for_edits, _REPAIRS)
+    if expected is None:
+        return report
+    listed = join_null_safe(project(expected, conv_id="bigint(conv_id)").distinct(), report, ["conv_id"], "left")
+    return listed.fillna({**dict.fromkeys(_REPAIR_COUNTS, 0), "audit": "", "repaired_sha256": _NOTHING_SHA256})
 
 
 def token_counts(spark: SparkSession, corpus: str) -> DataFrame:
@@ -133,11 +154,51 @@ def document_languages(spark: SparkSession, corpus: str) -> DataFrame:
     return derive(found, held_out=LANGUAGE_HELD_OUT).select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
-def _digest_chats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    segments = (segment for batch in batches for segment in batch.to_pylist())
-    digests = ((conv_id, *_digest(group)) for conv_id, group in groupby(segments, itemgetter("conv_id")))
-    for rows in batched(digests, 10_000):
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_CHAT_DIGESTS)))
+def source_mix(spark: SparkSession, corpus: str) -> DataFrame:
+    """The words that a mix of one and a half times the corpus takes of every document, which is at most twice."""
+    plan = plan_mix(corpus_table(spark, corpus, "documents"), weights=(3, 1, 2), budget=1.5, max_copies=2)
+    return project(plan, "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
+
+
+def source_divergence(spark: SparkSession, corpus: str) -> DataFrame:
+    """Per language, how far each source is from every other, and the 50 terms that most set it apart."""
+    terms = count_terms(corpus_table(spark, corpus, "documents"), min_documents=30)
+    return audit_sources(terms, smoothing=5, scale=10**9, top_terms=50)
+
+
+def _per_conversation(parts: DataFrame, order: str, fold: Callable[[Iterator], tuple], schema: pa.Schema) -> DataFrame:
+    """One row per conversation, from a ``fold`` over its parts in the order of ``block`` and then ``order``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        folded = ((conv_id, *fold(group)) for conv_id, group in groupby(rows, itemgetter("conv_id")))
+        for some in batched(folded, 10_000):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(schema)))
+
+    # SHA-256 cannot be computed in parts, so the parts of a huge conversation have to stream through one task.
+    gathered = parts.where("is_spread").repartition("conv_id").sortWithinPartitions("conv_id", "block", order)
+    whole = parts.where("NOT is_spread")
+    return stack(*(rows.mapInArrow(run, from_arrow_schema(schema)) for rows in (whole, gathered)))
+
+
+def _account_for_edits(edits: Iterator[dict]) -> tuple:
+    counts, audit, repaired = Counter(), bytearray(), hashlib.sha256()
+    last_turn = last_role = None
+    separator = ""
+    for edit in edits:
+        audit += edit["edit"].encode()
+        counts["cost"] += edit["cost"]
+        if edit["edit"] != INSERT:
+            counts[edit["fault"]] += 1
+            if last_turn is not None:
+                counts["gaps"] += max(edit["turn"] - last_turn - 1, 0)
+            if last_role is not None:
+                counts["illegal"] += last_role[:1] + edit["found_role"][:1] not in ("su", "ua", "au")
+            last_turn, last_role = edit["turn"], edit["found_role"]
+        if edit["edit"] != DELETE:
+            repaired.update(f"{separator}{edit['role']}:{edit['text']}".encode())
+            separator = "\n"
+    return *(counts[name] for name in _REPAIR_COUNTS), audit.decode(), repaired.hexdigest()
 
 
 def _digest(segments: Iterator[dict]) -> tuple[int, str, int, str, int, int]:
