@@ -1,95 +1,25 @@
 """How far the sources of a language differ in their words, and which words set each apart.
 
-Per language, a `CountVectorizer` with no limit on its vocabulary turns documents into exact sparse count vectors,
-which are summed per source. The sums stay sparse and whole, where ``Summarizer.sum`` would keep a dense vector of
-doubles per source and task. Two sources differ by the same amount in every term that both lack, so a pair costs
-only the terms that one of them has.
+Two sources differ by the same amount in every term that both lack, so a pair costs only the terms that one of them
+has. Pairs are evaluated in tiles of one slab of terms and two blocks of sources.
 """
 
-import math
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
-from itertools import batched
-
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallybook.functions.frames import derive, project, stack, summarize
-from tallybook.llm.texts import WHOLE_TEXT
+from tallybook.functions.frames import derive, project, shuffled, stack, summarize
+from tallybook.llm.term_counts import MAX_INTEGER, SUM_KEY, TermCounts, add_up
 from tallybook.operators.ordering import first_rows, number_rows
-from tallybook.operators.skew import splittable, spread
-from tallybook.sources.scratch import scratch_folder, stage
-
-# Runs of ASCII letters and of anything beyond ASCII. Only A to Z are lower-cased.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-TERMS = f"regexp_extract_all(translate(text, '{CAPITALS}', '{CAPITALS.lower()}'), r'{TERM}', 0)"
-
-MAX_INTEGER = 2**31 - 1
-
-# A vectorizer broadcasts its vocabulary. One that could exceed this is cut into shards that do not.
-VOCABULARY_BYTES = 32 << 20
-LANGUAGES_AT_ONCE = 4
-
-# Pairs are evaluated in tiles of so many terms and two blocks of so many sources.
-TILE_TERMS, TILE_SOURCES = 8192, 64
-
-_COUNTS = "lang string, source string, feature bigint, count bigint"
-_VOCABULARY = "lang string, feature bigint, term string"
-_DISTANCES = pa.schema({"lang": pa.string(), "source": pa.string(), "item": pa.string(), "value": pa.int64()})
-
-
-@dataclass(frozen=True)
-class TermCounts:
-    """The summed document vectors of a corpus, from which any number of audits can be made.
-
-    ``groups`` has every ``lang`` and ``source`` that occur together, ``vocabulary`` each language's kept ``term`` by
-    ``feature`` number, and ``counts`` every ``count`` above 0 of a feature in a group.
-    """
-
-    groups: DataFrame
-    vocabulary: DataFrame
-    counts: DataFrame
+from tallybook.operators.skew import spread
+from tallybook.sources.scratch import stage
 
+TILE_SOURCES = 64
 
-def count_terms(documents: DataFrame, min_documents: int = 30, vocabulary_bytes: int = VOCABULARY_BYTES) -> TermCounts:
-    """Count per ``lang`` and ``source`` every term of ``text`` that at least ``min_documents`` of the language have.
-
-    A null text, language or source is the empty string. Texts are read whole, and a repeated row is a document
-    each time. A group without terms is still a group, and no rows give no groups. Other columns are ignored.
-    """
-    spark, folder = documents.sparkSession, scratch_folder(documents.sparkSession, "term-counts")
-    names = {name: f"coalesce(string({name}), '')" for name in ("lang", "source")}
-    rows = project(documents, **names, text=WHOLE_TEXT)
-    sizes = stage(summarize(rows, names, documents="count(*)", bytes="sum(octet_length(text) + 1L)"), "groups")
-    languages = summarize(sizes, ["lang"], documents="sum(documents)", bytes="sum(bytes)")
-
-    def count_language(number: int, language: Row) -> None:
-        terms = project(rows.where(F.col("lang") == language.lang), *names, terms=TERMS)
-        first = 0
-        for shard, model in enumerate(_vectorizers(terms, language.bytes, min_documents, vocabulary_bytes)):
-            kept = pa.array(model.vocabulary, pa.string())
-            if len(kept):
-                listed = spark.createDataFrame(pa.table({"feature": first + np.arange(len(kept)), "term": kept}))
-                listed.withColumn("lang", F.lit(language.lang)).write.parquet(f"{folder}/vocabulary/{number}-{shard}")
-                _group_sums(model.transform(terms), first).write.parquet(f"{folder}/counts/{number}-{shard}")
-            first += len(kept)
-
-    def written(name: str, schema: str) -> DataFrame:
-        nothing = spark.createDataFrame([], schema)
-        nothing.limit(0).write.parquet(f"{folder}/{name}/none")
-        return spark.read.schema(schema).parquet(f"{folder}/{name}", recursiveFileLookup=True)
-
-    eligible = enumerate(languages.where(f"documents >= {min_documents}").toLocalIterator())
-    with ThreadPoolExecutor(LANGUAGES_AT_ONCE) as pool:
-        for some in batched(eligible, 16 * LANGUAGES_AT_ONCE):
-            list(pool.map(count_language, *zip(*some)))
-    return TermCounts(sizes.select(*names), written("vocabulary", _VOCABULARY), written("counts", _COUNTS))
+_TILE = ("lang", "slab", "blocks")
+_FINDINGS = pa.schema({**dict.fromkeys(["lang", "source", "part", "item"], pa.string()), "value": pa.int64()})
 
 
 def audit_sources(terms: TermCounts, smoothing: int = 5, scale: int = 10**9, top_terms: int = 50) -> DataFrame:
@@ -99,100 +29,22 @@ def audit_sources(terms: TermCounts, smoothing: int = 5, scale: int = 10**9, top
     ``1 + floor(scale * (count + smoothing) / (N + smoothing * V))``. Part ``pair`` has, for every other source of the
     language, the sum of the absolute differences of all shares; 0 if no term is kept. Part ``term`` has the
     ``top_terms`` terms of the group whose share most exceeds that in the language, and by how much. Ranks count from
-    1 per group and part by falling value, and ties go to the lesser item in UTF-8.
+    1 per group and part by falling value, and ties go to the lesser item in UTF-8. No groups give no rows.
     """
     if smoothing < 1:
         raise ValueError("Without smoothing, a source that has no kept term has no shares")
 
-    def share(count: str, mass: str) -> str:
-        return f"1 + CAST({count} + {smoothing} AS decimal(19, 0)) * {scale} div nullif({mass}, 0)"
-
-    groups = derive(_profiles(terms, smoothing), base=share("0", "mass"))
-    entries = derive(terms.counts.join(groups, ["lang", "source"]), share=share("count", "mass"))
-
-    in_language = summarize(terms.counts, ["lang", "feature"], lang_count="sum(count)")
-    compared = entries.join(splittable(in_language.join(terms.vocabulary, ["lang", "feature"])), ["lang", "feature"])
-    ahead = project(compared, "lang", "source", item="term", value=f"share - ({share('lang_count', 'lang_mass')})")
-
-    def ranked(part: str, rows: DataFrame, ranks: int) -> DataFrame:
-        best = first_rows(rows, ["lang", "source"], ["value DESC", "item"], ranks, "rank")
-        return project(best, "lang", "source", f"'{part}' AS part", "item", "value", "rank")
-
-    pairs = ranked("pair", _distances(groups, entries), MAX_INTEGER)
-    return stack(pairs, ranked("term", ahead.where("value > 0"), top_terms))
-
-
-def _vectorizers(terms: DataFrame, text_bytes: int, min_documents: int, limit: int) -> Iterator[CountVectorizerModel]:
-    """Vectorizers that together know every kept term of one language, each about ``limit`` bytes of them at most."""
-    columns = {"inputCol": "terms", "outputCol": "vector"}
-    # Every kept term is spelled out in so many documents, which bounds the vocabulary before any text is read.
-    # With this much text at most, the fit's 32-bit document counts cannot overflow either.
-    if text_bytes <= min(limit * min_documents, MAX_INTEGER):
-        yield CountVectorizer(minDF=min_documents, vocabSize=MAX_INTEGER, **columns).fit(terms)
-        return
-    frequencies = project(terms, term="explode(array_distinct(terms))").groupBy("term").count()
-    kept = stage(frequencies.where(f"count >= {min_documents}").drop("count"), "kept-terms")
-    shards = math.ceil(summarize(kept, [], size="coalesce(sum(octet_length(term) + 1L), 0)").first().size / limit)
-    for shard in range(shards):
-        if words := kept.where(f"pmod(xxhash64(term), {shards}) = {shard}").toArrow()["term"].to_pylist():
-            yield CountVectorizerModel.from_vocabulary(words, **columns)
-
-
-def _group_sums(vectors: DataFrame, first_feature: int) -> DataFrame:
-    """Sum sparse vectors per group, entry by entry, so that the sum of a hot source is spread over all tasks."""
-    parts = vectors.select("lang", "source", F.unwrap_udt("vector").alias("vector")).select("*", "vector.*")
-    entries = project(parts, "lang", "source", "inline(arrays_zip(indices, values))")
-    sums = summarize(entries, ["lang", "source", "indices"], count="sum(bigint(values))")
-    return project(sums, "lang", "source", f"{first_feature}L + indices AS feature", "count")
-
-
-def _profiles(terms: TermCounts, smoothing: int) -> DataFrame:
-    """Per group, its ``position`` among the ``group_size`` of its language, and the smoothed ``mass`` of both."""
-    totals = summarize(stack(terms.groups, terms.counts), ["lang", "source"], words="coalesce(sum(count), 0)")
-    numbered = stage(number_rows(totals, ["lang"], ["source"]), "group-totals")
-    languages = summarize(stack(numbered, terms.vocabulary), ["lang"], lang_words="sum(words)", n_terms="count(term)")
-    profiles = derive(
-        numbered.join(splittable(languages), "lang"),
-        mass=f"words + {smoothing} * n_terms",
-        lang_mass=f"lang_words + {smoothing} * n_terms",
-    )
-    return stage(profiles, "group-profiles")
-
-
-def _distances(groups: DataFrame, entries: DataFrame) -> DataFrame:
-    """The distance ``value`` from every source to every other ``item`` of its language, summed over tiles."""
-    tile = ("lang", "slab", "blocks")
-    slabs = f"greatest(1L, ceil(n_terms / {TILE_TERMS}))"
-    block, last_block = (f"({number} - 1) div {TILE_SOURCES}" for number in ("position", "group_size"))
-    pairings = f"transform(sequence(0L, {last_block}), it -> array(least(it, {block}), greatest(it, {block})))"
-
-    # Each tile is told of all its sources, also of those that have none of its terms.
-    members = derive(groups, slab=f"explode(sequence(0L, {slabs} - 1))")
-    members = derive(members, width=f"(n_terms - slab + {slabs} - 1) div {slabs}")
-    place = ("lang", "position", "group_size")
-    rows = stack(
-        project(members, *place, "slab", "source", "base", "width"),
-        project(entries, *place, "share", slab=f"feature % {slabs}", term=f"feature div {slabs}"),
-    )
-    tiled = derive(rows.where("group_size > 1"), blocks=f"explode({pairings})").drop("group_size")
-    parts = spread(tiled, *tile).groupBy(*tile).applyInArrow(_tile_distances, from_arrow_schema(_DISTANCES))
-    return summarize(parts, ["lang", "source", "item"], value="sum(value)")
+    def evaluate(tile: pa.Table) -> pa.Table:
+        return _evaluate(smoothing, scale, top_terms, tile)
 
+    tiles = spread(_tiled(terms, smoothing), *_TILE).groupBy(*_TILE)
+    parts = stage(tiles.applyInArrow(evaluate, from_arrow_schema(_FINDINGS)), "divergences")
 
-def _tile_distances(tile: pa.Table) -> pa.Table:
-    members = tile.filter(tile["term"].is_null()).sort_by("position")
-    entries = tile.select(["position", "term", "share"]).drop_null().sort_by("position")
-    positions, bases = members["position"].to_numpy(), members["base"].fill_null(0).to_numpy()
-    owners = positions.searchsorted(entries["position"].to_numpy())
-    width = members["width"][0].as_py()
-    distances = sparse_distances(bases, width, owners, entries["term"].to_numpy(), entries["share"].to_numpy())
+    def ranked(rows: DataFrame, ranks: int) -> DataFrame:
+        return first_rows(rows, ["lang", "source"], ["value DESC", "item"], ranks, "rank")
 
-    # A tile of two blocks leaves the pairs within each to that block's own tile.
-    block = (positions - 1) // TILE_SOURCES
-    apart = positions if block[0] == block[-1] else block
-    one, other = np.nonzero(apart[:, None] != apart)
-    names = [members["lang"].take(one), members["source"].take(one), members["source"].take(other)]
-    return pa.table([*names, distances[one, other]], schema=_DISTANCES)
+    pairs = summarize(parts.where("part = 'pair'"), ["lang", "source", "part", "item"], value="sum(value)")
+    return stack(ranked(pairs, MAX_INTEGER), ranked(parts.where("part = 'term'"), top_terms))
 
 
 def sparse_distances(
@@ -211,3 +63,60 @@ def sparse_distances(
         # A component that both vectors state is met from both sides.
         doubled_excess[owner] = (excess * (2 - is_stated[own])).sum(axis=0)
     return width * usual + (doubled_excess + doubled_excess.T) // 2
+
+
+def _tiled(terms: TermCounts, smoothing: int) -> DataFrame:
+    """Each tile's rows: one per source, even without a term there, and in a tile of one block the language's own."""
+    words = project(terms.sums, "lang", "source", words="reduce(counts, 0L, (total, count) -> total + count)")
+    totals = stage(summarize(stack(terms.groups, words), ["lang", "source"], words="coalesce(sum(words), 0)"), "groups")
+    groups = derive(number_rows(totals, ["lang"], ["source"]), block=f"(position - 1) div {TILE_SOURCES}")
+    sizes = stack(totals, project(terms.vocabulary, "lang", width="size(terms)"))
+    languages = summarize(
+        sizes,
+        ["lang"],
+        smoothed=f"{smoothing} * coalesce(sum(width), 1)",
+        lang_words="sum(words)",
+        last_block=f"(count(source) - 1) div {TILE_SOURCES}",
+    )
+    # A language that keeps no term gets one empty slab, in which its sources still meet.
+    slabs = languages.join(shuffled(terms.vocabulary), "lang", "left")
+    slabs = stage(derive(slabs, slab="coalesce(slab, 0)", width="coalesce(array_size(terms), 0)"), "slabs")
+
+    pairings = "transform(sequence(0L, last_block), it -> array(least(it, block), greatest(it, block)))"
+    members = groups.join(slabs.drop("terms"), "lang").join(shuffled(terms.sums), list(SUM_KEY), "left")
+    members = derive(members, mass="words + smoothed", blocks=f"explode({pairings})")
+    wholes = slabs.join(shuffled(add_up(derive(terms.sums, source="''"))), ["lang", "slab"])
+    diagonal = "transform(sequence(0L, last_block), it -> array(it, it))"
+    wholes = derive(wholes, mass="lang_words + smoothed", blocks=f"explode({diagonal})")
+    shared = (*_TILE, "mass", "counts")
+    return stack(members.select(*shared, "source", "width", "indices"), wholes.select(*shared, "terms"))
+
+
+def _evaluate(smoothing: int, scale: int, top_terms: int, tile: pa.Table) -> pa.Table:
+    def shares(counts: np.ndarray, masses: np.ndarray) -> np.ndarray:
+        exact = np.int64 if (int(counts.max(initial=0)) + smoothing) * scale < 2**63 else object
+        return (1 + (counts.astype(exact) + smoothing) * scale // masses.astype(exact)).astype(np.int64)
+
+    def findings(part: str, rows: np.ndarray, items: pa.Array, values: np.ndarray) -> pa.Table:
+        group = members.select(["lang", "source"]).take(rows).columns
+        return pa.table([*group, pa.repeat(part, len(rows)), items, values], schema=_FINDINGS)
+
+    members, whole = tile.filter(tile["source"].is_valid()).sort_by("source"), tile.filter(tile["source"].is_null())
+    masses = members["mass"].to_numpy()
+    owners = np.repeat(np.arange(len(members)), pc.list_value_length(members["indices"]).fill_null(0))
+    columns, counts = (pc.list_flatten(members[name]).to_numpy() for name in ("indices", "counts"))
+    values, width = shares(counts, masses[owners]), members["width"][0].as_py()
+    distances = sparse_distances(shares(0 * masses, masses), width, owners, columns, values)
+
+    # A tile of two blocks, of which the first is full, leaves the pairs within each to that block's own tile.
+    sides = np.arange(len(members)) // (TILE_SOURCES if len(members) > TILE_SOURCES else 1)
+    one, other = np.nonzero(sides[:, None] != sides)
+    pairs = findings("pair", one, members["source"].take(other), distances[one, other])
+    if not len(whole):
+        return pairs
+
+    terms = whole["terms"][0].values
+    leads = values - shares(whole["counts"][0].values.to_numpy(), whole["mass"].to_numpy())[columns]
+    order = np.lexsort([pc.rank(terms).to_numpy()[columns], -leads, owners])
+    best = order[(np.arange(len(order)) - owners.searchsorted(owners) < top_terms) & (leads[order] > 0)]
+    return pa.concat_tables([pairs, findings("term", owners[best], terms.take(columns[best]), leads[best])])

@@ -19,7 +19,7 @@ from tallybook.functions.text import one_of
 from tallybook.llm import bpe, top_k
 from tallybook.llm.chat import as_text_parts, format_conversations, read_turns, unescape
 from tallybook.llm.chat_repair import repair_conversations
-from tallybook.llm.divergence import audit_sources, count_terms
+from tallybook.llm.divergence import audit_sources
 from tallybook.llm.edit_lattice import DELETE, INSERT
 from tallybook.llm.embedding_dedup import near_duplicate_vectors
 from tallybook.llm.language import fit_languages
@@ -27,6 +27,7 @@ from tallybook.llm.mixing import plan_mix
 from tallybook.llm.packing import pack
 from tallybook.llm.secret_scan import BASE_RULES, BlobLedger
 from tallybook.llm.simhash import near_duplicate_groups
+from tallybook.llm.term_counts import count_terms
 from tallybook.llm.token_counts import count_tokens
 from tallybook.llm.toxicity import fit_toxicity
 from tallybook.llm.vocabularies import tokenizer_file

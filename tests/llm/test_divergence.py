@@ -7,8 +7,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow.parquet as pq
 
-from tallybook.llm import divergence, queries
-from tallybook.llm.divergence import TermCounts, audit_sources, count_terms, sparse_distances
+from tallybook.llm import divergence, queries, term_counts
+from tallybook.llm.divergence import audit_sources, sparse_distances
+from tallybook.llm.term_counts import TermCounts, count_terms
 from tests.llm.corpus import documents, odd_rows, prose, tally
 from tests.plans import LARGE_TABLES, session_settings
 
@@ -61,21 +62,22 @@ def test_odd_rows_ties_and_languages_without_terms(spark):
 
 
 def test_shards_of_the_vocabulary_and_small_tiles_change_nothing(spark, monkeypatch):
-    monkeypatch.setattr(divergence, "TILE_TERMS", 16)
+    monkeypatch.setattr(term_counts, "SLAB_TERMS", 16)
     monkeypatch.setattr(divergence, "TILE_SOURCES", 3)
-    rows = [row for row in unruly_rows() if len(row[1] or "") < 1000]
+    rows = [(*row[:2], "aa", row[3]) for row in unruly_rows() if len(row[1] or "") < 1000]
     with session_settings(spark, LARGE_TABLES):
-        terms = count_terms(documents(spark, rows, GROUPED), min_documents=3, vocabulary_bytes=400)
+        terms = count_terms(documents(spark, rows, GROUPED), min_documents=3, vocabulary_bytes=600)
         assert tally(audit_sources(terms)) == plain_audit(rows, 3)
+    assert not terms.vocabulary.where("slab > 1e9").isEmpty()
 
 
 def test_counts_of_trillions_stay_exact(spark):
     counts = {"x": Counter(a=7 * 10**13 + 1, b=3), "y": Counter(a=11, b=9 * 10**13 + 7)}
-    entries = [("l", source, "ab".index(term), count) for source in counts for term, count in counts[source].items()]
+    sums = [("l", source, 0, [0, 1], [found["a"], found["b"]]) for source, found in counts.items()]
     terms = TermCounts(
         spark.createDataFrame([("l", "x"), ("l", "y")], "lang string, source string"),
-        spark.createDataFrame([("l", 0, "a"), ("l", 1, "b")], "lang string, feature bigint, term string"),
-        spark.createDataFrame(entries, "lang string, source string, feature bigint, count bigint"),
+        spark.createDataFrame([("l", 0, ["a", "b"])], "lang string, slab bigint, terms array<string>"),
+        spark.createDataFrame(sums, "lang string, source string, slab long, indices array<int>, counts array<long>"),
     )
     assert tally(audit_sources(terms)) == tally(plain_ranks("l", counts, {"a", "b"}, 50))
 
