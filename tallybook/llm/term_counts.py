@@ -36,7 +36,7 @@ VECTORIZERS_PER_PASS = 32
 SLAB_TERMS = 8192
 
 # A task works on so many terms, or entries of document vectors, at a time.
-ENTRIES_AT_ONCE = 1 << 21
+ENTRIES_AT_ONCE = 1 << 19
 
 # A term is a run of ASCII letters and of anything beyond ASCII. Only A to Z are lower-cased.
 _FOLDED = np.frombuffer(bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256)).lower(), "u1")
