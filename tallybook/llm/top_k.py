@@ -3,23 +3,28 @@
 Every vector's distances to the pivots are computed once. By the triangle inequality, the largest difference
 between a query's and a candidate's distances is a lower bound on their own distance ``d``, and since
 ``q.x = (|q|^2 + |x|^2 - d^2) / 2`` that is a ceiling on their score. Candidates are scored from the highest
-ceiling down, until the next ceiling is below the k-th score. Blocks of queries meet blocks of candidates in
-tiles of bounded size, and only each tile's k best per query are shuffled.
+ceiling down, until the next ceiling is below the k-th score.
+
+The same holds between blocks. Candidates are cut into blocks by their nearest pivots, and the range of a block's
+distances gives a ceiling for all of it. A query first searches its own block, and then goes only to the blocks whose
+ceiling reaches the k-th score found there. They meet in tiles of bounded size, and only the best hits are shuffled.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallybook.functions.frames import derive, over, project
+from tallybook.functions.frames import derive, over, project, stack, summarize
 from tallybook.llm.samples import bounded_sample
 from tallybook.llm.vectors import id_and_vector, lists, matrix, padded
+from tallybook.operators.ordering import number_rows
 from tallybook.operators.skew import spread
 from tallybook.sources.scratch import stage
 
@@ -30,6 +35,11 @@ TOLERANCE = 1e-6
 BATCH_ROWS = 2048
 
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
+_RANGES = pa.schema({"block": pa.int64(), "nearest": pa.list_(pa.float32()), "farthest": pa.list_(pa.float32())})
+_VISITS = pa.schema({"vec_id": pa.int64(), "blocks": pa.list_(pa.int64())})
+
+# A score that does not fit 64 bits is held at this size, and stops the search only if it makes the result.
+SCORE_LIMIT = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -56,12 +66,13 @@ class PivotRows:
 def quantized(embeddings: DataFrame, scale: float = 64) -> DataFrame:
     """``vec_id`` and a ``vector`` of the integers ``floor(scale * x)``, for the rows that can be scored.
 
-    Left out are rows with a null id or embedding, with a null or a value that is not finite, and vectors so
-    long (2^31) that a score could overflow 64 bits. Of rows with one id, the least usable vector counts.
-    Other columns are ignored.
+    Left out are only rows with a null id or embedding, or with a null or a value that is not finite. A component
+    that does not fit 64 bits stops the job. Of rows with one id, the least usable vector counts. Other columns
+    are ignored.
     """
-    fits = f"reduce(vector, 0D, (total, x) -> total + pow(abs({scale}D * x) + 1, 2)) < pow(2, 62)"
-    return derive(id_and_vector(embeddings).where(fits), vector=f"transform(vector, x -> floor({scale}D * x))")
+    too_large = "raise_error(concat('A component of vector ', vec_id, ' does not fit 64 bits'))"
+    component = f"if(abs({scale}D * x) < pow(2, 63), floor({scale}D * x), {too_large})"
+    return derive(id_and_vector(embeddings).where("vector IS NOT NULL"), vector=f"transform(vector, x -> {component})")
 
 
 def pivot_table(vectors: DataFrame, n_pivots: int = 32, sample_size: int = 4096) -> DataFrame:
@@ -86,67 +97,128 @@ def search(table: DataFrame, is_query: str, k: int = 20, query_block: int = 1024
     """For each row of a `pivot_table` that meets the condition ``is_query``, the ``k`` best of all other rows.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``. Ties go to the smaller ``vec_id``.
-    A query gets fewer rows if there are fewer candidates, and none if it is alone.
+    A query gets fewer rows if there are fewer candidates, and none if it is alone. A score among these that does
+    not fit 64 bits stops the job.
     """
     if min(k, query_block, block) < 1:
         raise ValueError("k and the sizes of blocks must be positive")
-    queries = table.where(is_query)
-    across, down = max(1, math.ceil(queries.count() / query_block)), max(1, math.ceil(table.count() / block))
-
-    def tiled(rows: DataFrame, tiles: str) -> GroupedData:
-        copies = project(rows, "vec_id", "vector", "distances", tile=f"explode({tiles})")
-        return spread(copies, "tile").groupBy("tile")
-
-    asking = tiled(queries, f"transform(sequence(0L, {down - 1}), y -> y * {across} + pmod(hash(vec_id), {across}))")
-    offered = tiled(table, f"transform(sequence(0L, {across - 1}), x -> pmod(hash(vec_id), {down}L) * {across} + x)")
-    hits = asking.cogroup(offered).applyInArrow(partial(_search_tile, k), from_arrow_schema(_HITS))
-    ranked = derive(hits, rank=f"row_number() {over(['query_id'], ['score DESC', 'vec_id'])}")
-    return ranked.where(f"rank <= {k}").select("query_id", "rank", "vec_id", "score")
-
-
-def eliminate(queries: PivotRows, query: int, candidates: PivotRows, k: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """The ids and scores of one query's ``k`` best candidates, and how many had to be scored to be sure."""
+    blocked = _in_blocks(project(table, "vec_id", "vector", "distances", is_query=f"({is_query})"), block)
+    queries = derive(blocked.where("is_query"), floor=f"{-SCORE_LIMIT}L")
+    at_home = stage(_in_tiles(queries, blocked, ["block"], partial(_search_tile, k), _HITS), "first-hits")
+    floors = summarize(at_home, ["query_id AS vec_id"], kth=f"if(count(*) = {k}, min(score), NULL)")
+    queries = stage(derive(queries.join(floors, "vec_id", "left"), floor="coalesce(kth, floor)"), "queries")
+
+    # A block that many queries visit is copied to several tiles, and one that none visits is not shuffled at all.
+    visits = stage(_visits(queries, blocked, query_block, block), "visits")
+    shares = stage(summarize(visits, ["block"], parts=f"ceil(count(*) / {query_block})"), "visited-blocks")
+    asking = derive(visits.join(shares, "block"), part="pmod(hash(vec_id), parts)").join(queries.drop("block"), "vec_id")
+    offered = derive(blocked.join(shares, "block"), part="explode(sequence(0L, parts - 1))")
+    hits = stack(at_home, _in_tiles(asking, offered, ["block", "part"], partial(_search_tile, k), _HITS))
+
+    best = derive(hits, rank=f"row_number() {over(['query_id'], ['score DESC', 'vec_id'])}").where(f"rank <= {k}")
+    overflow = "raise_error(concat('The score of vectors ', query_id, ' and ', vec_id, ' does not fit 64 bits'))"
+    return project(best, "query_id", "rank", "vec_id", score=f"if(abs(score) < {SCORE_LIMIT}, score, {overflow})")
+
+
+def eliminate(
+    queries: PivotRows, query: int, candidates: PivotRows, k: int, floor: int = -SCORE_LIMIT
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """The ids and scores of one query's ``k`` best candidates that reach ``floor``, and how many had to be scored."""
     order, shortfalls, highest = _by_ceiling(queries, query, candidates)
     # No partial sum exceeds the product of the two lengths, and floats add up whole numbers exactly within their range.
     largest = math.sqrt(queries.squared_norms[query] * candidates.squared_norms.max())
-    exact_type = np.float32 if largest < 2**23 else np.float64 if largest < 2**52 else np.int64
+    ranges = {2**23: np.float32, 2**52: np.float64, 2**62: np.int64, math.inf: object}
+    exact_type = next(exact_type for limit, exact_type in ranges.items() if largest < limit)
     vector = queries.vectors[query].astype(exact_type)
 
-    ids, scores, scored, worth_scoring = np.empty(0, np.int64), np.empty(0, np.int64), 0, len(order)
-    while scored < worth_scoring:
-        batch = order[scored : min(3 * scored + 2 * k, scored + BATCH_ROWS, worth_scoring)]
-        found = (candidates.vectors.take(batch, axis=0).astype(exact_type) @ vector).astype(np.int64)
+    ids, scores, scored = np.empty(0, np.int64), np.empty(0, np.int64), 0
+    first_batch = 2 * k if floor == -SCORE_LIMIT else BATCH_ROWS
+    # A ceiling equal to the k-th score can still win the tie. Rounding keeps order, so it loses no such one.
+    while scored < (worth_scoring := shortfalls.searchsorted(_narrowed(highest - floor), "right")):
+        batch = order[scored : min(3 * scored + first_batch, scored + BATCH_ROWS, worth_scoring)]
+        found = candidates.vectors.take(batch, axis=0).astype(exact_type) @ vector
+        found = (found.clip(-SCORE_LIMIT, SCORE_LIMIT) if exact_type is object else found).astype(np.int64)
         scored += len(batch)
-        contenders = np.flatnonzero(found >= scores[-1]) if len(scores) == k else np.arange(len(batch))
+        contenders = np.flatnonzero(found >= floor)
         contenders = contenders[candidates.ids[batch[contenders]] != queries.ids[query]]
-        ids, scores = np.append(ids, candidates.ids[batch[contenders]]), np.append(scores, found[contenders])
-        best = np.lexsort([ids, -scores])[:k]
-        ids, scores = ids[best], scores[best]
-        if len(scores) == k:
-            # A ceiling equal to the k-th score can still win the tie. Rounding keeps order, so it loses no such one.
-            worth_scoring = shortfalls.searchsorted(np.float32(highest - scores[-1]), "right")
+        if len(contenders):
+            ids, scores = np.append(ids, candidates.ids[batch[contenders]]), np.append(scores, found[contenders])
+            best = np.lexsort([ids, -scores])[:k]
+            ids, scores = ids[best], scores[best]
+            floor = scores[-1] if len(scores) == k else floor
     return ids, scores, scored
 
 
+def _ceilings(queries: PivotRows, query: int, gaps: np.ndarray, squared_norms: np.ndarray) -> np.ndarray:
+    """The most that vectors can score if one of their distances to the pivots differs from the query's by ``gaps``."""
+    least_distances = np.maximum(gaps.astype(float) * (1 - TOLERANCE) - TOLERANCE * queries.distances[:, query].max(), 0)
+    ceilings = ((queries.squared_norms[query] + squared_norms) * (1 + TOLERANCE) - least_distances**2) / 2
+    return np.maximum(ceilings, -SCORE_LIMIT, out=ceilings)
+
+
 def _by_ceiling(queries: PivotRows, query: int, candidates: PivotRows) -> tuple[np.ndarray, np.ndarray, float]:
     """The candidates from the highest ceiling down, by how much each one's falls short of that, and the highest."""
-    own = queries.distances[:, query, None]
-    gaps = candidates.distances - own
-    least_distances = np.maximum(np.abs(gaps, out=gaps).max(axis=0) * (1 - TOLERANCE) - TOLERANCE * own.max(), 0)
-    ceilings = ((queries.squared_norms[query] + candidates.squared_norms) * (1 + TOLERANCE) - least_distances**2) / 2
+    gaps = candidates.distances - queries.distances[:, query, None]
+    ceilings = _ceilings(queries, query, np.abs(gaps, out=gaps).max(axis=0), candidates.squared_norms)
     highest = ceilings.max()
     # Floats that are not negative sort as their bits do, and sorting them with the row attached beats an argsort.
     keyed = np.empty(len(ceilings), [("row", "<i4"), ("shortfall", "<f4")])
-    keyed["row"], keyed["shortfall"] = np.arange(len(ceilings)), highest - ceilings
+    keyed["row"], keyed["shortfall"] = np.arange(len(ceilings)), _narrowed(highest - ceilings)
     keyed.view("<i8").sort()
     return keyed["row"], keyed["shortfall"].copy(), highest
 
 
+def _narrowed(shortfalls: np.ndarray) -> np.ndarray:
+    return np.minimum(shortfalls, 1e38).astype(np.float32)
+
+
+def _in_blocks(table: DataFrame, size: int) -> DataFrame:
+    """Add a ``block`` of ``size`` rows that are neighbours in the order of their two nearest pivots."""
+    # The first pivot is the origin, which in many dimensions is the nearest one to nearly everything.
+    by_distance = "sort_array(transform(distances, (distance, pivot) -> struct(pivot = 0 AS last, distance, pivot)))"
+    placed = derive(table, region=f"slice({by_distance}.pivot, 1, 2)", length="distances[0]")
+    numbered = number_rows(placed, [], ["region", "length", "vec_id"])
+    return stage(project(numbered, *table.columns, block=f"(position - 1) div {size}"), "pivot-blocks")
+
+
+def _visits(queries: DataFrame, blocked: DataFrame, query_block: int, block: int) -> DataFrame:
+    """Each query's ``vec_id`` with every other ``block`` whose ceiling reaches its ``floor``."""
+    ranges = blocked.select("block", "distances").groupBy("block").applyInArrow(_range, from_arrow_schema(_RANGES))
+    across, down = max(1, math.ceil(queries.count() / query_block)), max(1, math.ceil(blocked.count() / block**2))
+    asking = derive(queries, x=f"pmod(hash(vec_id), {across})", y=f"explode(sequence(0L, {down - 1}))")
+    offered = derive(ranges, x=f"explode(sequence(0, {across - 1}))", y=f"block % {down}")
+    return project(_in_tiles(asking, offered, ["x", "y"], _worth_visiting, _VISITS), "vec_id", block="explode(blocks)")
+
+
+def _in_tiles(asking: DataFrame, offered: DataFrame, tile: list[str], work: Callable, schema: pa.Schema) -> DataFrame:
+    # New column identities keep Spark from confusing two sides that come from one table.
+    left, right = (spread(rows.toDF(*rows.columns), *tile).groupBy(*tile) for rows in (asking, offered))
+    return left.cogroup(right).applyInArrow(work, from_arrow_schema(schema))
+
+
+def _range(rows: pa.Table) -> pa.Table:
+    distances = matrix(rows["distances"])
+    return pa.table([rows["block"][:1], [distances.min(axis=0)], [distances.max(axis=0)]], schema=_RANGES)
+
+
+def _worth_visiting(asking: pa.Table, ranges: pa.Table) -> pa.Table:
+    if not len(asking) or not len(ranges):
+        return _VISITS.empty_table()
+    queries, blocks = PivotRows.of(asking), ranges["block"].to_numpy()
+    nearest, farthest = matrix(ranges["nearest"]), matrix(ranges["farthest"])
+    longest, worthwhile = np.square(farthest[:, 0], dtype=float), []
+    for query, (home, floor) in enumerate(zip(asking["block"].to_pylist(), asking["floor"].to_pylist())):
+        own = queries.distances[:, query]
+        ceilings = _ceilings(queries, query, np.maximum(nearest - own, own - farthest).max(axis=1), longest)
+        worthwhile.append(blocks[(ceilings >= floor) & (blocks != home)])
+    return pa.table([queries.ids, worthwhile], schema=_VISITS)
+
+
 def _search_tile(k: int, asking: pa.Table, offered: pa.Table) -> pa.Table:
     if not len(asking) or not len(offered):
         return _HITS.empty_table()
-    queries, candidates = PivotRows.of(asking), PivotRows.of(offered)
-    ids, scores, _ = zip(*(eliminate(queries, query, candidates, k) for query in range(len(asking))))
+    queries, candidates, floors = PivotRows.of(asking), PivotRows.of(offered), asking["floor"].to_pylist()
+    ids, scores, _ = zip(*(eliminate(queries, query, candidates, k, floor) for query, floor in enumerate(floors)))
     query_ids = np.repeat(queries.ids, [len(found) for found in ids])
     return pa.table([query_ids, np.concatenate(ids), np.concatenate(scores)], schema=_HITS)
 

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from tallybook.llm import top_k
 from tallybook.llm.top_k import PivotRows, eliminate, pivot_table, quantized, search
 from tests.llm.corpus import embeddings, tally
 
@@ -40,11 +41,33 @@ def test_most_candidates_are_never_scored_in_few_dimensions(spark):
 
 def test_odd_vectors_take_no_part_and_few_candidates_give_few_rows(spark):
     usable = {0: [1.0, -0.001], 1: [0.5], 2: [], 3: [0.0, 0.0], 4: [-1.0, 2.0, 3.0]}
-    unusable = [(5, None), (6, [1.0, None]), (7, [float("nan")]), (8, [float("-inf")]), (9, [3e38]), (None, [1.0])]
+    unusable = [(5, None), (6, [1.0, None]), (7, [float("nan")]), (8, [float("-inf")]), (None, [1.0])]
     table = pivot_table(quantized(embeddings(spark, [*usable.items(), *usable.items(), (1, None), *unusable])))
     assert tally(search(table, "true")) == tally(brute_force(usable, list(usable), 20))
     assert search(table.where("vec_id = 0"), "true").collect() == []
 
 
+def test_on_clustered_vectors_a_query_visits_few_blocks(spark, monkeypatch):
+    draw = np.random.default_rng(0)
+    vectors = draw.permutation(np.repeat(4 * np.eye(20), 100, axis=0) + draw.normal(size=(2000, 20)) / 10)
+    rows, planned, plan = dict(enumerate(vectors.tolist())), [], top_k._visits
+    monkeypatch.setattr(top_k, "_visits", lambda *arguments: planned.append(plan(*arguments)) or planned[0])
+    found = search(pivot_table(quantized(embeddings(spark, rows.items()))), "vec_id % 20 = 0", k=5, block=50)
+    assert tally(found) == tally(brute_force(rows, range(0, 2000, 20), 5))
+    queries, blocks = 100, 40
+    assert planned[0].count() < queries * blocks / 10
+
+
+def test_long_vectors_take_part_and_only_a_result_that_overflows_is_an_error(spark):
+    rows = {0: [1, 0], 1: [4e7, 0], 2: [0.5, 0], 20: [0, 4e7], 3: [-1e17, 0], 4: [1e17, 1e17]}
+    table = pivot_table(quantized(embeddings(spark, ((key, list(map(float, row))) for key, row in rows.items()))))
+    found = search(table.where("vec_id != 4"), "vec_id % 20 = 0", k=3)
+    assert tally(found) == tally(brute_force({key: row for key, row in rows.items() if key != 4}, [0, 20], 3))
+    with pytest.raises(Exception, match="score of vectors .* does not fit"):
+        search(table, "vec_id = 0").collect()
+    with pytest.raises(Exception, match="vector 9 does not fit"):
+        quantized(embeddings(spark, [(9, [3e38])])).collect()
+
+
 def test_an_empty_table_has_no_hits(spark):
     assert search(pivot_table(quantized(embeddings(spark, []))), "true").collect() == []
