@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallybook.functions.frames import derive, join_null_safe, project, stack
+from tallybook.functions.frames import EARLIER_ROWS, derive, join_null_safe, over, project, stack, summarize
 from tallybook.llm.texts import BLOCK_BYTES, WHOLE_TEXT, bounds_of
 from tallybook.llm.vocabularies import Tokenizer, load_tokenizer
-from tallybook.sources.scratch import stage
+from tallybook.operators.ordering import number_rows
+from tallybook.sources.scratch import LARGE_ROWS, stage
 
 ROLE, CONTENT, END = "<|role|>", "<|content|>", "<|end|>"
 TRAINED_ROLE = "assistant"
@@ -33,7 +34,7 @@ SEGMENTS = """
     conv_id bigint, block bigint, segment int, n_turns bigint, text string, n_tokens bigint,
     loss_spans array<struct<start bigint, end bigint>>,
     attachments array<struct<
-        number int, kind string, uri string, turn bigint, start bigint, end bigint, n_tokens bigint
+        number bigint, kind string, uri string, turn bigint, start bigint, end bigint, n_tokens bigint
     >>
 """
 
@@ -42,6 +43,9 @@ SEGMENTS = """
 _ESCAPE_POINT = r"(?:(?<=<)(?=\\*+(?:\||/?s>))|(?<=\[)(?=\\*+/?INST\]))"
 _TURN = re.compile("(.*?)".join(map(re.escape, [ROLE, CONTENT, END])), re.DOTALL)
 
+# The parts that `_kind_of` does not take for text.
+_IS_ATTACHMENT = "it.kind IN ('image', 'audio', 'document') OR (it.kind IS DISTINCT FROM 'text' AND it.uri != '')"
+
 
 def escape(text: str) -> str:
     """``text`` without any control string. One that holds none, escaped or not, stays as it is."""
@@ -73,8 +77,8 @@ class Expansion:
 class Transcript:
     """The visitor. It writes turns one after another, and notes where the loss applies and attachments stand."""
 
-    def __init__(self, expansion: Expansion):
-        self._expansion, self._turn, self._trained = expansion, None, False
+    def __init__(self, expansion: Expansion, earlier_attachments: int = 0):
+        self._expansion, self._turn, self._trained, self.last_number = expansion, None, False, earlier_attachments
         self.written, self.prose, self.loss_spans, self.attachments = [], [], [], []
         self.length = self.n_turns = self.fixed_tokens = 0
 
@@ -114,7 +118,8 @@ class Transcript:
         self._attach("document", part, pages * self._expansion.tokens_per_page)
 
     def _attach(self, kind: str, part: Mapping, tokens: int) -> None:
-        number, start = len(self.attachments) + 1, self.length
+        self.last_number += 1
+        number, start = self.last_number, self.length
         self._write(f"<|{kind}:{number}|>", tokens)
         self.attachments.append((number, kind, part["uri"], self._turn, start, self.length, tokens))
 
@@ -148,8 +153,8 @@ def format_conversations(
 
     A conversation is one row unless it is huge. A new segment starts at the first turn beyond ``segment_chars``,
     and follows the one before in the same partition. Only a conversation of more than ``block_turns`` turns
-    ``is_spread`` over tasks, in blocks of so many turn numbers. In the order of ``block`` and ``segment`` its rows
-    give the whole; offsets and attachment numbers restart in each.
+    ``is_spread`` over tasks, in blocks of so many turns. In the order of ``block`` and ``segment``, its texts
+    joined are exactly what a single row would hold. Attachments are numbered throughout, and offsets restart in each.
 
     Turns go by number, null ones last, and ties by role and then parts. Repeated rows are all kept. A null role
     or text is empty, null parts are skipped, and a null ``conv_id`` is a conversation like any other. A part of
@@ -161,13 +166,27 @@ def format_conversations(
     schema = StructType.fromDDL(SEGMENTS)
     run = partial(_format, load_tokenizer(tokenizer_path), expansion, segment_chars, to_arrow_schema(schema))
 
-    def formatted(is_spread: bool, block: str) -> DataFrame:
-        chosen = derive(join_null_safe(rows, huge, ["conv_id"], "left_semi" if is_spread else "left_anti"), block=block)
+    def formatted(blocks: DataFrame, is_spread: bool) -> DataFrame:
         order = ["conv_id", "block", F.asc_nulls_last("turn"), "role", "parts"]
-        segments = chosen.repartition("conv_id", "block").sortWithinPartitions(order).mapInArrow(run, schema)
+        segments = blocks.repartition("conv_id", "block").sortWithinPartitions(order).mapInArrow(run, schema)
         return segments.withColumn("is_spread", F.lit(is_spread))
 
-    return stack(formatted(False, "0L"), formatted(True, f"coalesce(turn div {block_turns}, {(1 << 63) - 1})"))
+    whole = formatted(derive(join_null_safe(rows, huge, ["conv_id"], "left_anti"), block="0L", attached="0L"), False)
+    if huge.isEmpty():
+        return whole
+    return stack(whole, formatted(_in_blocks(join_null_safe(rows, huge, ["conv_id"], "left_semi"), block_turns), True))
+
+
+def _in_blocks(rows: DataFrame, block_turns: int) -> DataFrame:
+    """Add each turn's ``block``, by its rank, and how many parts the earlier blocks have ``attached``."""
+    # The tie-breaker lets a range of the order end between equal rows, which are interchangeable.
+    keys = {"conversation": "struct(conv_id)", "is_last": "turn IS NULL", "arrival": "monotonically_increasing_id()"}
+    told_apart = stage(derive(rows, **keys), "huge-turns", LARGE_ROWS)
+    numbered = number_rows(told_apart, ["conversation"], ["is_last", "turn", "role", "parts", "arrival"])
+    blocks = stage(derive(numbered, block=f"(position - 1) div {block_turns}"), "turn-blocks", LARGE_ROWS)
+    counts = summarize(blocks, ["conversation", "block"], own=f"sum(array_size(filter(parts, it -> {_IS_ATTACHMENT})))")
+    offsets = derive(counts, attached=f"coalesce(sum(own) {over(['conversation'], ['block'], EARLIER_ROWS)}, 0)")
+    return blocks.join(offsets, ["conversation", "block"]).select(*rows.columns, "block", "attached")
 
 
 def _format(
@@ -190,11 +209,12 @@ def _transcripts(
     """Each segment of sorted turns, with its conversation, block and number."""
     rows = (row for batch in batches for row in batch.to_pylist())
     for block, turns in groupby(rows, itemgetter("conv_id", "block")):
-        segment, transcript = 0, Transcript(expansion)
+        segment, transcript = 0, None
         for row in turns:
+            transcript = transcript or Transcript(expansion, row["attached"])
             if transcript.length >= segment_chars:
                 yield (*block, segment), transcript
-                segment, transcript = segment + 1, Transcript(expansion)
+                segment, transcript = segment + 1, Transcript(expansion, transcript.last_number)
             transcript.visit_turn(row["turn"], row["role"], row["parts"])
         yield (*block, segment), transcript
 

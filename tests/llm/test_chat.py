@@ -108,5 +108,15 @@ def test_a_huge_conversation_comes_in_bounded_segments_and_a_short_one_whole(spa
     assert (short.conv_id, short.n_turns) == (2, 2)
 
 
+def test_blocks_go_by_rank_and_number_their_attachments_as_one_row_would(spark):
+    kinds = [[{"kind": "image"}], None, [{"uri": "u"}, {"kind": "text", "uri": "u"}, {"kind": "audio"}], [{"uri": ""}]]
+    rows = [(None, 5000 * number, "user", kinds[number % 4]) for number in range(1025)]
+    (whole,) = formatted(spark, rows, block_turns=1025)
+    segments = formatted(spark, rows, segment_chars=30_000)
+    assert [(segment.block, segment.segment) for segment in segments] == [(0, 0), (0, 1), (1, 0)]
+    assert "".join(segment.text for segment in segments) == whole.text
+    assert [it.number for segment in segments for it in segment.attachments] == list(range(1, 770))
+
+
 def test_an_empty_table_has_no_conversations(spark):
     assert formatted(spark, []) == []
