@@ -8,6 +8,7 @@ text is rejected only if its cosine is far below what is typical of that languag
 
 import math
 import sys
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 from typing import NamedTuple
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.frames import derive, over, project, summarize
-from tallybook.llm.texts import WHOLE_TEXT, per_text, stretches
+from tallybook.llm.texts import BLOCK_BYTES, WHOLE_TEXT, bounds_of, per_text, stretches
 from tallybook.operators.skew import spread
 from tallybook.sources.scratch import stage
 
@@ -26,9 +27,14 @@ UNDETERMINED = "und"
 
 LONGEST_GRAM = 3
 FEATURE_BITS = 16
-MAX_LANGUAGES = 256
 CLUSTERING_PASSES = 10
 
+# Up to so many centroids, a task unpacks them into a dense matrix of 16 MB, which is quicker to multiply.
+DENSE_CENTROIDS = 64
+
+# Texts are counted in parts, which end after a blank wherever there is one within so many characters.
+LONGEST_PART = BLOCK_BYTES + (1 << 16)
+
 # A text is rejected if its cosine is below this share of the typical one.
 REJECTION_SHARE = 0.45
 
@@ -56,8 +62,8 @@ class GramCounter:
 
     def __call__(self, text: str) -> Vector:
         counts = Vector(np.empty(0, np.int32), np.empty(0, np.int64))
-        for stretch in stretches(text):
-            more = Vector(*np.unique(self._features(stretch), return_counts=True))
+        for part in _parts(text):
+            more = Vector(*np.unique(self._features(part), return_counts=True))
             counts = _added(counts, more) if len(counts.features) else more
         return counts
 
@@ -76,16 +82,43 @@ class GramCounter:
         return (np.concatenate(grams) >> 32 - FEATURE_BITS).view(np.int32)
 
 
+class Centroids:
+    """Any number of sparse unit vectors, indexed by feature, so that a text meets only those that share one with it."""
+
+    def __init__(self, vectors: Sequence[Vector]):
+        features = np.concatenate([np.empty(0, np.int32), *(vector.features for vector in vectors)])
+        values = np.concatenate([np.empty(0, np.float32), *(vector.values for vector in vectors)])
+        owners = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(vector.features) for vector in vectors])
+        order = features.argsort(kind="stable")
+        self.count, self.owners, self.values = len(vectors), owners[order], values[order]
+        self._bounds = bounds_of(np.bincount(features, minlength=1 << FEATURE_BITS))
+
+    def cosines(self, unit: Vector) -> np.ndarray:
+        """The cosine of a unit vector to every centroid."""
+        if self.count <= DENSE_CENTROIDS:
+            return unit.values @ self._matrix.take(unit.features, axis=0)
+        starts = self._bounds[unit.features]
+        sizes = self._bounds[unit.features + 1] - starts
+        entries = np.repeat(starts - bounds_of(sizes)[:-1], sizes) + np.arange(sizes.sum())
+        return np.bincount(self.owners[entries], self.values[entries] * np.repeat(unit.values, sizes), self.count)
+
+    @cached_property
+    def _matrix(self) -> np.ndarray:
+        matrix = np.zeros((1 << FEATURE_BITS, self.count), np.float32)
+        matrix[np.repeat(np.arange(len(matrix)), np.diff(self._bounds)), self.owners] = self.values
+        return matrix
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Identifies texts where they are read, without a shuffle. `fit_languages` makes one.
 
-    ``centroids`` has a row per feature and a column for each entry of ``languages``. A text of a language
+    Each of the ``centroids`` belongs to its entry of ``languages``. A text of a language
     with ``n`` features typically has the cosine ``sqrt(n / (n + spread))``.
     """
 
     idf: np.ndarray
-    centroids: np.ndarray
+    centroids: Centroids
     languages: list[str]
     spreads: dict[str, float]
     count_grams: GramCounter = field(default_factory=GramCounter)
@@ -95,7 +128,7 @@ class LanguageModel:
         features, weights = _tf_idf(self.count_grams(text), self.idf)
         if not len(features) or not self.languages:
             return {"lang_pred": UNDETERMINED, "score": 0.0, "n_features": 0, "rejected": not len(features)}
-        cosines = weights @ self.centroids.take(features, axis=0)
+        cosines = self.centroids.cosines(Vector(features, weights))
         language, cosine = self.languages[cosines.argmax()], min(1.0, float(cosines.max()))
         typical = math.sqrt(len(features) / (len(features) + self.spreads.get(language, 0.0)))
         rejected = cosine < REJECTION_SHARE * typical
@@ -107,7 +140,9 @@ class LanguageModel:
         A rejected text still gets its nearest language; ties go to the first in alphabetical order. A text
         that is null or has no letter is ``und``, scores 0 and is rejected. A model that has learned no
         language says ``und`` throughout and rejects nothing else. Every row gives one row, also if it repeats
-        or has a null ``doc_id``. Other columns are ignored.
+        or has a null ``doc_id``. A text of any length is read to its end in bounded memory; for that, a run of
+        over a million characters without a blank counts as if it had one at about every million. Other columns
+        are ignored.
         """
         judged = documents.select(F.col("doc_id").cast("bigint"), self.verdict().alias("verdict"))
         return judged.select("doc_id", "verdict.lang_pred", "verdict.score", "verdict.rejected")
@@ -124,9 +159,10 @@ class LanguageModel:
 def fit_languages(documents: DataFrame, max_examples: int = 2000, centroids_each: int = 4) -> LanguageModel:
     """Learn from ``text`` and ``lang``, with at most ``max_examples`` distinct texts per language, drawn by hash.
 
-    Rows whose ``lang`` is null or ``und``, or whose text has no letter, teach nothing.
+    Rows whose ``lang`` is null or ``und``, or whose text has no letter, teach nothing. There may be any number of
+    languages; the model takes 8 bytes for each feature that occurs in a centroid.
     """
-    examples = stage(_examples(documents, max_examples), "language-examples").where("size(features) > 0")
+    examples = _examples(documents, max_examples).where("size(features) > 0")
     frequencies = np.zeros(1 << FEATURE_BITS)
     for feature, frequency in project(examples, feature="explode(features)").groupBy("feature").count().collect():
         frequencies[feature] = frequency
@@ -135,10 +171,10 @@ def fit_languages(documents: DataFrame, max_examples: int = 2000, centroids_each
     def cluster(group: pa.Table) -> pa.Table:
         return _cluster(group, idf, centroids_each)
 
-    clustered = examples.drop("text").groupBy("lang").applyInArrow(cluster, "lang string, number int, centroid binary")
-    rows = sorted(clustered.collect())
-    centroids = np.frombuffer(b"".join(row.centroid for row in rows), np.float32).reshape(-1, len(idf))
-    model = LanguageModel(idf, np.ascontiguousarray(centroids.T), [row.lang for row in rows], {})
+    schema = "lang string, number int, features binary, weights binary"
+    rows = sorted(examples.drop("text").groupBy("lang").applyInArrow(cluster, schema).collect())
+    centroids = [Vector(np.frombuffer(row.features, np.int32), np.frombuffer(row.weights, np.float32)) for row in rows]
+    model = LanguageModel(idf, Centroids(centroids), [row.lang for row in rows], {})
 
     judged = examples.select("lang", model.verdict().alias("it"))
     spreads = summarize(judged, ["lang"], spread="median(it.n_features * (pow(it.score, -2) - 1))")
@@ -149,13 +185,19 @@ def _examples(documents: DataFrame, max_examples: int) -> DataFrame:
     labelled = project(documents, lang="string(lang)", text=WHOLE_TEXT).where(f"lang != '{UNDETERMINED}'")
     labelled = derive(labelled, draw="xxhash64(text)")
     sizes = stage(summarize(labelled, ["lang"], n_texts="approx_count_distinct(draw)"), "language-sizes")
-    if sizes.count() > MAX_LANGUAGES:
-        raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values")
-    thinned = labelled.join(F.broadcast(sizes), "lang").where(f"pmod(draw, n_texts) < 1.25 * {max_examples}")
-    numbered = derive(thinned.dropDuplicates(["lang", "draw"]), number=f"row_number() {over(['lang'], ['draw'])}")
-    drawn = spread(numbered.where(f"number <= {max_examples}"), "draw")
+    thinned = labelled.join(sizes, "lang").where(f"pmod(draw, n_texts) < 1.25 * {max_examples}")
     counts = per_text(GramCounter(), "struct<features array<int>, counts array<bigint>>")
-    return drawn.select("lang", "number", "text", counts.alias("it")).select("lang", "number", "text", "it.*")
+    counted = spread(thinned.dropDuplicates(["lang", "draw"]), "draw").withColumn("it", counts)
+    drawn = stage(counted.select("lang", "draw", "text", "it.*"), "language-examples")
+    # Only the draws of a language meet in one task, not its texts.
+    numbered = project(drawn, "lang", "draw", number=f"row_number() {over(['lang'], ['draw'])}")
+    return drawn.join(stage(numbered.where(f"number <= {max_examples}"), "language-draws"), ["lang", "draw"])
+
+
+def _parts(text: str) -> Iterator[str]:
+    for stretch in stretches(text):
+        for start in range(0, len(stretch), LONGEST_PART):
+            yield stretch[start : start + LONGEST_PART]
 
 
 def _cluster(examples: pa.Table, idf: np.ndarray, clusters: int) -> pa.Table:
@@ -175,7 +217,8 @@ def _cluster(examples: pa.Table, idf: np.ndarray, clusters: int) -> pa.Table:
         {
             "lang": pa.repeat(examples["lang"][0], len(centroids)),
             "number": np.arange(len(centroids), dtype=np.int32),
-            "centroid": [centroid.tobytes() for centroid in centroids],
+            "features": [np.flatnonzero(centroid).astype(np.int32).tobytes() for centroid in centroids],
+            "weights": [centroid[centroid != 0].tobytes() for centroid in centroids],
         }
     )
 

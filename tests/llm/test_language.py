@@ -1,5 +1,8 @@
 """Language identification, on languages that are made up for the tests."""
 
+import tracemalloc
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -7,6 +10,7 @@ from tallybook.llm.language import GramCounter, fit_languages
 from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose, tally
 
 LANGUAGES = list(SYLLABLES)
+GRAMS = GramCounter()
 OTHER_SCRIPT = str.maketrans("kalominustevr", "каломинустевр")
 
 
@@ -34,7 +38,7 @@ def test_held_out_texts_get_their_language_and_are_kept_however_short(spark, mod
 
 def test_each_script_of_a_language_has_centroids_of_its_own(model):
     assert sorted(set(model.languages)) == LANGUAGES
-    assert np.linalg.norm(model.centroids, axis=0) == pytest.approx(1, abs=1e-4)
+    assert np.bincount(model.centroids.owners, model.centroids.values**2) == pytest.approx(1, abs=1e-4)
     for text in (prose(9000, 300), prose(9000, 300).translate(OTHER_SCRIPT)):
         verdict = model.judge(text)
         assert verdict["lang_pred"] == "aa" and verdict["score"] > 0.9
@@ -63,6 +67,39 @@ def test_a_very_long_text_is_counted_to_its_end():
     assert count(text).values.max() == 800_000
 
 
+def test_a_very_long_text_without_blanks_takes_bounded_memory():
+    count, text = GramCounter(), "日本語の" * 5_000_000 + "ωψ"
+    tracemalloc.start()
+    counts, peak = count(text), tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counts.values.max() == 5_000_000 and set(count("ωψ").features) & set(counts.features)
+    assert peak < 100 << 20
+
+
+@pytest.mark.parametrize("languages", [3, 300])
+def test_any_number_of_languages_is_told_apart_as_plain_cosines_would(spark, languages):
+    def written(language: int, seed: int) -> str:
+        return prose(seed, 20).translate({letter: 0x4E00 + 7 * language + letter for letter in b"kalominustevr"})
+
+    examples = [(0, written(language, seed), f"{language:03}") for language in range(languages) for seed in (1, 2)]
+    counts = {text: dict(zip(*GRAMS(text))) for text in [*(row[1] for row in examples), written(2, 3)]}
+    frequencies = Counter(feature for _, text, _ in examples for feature in counts[text])
+
+    def unit(weights: dict) -> Counter:
+        length = np.linalg.norm(list(weights.values()))
+        return Counter({feature: weight / length for feature, weight in weights.items()})
+
+    def vector(text: str) -> Counter:
+        rarity = {feature: 1 + np.log((1 + len(examples)) / (1 + frequencies[feature])) for feature in counts[text]}
+        return unit({feature: (1 + np.log(count)) * rarity[feature] for feature, count in counts[text].items()})
+
+    model = fit_languages(labelled(spark, examples), centroids_each=1)
+    assert [model.judge(written(number, 3))["lang_pred"] for number in range(languages)] == model.languages
+    centroid = unit(vector(written(2, 1)) + vector(written(2, 2)))
+    cosine = sum(weight * centroid[feature] for feature, weight in vector(written(2, 3)).items())
+    assert (len(model.languages), model.judge(written(2, 3))["score"]) == (languages, pytest.approx(cosine, abs=1e-5))
+
+
 def test_texts_without_a_letter_are_undetermined_and_go(spark, model):
     rows = documents(spark, odd_rows())
     letterless = [doc_id for doc_id, text in odd_rows() if not any(map(str.isalpha, text or ""))]
