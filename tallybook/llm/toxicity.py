@@ -16,6 +16,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import chain
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -163,19 +164,17 @@ class ToxicityModel:
         return per_text(self.judge, f"struct<score double, passages {_PASSAGES}>")
 
 
-def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 40_000, max_stems: int = 50_000
-) -> ToxicityModel:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 40_000) -> ToxicityModel:
     """Learn from the ``documents`` whose ``doc_id`` has a label ``toxic`` of 0 or 1.
 
-    At most ``max_examples`` ids of each class are drawn, by hash, and at most ``max_stems`` stems get a score
-    of their own. Near copies mostly count as one example. Null ids and labels are ignored, and an id with
-    both labels is toxic. Without examples of both classes, the model finds nothing toxic.
+    At most ``max_examples`` ids of each class are drawn, by hash. Every drawn text is learned from and every telling
+    stem is kept, but near copies count once for the words that they share. Null ids and labels are ignored, and an
+    id with both labels is toxic. Without examples of both classes, the model finds nothing toxic.
     """
     examples = stage(_examples(documents, labels, max_examples), "toxicity-examples")
     counts = stage(_stem_counts(examples), "toxicity-stems")
-    trial = _lexicon(counts.where("NOT calibrates"), max_stems)
-    return ToxicityModel(_lexicon(counts, max_stems), _calibration(examples.where("calibrates"), trial))
+    trial = _lexicon(counts.where("NOT calibrates"))
+    return ToxicityModel(_lexicon(counts), _calibration(examples.where("calibrates"), trial))
 
 
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -185,8 +184,7 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     drawn = stack(*(bounded_sample(known.where(side), "doc_id", max_examples) for side in ("toxic", "NOT toxic")))
     labelled = id_and_text(documents).join(F.broadcast(drawn), "doc_id")
     related = labelled.withColumn("family", per_text(_family, "bigint"))
-    one_each = summarize(related, ["family", "toxic"], text="min(text)")
-    return derive(one_each, calibrates=f"pmod(xxhash64(family), {CALIBRATION_PART}) = 0")
+    return derive(related, calibrates=f"pmod(xxhash64(family), {CALIBRATION_PART}) = 0")
 
 
 def _folded(text: str) -> str:
@@ -211,25 +209,35 @@ def _family(text: str) -> int:
 
 
 def _stem_counts(examples: DataFrame) -> DataFrame:
-    """A stem counts once for each different word of an example that has it, so a repeated line counts for no more."""
+    """A stem counts once for each different word of a family that has it, so repeats count for no more.
+
+    Texts that are a family only through some shared boilerplate thus still teach all their own words.
+    """
+    group = ("toxic", "calibrates", "kin")
 
     def tally_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             tallies = defaultdict(Counter)
             for example in block.to_pylist():
                 words = set().union(*(_WORD.findall(_folded(stretch)) for stretch in stretches(example["text"])))
-                tallies[example["toxic"], example["calibrates"]].update(words)
-            for (toxic, calibrates), tally in filter(itemgetter(1), tallies.items()):
-                sides = {"toxic": np.full(len(tally), toxic), "calibrates": np.full(len(tally), calibrates)}
-                yield pa.record_batch({"text": list(tally), **sides, "n": list(tally.values())})
-
-    tallies = examples.mapInArrow(tally_words, "text string, toxic boolean, calibrates boolean, n bigint")
-    words = summarize(tallies, ["text", "toxic", "calibrates"], n="sum(n)")
+                tallies[itemgetter(*group)(example)].update(words)
+            sizes = [len(tally) for tally in tallies.values()]
+            keys = {name: np.repeat(values, sizes) for name, values in zip(group, zip(*tallies))}
+            words = pa.array(chain.from_iterable(tallies.values()), pa.string())
+            counts = np.fromiter(chain.from_iterable(map(Counter.values, tallies.values())), np.int64)
+            yield pa.record_batch({"text": words, **keys, "n": counts})
+
+    # Texts without relatives, which most are, are tallied together as kin 0.
+    families = examples.groupBy("family").count().where("count > 1").selectExpr("family", "family AS kin")
+    related = examples.join(stage(families, "toxicity-families"), "family", "left").fillna({"kin": 0})
+    schema = "text string, toxic boolean, calibrates boolean, kin bigint, n bigint"
+    per_kin = summarize(related.mapInArrow(tally_words, schema), ["text", *group], n="if(kin = 0, sum(n), 1)")
+    words = summarize(per_kin, ["text", "toxic", "calibrates"], n="sum(n)")
     stems = words.withColumn("stem", F.explode(per_text(_stems, "array<string>")))
     return summarize(stems, ["stem", "toxic", "calibrates"], n="sum(n)")
 
 
-def _lexicon(counts: DataFrame, max_stems: int) -> Lexicon:
+def _lexicon(counts: DataFrame) -> Lexicon:
     sums = {"bad": "double(sum(if(toxic, n, 0)))", "good": "double(sum(if(toxic, 0, n)))"}
     all_bad, all_good = summarize(counts, [], **sums).first()
     if not all_bad or not all_good:
@@ -249,8 +257,7 @@ def _lexicon(counts: DataFrame, max_stems: int) -> Lexicon:
         score=f"{log_odds('bad', all_bad)} - {log_odds('good', all_good)}",
         evidence=f"{log_ratio('bad', bad_share)} + {log_ratio('good', 1 - bad_share)}",
     )
-    telling = stems.where(f"score >= {MIN_LOG_ODDS} AND evidence >= {MIN_EVIDENCE}")
-    kept = telling.orderBy(F.desc("evidence"), "stem").limit(max_stems).collect()
+    kept = stems.where(f"score >= {MIN_LOG_ODDS} AND evidence >= {MIN_EVIDENCE}").collect()
     other_bad = 1 - sum(row.bad for row in kept) / (all_bad + 1)
     other_good = 1 - sum(row.good for row in kept) / (all_good + 1)
     return Lexicon({row.stem: row.score for row in kept}, math.log(other_bad / other_good))
@@ -263,8 +270,10 @@ def _calibration(examples: DataFrame, lexicon: Lexicon) -> Calibration:
         n_words, segments = lexicon.search(text)
         return {"n_words": n_words, "scores": [segment.score for segment in segments]}
 
-    searched = examples.select("toxic", per_text(summary, "struct<n_words bigint, scores array<double>>").alias("it"))
-    found = stage(searched.select("toxic", "it.*"), "toxicity-segments")
+    # Members of a family that have the same segments are one observation.
+    searched = examples.withColumn("it", per_text(summary, "struct<n_words bigint, scores array<double>>"))
+    observed = summarize(searched, ["family", "toxic", "it.scores AS scores"], n_words="max(it.n_words)")
+    found = stage(observed, "toxicity-segments")
 
     # Peaks over a threshold, with one more peak that follows the theory of true log-odds, where lambda is 1.
     least = min(lexicon.scores.values(), default=MIN_LOG_ODDS)
@@ -278,9 +287,12 @@ def _calibration(examples: DataFrame, lexicon: Lexicon) -> Calibration:
     decay = peaks / excess
     law = Calibration(math.log(peaks / words) + decay * least, decay)
 
-    suspects = found.where("size(scores) > 0").collect()
-    evidence = np.array([law.evidence(suspect.n_words, suspect.scores) for suspect in suspects])
-    return replace(law, cut=_best_cut(evidence, np.array([suspect.toxic for suspect in suspects], bool), law.cut))
+    @F.arrow_udf("double")
+    def evidence(n_words: pa.Array, scores: pa.Array) -> pa.Array:
+        return pa.array(map(law.evidence, n_words.to_pylist(), scores.to_pylist()), pa.float64())
+
+    suspects = found.where("size(scores) > 0").select(evidence("n_words", "scores"), "toxic").toArrow()
+    return replace(law, cut=_best_cut(*(column.to_numpy() for column in suspects.columns), law.cut))
 
 
 def _best_cut(evidence: np.ndarray, toxic: np.ndarray, usual: float) -> float:
