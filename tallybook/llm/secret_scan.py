@@ -56,9 +56,12 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{16,}"),
 )
 
+# Base64 with line breaks, which JSON escapes by a backslash, after any headers of an encrypted key.
+_KEY_BODY = r"[A-Za-z0-9+/=\s\\:,]++(?:-[A-Za-z0-9+/=\s\\:,]++){0,16}+"
+
 # Published formats: PEM private keys, JSON web tokens, passwords in URLs, and tokens with a vendor's prefix.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]++-----END [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", rf"-----BEGIN [A-Z ]*PRIVATE KEY-----{_KEY_BODY}-----END [A-Z ]*PRIVATE KEY-----"),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
     Rule("url_password", r"://[^\s:/@]++:([^\s/@]++)(?=@)", group=1, min_length=6),
     Rule("vendor_token", r"(?:gh[oprsu]_|xox[abprs]-|sk_live_)[A-Za-z0-9-]{20,}"),
