@@ -1,24 +1,36 @@
 """Narrowing a large table to the keys of a batch as it is scanned, before anything is shuffled."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.frames import summarize
+from tallybook.functions.frames import derive, summarize
 
 # The sieve has at most so many rows, however many keys there are. At 5 million keys, 2% of the others pass.
 SIEVE_WORDS = 1 << 20
 
 
-def sieved(rows: DataFrame, keys: DataFrame, keep: bool = True) -> DataFrame:
+def sieved(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """All ``rows`` that agree with one of ``keys`` in its columns, null equalling null, and a few that do not.
 
     The sieve is a Bloom filter held as a table of 64-bit words, so its size has a fixed bound and it is
-    broadcast. Rows with the same values pass or fail together, in every table. Without ``keep``, the
-    result is the rows that fail instead.
+    broadcast. Rows with the same values pass or fail together, in every table.
     """
+    return rows.join(*_sieve(keys), "left_semi")
+
+
+def sieved_by_any(rows: DataFrame, *key_sets: DataFrame) -> DataFrame:
+    """The ``rows`` that pass the sieve of at least one of ``key_sets``, from a single scan."""
+    marked = derive(rows, _passes="false")
+    for keys in key_sets:
+        probed = marked.join(*_sieve(keys), "left")
+        marked = derive(probed, _passes="_passes OR _word IS NOT NULL").drop("_word", "_bits")
+    return marked.where("_passes").drop("_passes")
+
+
+def _sieve(keys: DataFrame) -> tuple[DataFrame, Column]:
+    """The filter's words, and the condition on which a row that passes joins one."""
     code = f"xxhash64({', '.join(keys.columns)})"
     word = f"pmod({code} >> 12, {SIEVE_WORDS})"
     bits = f"(shiftleft(1L, int({code} & 63)) | shiftleft(1L, int({code} >> 6 & 63)))"
     sieve = summarize(keys, [f"{word} AS _word"], _bits=f"bit_or({bits})")
-    passes = F.expr(f"_word = {word} AND (~_bits & {bits}) = 0")
-    return rows.join(F.broadcast(sieve), passes, "left_semi" if keep else "left_anti")
+    return F.broadcast(sieve), F.expr(f"_word = {word} AND (~_bits & {bits}) = 0")

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
+from hashlib import sha256
 from itertools import pairwise
 from typing import Self
 
@@ -59,6 +60,11 @@ class Calendar:
         """The last day covered, normally the day before the run date."""
         return date_literal(self.spans[-1].last if self.spans else None)
 
+    @property
+    def digest(self) -> str:
+        """A text that is the same for calendars with the same days and year lengths."""
+        return sha256(" ".join(f"{it.first} {it.last} {it.days_in_year}" for it in self.spans).encode()).hexdigest()
+
     @property
     def breaks(self) -> list[str]:
         """The days on which a span, or a gap between spans, begins."""

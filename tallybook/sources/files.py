@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on whichever file system a path names."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +19,12 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
+    def last_name(self, suffix: str) -> str | None:
+        """The greatest of the `names` that end in ``suffix``, without fetching the others from the JVM."""
+        folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._path.toString())
+        found = self._system.globStatus(self._hadoop_path(f"{folder}/*{suffix}"))
+        return found[len(found) - 1].getPath().getName() if found else None
+
     def is_file(self) -> bool:
         """Whether the path turns out to name a single file."""
         return self._system.getFileStatus(self._path).isFile()

@@ -17,6 +17,7 @@ from tallybook.functions.dates import month_of
 from tallybook.functions.frames import derive, over, summarize
 from tallybook.functions.text import identifier, one_of
 from tallybook.operators.sieve import sieved
+from tallybook.sources.buckets import Buckets
 from tallybook.sources.files import Folder
 from tallybook.sources.versions import Versions
 
@@ -40,14 +41,18 @@ class StoredTable:
     """The table in folder ``path``.
 
     `merge` needs a ``key``. With ``dated_by``, a date that is never null, the table is partitioned by its
-    `MONTH`, which may be part of the key; all rows of one key must lie in one month. A write's ``label``
-    records what it completed, such as a run date.
+    `MONTH`, which may be part of the key; all rows of one key must lie in one month. A ``bucketed`` table is
+    instead dealt out by its key's first column, into as many buckets as the session that replaces it has shuffle
+    partitions. A write's ``label`` records what it completed, such as a run date. Versions lie in the table's
+    own folder unless they are ``kept_in`` another place.
     """
 
     spark: SparkSession
     path: str
     key: tuple[str, ...] = ()
     dated_by: str | None = None
+    bucketed: bool = False
+    kept_in: Versions | None = None
 
     @property
     def name(self) -> str:
@@ -70,7 +75,8 @@ class StoredTable:
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows, with their `MONTH`, that agree with ``keys`` in the key's columns that it has, and a few more.
 
-        Other rows are dropped as they are scanned. If ``keys`` has a `MONTH`, other months are not even read.
+        Other rows are dropped as they are scanned. Other buckets are not even read, nor, if ``keys`` has a
+        `MONTH`, other months.
         """
         version = self._version()
         if MONTH in keys.columns:
@@ -93,7 +99,7 @@ class StoredTable:
         version = self._version()
         rows = self._conforming(rows, version).where(one_of(MONTH, *sorted(starts)))
         others = _within(version, _months(version["layers"]).keys() - starts)["layers"]
-        merged = [] if changes is None else [self._write_changes(self._conforming(changes, version))]
+        merged = [] if changes is None else [self._write_changes(self._conforming(changes, version), version)]
         self._publish(version, rows, [*others, self._write_whole(rows, {}), *merged], label or version["label"])
         self._compact_if_due()
 
@@ -105,7 +111,7 @@ class StoredTable:
         """
         version = self._version()
         changes = self._conforming(changes, version)
-        self._publish(version, changes, [*version["layers"], self._write_changes(changes)], label)
+        self._publish(version, changes, [*version["layers"], self._write_changes(changes, version)], label)
         self._compact_if_due()
 
     def compact(self) -> None:
@@ -122,16 +128,19 @@ class StoredTable:
         """Per month, how many changes to keys readers have to apply."""
         return _months(_changes(self._version()))
 
-    def name_in(self, schema: str) -> None:
-        """Name the table in a ``schema`` of the session's catalog, by a view that every write keeps current."""
+    def relabel(self, label: Label) -> None:
+        """Change the label and nothing else."""
+        self._versions.publish(self._version(), label=dict(label))
+
+    def query(self) -> str:
+        """SQL for the rows as they are now, from which a view can be made."""
         version = self._version()
-        if version["label"] is not None and version.get("schema") != schema:
-            self._versions.publish(version, schema=schema)
-        self._update_view()
+        names = self._bucketed_name(version) or [f"parquet.{identifier(folder)}" for folder in self._folders(version)]
+        return _current_rows(version, names)
 
     def folders(self) -> list[str]:
         """The current layers. After `replace` there is one, which any Parquet reader can use."""
-        return [f"{self.path}/{layer['folder']}" for layer in self._version()["layers"]]
+        return self._folders(self._version())
 
     def superseded_paths(self) -> list[str]:
         """The layers and version files that are no longer current, for a retention job to remove."""
@@ -139,7 +148,7 @@ class StoredTable:
 
     @property
     def _versions(self) -> Versions:
-        return Versions(self.spark, self.path)
+        return self.kept_in or Versions(self.spark, self.path)
 
     def _version(self) -> dict:
         return {"label": None, "layers": [], **self._versions.current()}
@@ -149,23 +158,21 @@ class StoredTable:
     ) -> DataFrame:
         if version["label"] is None:
             raise FileNotFoundError(f"Nothing is stored in {self.path}")
-        columns = {**version["columns"], DELETED: "boolean"}
-        schema = ", ".join(f"{identifier(name)} {data_type}" for name, data_type in columns.items())
-        scans = {
-            f"layer{number}": self.spark.read.schema(schema).parquet(f"{self.path}/{layer['folder']}")
-            for number, layer in enumerate(version["layers"])
-        }
+        frames = list(map(self.spark.table, self._bucketed_name(version)))
+        frames = frames or list(map(self.spark.read.schema(_layer_schema(version)).parquet, self._folders(version)))
         if keys is not None:
-            scans = {name: sieved(rows, keys) for name, rows in scans.items()}
+            files = buckets.holding(keys) if (buckets := _buckets(version)) else "true"
+            frames = [sieved(rows.where(files), keys) for rows in frames]
+        scans = {f"layer{number}": rows for number, rows in enumerate(frames)}
         return self.spark.sql(_current_rows(version, [f"{{{name}}}" for name in scans], with_month, arranged), **scans)
 
-    def _update_view(self) -> None:
-        version = self._version()
-        if schema := version.get("schema"):
-            scans = [f"parquet.{identifier(folder)}" for folder in self.folders()]
-            name = f"{schema}.{identifier(self.name)}"
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
-            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {_current_rows(version, scans)}")
+    def _folders(self, version: Mapping) -> list[str]:
+        return [f"{self.path}/{layer['folder']}" for layer in version["layers"]]
+
+    def _bucketed_name(self, version: Mapping) -> list[str]:
+        """The one name by which all layers are read if they are bucketed; otherwise none."""
+        buckets = _buckets(version)
+        return [buckets.table(self.spark, self._folders(version), _layer_schema(version))] if buckets else []
 
     def _with_month(self, rows: DataFrame) -> DataFrame:
         return derive(rows, **{MONTH: month_of(self.dated_by)}) if self.dated_by and MONTH not in rows.columns else rows
@@ -176,22 +183,29 @@ class StoredTable:
             raise ValueError(f"{self.name} has the columns {version['columns']}, not {_columns(rows)}")
         return rows.select(*version.get("columns", _columns(rows)), *{DELETED}.intersection(rows.columns))
 
+    def _write(self, rows: DataFrame, buckets: Buckets | None = None, by: str | None = None, **options: str) -> dict:
+        folder = self._versions.new_layer()
+        if not self.bucketed:
+            rows.write.options(**options).parquet(f"{self.path}/{folder}", partitionBy=by)
+            return {"folder": folder}
+        buckets = buckets or Buckets(self.key, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        buckets.write(rows, f"{self.path}/{folder}")
+        return {"folder": folder, "buckets": buckets.count}
+
     def _write_whole(self, rows: DataFrame, options: Mapping[str, str]) -> dict:
-        folder, months = self._versions.new_layer(), [_UNDATED]
-        rows.write.options(**options).parquet(f"{self.path}/{folder}", partitionBy=MONTH if self.dated_by else None)
+        layer, months = self._write(rows, by=MONTH if self.dated_by else None, **options), [_UNDATED]
         if self.dated_by:
-            names = Folder(self.spark, f"{self.path}/{folder}").names()
+            names = Folder(self.spark, f"{self.path}/{layer['folder']}").names()
             months = [name.removeprefix(f"{MONTH}=") for name in names if name.startswith(MONTH)]
-        return {"folder": folder, "is_change": False, "months": dict.fromkeys(months, 0)}
+        return {**layer, "is_change": False, "months": dict.fromkeys(months, 0)}
 
-    def _write_changes(self, changes: DataFrame) -> dict:
-        folder = self._versions.new_layer()
+    def _write_changes(self, changes: DataFrame, version: Mapping) -> dict:
         changes = changes if DELETED in changes.columns else derive(changes, **{DELETED: "false"})
-        changes.write.parquet(f"{self.path}/{folder}")
-        written = self.spark.read.schema(changes.schema).parquet(f"{self.path}/{folder}")
+        layer = self._write(changes, _buckets(version))
+        written = self.spark.read.schema(changes.schema).parquet(f"{self.path}/{layer['folder']}")
         month = f"string({MONTH})" if self.dated_by else f"'{_UNDATED}'"
         counts = summarize(written, [f"{month} AS month"], keys=f"count(DISTINCT struct({', '.join(self.key)}))")
-        return {"folder": folder, "is_change": True, "months": dict(counts.collect())}
+        return {**layer, "is_change": True, "months": dict(counts.collect())}
 
     def _publish(self, earlier: Mapping, rows: DataFrame, layers: Sequence[dict], label: Label | None) -> None:
         self._versions.publish(
@@ -202,8 +216,7 @@ class StoredTable:
             key=self.key,
             layers=[layer for layer in layers if layer["months"]],
         )
-        self._update_view()
-        log.info("Published version %d of %s %s", earlier["number"] + 1, self.path, label or "")
+        log.info("Wrote version %d of %s %s", earlier["number"] + 1, self.path, label or "")
 
     def _compact_if_due(self) -> None:
         if len(_changes(self._version())) >= MAX_CHANGE_LAYERS:
@@ -214,6 +227,16 @@ def _columns(rows: DataFrame) -> dict[str, str]:
     return {name: data_type for name, data_type in rows.dtypes if name != DELETED}
 
 
+def _layer_schema(version: Mapping) -> str:
+    columns = {**version["columns"], DELETED: "boolean"}
+    return ", ".join(f"{identifier(name)} {data_type}" for name, data_type in columns.items())
+
+
+def _buckets(version: Mapping) -> Buckets | None:
+    """The buckets that all layers share, if they have any."""
+    return next((Buckets(version["key"], layer["buckets"]) for layer in version["layers"] if "buckets" in layer), None)
+
+
 def _changes(version: Mapping) -> list[dict]:
     return [layer for layer in version["layers"] if layer["is_change"]]
 
@@ -243,6 +266,9 @@ def _current_rows(version: Mapping, scans: Sequence[str], with_month: bool = Fal
     """
     key, stored = version["key"], ", ".join(map(identifier, version["columns"]))
     amended = _months(_changes(version))
+    if buckets := _buckets(version):
+        latest = f"({buckets.latest(*scans, amended.total() <= MAX_BROADCAST_KEYS)}) WHERE {DELETED} IS NOT TRUE"
+        return f"SELECT {stored} FROM {latest if amended else scans[0]}"
 
     def rows_of(scan: str, months: Collection[str], more: str = "") -> str:
         return f"SELECT {stored}{more} FROM {scan} WHERE {one_of(MONTH, *sorted(months)) if version['dated'] else True}"

@@ -3,21 +3,29 @@
 from collections.abc import Collection
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
-from functools import cached_property
+from functools import cache, cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallybook.functions.dates import date_literal, instant_literal
-from tallybook.functions.frames import derive
+from tallybook.functions.dates import date_literal, instant_literal, month_of
+from tallybook.functions.frames import derive, project
+from tallybook.functions.text import one_of
 from tallybook.sources.calendar import Calendar
 from tallybook.sources.files import Folder
 from tallybook.sources.schemas import REDELIVERED, SOURCE_SCHEMAS
 
 BROADCAST_LIMIT_BYTES = 4 * 1024 * 1024
 
+SNAPSHOTS = "snapshot_loan_account"
+STAMPS = ("createddate", "modified_ts")
+
+# Partition columns that a source may have beside its own. No row's stamps are later than the day on which it
+# `ARRIVED`, and its transaction date lies in the month under which it is `BOOKED`.
+ARRIVED, BOOKED = "arrived_dt", "booked_month"
+
 
 class SourceSchemaError(Exception):
     """A source table is missing or does not have its declared columns."""
@@ -28,7 +36,7 @@ class Sources:
     """The source tables in ``location``, each a Parquet file or folder named ``<table>.parquet``.
 
     If ``checked``, every table is verified before it is first read. If ``deduplicated``, a redelivered row
-    comes only once.
+    comes only once. A folder may be partitioned in any way; `ARRIVED`, `BOOKED` and ``snapshot_dt`` are made use of.
     """
 
     spark: SparkSession
@@ -39,10 +47,41 @@ class Sources:
     _verified: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def __getitem__(self, table: str) -> DataFrame:
+        return self._declared(table, self.with_folders(table))
+
+    def with_folders(self, table: str) -> DataFrame:
+        """A table as it is stored, with any partition columns."""
         if self.checked and table not in self._verified:
             self.verify([table])
-        rows = self._read(table).distinct() if self.deduplicated and table in REDELIVERED else self._read(table)
-        return _as_known(rows, self.cutoff) if self.cutoff else rows
+        return self._read(table)
+
+    def arrivals(self, table: str, since: datetime | None) -> DataFrame:
+        """The rows that were entered or changed at or after ``since``, if given. Older folders are not read."""
+        rows = self.with_folders(table)
+        if since and ARRIVED in rows.columns:
+            rows = rows.where(f"{ARRIVED} >= {date_literal(since.astimezone(UTC).date())}")
+        if since:
+            rows = rows.where(" OR ".join(f"{it} >= {instant_literal(since)}" for it in STAMPS if it in rows.columns))
+        return self._declared(table, rows)
+
+    def booked_around(self, table: str, days: DataFrame) -> DataFrame:
+        """At least the rows dated on ``days``, one column that may hold null. Other months' folders are not read."""
+        rows = self.with_folders(table)
+        if BOOKED in rows.columns:
+            months = project(days, month=f"coalesce(string({month_of(days.columns[0])}), '')").distinct().collect()
+            rows = rows.where(one_of(f"coalesce(string({BOOKED}), '')", *(row.month for row in months)))
+        return self._declared(table, rows)
+
+    @property
+    def latest_snapshot(self) -> DataFrame:
+        """The most recent copy of the accounts. If each copy is a partition, no other one is read to find it."""
+        snapshots = self[SNAPSHOTS]
+        days = [name.partition("=")[2][:10] for name in self._partitions(SNAPSHOTS) if name.startswith("snapshot_dt=")]
+        for day in sorted(set(days), reverse=True):
+            # A partition may be empty or lie beyond the cutoff.
+            if not (copy := snapshots.where(f"snapshot_dt = DATE'{day}'")).isEmpty():
+                return copy
+        return snapshots.where(F.col("snapshot_dt") == snapshots.selectExpr("max(snapshot_dt)").scalar())
 
     @cached_property
     def calendar(self) -> Calendar:
@@ -77,9 +116,17 @@ class Sources:
         """Where a table's files are."""
         return f"{self.location.rstrip('/')}/{table}.parquet"
 
+    def _declared(self, table: str, stored: DataFrame) -> DataFrame:
+        rows = stored if stored.columns == _schema(table).names else stored.select(_schema(table).names)
+        rows = rows.distinct() if self.deduplicated and table in REDELIVERED else rows
+        return _as_known(rows, self.cutoff) if self.cutoff else rows
+
     def _read(self, table: str) -> DataFrame:
         return self.spark.read.schema(SOURCE_SCHEMAS[table]).parquet(self.path(table))
 
+    def _partitions(self, table: str) -> list[str]:
+        return Folder(self.spark, self.path(table)).names()
+
     def _stored_types(self, table: str) -> dict[str, str] | None:
         path = self.path(table)
         if not Folder(self.spark, path).names():
@@ -91,7 +138,7 @@ class Sources:
         stored = self._stored_types(table)
         if stored is None:
             return [f"table {table} is missing"]
-        declared = {each.name: each.dataType.simpleString() for each in StructType.fromDDL(SOURCE_SCHEMAS[table])}
+        declared = {each.name: each.dataType.simpleString() for each in _schema(table)}
         return [
             f"{table}.{column} should be {data_type} but is {stored.get(column, 'missing')}"
             for column, data_type in declared.items()
@@ -107,13 +154,25 @@ class CatalogSources(Sources):
         return self[table]
 
     def _read(self, table: str) -> DataFrame:
-        return self.spark.table(f"{self.location}.{table}").to(StructType.fromDDL(SOURCE_SCHEMAS[table]))
+        rows = self.spark.table(f"{self.location}.{table}")
+        return rows.to(StructType([*_schema(table), *(it for it in rows.schema if it.name in (ARRIVED, BOOKED))]))
+
+    def _partitions(self, table: str) -> list[str]:
+        name = f"{self.location}.{table}"
+        if not any(column.isPartition for column in self.spark.catalog.listColumns(name)):
+            return []
+        return [row.partition for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()]
 
     def _stored_types(self, table: str) -> dict[str, str] | None:
         name = f"{self.location}.{table}"
         return dict(self.spark.table(name).dtypes) if self.spark.catalog.tableExists(name) else None
 
 
+@cache
+def _schema(table: str) -> StructType:
+    return StructType.fromDDL(SOURCE_SCHEMAS[table])
+
+
 def _as_known(rows: DataFrame, cutoff: datetime) -> DataFrame:
     moment = instant_literal(cutoff)
     if "createddate" in rows.columns:

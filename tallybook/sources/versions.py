@@ -2,10 +2,12 @@
 
 import json
 from collections.abc import Collection, Mapping
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from tallybook.functions.text import identifier, quoted
 from tallybook.sources.files import Folder
 
 
@@ -13,12 +15,12 @@ class Versions:
     """The versions of the data under ``path``. Each write fills new folders, *layers*, and then names them here."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path, self._layers, self._files = path, Folder(spark, path), Folder(spark, f"{path}/versions")
+        self._spark, self._path = spark, path
 
     def current(self) -> dict:
         """What the last completed write recorded, with its ``number``, which is 0 if there has been none."""
-        names = self._names()
-        return json.loads(self._files.read_text(names[-1])) if names else {"number": 0}
+        name = self._files.last_name(".json")
+        return json.loads(self._files.read_text(name)) if name else {"number": 0}
 
     def new_layer(self) -> str:
         """An unused name for a folder of the next version."""
@@ -29,12 +31,19 @@ class Versions:
         version = {**earlier, **changes, "number": earlier["number"] + 1}
         self._files.publish_text(f"{version['number']:010d}.json", json.dumps(version), f"{uuid4().hex}.draft")
 
+    def mention(self, text: str) -> str:
+        """A SQL condition that holds from the moment at which a version that records ``text`` is published."""
+        files = identifier(f"{self._path}/versions/*.json")
+        return f"EXISTS (SELECT 1 FROM text.{files} WHERE contains(value, {quoted(text)}))"
+
     def superseded(self, in_use: Collection[str]) -> list[str]:
         """The paths of earlier version files and of the layers not ``in_use``, but for those still being written."""
         unfinished = f"layer-{self.current()['number'] + 1:010d}"
-        layers = [name for name in self._layers.names() if name.startswith("layer-") and name < unfinished]
-        old_files = [f"versions/{name}" for name in self._names()[:-1]]
+        names = Folder(self._spark, self._path).names()
+        layers = [name for name in names if name.startswith("layer-") and name < unfinished]
+        old_files = [f"versions/{name}" for name in self._files.names() if name.endswith(".json")][:-1]
         return [f"{self._path}/{name}" for name in (*layers, *old_files) if name not in in_use]
 
-    def _names(self) -> list[str]:
-        return [name for name in self._files.names() if name.endswith(".json")]
+    @cached_property
+    def _files(self) -> Folder:
+        return Folder(self._spark, f"{self._path}/versions")

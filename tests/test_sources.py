@@ -14,6 +14,7 @@ from tallybook.sources import stored
 from tallybook.sources.schemas import SOURCE_SCHEMAS
 from tallybook.sources.scratch import scratch_folder
 from tallybook.sources.stored import DELETED, StoredTable
+from tallybook.sources.table_set import TableSet
 from tallybook.sources.tables import SourceSchemaError
 from tests.books import Book
 from tests.expected import assert_same_rows
@@ -84,9 +85,10 @@ def test_a_name_follows_its_table_through_every_write_and_a_new_session_can_give
     def assert_current(session=spark):
         assert_same_rows(session.sql("SELECT * FROM named.`odd_table`"), table.read())
 
-    table = StoredTable(spark, f"{tmp_path}/a b/odd_table", key=("key",), dated_by="day")
+    tables = TableSet(spark, f"{tmp_path}/a b")
+    table = tables.table("odd_table", key=("key",), dated_by="day")
     table.replace(dated("('a', 1, '2024-01-01', false)").where("false").drop(DELETED))
-    table.name_in("named")
+    tables.name_in("named", [table.name])
     assert_current()
     table.replace(dated("('a', 1, '2024-01-01', false), ('b', 1, '2024-02-01', false)").drop(DELETED))
     assert_current()
@@ -94,12 +96,12 @@ def test_a_name_follows_its_table_through_every_write_and_a_new_session_can_give
     assert_current()
     assert content(table) == [("a", 1), ("c", 2)]
 
-    versions = sorted(Path(table.path, "versions").iterdir())
+    versions = sorted(Path(tables.path, "runs/versions").iterdir())
     spark.sql("DROP SCHEMA named CASCADE")
     other_session = spark.newSession()
-    StoredTable(other_session, table.path).name_in("named")
+    TableSet(other_session, tables.path).name_in("named", [table.name])
     assert_current(other_session)
-    assert sorted(Path(table.path, "versions").iterdir()) == versions
+    assert sorted(Path(tables.path, "runs/versions").iterdir()) == versions
 
 
 def test_a_merge_cannot_change_the_columns(spark, tmp_path):
