@@ -8,8 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tallybook.functions.dates import date_literal
-from tallybook.functions.frames import derive, first_match, project
+from tallybook.functions.frames import derive, first_match, project, summarize
 from tallybook.functions.text import quoted
+from tallybook.operators.skew import splittable
 
 HORIZON_MONTHS = 60
 VOID_STATUS = "CANCELED"
@@ -94,6 +95,12 @@ def with_customer(loans: DataFrame, contacts: DataFrame) -> DataFrame:
     return loans.join(contacts, "contact_id", "left")
 
 
+def with_maturity(loans: DataFrame, offers: DataFrame) -> DataFrame:
+    """Add ``loan_maturity_date_orig``, the last due date of the plans on offer with the application."""
+    ends = summarize(offers.where("isdeleted = false"), ["app_id"], loan_maturity_date_orig="max(due_date)")
+    return loans.join(splittable(ends), "app_id", "left")
+
+
 def with_bank(loans: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add the product's ``originating_bank``."""
     return loans.join(project(lookup, "originating_bank", product_id="lookup_id"), "product_id", "left")

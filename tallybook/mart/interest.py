@@ -40,15 +40,23 @@ def with_rates(stretches: DataFrame, calendar: Calendar) -> DataFrame:
 def with_accrual(stretches: DataFrame) -> DataFrame:
     """Add the day's ``int_charged``, ``cumm_int_charged`` to date and the loan's ``total_int_charged``.
 
-    Days with an unknown rate or balance are skipped by the sums. Needs principal and rates.
+    Days with an unknown rate or balance are skipped by the sums. Needs principal and rates. If a loan's first
+    stretch has ``int_brought_forward``, that is added first, so the sums are to the bit those of its whole life.
     """
+
+    def plus(one: str, other: str) -> str:
+        return f"coalesce({one} + {other}, {one}, {other})"
+
     # Adding 0 turns the -0.0 of a negative balance on a day without accrual into 0.0.
     charge = "(prin_beg_bal / 100 * curr_daily_int_rate * loan_ammort_flag + 0D)"
-    before = f"sum(stretch_interest) {over(['loan_id'], ['from_dt'], EARLIER_ROWS)}"
-    lifetime = f"sum(stretch_interest) {over(['loan_id'], ['from_dt'], ALL_ROWS)}"
-    return derive(stretches, int_charged=charge, stretch_interest=f"{charge} * {DAY_COUNT}").transform(
-        derive, cumm_int_charged=f"coalesce({before} + int_charged, {before}, int_charged)", total_int_charged=lifetime
+    brought = "int_brought_forward" if "int_brought_forward" in stretches.columns else "double(NULL)"
+    charged = derive(stretches, int_charged=charge, stretch_interest=plus(brought, f"{charge} * {DAY_COUNT}"))
+    summed = derive(
+        charged,
+        int_accrued_before=f"coalesce(sum(stretch_interest) {over(['loan_id'], ['from_dt'], EARLIER_ROWS)}, {brought})",
+        total_int_charged=f"sum(stretch_interest) {over(['loan_id'], ['from_dt'], ALL_ROWS)}",
     )
+    return derive(summed, cumm_int_charged=plus("int_accrued_before", "int_charged"))
 
 
 def with_true_up(stretches: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallybook.functions.frames import derive, project, summarize
 from tallybook.mart.ledger import paid_out
@@ -13,15 +12,10 @@ from tallybook.sources.calendar import Calendar
 LOAN_TERMS = ("first_dt", "loan_start_dt", "loan_closed_dt", "int_rate_orig")
 
 
-def latest_snapshot(snapshots: DataFrame) -> DataFrame:
-    """The most recent copy of the accounts. A loan that is missing from it has no row."""
-    return snapshots.where(F.col("snapshot_dt") == snapshots.selectExpr("max(snapshot_dt)").scalar())
-
-
-def funded_loans(accounts: DataFrame, disbursals: DataFrame, snapshots: DataFrame, calendar: Calendar) -> DataFrame:
+def funded_loans(accounts: DataFrame, disbursals: DataFrame, snapshot: DataFrame, calendar: Calendar) -> DataFrame:
     """One row with the `LOAN_TERMS` for each of ``accounts`` that was paid out before the run date."""
     funding = summarize(paid_out(disbursals), ["loan_id"], funded_dt="min(disbursal_date)")
-    closings = project(latest_snapshot(snapshots), "loan_id", "closed_date")
+    closings = project(snapshot, "loan_id", "closed_date")
     funded = accounts.join(funding.where(f"funded_dt <= {calendar.last_day}"), "loan_id")
     return project(
         funded.join(closings, "loan_id", "left"),

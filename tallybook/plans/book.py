@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from functools import cached_property, wraps
 from math import ceil
 from typing import Self
@@ -86,7 +86,22 @@ class LoanBook:
 
     def shared(self) -> Self:
         """This book with the roll and what leads to it staged, so that each further report costs little."""
-        return self.staging("loans", "ledger", "instalments", "open_verdicts", "rate_history", "roll")
+        return self.staging("edits", "loans", "ledger", "instalments", "open_verdicts", "rate_history", "roll")
+
+    @property
+    def ledger_rules(self) -> dict[str, bool]:
+        """The settings on which the ledger's rows depend."""
+        return {"single_charge_offs": self.single_charge_offs, "deduplicated": self.sources.deduplicated}
+
+    @property
+    def rules(self) -> dict[str, bool]:
+        """The settings on which any of the mart's five tables depends."""
+        return {**self.ledger_rules, "repair_closures": self.repair_closures}
+
+    @property
+    def cutoff(self) -> datetime:
+        """The moment before which the sources are expected to be complete."""
+        return min(filter(None, [utc_midnight(self.run_date), self.sources.cutoff]))
 
     @property
     def report_day(self) -> str:
@@ -137,8 +152,8 @@ class LoanBook:
     @dataset
     def loans(self) -> DataFrame:
         """The loans in the roll, with their first day, closing date and contract rate."""
-        disbursals, snapshots = self.sources["disbursal_transaction"], self.sources["snapshot_loan_account"]
-        recorded = spine.funded_loans(self.accounts, disbursals, snapshots, self.calendar)
+        disbursals, snapshot = self.sources["disbursal_transaction"], self.sources.latest_snapshot
+        recorded = spine.funded_loans(self.accounts, disbursals, snapshot, self.calendar)
         if not self.repair_closures:
             return recorded
         return closures.with_true_closes(recorded, self.staging("closure_corrections").closure_corrections)
@@ -150,11 +165,15 @@ class LoanBook:
         standing = book.using(bookings=book.bookings.where("revs_flag = 0"))
         return closures.corrections(closures.settlements(standing.booked(), self.calendar))
 
+    @dataset
+    def edits(self) -> DataFrame:
+        """The twentieth of the change log that ledger and rates read. Staged, it gives both a single scan."""
+        return change_log.edits_of(self.sources["account_history"], change_log.RATE_FIELD, *change_log.LEDGER_FIELDS)
+
     @dataset
     def servicing_events(self) -> DataFrame:
         """Adjustments, charge-offs and waivers, weighted by ``copies``."""
-        other, history = self.sources["other_transaction"], self.sources["account_history"]
-        return ledger.weighted_servicing_events(other, history, self.single_charge_offs)
+        return ledger.weighted_servicing_events(self.sources["other_transaction"], self.edits, self.single_charge_offs)
 
     @dataset
     def movements(self) -> DataFrame:
@@ -182,7 +201,7 @@ class LoanBook:
     @dataset
     def rate_changes(self) -> DataFrame:
         """Net rate changes, classified and dated against the ledger."""
-        changes = rates.net_changes(change_log.rate_edits(self.sources["account_history"]))
+        changes = rates.net_changes(change_log.rate_edits(self.edits))
         return rates.classify_changes(changes, self.eves, self.bookings)
 
     @dataset
@@ -246,7 +265,11 @@ class LoanBook:
         states = [rate_states(book.rate_history)] if interest else []
         if status:
             states.append(book.standing)
-        rows = with_principal(book.booked(*states))
+        return self.balanced(book.booked(*states), interest=interest, status=status)
+
+    def balanced(self, booked: DataFrame, *, interest: bool, status: bool) -> DataFrame:
+        """Turn `booked` stretches, which must have the rate states for ``interest`` and so on, into the roll's."""
+        rows = with_principal(booked)
         if interest:
             rows = with_interest(rows, self.calendar)
         if self.repair_closures:

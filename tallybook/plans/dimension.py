@@ -4,9 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.functions.frames import project, summarize
-from tallybook.mart import dimension, spine
-from tallybook.operators.skew import splittable
+from tallybook.functions.frames import project
+from tallybook.mart import dimension
 from tallybook.plans.book import LoanBook, Source
 
 
@@ -38,18 +37,17 @@ def loan_risk_bands(spark: SparkSession, source: Source) -> DataFrame:
 
 def latest_account_snapshot(spark: SparkSession, source: Source) -> DataFrame:
     """The most recent full copy of the accounts, from which the roll takes its closing dates."""
-    return spine.latest_snapshot(LoanBook.of(spark, source).sources["snapshot_loan_account"])
+    return LoanBook.of(spark, source).sources.latest_snapshot
 
 
 def loan_maturities(spark: SparkSession, source: Source) -> DataFrame:
     """Each loan's maturity as first offered, beside its maturity, closing date and rate in the latest snapshot."""
     sources = LoanBook.of(spark, source).sources
-    offers = summarize(sources["amortization_schedule"].where("isdeleted = false"), ["app_id"], offered="max(due_date)")
-    current = spine.latest_snapshot(sources["snapshot_loan_account"])
+    accounts = dimension.with_maturity(sources["loan_account"], sources["amortization_schedule"])
     return project(
-        sources["loan_account"].join(splittable(offers), "app_id", "left").join(current, "loan_id", "left"),
+        accounts.join(sources.latest_snapshot, "loan_id", "left"),
         "loan_id",
-        loan_maturity_date_orig="offered",
+        "loan_maturity_date_orig",
         loan_maturity_date_current="maturity_date_current",
         loan_closed_dt="closed_date",
         loan_interest_rate="interest_rate",

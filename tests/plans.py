@@ -1,6 +1,7 @@
 """Helpers for tests of physical plans."""
 
 import io
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 
@@ -32,18 +33,22 @@ def explained(rows: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
-def largest_shuffle(rows: DataFrame) -> int:
-    """Run ``rows`` and return the most rows that any one shuffle wrote."""
+def largest_shuffle(rows: DataFrame, into: str = "") -> int:
+    """Run ``rows`` and return the most rows that any one shuffle wrote, or any that feeds an operator ``into``."""
     rows.toArrow()
-    return max(_shuffled_rows(rows._jdf.queryExecution().executedPlan()), default=0)
-
-
-def _shuffled_rows(plan) -> Iterator[int]:
-    if plan.nodeName() == "AdaptiveSparkPlan":
-        yield from _shuffled_rows(plan.executedPlan())
-    elif plan.nodeName().endswith("QueryStage"):
-        yield from _shuffled_rows(plan.plan())
-    elif plan.nodeName() == "Exchange":
-        yield plan.metrics().apply("shuffleRecordsWritten").value()
+    shuffles = _shuffled_rows(rows._jdf.queryExecution().executedPlan(), "")
+    return max((written for reader, written in shuffles if reader.startswith(into)), default=0)
+
+
+def _shuffled_rows(plan, reader: str) -> Iterator[tuple[str, int]]:
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan":
+        yield from _shuffled_rows(plan.executedPlan(), reader)
+    elif name.endswith("QueryStage"):
+        yield from _shuffled_rows(plan.plan(), reader)
+    elif name == "Exchange":
+        yield reader, plan.metrics().apply("shuffleRecordsWritten").value()
+    elif re.search("Window|Join|Aggregate", name):
+        reader = name
     for index in range(plan.children().size()):
-        yield from _shuffled_rows(plan.children().apply(index))
+        yield from _shuffled_rows(plan.children().apply(index), reader)
