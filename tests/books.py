@@ -213,7 +213,8 @@ def _unruly_loan(book: Book, draw: random.Random, number: int, size: int) -> Non
         if draw.random() < 0.9:
             state = {"closed_date": or_null(closed), "interest_rate": or_null(draw.choice([36.5, 36.5, 10.0]))}
             book.add("snapshot_loan_account", loan_id=loan_id, snapshot_dt=snapshot_dt, **state)
-    book.payout(loan_id, draw.choice([origin] * 30 + [date(2010, 1, 1)]), 200, cleared=flag(0.97), createddate=moment())
+    funded, net_of_fee = draw.choice([origin] * 30 + [date(2010, 1, 1)]), [200, 193, 150, 201, None][number % 5]
+    book.payout(loan_id, funded, 200, financed_amt=net_of_fee, cleared=flag(0.97), createddate=moment())
 
     for _ in range(draw.randint(0, 2)):
         when, paid = or_null(day()), amount()
