@@ -9,14 +9,17 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.audits import activity, postings, roll, sampling
+from tallybook.audits import activity, allocation, postings, roll, sampling
 from tallybook.functions.dates import utc_midnight
-from tallybook.jobs import incremental, ingest, nightly, repair, tape, validation
+from tallybook.functions.text import one_of
+from tallybook.jobs import arrivals, catch_up, incremental, ingest, journal, layout, nightly, repair, tape, validation
 from tallybook.jobs.mart import Mart
+from tallybook.jobs.totals import recorded, recounted
+from tallybook.mart.ledger import LEDGER_KEY
 from tallybook.models import behaviour, credit, forecast
 from tallybook.plans import balances, delinquency, dimension, history, ledger, rates
 from tallybook.plans.book import DEFAULT_PARTNER_BANK, LoanBook
-from tallybook.reports import aging, cash, close, customers, economics, losses, portfolio, prepayment
+from tallybook.reports import aging, cash, close, customers, economics, fees, losses, portfolio, prepayment
 from tallybook.session import build_session
 from tallybook.sources.tables import CatalogSources, Sources
 from tallybook.streaming import change_log, payments
@@ -33,8 +36,8 @@ def _queries_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
 
 
 STAGES = _queries_in(balances, delinquency, dimension, history, ledger, rates)
-REPORTS = _queries_in(aging, cash, close, customers, economics, losses, portfolio, prepayment)
-AUDITS = _queries_in(activity, postings, roll, sampling)
+REPORTS = _queries_in(aging, cash, close, customers, economics, fees, losses, portfolio, prepayment)
+AUDITS = _queries_in(activity, allocation, arrivals, postings, roll, sampling)
 MODELS = _queries_in(behaviour, credit, forecast)
 STREAMS = _queries_in(change_log, payments)
 QUERIES = {**STAGES, **REPORTS, **AUDITS, **MODELS}
@@ -45,9 +48,42 @@ def _nightly(book: LoanBook, mart: Mart, options: argparse.Namespace) -> None:
     nightly.nightly_rebuild(mart.spark, book, target=mart.target, resume=options.resume).show(truncate=False)
 
 
+def _catch_up(book: LoanBook, mart: Mart, _options: argparse.Namespace) -> None:
+    """Bring the mart to the run date from wherever it stands, and log the request. Fails if that is refused."""
+    entry = catch_up.catch_up(mart.spark, book, target=mart.target).orderBy("request_number", ascending=False).first()
+    print(*(f"{name}: {value}" for name, value in entry.asDict().items()), sep="\n")
+    if entry.outcome == catch_up.REFUSED:
+        raise SystemExit(entry.reason)
+
+
 def _refresh(book: LoanBook, mart: Mart, options: argparse.Namespace) -> None:
     """Advance the stored mart, writing only the ledger rows and loan-months that changed."""
-    incremental.refresh_mart(book, mart, utc_midnight(options.since)).show(truncate=False)
+    incremental.refresh_mart(book, mart, options.since and utc_midnight(options.since)).show(truncate=False)
+
+
+def _lay_out(book: LoanBook, mart: Mart, _options: argparse.Namespace) -> None:
+    """Copy the sources to the target, a new folder, in dated folders of which a refresh can skip most."""
+    layout.lay_out_sources(mart.spark, book, mart.target).groupBy("table_name").sum().show(truncate=False)
+
+
+def _journal(book: LoanBook, mart: Mart, _options: argparse.Namespace) -> None:
+    """Post the ledger to a double-entry journal."""
+    journal.general_ledger_journal(mart.spark, book, mart.target)
+
+
+def _statement(_book: LoanBook, mart: Mart, options: argparse.Namespace) -> None:
+    """Print the stored ledger rows of some loans, reading only their buckets."""
+    rows = mart.ledger.read().where(one_of("loan_id", *options.loans)).orderBy(*LEDGER_KEY)
+    for row in (rows.columns, *rows.collect()):
+        print(*row, sep="\t")
+
+
+def _recount(_book: LoanBook, mart: Mart, _options: argparse.Namespace) -> None:
+    """Read the whole stored roll, and fail unless it has the control totals on record."""
+    roll_table = mart.pinned().roll
+    expected, found = recorded(roll_table).first(), recounted(roll_table).first()
+    if found != expected:
+        raise SystemExit(f"The roll has {found.asDict()}, but {expected.asDict()} is on record")
 
 
 def _backfill(book: LoanBook, mart: Mart, options: argparse.Namespace) -> None:
@@ -115,14 +151,15 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(run: Callable, named: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
         sub = commands.add_parser(
-            run.__name__.lstrip("_"),
+            run.__name__.lstrip("_").replace("_", "-"),
             help=run.__doc__,
             description=run.__doc__,
             epilog=_catalogue(named or {}),
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         sub.set_defaults(run=run)
-        sub.add_argument("--source", required=run not in (_publish, _superseded), help="folder of the source tables")
+        needs_sources = run not in (_publish, _superseded, _statement, _recount)
+        sub.add_argument("--source", required=needs_sources, help="folder of the source tables")
         sub.add_argument("--catalog", action="store_true", help="the source is a catalog schema, not a folder")
         sub.add_argument("--target", required=True, help="folder of the mart")
         sub.add_argument("--run-date", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today")
@@ -132,11 +169,12 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     command(_nightly).add_argument("--resume", action="store_true", help="keep what a stopped run has finished")
-    command(_refresh).add_argument("--since", type=date.fromisoformat, required=True, help="date of the last run")
+    command(_refresh).add_argument("--since", type=date.fromisoformat, help="also take up rows stamped from this day on")
+    command(_statement).add_argument("loans", nargs="+", metavar="loan_id")
     command(_backfill).add_argument("months", type=_month, nargs="+", metavar="YYYY-MM")
     command(_publish).add_argument("schema", help="the schema, which is created if need be")
     command(_tape).add_argument("cutoff", type=date.fromisoformat, help="a month-end")
-    for run in (_validate, _repair, _land, _superseded):
+    for run in (_catch_up, _validate, _repair, _land, _lay_out, _journal, _recount, _superseded):
         command(run)
     query = command(_query, QUERIES)
     query.add_argument("names", nargs="+", choices=sorted(QUERIES), metavar="name", help="any of those below")

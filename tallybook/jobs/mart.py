@@ -1,18 +1,25 @@
-"""Where the mart's tables are stored, and how the roll is laid out in files."""
+"""Where the mart's tables are stored, how they are published together, and how the roll is laid out in files."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from math import ceil
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.functions.dates import month_number
-from tallybook.mart import roll
+from tallybook.jobs import totals
+from tallybook.jobs.arrivals import Progress
+from tallybook.mart import carry, roll
 from tallybook.mart.ledger import LEDGER_KEY
 from tallybook.plans.book import LoanBook
+from tallybook.plans.carry import closed_roll
 from tallybook.sources.files import Folder
 from tallybook.sources.scratch import scratch_folder
 from tallybook.sources.stored import MONTH, Label, StoredTable
+from tallybook.sources.table_set import TableSet
 
 # Enough lanes for each month of five years to have its own.
 MONTH_LANES = 64
@@ -23,29 +30,47 @@ MONTHS_PER_LOAN = 32
 class Mart:
     """The stored tables under folder ``target``.
 
-    Beside the five ``published`` ones it keeps the ``stretches`` from which the roll's days were made, under
-    the same label. A refresh compares these instead of the days.
+    Beside the five ``published`` ones it keeps the ``stretches`` from which the roll's days were made, with each
+    loan's closing state, and the ``run_log``. What a run writes to these seven becomes visible in one step.
     """
 
-    def __init__(self, spark: SparkSession, target: str | None = None):
+    def __init__(self, spark: SparkSession, target: str | None = None, tables: TableSet | None = None):
         self.spark = spark
         self.target = str(target).rstrip("/") if target else scratch_folder(spark, "mart")
-        self.ledger = self.table("loan_transactions", key=LEDGER_KEY)
-        self.eves = self.table("exp_pmt_dts_temp")
-        self.permanent_rates = self.table("int_rate_temp_perm_rate")
-        self.rate_history = self.table("int_rate_history")
-        self.stretches = self.table("daily_bal_roll_stretches")
-        self.roll = self.table("daily_bal_roll", key=("loan_id", MONTH), dated_by="snapshot_dt")
+        self._tables = tables = tables or TableSet(spark, self.target)
+        self.ledger = tables.table("loan_transactions", key=LEDGER_KEY, bucketed=True)
+        self.eves = tables.table("exp_pmt_dts_temp")
+        self.permanent_rates = tables.table("int_rate_temp_perm_rate")
+        self.rate_history = tables.table("int_rate_history")
+        self.stretches = tables.table("daily_bal_roll_stretches", key=("loan_id", "from_dt"), bucketed=True)
+        self.roll = tables.table("daily_bal_roll", key=("loan_id", MONTH), dated_by="snapshot_dt")
+        self.run_log = tables.table("run_log")
         self.published = (self.eves, self.permanent_rates, self.rate_history, self.ledger, self.roll)
 
     def table(self, name: str, key: tuple[str, ...] = (), dated_by: str | None = None) -> StoredTable:
         """Any table in the mart's folder."""
-        return StoredTable(self.spark, f"{self.target}/{name}", key, dated_by)
+        own = {table.name: table for table in (*self.published, self.stretches, self.run_log)}
+        return own.get(name) or StoredTable(self.spark, f"{self.target}/{name}", key, dated_by)
+
+    def pinned(self) -> Self:
+        """The mart as it is now, so that tables which are read one after another are those of one run."""
+        return type(self)(self.spark, self.target, self._tables.pinned())
+
+    def draft(self, resume: bool = False) -> Self:
+        """The mart as a run sees it, whose writes nobody else does. With ``resume``, it has those of a stopped run."""
+        return self if self._tables.draft_id else type(self)(self.spark, self.target, self._tables.draft(resume))
+
+    @contextmanager
+    def together(self, resume: bool = False) -> Iterator[Self]:
+        """A `draft` that is published if the block ends without an error. Within another, it is part of that one."""
+        draft = self.draft(resume)
+        yield draft
+        if draft is not self:
+            draft._tables.commit()
 
     def name_in(self, schema: str) -> None:
         """Let SQL read the published tables by their names in ``schema``, now and after every later write."""
-        for table in self.published:
-            table.name_in(schema)
+        self._tables.name_in(schema, [table.name for table in self.published])
 
     def superseded_paths(self) -> list[str]:
         """What the mart's tables no longer need. The library never deletes it; that is left to a retention job."""
@@ -57,7 +82,7 @@ class Mart:
 
 def new_run(book: LoanBook) -> Label:
     """The label of the tables that one run writes."""
-    return {"run_date": book.run_date.isoformat(), "run_id": uuid4().hex}
+    return {"run_date": book.run_date.isoformat(), "rules": book.rules, "run_id": uuid4().hex}
 
 
 def publish(table: StoredTable, rows: DataFrame, label: Label | None = None) -> DataFrame:
@@ -66,11 +91,20 @@ def publish(table: StoredTable, rows: DataFrame, label: Label | None = None) ->
     return table.read()
 
 
+def store_ledger(book: LoanBook, mart: Mart, run: Label | None = None) -> None:
+    """Replace the stored ledger, and note with it how far the sources have been read."""
+    mart.ledger.replace(label={**(run or new_run(book)), **Progress.of_book(book).label}, rows=book.ledger)
+
+
 def store_roll(book: LoanBook, mart: Mart, run: Label | None = None) -> None:
-    """Replace the stored roll and the stretches behind it."""
-    run = run or new_run(book)
-    stretches = publish(mart.stretches, roll.compact(book.roll), run)
-    mart.roll.replace(roll_for_storage(roll.by_month(stretches), book.tasks), run)
+    """Replace the stored roll and the stretches behind it. Its control totals are taken as it is written."""
+    run, last_day = run or new_run(book), book.calendar.last_day
+    with mart.together() as draft:
+        stretches = publish(draft.stretches, closed_roll(book), {**run, "calendar": book.calendar.digest})
+        days = roll_for_storage(roll.by_month(carry.through(stretches, last_day)), book.tasks)
+        observed, written = totals.observing(days, last_day)
+        draft.roll.replace(observed, run)
+        draft.roll.relabel({**run, **written()})
 
 
 def roll_for_storage(months: DataFrame, tasks: int) -> DataFrame:

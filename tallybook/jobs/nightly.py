@@ -2,22 +2,25 @@
 
 import logging
 from collections.abc import Callable, Collection, Iterator
+from contextlib import nullcontext
 from datetime import date
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.functions.frames import stack, summarize
-from tallybook.jobs.mart import Mart, new_run, publish, store_roll
+from tallybook.functions.frames import project, stack, summarize
+from tallybook.functions.money import total
+from tallybook.jobs import totals
+from tallybook.jobs.arrivals import LEDGER_SOURCES
+from tallybook.jobs.mart import Mart, new_run, publish, store_ledger, store_roll
 from tallybook.mart import rates
+from tallybook.mart.ledger import LEDGER_AMOUNTS
 from tallybook.plans.book import LoanBook, Source
 from tallybook.sources.scratch import stage
 from tallybook.sources.stored import Label, StoredTable
 
 log = logging.getLogger(__name__)
 
-SERVICING_SOURCES = ("other_transaction", "account_history")
-LEDGER_SOURCES = ("payment_transaction", "disbursal_transaction", *SERVICING_SOURCES)
 RATE_SOURCES = (*LEDGER_SOURCES, "repayment_schedule")
 ROLL_SOURCES = (*RATE_SOURCES, "loan_account", "snapshot_loan_account", "calendar")
 
@@ -50,25 +53,26 @@ def nightly_rebuild(
 
 
 def rebuild(book: LoanBook, mart: Mart, *, resume: bool = False, through: str | None = None) -> list[str]:
-    """Write the tables in dependency order, up to the one named ``through``, and list those written.
+    """Write the tables in dependency order, publish them in one step, and list those written.
 
-    The sources are checked before anything is written. Each finished table is labelled with its run.
-    With ``resume``, the last run for the same date is continued and its finished tables are kept.
+    The sources are checked before anything is written. With ``through``, the run stops after the table of that name
+    and publishes nothing. Each finished table is labelled with its run. With ``resume``, the last run is continued
+    and its finished tables are kept, if it was for the same date and rules.
     """
     book.sources.verify(ROLL_SOURCES)
-    run, begun = new_run(book), mart.ledger.label or {}
-    if resume and begun.get("run_date") == run["run_date"]:
-        run = begun
-
     written = []
-    for table, write in _steps(book, mart):
-        if table.label == run:
-            log.info("Keeping %s, which this run has already finished", table.name)
-        else:
-            write(run)
-            written.append(table.name)
-        if table.name == through:
-            break
+    with nullcontext(mart.draft(resume)) if through else mart.together(resume) as draft:
+        run, begun = new_run(book), draft.ledger.label or {}
+        if resume and all(begun.get(name) == run[name] for name in ("run_date", "rules")):
+            run = {name: begun[name] for name in run}
+        for table, write in _steps(book, draft):
+            if (table.label or {}).get("run_id") == run["run_id"]:
+                log.info("Keeping %s, which this run has already finished", table.name)
+            else:
+                write(run)
+                written.append(table.name)
+            if table.name == through:
+                break
     return written
 
 
@@ -78,36 +82,52 @@ def _steps(book: LoanBook, mart: Mart) -> Iterator[tuple[StoredTable, Callable[[
     def step(table: StoredTable, build: Callable[[], DataFrame]) -> tuple[StoredTable, Callable[[Label], None]]:
         return table, lambda run: table.replace(build(), run)
 
-    yield step(mart.ledger, lambda: book.ledger)
+    scanned = cache(lambda: book.staging("edits"))
+    yield mart.ledger, lambda run: store_ledger(scanned(), mart, run)
     yield step(mart.eves, lambda: book.eves)
     stored = {"ledger": mart.ledger.read(), "eves": mart.eves.read()}
-    changes = cache(lambda: stage(book.using(**stored).rate_changes, "rate_changes"))
+    changes = cache(lambda: stage(book.using(**stored, edits=scanned().edits).rate_changes, "rate_changes"))
     yield step(mart.permanent_rates, lambda: rates.permanent_changes(changes()))
     yield step(mart.rate_history, lambda: rates.rate_intervals(changes()))
     yield mart.roll, partial(store_roll, book.using(**stored, rate_history=mart.rate_history.read()), mart)
 
 
 def describe(mart: Mart) -> DataFrame:
-    """One row per stored table with its rows, loans and first and last date."""
-    return stack(
-        *(
-            summarize(
-                table.read(),
-                [],
-                table_name=f"'{table.name}'",
-                row_count="count(*)",
-                loan_count="count(DISTINCT loan_id)",
-                first_dt=f"min({DATE_COLUMNS[table.name]})",
-                last_dt=f"max({DATE_COLUMNS[table.name]})",
-            )
-            for table in mart.published
-        )
-    )
+    """One row per stored table with its rows, loans and first and last date. The roll's were taken as it was written."""
+    mart = mart.pinned()
+
+    def described(table: StoredTable) -> DataFrame:
+        day = DATE_COLUMNS[table.name]
+        counts = {"row_count": "count(*)", "loan_count": "count(DISTINCT loan_id)"}
+        figures = {**counts, "first_dt": f"min({day})", "last_dt": f"max({day})"}
+        found = totals.recorded(table) if table is mart.roll else summarize(table.read(), [], **figures)
+        return project(found, f"'{table.name}' AS table_name", *figures)
+
+    return stack(*map(described, mart.published))
 
 
 def build_loan_transactions(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Replace the stored daily ledger and return its rows."""
-    return publish(Mart(spark, target).ledger, checked_book(spark, source, LEDGER_SOURCES).ledger)
+    """Replace the stored daily ledger, which is bucketed by loan, and return its rows."""
+    mart = Mart(spark, target)
+    store_ledger(checked_book(spark, source, LEDGER_SOURCES), mart)
+    return mart.ledger.read()
+
+
+def totals_per_loan(ledger: DataFrame) -> DataFrame:
+    """Each loan's unreversed ledger days and sums. On the stored ledger this needs no shuffle, also after merges."""
+    return summarize(
+        ledger.where("revs_flag = 0"),
+        ["loan_id"],
+        ledger_days="count(*)",
+        first_dt="min(loan_transaction_date)",
+        last_dt="max(loan_transaction_date)",
+        **{amount: total(amount) for amount in LEDGER_AMOUNTS},
+    )
+
+
+def loan_ledger_totals(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Replace the stored ledger and return its `totals_per_loan`, for void, old and unknown loans too."""
+    return totals_per_loan(build_loan_transactions(spark, source, target))
 
 
 def due_date_eves(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -123,11 +143,18 @@ def permanent_rate_changes(spark: SparkSession, source: Source, target: str | No
 
 def build_int_rate_history(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Replace the stored rate history, along with the eves and permanent changes behind it, and return it."""
-    book, mart = checked_book(spark, source, RATE_SOURCES), Mart(spark, target)
-    eves = publish(mart.eves, book.eves)
-    changes = stage(book.using(**{**book.given, "eves": eves}).rate_changes, "rate_changes")
-    mart.permanent_rates.replace(rates.permanent_changes(changes))
-    return publish(mart.rate_history, rates.rate_intervals(changes))
+    mart = Mart(spark, target)
+    store_rates(checked_book(spark, source, RATE_SOURCES), mart)
+    return mart.rate_history.read()
+
+
+def store_rates(book: LoanBook, mart: Mart, run: Label | None = None) -> None:
+    """Replace the three rate tables in one step."""
+    with mart.together() as draft:
+        eves = publish(draft.eves, book.eves, run)
+        changes = stage(book.using(**{**book.given, "eves": eves}).rate_changes, "rate_changes")
+        draft.permanent_rates.replace(rates.permanent_changes(changes), run)
+        draft.rate_history.replace(rates.rate_intervals(changes), run)
 
 
 def build_rates_then_ledger(spark: SparkSession, source: Source, target: str) -> DataFrame:
@@ -137,9 +164,10 @@ def build_rates_then_ledger(spark: SparkSession, source: Source, target: str) ->
     published that way; `nightly_rebuild` dates rates against the current ledger.
     """
     book, mart = checked_book(spark, source, RATE_SOURCES), Mart(spark, target)
-    history = publish(mart.rate_history, book.using(ledger=mart.ledger.read()).rate_history)
-    mart.ledger.replace(book.ledger)
-    return history
+    with mart.together() as draft:
+        draft.rate_history.replace(book.using(ledger=draft.ledger.read()).rate_history)
+        store_ledger(book, draft)
+    return mart.rate_history.read()
 
 
 def build_daily_bal_roll(
@@ -149,3 +177,10 @@ def build_daily_bal_roll(
     book, mart = checked_book(spark, source, ROLL_SOURCES, run_date), Mart(spark, target)
     store_roll(book, mart)
     return mart.roll.read()
+
+
+def roll_control_totals(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Replace the stored roll and return the control totals that were taken while it was written."""
+    mart = Mart(spark, target)
+    store_roll(checked_book(spark, source, ROLL_SOURCES), mart)
+    return totals.recorded(mart.roll)

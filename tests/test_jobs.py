@@ -45,6 +45,7 @@ def test_a_stopped_rebuild_keeps_the_old_roll_and_resumes(spark, unruly_dir, unr
         patch.setattr("tallybook.jobs.mart.roll_for_storage", failing_roll)
         nightly.rebuild(book, mart, resume=True)
     assert_same_rows(mart.roll.read(), old_roll)
+    assert {table.label["run_date"] for table in mart.published} == {"2024-06-30"}
 
     assert nightly.rebuild(book, mart, resume=True) == ["daily_bal_roll"]
     assert nightly.rebuild(book, mart, resume=True) == []
@@ -72,7 +73,7 @@ def test_a_refresh_equals_a_rebuild_and_a_second_one_changes_nothing(spark, unru
     book, mart = LoanBook.of(spark, unruly_dir), Mart(spark, tmp_path)
     nightly.rebuild(book.as_run_on(LAST_CLOSE), mart)
     cli.main(["publish", "refreshed", "--target", mart.target], spark)
-    changes = incremental.refresh_mart(book, mart, utc_midnight(LAST_CLOSE))
+    changes = incremental.refresh_mart(book, mart)
     assert changes.count() == 6
     assert_mart_is_current(mart, unruly)
     assert spark.read.parquet(mart.roll.folders()[-1]).count() < unruly["build_daily_bal_roll"].num_rows / 2
@@ -81,7 +82,7 @@ def test_a_refresh_equals_a_rebuild_and_a_second_one_changes_nothing(spark, unru
         assert_same_rows(spark.table(f"refreshed.{table.name}"), table.read())
 
     layers = [table.folders() for table in mart.published]
-    assert incremental.merge_ledger(book, mart, utc_midnight(LAST_CLOSE)).isEmpty()
+    assert incremental.merge_ledger(book, mart).isEmpty()
     assert incremental.refresh_roll(book, mart).isEmpty()
     assert [table.folders() for table in mart.published] == layers
 
@@ -160,7 +161,7 @@ def test_a_merge_moves_reversals_unseats_charge_offs_and_finds_returned_payouts(
     payout.update(reversed=True)
     book.other("charged_off", "2024-06-05", "Charge Off", charged_off_principal=30)
     later = LoanBook.of(spark, book.write(tmp_path / "after"))
-    changes = incremental.merge_ledger(later, mart, utc_midnight(LAST_CLOSE))
+    changes = incremental.merge_ledger(later, mart)
     assert sorted(map(tuple, changes.select("loan_id", "change_type", "prin_delta").collect())) == [
         ("charged_off", "delete", 20),
         ("charged_off", "insert", -30),

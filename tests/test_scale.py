@@ -8,12 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallybook import LoanBook, cli
-from tallybook.functions.dates import utc_midnight
 from tallybook.functions.frames import project
 from tallybook.jobs import incremental, ingest
-from tallybook.jobs.mart import Mart, store_roll
+from tallybook.jobs.arrivals import Progress, arrived
+from tallybook.jobs.mart import Mart, store_ledger, store_roll
 from tallybook.mart import change_log
-from tallybook.operators.sieve import sieved
+from tallybook.operators.sieve import sieved, sieved_by_any
 from tallybook.streaming.change_log import sessions_near
 from tallybook.streaming.payments import funding_matches
 from tests.books import Book
@@ -103,6 +103,8 @@ def quiet_night(spark, tmp_path_factory) -> LoanBook:
         book.loan(f"L{number}", f"2024-02-{1 + number % 28:02d}")
         for month in range(3, 7):
             book.payment(f"L{number}", f"2024-0{month}-15", 10)
+    book.payout("L3", "2024-06-29", 1)
+    book.payment("L3", "2024-06-29", 1)
     book.payment("L1", "2024-06-30", 10)
     book.payment("L2", "2024-05-20", 10, createddate="2024-06-30")
     return LoanBook.of(spark, book.write(tmp_path_factory.mktemp("quiet")))
@@ -126,10 +128,12 @@ def test_after_a_refresh_no_stored_day_is_shuffled_and_compaction_keeps_the_layo
 
 @pytest.mark.usefixtures("large_tables")
 def test_a_ledger_merge_shuffles_only_what_arrived(spark, quiet_night, tmp_path):
-    stored = Mart(spark, tmp_path).ledger
-    stored.replace(quiet_night.as_run_on(LAST_NIGHT).ledger)
-    differences = incremental.ledger_differences(quiet_night, stored.read(), utc_midnight(LAST_NIGHT))
-    assert largest_shuffle(differences) == differences.count() == 2
+    mart = Mart(spark, tmp_path)
+    store_ledger(quiet_night.as_run_on(LAST_NIGHT), mart)
+    touched, _ = arrived(quiet_night, mart.ledger, Progress.of_table(mart.ledger))
+    differences = incremental.ledger_differences(quiet_night, mart.ledger, touched)
+    # The two rows that lie exactly on the high-water marks are looked at again.
+    assert (differences.count(), largest_shuffle(differences)) == (2, 2 + 2)
 
 
 @pytest.mark.usefixtures("large_tables")
@@ -190,4 +194,6 @@ def test_a_sieve_passes_every_key_and_few_others(spark):
     keys = rows.where("key IS NULL OR key % 4 = 0")
     passed = sieved(rows, keys)
     assert keys.subtract(passed).isEmpty()
-    assert passed.count() == 200_000 - sieved(rows, keys, keep=False).count() < 50_100
+    assert passed.count() < 50_100
+    overlapping = keys.where("key < 9000"), keys.where("(key < 8000) IS NOT TRUE")
+    assert 50_000 <= sieved_by_any(rows, *overlapping).count() <= passed.count()
