@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Collection, Mapping
-from functools import cached_property
+from functools import cached_property, lru_cache
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -16,11 +16,13 @@ class Versions:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._path = spark, path
+        # A version file never changes, so the last one read need not be fetched again.
+        self._text_of = lru_cache(1)(lambda name: self._files.read_text(name))
 
     def current(self) -> dict:
         """What the last completed write recorded, with its ``number``, which is 0 if there has been none."""
         name = self._files.last_name(".json")
-        return json.loads(self._files.read_text(name)) if name else {"number": 0}
+        return json.loads(self._text_of(name)) if name else {"number": 0}
 
     def new_layer(self) -> str:
         """An unused name for a folder of the next version."""
