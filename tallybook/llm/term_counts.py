@@ -6,6 +6,7 @@ per source and task. Left to itself, a fit would read the corpus once per langua
 object and count in 32 bits. So one pass adds up the document frequencies of all languages beforehand.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import batched, groupby
@@ -102,7 +103,10 @@ def count_terms(documents: DataFrame, min_documents: int = 30, vocabulary_bytes:
 
 
 def add_up(parts: DataFrame) -> DataFrame:
-    """One row for all rows of ``sums`` that have the same `SUM_KEY`. A task holds one slab at a time."""
+    """One row for all rows of ``sums`` that have the same `SUM_KEY`. A task holds one slab at a time.
+
+    A hot source has parts from every task, so they are added up in two levels, the first of them salted.
+    """
 
     def totals(batches: Batches) -> Iterator[dict]:
         rows = (
@@ -119,7 +123,11 @@ def add_up(parts: DataFrame) -> DataFrame:
     def merge(batches: Batches) -> Batches:
         return (pa.RecordBatch.from_pylist(rows, _SUMS) for rows in batched(totals(batches), 64))
 
-    return parts.repartition(*SUM_KEY).sortWithinPartitions(*SUM_KEY).mapInArrow(merge, from_arrow_schema(_SUMS))
+    salts = math.isqrt(int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    for level in (salts, 1):
+        dealt = parts.withColumn("salt", F.pmod(F.xxhash64("counts"), F.lit(level))).repartition(*SUM_KEY, "salt")
+        parts = dealt.sortWithinPartitions(*SUM_KEY).mapInArrow(merge, from_arrow_schema(_SUMS))
+    return parts
 
 
 def _passes(candidates: DataFrame, limit: int) -> Iterator[list[tuple[str, int, DataFrame]]]:
