@@ -94,7 +94,8 @@ def test_within_a_class_the_sample_has_its_fixed_size_and_follows_length(spark):
 
 
 def test_odd_and_repeated_rows_are_mixed_whole_with_all_their_columns(spark):
-    rows = [(*row, "odd") for row in odd_rows()] + [(1, "a b c", None)] * 10 + [(2, None, "blank"), (3, "x", "unlisted")]
+    rows = [(*row, "odd") for row in odd_rows()] + [(1, "a b c", None)] * 10
+    rows += [(2, None, "blank"), (3, "x", "unlisted")]
     corpus = documents(spark, rows, ", source string")
     odd_words = sum(words(text) for _, text in odd_rows())
     weights = {"odd": 2 * odd_words, None: 15, "blank": 1}

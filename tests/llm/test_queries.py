@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallybook.definitions import definition
+from tallybook.functions.frames import derive
 from tallybook.llm import queries
 from tests.expected import assert_same_rows
 from tests.llm.corpus import least_reachable, library_ids, packed, tally
@@ -112,3 +113,15 @@ def test_languages_are_accurate_on_held_out_documents(spark, corpus):
     held_out = [row for row in queries.document_languages(spark, corpus).collect() if row.held_out]
     assert all(zlib.crc32(str(row.doc_id).encode()) % 4 == 2 for row in held_out)
     assert np.mean([row.lang_pred == language[row.doc_id] and not row.rejected for row in held_out]) > 0.98
+
+
+def test_what_is_held_out_teaches_neither_classifier_anything(spark, data_dir, tmp_path):
+    corpus = str(data_dir / "sf0.001")
+    altered = {
+        "labels": {"toxic": f"if({queries.TOXICITY_HELD_OUT}, 1 - toxic, toxic)"},
+        "documents": {"lang": f"if({queries.LANGUAGE_HELD_OUT}, 'xx', lang)"},
+    }
+    for table, columns in altered.items():
+        derive(queries.corpus_table(spark, corpus, table), **columns).write.parquet(f"{tmp_path}/{table}.parquet")
+    for query in (queries.toxicity_scores, queries.document_languages):
+        assert_same_rows(query(spark, str(tmp_path)), query(spark, corpus))
