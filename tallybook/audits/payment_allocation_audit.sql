@@ -19,8 +19,9 @@ replay(loan_id, step, due, expected, interest, principal) AS (
     SELECT DISTINCT loan_id, 0::BIGINT, 0::DOUBLE, 0::DOUBLE, 0::DOUBLE, 0::DOUBLE FROM steps
     UNION ALL
     SELECT loan_id, steps.step,
-        greatest(greatest(interest + greatest(principal, 0) * rate, greatest(principal, 0) * best_rest, 0) - forgiven, 0)
-            AS owed,
+        greatest(
+            greatest(interest + greatest(principal, 0) * rate, greatest(principal, 0) * best_rest, 0) - forgiven, 0
+        ) AS owed,
         if(cash > 0, least(owed, cash), booked) AS taken, greatest(owed - taken, 0), principal + lent - cash + taken
     FROM replay JOIN steps USING (loan_id) WHERE steps.step = replay.step + 1
 )

@@ -169,7 +169,7 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     command(_nightly).add_argument("--resume", action="store_true", help="keep what a stopped run has finished")
-    command(_refresh).add_argument("--since", type=date.fromisoformat, help="also take up rows stamped from this day on")
+    command(_refresh).add_argument("--since", type=date.fromisoformat, help="also take rows stamped from this day on")
     command(_statement).add_argument("loans", nargs="+", metavar="loan_id")
     command(_backfill).add_argument("months", type=_month, nargs="+", metavar="YYYY-MM")
     command(_publish).add_argument("schema", help="the schema, which is created if need be")

@@ -60,9 +60,9 @@ def journal_lines(ledger: DataFrame, run_date: date) -> DataFrame:
     due = derive(postings.where(f"posting_dt < {date_literal(run_date)}"), **{MONTH: month_of("posting_dt")})
 
     sides = ", ".join(
-        f"struct('{amount}' AS movement, '{account}' AS account, if(is_reversal = {is_debit}, -{amount}, {amount}) AS net)"
+        f"struct('{amount}' AS movement, '{account}' AS account, {sign}if(is_reversal, -{amount}, {amount}) AS net)"
         for amount, accounts in ACCOUNTS.items()
-        for account, is_debit in zip(accounts, (True, False))
+        for account, sign in zip(accounts, "+-")
     )
     kept = ("legal_entity", "loan_id", "loan_transaction_date", "posting_dt", "is_reversal", MONTH)
     lines = project(due.hint("rebalance", MONTH), *kept, f"inline(array({sides}))").where("net != 0")

@@ -93,7 +93,8 @@ def publish(table: StoredTable, rows: DataFrame, label: Label | None = None) ->
 
 def store_ledger(book: LoanBook, mart: Mart, run: Label | None = None) -> None:
     """Replace the stored ledger, and note with it how far the sources have been read."""
-    mart.ledger.replace(label={**(run or new_run(book)), **Progress.of_book(book).label}, rows=book.ledger)
+    progress = Progress.of_book(book)
+    mart.ledger.replace(book.ledger, {**(run or new_run(book)), **progress.label})
 
 
 def store_roll(book: LoanBook, mart: Mart, run: Label | None = None) -> None:

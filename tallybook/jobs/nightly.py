@@ -93,7 +93,7 @@ def _steps(book: LoanBook, mart: Mart) -> Iterator[tuple[StoredTable, Callable[[
 
 
 def describe(mart: Mart) -> DataFrame:
-    """One row per stored table with its rows, loans and first and last date. The roll's were taken as it was written."""
+    """One row per stored table with its rows, loans and first and last date. The roll is not read for it."""
     mart = mart.pinned()
 
     def described(table: StoredTable) -> DataFrame:

@@ -16,6 +16,8 @@ from tallybook.functions.text import identifier
 from tallybook.sources.stored import StoredTable
 from tallybook.sources.versions import Versions
 
+_NO_DRAFT = {"draft_id": None, "drafted": {}}
+
 
 @dataclass(frozen=True)
 class TableSet:
@@ -43,7 +45,7 @@ class TableSet:
     def commit(self) -> None:
         """Publish all that this draft has written."""
         state = self.state()
-        self._release(state, state["drafted"], drafted={})
+        self._release({**state, **_NO_DRAFT}, state["drafted"])
 
     def name_in(self, schema: str, tables: Collection[str]) -> None:
         """Give ``tables`` views in a ``schema`` of the catalog, from their first write on, and keep these current."""
@@ -55,29 +57,29 @@ class TableSet:
         self._define_views({schema: tables}, {name: self._query(state, name) for name in written})
 
     def state(self) -> Mapping:
-        """What the version file says. A draft that another has ended can neither read nor write any more."""
-        state = self.pinned_state or {"published": {}, "drafted": {}, "names": {}, **self._versions.current()}
+        """What the version file says. A draft that has ended can neither read nor write any more."""
+        state = self.pinned_state or {"published": {}, "names": {}, **_NO_DRAFT, **self._versions.current()}
         if self.draft_id and self.draft_id != state["draft_id"]:
             raise RuntimeError(f"Another run has begun to write {self.path}")
         return state
 
     def record(self, name: str, version: Mapping) -> None:
-        """Make ``version`` that of a table, in this draft or else for everyone."""
+        """Make ``version`` that of a table, in this draft or else for everyone, which ends a draft that has it too."""
         state = self.state()
         if self.draft_id:
             self._versions.publish(state, drafted={**state["drafted"], name: version})
         else:
-            self._release(state, {name: version}, drafted={} if name in state["drafted"] else state["drafted"])
+            self._release({**state, **_NO_DRAFT} if name in state["drafted"] else state, {name: version})
 
     @cached_property
     def _versions(self) -> Versions:
         return Versions(self.spark, f"{self.path}/runs")
 
-    def _release(self, state: Mapping, versions: Mapping, drafted: Mapping) -> None:
+    def _release(self, state: Mapping, versions: Mapping) -> None:
         """Views can only be replaced one by one, so each is first made to ask the version file which rows to show."""
         release = uuid4().hex
         released = {name: {**version, "release": release} for name, version in versions.items()}
-        after = {**state, "published": state["published"] | released, "drafted": drafted}
+        after = {**state, "published": state["published"] | released}
         named = versions.keys() & {name for names in state["names"].values() for name in names}
         queries, is_out = {name: self._query(after, name) for name in named}, self._versions.mention(release)
         switches = {

@@ -76,3 +76,9 @@ def test_a_draft_is_private_can_be_resumed_and_is_ended_by_the_next(spark, tmp_p
     write(tables.draft(), 2, NAMES[:1])
     tables.draft().commit()
     assert seen(tables) == {1}
+
+    overtaken = tables.draft()
+    write(overtaken, 3)
+    write(tables, 4, NAMES[:1])
+    with pytest.raises(RuntimeError, match="Another run"):
+        overtaken.commit()
