@@ -17,7 +17,7 @@ from tallybook.jobs.mart import Mart
 from tallybook.jobs.totals import recorded, recounted
 from tallybook.mart.ledger import LEDGER_KEY
 from tallybook.models import behaviour, credit, forecast
-from tallybook.plans import balances, delinquency, dimension, history, ledger, rates
+from tallybook.plans import balances, carry, delinquency, dimension, history, ledger, rates
 from tallybook.plans.book import DEFAULT_PARTNER_BANK, LoanBook
 from tallybook.reports import aging, cash, close, customers, economics, fees, losses, portfolio, prepayment
 from tallybook.session import build_session
@@ -35,7 +35,7 @@ def _queries_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-STAGES = _queries_in(balances, delinquency, dimension, history, ledger, rates)
+STAGES = _queries_in(balances, carry, delinquency, dimension, history, ledger, rates)
 REPORTS = _queries_in(aging, cash, close, customers, economics, fees, losses, portfolio, prepayment)
 AUDITS = _queries_in(activity, allocation, arrivals, postings, roll, sampling)
 MODELS = _queries_in(behaviour, credit, forecast)

@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on whichever file system a path names."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -19,10 +20,13 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
-    def last_name(self, suffix: str) -> str | None:
-        """The greatest of the `names` that end in ``suffix``, without fetching the others from the JVM."""
-        folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._path.toString())
-        found = self._system.globStatus(self._hadoop_path(f"{folder}/*{suffix}"))
+    def names_like(self, pattern: str) -> list[str]:
+        """The `names` that match a glob ``pattern``, without fetching the others from the JVM."""
+        return [status.getPath().getName() for status in self._matches(pattern)]
+
+    def last_name_like(self, pattern: str) -> str | None:
+        """The greatest of these, if there is one."""
+        found = self._matches(pattern)
         return found[len(found) - 1].getPath().getName() if found else None
 
     def is_file(self) -> bool:
@@ -62,3 +66,7 @@ class Folder:
             raise FileExistsError(self._path.toString())
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+    def _matches(self, pattern: str) -> Sequence:
+        folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._path.toString())
+        return self._system.globStatus(self._hadoop_path(f"{folder}/{pattern}")) or []

@@ -125,7 +125,7 @@ class Sources:
         return self.spark.read.schema(SOURCE_SCHEMAS[table]).parquet(self.path(table))
 
     def _partitions(self, table: str) -> list[str]:
-        return Folder(self.spark, self.path(table)).names()
+        return Folder(self.spark, self.path(table)).names_like("*=*")
 
     def _stored_types(self, table: str) -> dict[str, str] | None:
         path = self.path(table)

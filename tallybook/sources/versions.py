@@ -21,7 +21,7 @@ class Versions:
 
     def current(self) -> dict:
         """What the last completed write recorded, with its ``number``, which is 0 if there has been none."""
-        name = self._files.last_name(".json")
+        name = self._files.last_name_like("*.json")
         return json.loads(self._text_of(name)) if name else {"number": 0}
 
     def new_layer(self) -> str:
@@ -43,7 +43,7 @@ class Versions:
         unfinished = f"layer-{self.current()['number'] + 1:010d}"
         names = Folder(self._spark, self._path).names()
         layers = [name for name in names if name.startswith("layer-") and name < unfinished]
-        old_files = [f"versions/{name}" for name in self._files.names() if name.endswith(".json")][:-1]
+        old_files = [f"versions/{name}" for name in self._files.names_like("*.json")[:-1]]
         return [f"{self._path}/{name}" for name in (*layers, *old_files) if name not in in_use]
 
     @cached_property
