@@ -111,7 +111,8 @@ def search(table: DataFrame, is_query: str, k: int = 20, query_block: int = 1024
     # A block that many queries visit is copied to several tiles, and one that none visits is not shuffled at all.
     visits = stage(_visits(queries, blocked, query_block, block), "visits")
     shares = stage(summarize(visits, ["block"], parts=f"ceil(count(*) / {query_block})"), "visited-blocks")
-    asking = derive(visits.join(shares, "block"), part="pmod(hash(vec_id), parts)").join(queries.drop("block"), "vec_id")
+    dealt = derive(visits.join(shares, "block"), part="pmod(hash(vec_id), parts)")
+    asking = dealt.join(queries.drop("block"), "vec_id")
     offered = derive(blocked.join(shares, "block"), part="explode(sequence(0L, parts - 1))")
     hits = stack(at_home, _in_tiles(asking, offered, ["block", "part"], partial(_search_tile, k), _HITS))
 
@@ -151,7 +152,8 @@ def eliminate(
 
 def _ceilings(queries: PivotRows, query: int, gaps: np.ndarray, squared_norms: np.ndarray) -> np.ndarray:
     """The most that vectors can score if one of their distances to the pivots differs from the query's by ``gaps``."""
-    least_distances = np.maximum(gaps.astype(float) * (1 - TOLERANCE) - TOLERANCE * queries.distances[:, query].max(), 0)
+    slack = TOLERANCE * queries.distances[:, query].max()
+    least_distances = np.maximum(gaps.astype(float) * (1 - TOLERANCE) - slack, 0)
     ceilings = ((queries.squared_norms[query] + squared_norms) * (1 + TOLERANCE) - least_distances**2) / 2
     return np.maximum(ceilings, -SCORE_LIMIT, out=ceilings)
 
