@@ -18,6 +18,12 @@ def sieved(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(*_sieve(keys), "left_semi")
 
 
+def split_by_sieve(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `sieved` rows, and the others, which surely agree with none of ``keys``. Each is a scan of its own."""
+    sieve = _sieve(keys)
+    return rows.join(*sieve, "left_semi"), rows.join(*sieve, "left_anti")
+
+
 def sieved_by_any(rows: DataFrame, *key_sets: DataFrame) -> DataFrame:
     """The ``rows`` that pass the sieve of at least one of ``key_sets``, from a single scan."""
     marked = derive(rows, _passes="false")

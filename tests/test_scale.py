@@ -13,7 +13,7 @@ from tallybook.jobs import incremental, ingest
 from tallybook.jobs.arrivals import Progress, arrived
 from tallybook.jobs.mart import Mart, store_ledger, store_roll
 from tallybook.mart import change_log
-from tallybook.operators.sieve import sieved, sieved_by_any
+from tallybook.operators.sieve import sieved, sieved_by_any, split_by_sieve
 from tallybook.streaming.change_log import sessions_near
 from tallybook.streaming.payments import funding_matches
 from tests.books import Book
@@ -189,6 +189,15 @@ def test_spark_splits_the_joins_in_which_a_raw_key_is_hot(spark, tmp_path, name)
         assert "skew=true" in explained(rows)
 
 
+def test_a_split_puts_every_row_on_one_side_and_every_key_on_the_first(spark):
+    rows = spark.range(3000).selectExpr("nullif(id % 1000, 0) AS key")
+    keys = rows.where("key IS NULL OR key < 10")
+    caught, others = split_by_sieve(rows, keys)
+    assert (caught.count(), others.count()) == (30, 2970)
+    assert others.intersect(keys).isEmpty()
+    assert [side.count() for side in split_by_sieve(rows, keys.where("key > 10"))] == [0, 3000]
+
+
 def test_a_sieve_passes_every_key_and_few_others(spark):
     rows = spark.range(200_000).selectExpr("nullif(id, 0) AS key")
     keys = rows.where("key IS NULL OR key % 4 = 0")
