@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from tallybook.functions.frames import derive, project, summarize
 from tallybook.llm import golay
 from tallybook.llm.links import unite
+from tallybook.llm.pigeonholes import tiles
 from tallybook.llm.texts import WHOLE_TEXT, blocks, id_and_text, stretches
 from tallybook.operators.graphs import connected_components
+from tallybook.operators.sieve import split_by_sieve
 from tallybook.operators.skew import with_group_totals
 from tallybook.sources.scratch import stage
 
@@ -67,35 +69,32 @@ def drop_near_duplicates(
     """Exactly one row, with all its columns, of each group that `near_duplicate_groups` finds.
 
     The least ``doc_id`` stays, null ones last. Among rows with that id, a hash of the text and then the other
-    columns decide. The rows are shuffled once, by id, to meet the list of those that stay.
+    columns decide. Only the rows that a sieve of the ids with a row to lose catches are shuffled.
     """
     order = "struct(doc_id IS NULL, bigint(doc_id), {text_hash})"
-    first = f"min({order.format(text_hash='text_hash')})"
-    classes = summarize(_fingerprints(documents, shingle_words), ["fingerprint"], first=first)
-    keepers = summarize(_grouped(classes, max_distance, tile_size), ["root"], identity="string(min(first))")
-    rows = project(documents, row="struct(*)", identity=f"string({order.format(text_hash=f'xxhash64({WHOLE_TEXT})')})")
+    stored, computed = (order.format(text_hash=it) for it in ("text_hash", f"xxhash64({WHOLE_TEXT})"))
+    prints = _fingerprints(documents, shingle_words)
+    groups = _grouped(summarize(prints, ["fingerprint"], first=f"min({stored})"), max_distance, tile_size)
+    keepers = stage(summarize(groups, ["root"], identity="string(min(first))", kept="1"), "keepers")
+    present = summarize(prints, ["doc_id", f"string({stored}) AS identity"], rows="count(*)")
+    losing = present.join(keepers, "identity", "left").where("rows > coalesce(kept, 0)").select("doc_id")
+
+    rows = project(documents, row="struct(*)", identity=f"string({computed})", doc_id="bigint(doc_id)")
+    doubtful, safe = split_by_sieve(rows, stage(losing, "losing-ids"))
     copies = Window.partitionBy("identity").orderBy(F.to_json(F.col("row").dropFields("text")))
-    single = rows.withColumn("copy", F.row_number().over(copies)).where("copy = 1")
-    return single.join(keepers, "identity", "left_semi").select("row.*")
+    single = doubtful.withColumn("copy", F.row_number().over(copies)).where("copy = 1")
+    return safe.select("row").union(single.join(keepers, "identity", "left_semi").select("row")).select("row.*")
 
 
 def spanning_links(fingerprints: DataFrame, max_distance: int = 4, tile_size: int = TILE_SIZE) -> DataFrame:
     """Edges ``a`` to ``b`` that connect distinct values of ``fingerprint`` exactly as all close pairs would.
 
-    A bucket of more than ``tile_size`` is cut into slices by a hash, and every two slices make a tile.
+    A bucket of more than ``tile_size`` is divided by further exact keys or cut into slices: see `tiles`.
     """
     if not 0 <= max_distance <= golay.MAX_DISTANCE:
         raise ValueError(f"Fuzzy keys find distances of up to {golay.MAX_DISTANCE} bits")
     keyed = fingerprints.select("fingerprint").mapInArrow(partial(_keys, max_distance), "fingerprint bigint, key int")
-    sizes = summarize(keyed, ["key"], slices=f"ceil(count(*) / {tile_size})")
-    sliced = derive(
-        keyed.join(stage(sizes.where("slices > 1"), "crowded-buckets"), "key", "left"),
-        slices="coalesce(slices, 1)",
-        own="coalesce(pmod(xxhash64(fingerprint), slices), 0)",
-    )
-    tile = "least(own, other) * slices + greatest(own, other)"
-    tiled = project(sliced, "key", "fingerprint", tile=f"explode(transform(sequence(0, slices - 1), other -> {tile}))")
-    together = tiled.repartition("key", "tile").sortWithinPartitions("key", "tile")
+    together = tiles(keyed, max_distance, tile_size).repartition("key", "tile").sortWithinPartitions("key", "tile")
     return together.mapInArrow(partial(_verify, max_distance), "a bigint, b bigint")
 
 

@@ -12,7 +12,7 @@ from tallybook.llm import golay
 from tallybook.llm.links import unite
 from tallybook.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups, spanning_links
 from tests.llm.corpus import ODD_TEXTS, documents, least_reachable, odd_rows, prose, tally
-from tests.plans import LARGE_TABLES, explained, session_settings
+from tests.plans import LARGE_TABLES, explained, largest_shuffle, session_settings
 
 
 def plain_fingerprint(text: str | None, size: int = 4) -> int:
@@ -101,7 +101,15 @@ def test_exactly_one_whole_row_of_each_group_stays(spark, rows):
     assert tally(kept.select("doc_id", "text")) == tally(rows[row] for _, _, row in firsts)
 
 
+def test_only_the_texts_that_may_go_are_shuffled(spark):
+    kept = drop_near_duplicates(documents(spark, ((doc_id, prose(doc_id % 300, 40)) for doc_id in range(305))))
+    with session_settings(spark, LARGE_TABLES):
+        assert largest_shuffle(kept, into="Window") == 5
+    assert tally(kept.select("doc_id")) == tally(zip(range(300)))
+
+
 def test_an_empty_table_has_no_groups(spark):
+    assert drop_near_duplicates(documents(spark, [])).collect() == []
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
 
