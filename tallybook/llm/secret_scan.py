@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.frames import SO_FAR, derive, over, project, summarize
 from tallybook.llm.texts import WHOLE_TEXT
+from tallybook.operators.sieve import split_by_sieve
 from tallybook.operators.skew import splittable
 from tallybook.sources.files import Folder
 from tallybook.sources.scratch import stage
@@ -120,12 +121,17 @@ class BlobLedger:
         return derive(found, blob="lower(hex(blob))", findings="coalesce(findings, array())")
 
     def redact(self, versions: DataFrame, marker: str = REDACTED) -> DataFrame:
-        """``versions`` with ``marker`` in place of every run of findings in ``text``. Nothing else changes."""
+        """``versions`` with ``marker`` in place of every run of findings in ``text``. Nothing else changes.
+
+        Only the rows that a sieve of the blobs with findings catches are shuffled to meet them.
+        """
         self.update(versions)
-        found = project(versions, row="struct(*)", blob=_BLOB).join(self._findings(), "blob", "left")
+        findings = self._findings()
+        suspect, clean = split_by_sieve(project(versions, row="struct(*)", blob=_BLOB), findings.select("blob"))
+        found = suspect.join(findings, "blob", "left")
         cleaned = F.array_join(_between(F.make_valid_utf8("row.text"), F.col("findings")), marker)
         text = F.when(F.isnull("findings"), F.col("row.text")).otherwise(cleaned)
-        return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+        return clean.select("row").union(found.select(F.col("row").withField("text", text))).select("row.*")
 
     def _rule_versions(self) -> Column:
         return F.lit([rule.version for rule in self.rules])
