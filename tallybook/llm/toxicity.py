@@ -2,8 +2,9 @@
 
 A word scores its log-odds of standing in a toxic rather than a clean document, under an informative
 Dirichlet prior (Monroe, Colaresi and Quinn, 2008). The odds are those of its most telling *stem*, its first
-letters or all of it, which covers forms never seen. Ordinary words score slightly below zero, so a passage
-grows only while toxic words keep coming. One linear scan finds all maximal segments (Ruzzo and Tompa, 1999).
+letters or all of it, which covers forms never seen. A word without such a stem scores its own log-odds, shrunk
+towards a background slightly below zero. So a passage grows only while toxic words keep coming, and milder texts
+are still ranked. One linear scan finds all maximal segments (Ruzzo and Tompa, 1999).
 
 In clean text of ``n`` words, about ``K n exp(-lambda S)`` segments reach the score ``S`` (Karlin and Altschul,
 1990). The *surprise* of a segment is minus the logarithm of that, so long clean documents are not condemned
@@ -12,9 +13,10 @@ for their length, nor is one bad passage diluted by it.
 
 import math
 import re
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from itertools import chain
 from operator import itemgetter
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.frames import derive, project, stack, summarize
 from tallybook.llm.samples import bounded_sample
-from tallybook.llm.texts import blocks, id_and_text, per_text, stretches
+from tallybook.llm.texts import BLOCK_BYTES, blocks, id_and_text, per_text, stretches
 from tallybook.sources.scratch import stage
 
 # The Dirichlet prior follows both classes together and weighs this share of the smaller. Each stem gets a floor on top.
@@ -36,6 +38,12 @@ PRIOR_SHARE, PRIOR_FLOOR = 0.01, 0.1
 
 SHORTEST_STEM, LONGEST_STEM = 4, 10
 
+# A longer run of letters counts as several words, so that a text without blanks can be read in parts too.
+LONGEST_WORD = 64
+
+# All words are hashed into a table of so many cells, however large the vocabulary is.
+CELLS = 1 << 18
+
 # A stem gets a score of its own if its log-odds and the log-likelihood ratio of its counts reach these.
 MIN_LOG_ODDS, MIN_EVIDENCE = 3.0, 7.0
 
@@ -45,7 +53,7 @@ SIGNIFICANCE = 0.001
 # One example in so many is kept out of the word scores that the calibration is measured with.
 CALIBRATION_PART = 4
 
-_WORD = re.compile(r"[^\W\d_]+")
+_WORD = re.compile(rf"[^\W\d_]{{1,{LONGEST_WORD}}}")
 _PASSAGES = "array<struct<start bigint, end bigint, log_odds double, surprise double>>"
 
 
@@ -57,8 +65,8 @@ class Segment(NamedTuple):
     score: float
 
 
-def maximal_segments(items: Iterable[Segment]) -> list[Segment]:
-    """All maximal-scoring runs of consecutive ``items``, in order and in linear time."""
+def maximal_segments(items: Iterable[tuple[int, int, float]]) -> list[Segment]:
+    """All maximal-scoring runs of consecutive ``items``, each a start, an end and a score, in linear time."""
     # A candidate is its start and end, the running totals before and after it, and the last one that starts lower.
     candidates, total = [], 0.0
     for start, end, score in items:
@@ -79,26 +87,40 @@ def maximal_segments(items: Iterable[Segment]) -> list[Segment]:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The log-odds of the stems that mark toxic text, and the ``background`` score of the words that have none."""
+    """The log-odds of the stems that mark toxic text, and the scores of all other words.
+
+    Such a word scores the ``background`` plus the entry in ``leanings`` at its hash. As in training, repeats count
+    for no more: a cell's leaning is added only where a text first meets it.
+    """
 
     scores: dict[str, float]
     background: float
+    leanings: np.ndarray = field(default_factory=lambda: np.zeros(1), compare=False)
 
     def search(self, text: str) -> tuple[int, list[Segment]]:
-        """The number of words in ``text``, and its maximal segments in code points."""
-        items, n_words, scored, offset = [], 0, 0, 0
-        for stretch in map(_folded, stretches(text)):
-            words = _WORD.findall(stretch)
-            if marked := self._marked(set(words)):
-                for number, word in enumerate(_WORD.finditer(stretch), n_words):
-                    if word[0] in marked:
-                        start, end = offset + word.start(), offset + word.end()
-                        items.append(Segment(start, start, (number - scored) * self.background))
-                        items.append(Segment(start, end, marked[word[0]]))
-                        scored = number + 1
-            n_words, offset = n_words + len(words), offset + len(stretch)
+        """The number of words in ``text``, and its maximal segments in word numbers. See `located` for code points."""
+        items, n_words, gap = [], 0, 0.0
+        for scores in self._word_scores(text):
+            # The words between two positive ones make a single item.
+            positive = np.flatnonzero(scores > 0)
+            gaps = np.add.reduceat(np.minimum(np.append(gap, scores), 0), np.append(0, positive + 1)).tolist()
+            for number, before, score in zip((positive + n_words).tolist(), gaps, scores[positive].tolist()):
+                items += (number, number, before), (number, number + 1, score)
+            n_words, gap = n_words + len(scores), gaps[-1]
         return n_words, maximal_segments(items)
 
+    def _word_scores(self, text: str) -> Iterator[np.ndarray]:
+        met = np.zeros(len(self.leanings), bool)
+        for _, _, words in _parts(text):
+            hashes = np.fromiter(map(zlib.crc32, map(str.encode, words)), np.int64, len(words))
+            cells, first = np.unique(hashes % len(met), return_index=True)
+            scores = np.full(len(words), self.background, float)
+            scores[first] += self.leanings[cells] * ~met[cells]
+            met[cells] = True
+            if marked := self._marked(set(words)):
+                scores = np.fromiter(map(marked.get, words, scores.tolist()), float, len(words))
+            yield scores
+
     @cached_property
     def _openings(self) -> set[str]:
         return {stem[:SHORTEST_STEM].rstrip() for stem in self.scores}
@@ -110,6 +132,16 @@ class Lexicon:
         return {word: max(map(scores.get, stems)) for word, stems in known.items() if stems}
 
 
+def located(text: str, segments: list[Segment]) -> list[Segment]:
+    """``segments`` of ``text`` with code points in place of word numbers."""
+    if not segments:
+        return []
+    wanted = {number for start, end, _ in segments for number in (start, end - 1)}
+    words = enumerate((offset, word) for offset, part, _ in _parts(text) for word in _WORD.finditer(part))
+    spans = {number: (at + word.start(), at + word.end()) for number, (at, word) in words if number in wanted}
+    return [Segment(spans[start][0], spans[end - 1][1], score) for start, end, score in segments]
+
+
 @dataclass(frozen=True)
 class Calibration:
     """The extreme-value law of segments in clean text, and the ``cut`` in evidence at which a document is toxic."""
@@ -118,14 +150,26 @@ class Calibration:
     decay: float
     cut: float = -math.log(SIGNIFICANCE)
 
+    @property
+    def least_reported(self) -> float:
+        """The surprise from which a segment is a passage: it is significant, or toxic by itself."""
+        return min(self.cut, -math.log(SIGNIFICANCE))
+
     def surprise(self, n_words: int, score: float) -> float:
-        """Minus the logarithm of how many segments of this ``score`` are expected in so many clean words."""
-        return self.decay * score - self.log_k - math.log(max(n_words, 1))
+        """Minus the logarithm of how many segments of this positive ``score`` are expected in so many clean words.
+
+        The law holds for the tail alone. Segments weaker than any telling stem are ranked by their score, below all
+        that are reported.
+        """
+        tail = self.decay * max(score, MIN_LOG_ODDS) - self.log_k - math.log(max(n_words, 1))
+        return tail if score >= MIN_LOG_ODDS else min(tail, self.least_reported) + math.log(score / MIN_LOG_ODDS)
 
     def evidence(self, n_words: int, scores: Iterable[float]) -> float:
         """The surprise of a document's best segment, plus that of every other one that is significant."""
-        *others, best = sorted(self.surprise(n_words, score) for score in scores) or [-math.inf]
-        return best + sum(surprise for surprise in others if surprise >= -math.log(SIGNIFICANCE))
+        if not (ordered := sorted(scores)):
+            return -math.inf
+        others = (self.surprise(n_words, score) for score in ordered[:-1] if score >= MIN_LOG_ODDS)
+        return self.surprise(n_words, ordered[-1]) + sum(it for it in others if it >= -math.log(SIGNIFICANCE))
 
 
 @dataclass(frozen=True)
@@ -138,12 +182,12 @@ class ToxicityModel:
     def judge(self, text: str) -> dict:
         """The ``score`` of one text and its significant ``passages``."""
         n_words, segments = self.lexicon.search(text)
-        evidence = self.calibration.evidence(n_words, (segment.score for segment in segments))
-        passages = [(*segment, self.calibration.surprise(n_words, segment.score)) for segment in segments]
-        least = min(self.calibration.cut, -math.log(SIGNIFICANCE))
+        law = self.calibration
+        evidence = law.evidence(n_words, (segment.score for segment in segments))
+        passages = [it for it in _in_tail(segments) if law.surprise(n_words, it.score) >= law.least_reported]
         return {
-            "score": (1 + math.tanh((evidence - self.calibration.cut) / 2)) / 2,
-            "passages": [passage for passage in passages if passage[-1] >= least],
+            "score": (1 + math.tanh((evidence - law.cut) / 2)) / 2,
+            "passages": [(*it, law.surprise(n_words, it.score)) for it in located(text, passages)],
         }
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -151,7 +195,7 @@ class ToxicityModel:
 
         A passage has ``start`` and ``end`` (code points, end exclusive), ``log_odds`` and ``surprise``. A text
         without a positive segment, such as a null or empty one, scores 0. Every row gives one row, also if it
-        repeats or has a null ``doc_id``. Other columns are ignored.
+        repeats or has a null ``doc_id``. Other columns are ignored. Long texts are read in parts, blanks or not.
         """
         judged = documents.select(F.col("doc_id").cast("bigint"), self._verdict().alias("verdict"))
         return judged.select("doc_id", "verdict.*")
@@ -172,9 +216,11 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 40
     id with both labels is toxic. Without examples of both classes, the model finds nothing toxic.
     """
     examples = stage(_examples(documents, labels, max_examples), "toxicity-examples")
-    counts = stage(_stem_counts(examples), "toxicity-stems")
-    trial = _lexicon(counts.where("NOT calibrates"))
-    return ToxicityModel(_lexicon(counts), _calibration(examples.where("calibrates"), trial))
+    words = stage(_word_counts(examples), "toxicity-words")
+    stems = _pooled(words.withColumn("stem", F.explode(per_text(_stems, "array<string>"))), "stem")
+    cells = _pooled(derive(words, cell=f"int(crc32(text) % {CELLS})"), "cell")
+    trial = _lexicon(stems.where("NOT calibrates"), cells.where("NOT calibrates"))
+    return ToxicityModel(_lexicon(stems, cells), _calibration(examples.where("calibrates"), trial))
 
 
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -187,9 +233,26 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     return derive(related, calibrates=f"pmod(xxhash64(family), {CALIBRATION_PART}) = 0")
 
 
+def _parts(text: str) -> Iterator[tuple[int, str, list[str]]]:
+    """``text`` in lower case and in bounded parts that split no word, each with its offset and its words."""
+    start = 0
+    while start < len(text):
+        part = _folded(text[start : start + BLOCK_BYTES])
+        words = _WORD.findall(part)
+        if start + len(part) < len(text) and _WORD.match(part[-1]):
+            part = part[: -len(words.pop())]
+        yield start, part, words
+        start += len(part)
+
+
 def _folded(text: str) -> str:
-    # The dotted capital I is the only character whose lower case is longer, which would shift the offsets.
-    return text.replace("\u0130", "i").lower()
+    # The dotted capital I is the only character whose lower case is longer, which would shift the offsets,
+    # and sigma the only one whose lower case depends on its neighbours.
+    return text.replace("\u0130", "i").lower().replace("\u03c2", "\u03c3")
+
+
+def _in_tail(segments: list[Segment]) -> list[Segment]:
+    return [segment for segment in segments if segment.score >= MIN_LOG_ODDS]
 
 
 def _stems(word: str) -> list[str]:
@@ -208,8 +271,8 @@ def _family(text: str) -> int:
     return (min(hashes(), default=None) or xxhash.xxh64_intdigest(text.encode())) >> 1
 
 
-def _stem_counts(examples: DataFrame) -> DataFrame:
-    """A stem counts once for each different word of a family that has it, so repeats count for no more.
+def _word_counts(examples: DataFrame) -> DataFrame:
+    """A word counts once for each family that has it, so repeats count for no more.
 
     Texts that are a family only through some shared boilerplate thus still teach all their own words.
     """
@@ -232,12 +295,14 @@ def _stem_counts(examples: DataFrame) -> DataFrame:
     related = examples.join(stage(families, "toxicity-families"), "family", "left").fillna({"kin": 0})
     schema = "text string, toxic boolean, calibrates boolean, kin bigint, n bigint"
     per_kin = summarize(related.mapInArrow(tally_words, schema), ["text", *group], n="if(kin = 0, sum(n), 1)")
-    words = summarize(per_kin, ["text", "toxic", "calibrates"], n="sum(n)")
-    stems = words.withColumn("stem", F.explode(per_text(_stems, "array<string>")))
-    return summarize(stems, ["stem", "toxic", "calibrates"], n="sum(n)")
+    return summarize(per_kin, ["text", "toxic", "calibrates"], n="sum(n)")
+
 
+def _pooled(words: DataFrame, unit: str) -> DataFrame:
+    return stage(summarize(words, [unit, "toxic", "calibrates"], n="sum(n)"), f"toxicity-{unit}s")
 
-def _lexicon(counts: DataFrame) -> Lexicon:
+
+def _lexicon(counts: DataFrame, cells: DataFrame) -> Lexicon:
     sums = {"bad": "double(sum(if(toxic, n, 0)))", "good": "double(sum(if(toxic, 0, n)))"}
     all_bad, all_good = summarize(counts, [], **sums).first()
     if not all_bad or not all_good:
@@ -260,7 +325,24 @@ def _lexicon(counts: DataFrame) -> Lexicon:
     kept = stems.where(f"score >= {MIN_LOG_ODDS} AND evidence >= {MIN_EVIDENCE}").collect()
     other_bad = 1 - sum(row.bad for row in kept) / (all_bad + 1)
     other_good = 1 - sum(row.good for row in kept) / (all_good + 1)
-    return Lexicon({row.stem: row.score for row in kept}, math.log(other_bad / other_good))
+    background = math.log(other_bad / other_good)
+    leanings = _leanings(summarize(cells, ["cell"], **sums).toArrow(), background)
+    return Lexicon({row.stem: row.score for row in kept}, background, leanings)
+
+
+def _leanings(cells: pa.Table, background: float) -> np.ndarray:
+    """Each cell's log-odds under a prior of one count in the smaller class, shrunk so that clean text drifts down.
+
+    Their root mean square in clean text is held to half the background. Then no language or topic with over a quarter
+    of the clean words has a positive mean score, even if all toxic examples come from it.
+    """
+    cell, bad, good = (column.to_numpy() for column in cells.columns)
+    prior = 1 / min(bad.sum(), good.sum())
+    log_odds = np.log((bad / bad.sum() + prior) / (good / good.sum() + prior))
+    spread, allowed = math.sqrt(np.average(log_odds**2, weights=good)), abs(background) / 2
+    leanings = np.zeros(CELLS)
+    leanings[cell] = log_odds * allowed / spread if spread > allowed else log_odds
+    return leanings
 
 
 def _calibration(examples: DataFrame, lexicon: Lexicon) -> Calibration:
@@ -268,7 +350,7 @@ def _calibration(examples: DataFrame, lexicon: Lexicon) -> Calibration:
 
     def summary(text: str) -> dict:
         n_words, segments = lexicon.search(text)
-        return {"n_words": n_words, "scores": [segment.score for segment in segments]}
+        return {"n_words": n_words, "scores": [round(segment.score, 3) for segment in _in_tail(segments)]}
 
     # Members of a family that have the same segments are one observation.
     searched = examples.withColumn("it", per_text(summary, "struct<n_words bigint, scores array<double>>"))
@@ -282,9 +364,10 @@ def _calibration(examples: DataFrame, lexicon: Lexicon) -> Calibration:
         [],
         words="1 + coalesce(sum(n_words), 0)",
         peaks="1 + coalesce(sum(size(scores)), 0)",
-        excess=f"1 + coalesce(sum(reduce(scores, 0D, (total, score) -> total + score - {least}D)), 0)",
+        excess=f"1 + coalesce(sum(reduce(scores, 0D, (total, it) -> total + greatest(it - {least}D, 0))), 0)",
     ).first()
-    decay = peaks / excess
+    # Peaks of single words pile up at the threshold, which would feign a tail steeper than that of true log-odds.
+    decay = min(peaks / excess, 1.0)
     law = Calibration(math.log(peaks / words) + decay * least, decay)
 
     @F.arrow_udf("double")

@@ -1,25 +1,22 @@
 """Toxic passage search. The "toxic" words here are made up for the tests and mean nothing."""
 
 import random
+import string
+import tracemalloc
 
 import numpy as np
 import pytest
 
-from tallybook.llm.toxicity import Calibration, Lexicon, Segment, fit_toxicity, maximal_segments
+from tallybook.llm.texts import BLOCK_BYTES
+from tallybook.llm.toxicity import Calibration, Lexicon, Segment, fit_toxicity, located, maximal_segments
 from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose, tally, with_clashes
+from tests.llm.plain_toxicity import by_definition, plain_scores
 
 INSULTS = ["grubwit", "Snarfle", "blörg", *(f"zorch{ending}" for ending in SYLLABLES["aa"])]
 TRAINING_IDS = range(600)
 
-
-def by_definition(scores: list[int], start: int = 0) -> list[Segment]:
-    """The best run, the shortest of them on a tie, and then the same to its left and right."""
-    runs = [(sum(scores[low:high]), low - high, low, high) for high in range(len(scores) + 1) for low in range(high)]
-    best, _, low, high = max(runs, default=(0, 0, 0, 0))
-    if best <= 0:
-        return []
-    middle = Segment(start + low, start + high, best)
-    return [*by_definition(scores[:low], start), middle, *by_definition(scores[high:], start + high)]
+# Texts without an insult are ranked, but stay far from the 0.5 at which they would go.
+MILD = 0.1
 
 
 def written(doc_id: int) -> str:
@@ -57,7 +54,7 @@ def test_near_insults_form_one_passage_and_distant_ones_two():
     text = "İ🙂 Grubwits, a grubwit " + "filler " * 30 + "grubwit."
     n_words, segments = Lexicon({"grubwit": 5.0}, background=-0.5).search(text)
     assert n_words == 35
-    passages = [(text[start:end], score) for start, end, score in segments]
+    passages = [(text[start:end], score) for start, end, score in located(text, segments)]
     assert passages == [("Grubwits, a grubwit", 9.5), ("grubwit", 5)]
 
 
@@ -74,7 +71,10 @@ def test_held_out_documents_are_told_apart(spark, model):
 
 
 def test_copies_do_not_make_their_other_words_toxic_and_new_forms_of_a_stem_are(model):
-    assert model.judge("harmless bystander " * 5)["score"] == 0
+    assert not {"harm", "harmless ", "byst", "bystander "} & model.lexicon.scores.keys()
+    few, many = (model.judge("harmless bystander " * times) for times in (5, 5000))
+    assert many["score"] <= few["score"] < MILD
+    assert few["passages"] == many["passages"] == []
     assert model.judge("zorching zorched zorches")["score"] > 0.5
 
 
@@ -86,10 +86,11 @@ def test_every_passage_is_found_in_a_very_long_text(model):
     assert [text[start:end] for start, end, *_ in verdict["passages"]] == [passage] * 2
 
 
-def test_odd_rows_score_zero_and_stay_with_all_their_columns(spark, model):
+def test_odd_rows_score_low_and_stay_with_all_their_columns(spark, model):
     rows = documents(spark, [*odd_rows(), (1, written(5))])
-    clean = model.score(rows).where("score = 0 AND size(passages) = 0").select("doc_id")
+    clean = model.score(rows).where(f"score < {MILD} AND size(passages) = 0").select("doc_id")
     assert tally(clean) == tally((doc_id,) for doc_id, _ in odd_rows())
+    assert model.judge("")["score"] == model.judge("12 ?!")["score"] == 0
     assert tally(model.drop_toxic(rows)) == tally(documents(spark, odd_rows()))
 
 
@@ -97,3 +98,52 @@ def test_odd_rows_score_zero_and_stay_with_all_their_columns(spark, model):
 def test_without_examples_of_both_classes_nothing_is_toxic(spark, rows):
     model = fit_toxicity(documents(spark, rows), labels(spark, [(doc_id, 1) for doc_id, _ in rows]))
     assert [row.score for row in model.score(documents(spark, rows)).collect()] == [0] * len(rows)
+
+
+def test_fit_and_scores_equal_plain_python_with_copies_and_a_shared_footer(spark):
+    def short(doc_id: int) -> str:
+        draw, words = random.Random(doc_id), prose(doc_id, 8 + doc_id % 20).split()
+        for _ in range(3 if doc_id % 5 == 0 else doc_id % 37 == 0):
+            words.insert(draw.randrange(len(words)), draw.choice(INSULTS[:4]))
+        return " ".join(words) + (f" {prose(9999, 25)}" if doc_id % 3 == 0 else "")
+
+    rows = [*((doc_id, short(doc_id % 380)) for doc_id in range(400)), (401, None), (402, ""), (403, "ß" * 150)]
+    known = {doc_id: int(doc_id % 5 == 0) for doc_id, _ in rows if doc_id % 7}
+    model = fit_toxicity(documents(spark, rows), labels(spark, list(known.items())))
+    scores = {row.doc_id: row.score for row in model.score(documents(spark, rows)).collect()}
+    assert scores == pytest.approx(plain_scores(rows, known), rel=1e-6, abs=1e-9)
+    assert {f"{insult.lower()} " for insult in INSULTS[:4]} <= model.lexicon.scores.keys()
+    assert len({score for score in scores.values() if score < 0.5}) > 30
+
+
+def test_toxic_examples_from_one_language_do_not_condemn_that_language(spark):
+    one, other = list(SYLLABLES)[:2]
+    rows = [(it, prose(it, 80, other if it % 2 else one) + " grubwit blörg" * (it % 6 == 0)) for it in range(600)]
+    model = fit_toxicity(documents(spark, rows), labels(spark, [(it, int(it % 6 == 0)) for it, _ in rows]))
+    assert model.judge(prose(1000, 80, one) + " grubwit blörg")["score"] > 0.5
+    assert all(model.judge(prose(1000, length, one))["score"] < 0.5 for length in (10, 1000, 100_000))
+
+
+def test_a_large_lexicon_keeps_every_telling_stem(spark):
+    draw = random.Random(0)
+    clean, toxic = (["".join(draw.choices(string.ascii_lowercase, k=10)) for _ in range(7000)] for _ in range(2))
+    rows = [(doc_id, " ".join(draw.sample(toxic if doc_id % 2 else clean, 7000))) for doc_id in range(28)]
+    model = fit_toxicity(documents(spark, rows), labels(spark, [(doc_id, doc_id % 2) for doc_id, _ in rows]))
+    assert len(model.lexicon.scores) > 50_000
+    assert all(f"{word} " in model.lexicon.scores for word in toxic)
+
+
+def test_twenty_million_characters_without_a_blank_are_read_in_bounded_memory(model):
+    text = ("あ" * 199 + "。") * 100_000 + "grubwit。blörg。snarfle"
+    tracemalloc.start()
+    verdict = model.judge(text)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [text[start:end] for start, end, *_ in verdict["passages"]] == ["grubwit。blörg。snarfle"]
+    assert peak < 40 << 20
+
+
+def test_a_word_on_the_border_of_two_parts_stays_whole():
+    text = "." * (BLOCK_BYTES - 3) + "grubwit."
+    n_words, segments = Lexicon({"grubwit": 5.0}, background=-0.5).search(text)
+    assert (n_words, located(text, segments)) == (1, [Segment(BLOCK_BYTES - 3, BLOCK_BYTES + 4, 5.0)])
