@@ -79,6 +79,8 @@ class Decoder:
 
     def decode(self, packed_ids: bytes) -> str:
         """One whole text."""
+        if len(packed_ids) % ID_TYPE.itemsize:
+            raise ValueError(f"Ids take {ID_TYPE.itemsize} bytes each, but a value has {len(packed_ids)} bytes")
         ids, step = np.frombuffer(packed_ids, ID_TYPE), BLOCK_BYTES // ID_TYPE.itemsize
         return "".join(self.feed(ids[at : at + step], at + step >= len(ids)) for at in range(0, len(ids), step))
 
@@ -109,7 +111,8 @@ def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """``encoded`` with ``text`` in place of ``ids``, special tokens included. Needs no shuffle.
 
-    Null or empty ids give an empty text. All rows and other columns stay, except an earlier ``text``.
+    Null or empty ids give an empty text. All rows and other columns stay, except an earlier ``text``. A value
+    that ends in the middle of an id raises `ValueError`.
     """
     merges = read_merges(tokenizer_path)
 

@@ -120,3 +120,8 @@ def test_a_vocabulary_that_cannot_be_streamed_is_refused(tmp_path):
     (tmp_path / "reversed.json").write_text(json.dumps(spec))
     with pytest.raises(ValueError, match="two earlier ones"):
         bpe.read_merges(str(tmp_path / "reversed.json"))
+
+
+def test_a_value_that_ends_in_the_middle_of_an_id_is_refused(merges):
+    with pytest.raises(ValueError, match="4 bytes each, but a value has 6"):
+        bpe.Decoder(merges).decode(bytes(6))
