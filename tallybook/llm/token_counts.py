@@ -21,7 +21,7 @@ from tallybook.functions.frames import derive, project, stack, summarize
 from tallybook.llm.texts import blocks, id_and_text
 from tallybook.llm.vocabularies import Tokenizer, load_tokenizer
 from tallybook.operators.skew import spread
-from tallybook.sources.scratch import stage
+from tallybook.sources.scratch import LARGE_ROWS, stage
 
 GUARD = 48
 WIDENING = 8
@@ -63,6 +63,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, chunk_chars: int = 3
     pending = huge = stage(
         derive(texts.where(is_huge), row="monotonically_increasing_id()", n_bytes="bigint(octet_length(text))"),
         "huge-texts",
+        LARGE_ROWS,
     )
     while True:
         totals = stage(_spliced_totals(pending, tokenizer, layout), "splices")
