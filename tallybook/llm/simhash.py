@@ -7,11 +7,9 @@ forest instead of pairs, and crowded buckets are cut into tiles, so no link is l
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +17,8 @@ from tallybook.functions.frames import derive, project, summarize
 from tallybook.llm import golay
 from tallybook.llm.links import unite
 from tallybook.llm.pigeonholes import tiles
-from tallybook.llm.texts import WHOLE_TEXT, blocks, id_and_text, stretches
+from tallybook.llm.shingles import shingle_hashes, utf8_parts
+from tallybook.llm.texts import WHOLE_TEXT, blocks, id_and_text
 from tallybook.operators.graphs import connected_components
 from tallybook.operators.sieve import split_by_sieve
 from tallybook.operators.skew import with_group_totals
@@ -33,17 +32,12 @@ def fingerprint(text: str, shingle_words: int = 4) -> int:
     """The bits that are set in more than half of the XXH64 hashes of the text's shingles, repeats included.
 
     Only A to Z are lower-cased, and words end at ASCII blanks. A text with too few words is a single
-    shingle, and one without any has the fingerprint 0.
+    shingle, and one without any has the fingerprint 0. Long texts are read in parts, blanks or not.
     """
-    votes, shingles, words = np.zeros(64, np.int64), 0, []
-    for stretch in stretches(text):
-        words = words[max(0, len(words) - shingle_words + 1) :] + stretch.encode().lower().split()
-        joined = map(b" ".join, zip(*(words[start:] for start in range(shingle_words))))
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, joined, repeat(SEED)), ">u8")
-        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32)
+    votes, shingles = np.zeros(64, np.int64), 0
+    for hashes in shingle_hashes(map(bytes.lower, utf8_parts(text)), shingle_words, SEED):
+        votes += np.unpackbits(hashes.astype(">u8").view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32)
         shingles += len(hashes)
-    if words and not shingles:
-        return xxhash.xxh64_intdigest(b" ".join(words), SEED)
     return int.from_bytes(np.packbits(2 * votes > shingles).tobytes())
 
 

@@ -24,13 +24,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.frames import derive, project, stack, summarize
 from tallybook.llm.samples import bounded_sample
-from tallybook.llm.texts import BLOCK_BYTES, blocks, id_and_text, per_text, stretches
+from tallybook.llm.shingles import shingle_hashes, utf8_parts
+from tallybook.llm.texts import BLOCK_BYTES, blocks, id_and_text, per_text
 from tallybook.sources.scratch import stage
 
 # The Dirichlet prior follows both classes together and weighs this share of the smaller. Each stem gets a floor on top.
@@ -262,13 +262,7 @@ def _stems(word: str) -> list[str]:
 
 def _family(text: str) -> int:
     """The least hash of any five words in a row, which near copies are likely to share."""
-
-    def hashes() -> Iterator[int]:
-        for stretch in stretches(text):
-            words = stretch.encode().split()
-            yield from map(xxhash.xxh64_intdigest, map(b" ".join, zip(*(words[start:] for start in range(5)))))
-
-    return (min(hashes(), default=None) or xxhash.xxh64_intdigest(text.encode())) >> 1
+    return min((int(hashes.min()) for hashes in shingle_hashes(utf8_parts(text), 5)), default=0) >> 1
 
 
 def _word_counts(examples: DataFrame) -> DataFrame:
@@ -282,7 +276,7 @@ def _word_counts(examples: DataFrame) -> DataFrame:
         for block in blocks(batches):
             tallies = defaultdict(Counter)
             for example in block.to_pylist():
-                words = set().union(*(_WORD.findall(_folded(stretch)) for stretch in stretches(example["text"])))
+                words = set(chain.from_iterable(found for _, _, found in _parts(example["text"])))
                 tallies[itemgetter(*group)(example)].update(words)
             sizes = [len(tally) for tally in tallies.values()]
             keys = {name: np.repeat(values, sizes) for name, values in zip(group, zip(*tallies))}
