@@ -7,7 +7,8 @@ See Beygelzimer, Kakade and Langford, "Cover Trees for Nearest Neighbor" (2006),
 import io
 from collections import deque
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+from functools import cached_property
 from typing import Self
 
 import numpy as np
@@ -18,6 +19,12 @@ SLACK = 1e-6
 # The most cosines that are held at once.
 STEP_PAIRS = 1 << 20
 
+# A step with at least so many nodes on either side is screened before its cosines are taken.
+SCREENED_NODES = 32
+
+# The screen reads so many coordinates that unrelated vectors lie about this many linking distances apart in them.
+SCREEN_CONTRAST = 2.55
+
 
 @dataclass(frozen=True)
 class CoverTree:
@@ -63,13 +70,31 @@ class CoverTree:
 
     def to_bytes(self) -> bytes:
         """The tree as one value, to be a row of a table."""
-        np.savez(data := io.BytesIO(), **vars(self))
+        np.savez(data := io.BytesIO(), **{field.name: getattr(self, field.name) for field in fields(self)})
         return data.getvalue()
 
     def is_leaf(self, nodes: np.ndarray | int) -> np.ndarray:
         """Whether each of ``nodes`` is a single point."""
         return self.high[nodes] - self.low[nodes] == 1
 
+    def parts(self, node: int) -> np.ndarray:
+        """What a traversal splits ``node`` into: its children, with the leaves of small ones in their place.
+
+        In many dimensions, the radius of a few points rules out less than a step for that node alone costs.
+        """
+        if self.is_leaf(node):
+            return np.array([node])
+        children = np.arange(*self.children[node : node + 2])
+        sizes = self.high[children] - self.low[children]
+        is_small = sizes <= min(self.points.shape[1] // 2, SCREENED_NODES)
+        leaves = self._leaf_of_point[self.low[node] : self.high[node]]
+        return np.concatenate([children[~is_small], leaves[np.repeat(is_small, sizes)]])
+
+    @cached_property
+    def _leaf_of_point(self) -> np.ndarray:
+        leaves = np.flatnonzero(self.high - self.low == 1)
+        return leaves[np.argsort(self.low[leaves])]
+
 
 def _net(points: np.ndarray, away: np.ndarray) -> np.ndarray:
     """Give each point a centre, at the first of the radii 1, 1/2, 1/4 and so on that one centre cannot cover."""
@@ -98,11 +123,13 @@ def linked_nodes(one: CoverTree, other: CoverTree, min_cosine: float) -> Iterato
     while waiting:
         swapped, node, partners = waiting.pop()
         tree, facing = (other, one) if swapped else (one, other)
-        nodes = np.array([node]) if tree.is_leaf(node) else np.arange(*tree.children[node : node + 2])
+        nodes = tree.parts(node)
         step = max(1, STEP_PAIRS // len(nodes))
         if len(partners) > step:
             waiting.append((swapped, node, partners[step:]))
         a, b, cosine = _unpruned(tree, nodes, facing, partners[:step], distance)
+        if not len(a):
+            continue
         a, b = (b, a) if swapped else (a, b)
 
         leaf_a, leaf_b, radii = one.is_leaf(a), other.is_leaf(b), one.radius[a] + other.radius[b]
@@ -125,12 +152,38 @@ def _unpruned(
     tree: CoverTree, nodes: np.ndarray, facing: CoverTree, partners: np.ndarray, distance: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The pairs of ``nodes`` and ``partners`` that their covering radii do not rule out, with their cosines."""
+    if min(len(nodes), len(partners)) >= SCREENED_NODES:
+        nodes, partners = _screened(tree, nodes, facing, partners, distance)
     cosines = tree.points[tree.low[nodes]] @ facing.points[facing.low[partners]].T
     within = (tree.radius[nodes] + distance + SLACK)[:, None] + facing.radius[partners]
     rows, columns = np.nonzero(cosines >= 1 - within * within / 2)
     return nodes[rows], partners[columns], cosines[rows, columns]
 
 
+def _screened(
+    tree: CoverTree, nodes: np.ndarray, facing: CoverTree, partners: np.ndarray, distance: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """``nodes`` and ``partners`` without those that their leading coordinates alone put out of the other side's reach.
+
+    Further coordinates can only add to a distance. With radii and lengths as three more columns, one product in
+    single precision gives half of every pair's squared reach less its squared distance. Its rounding is allowed for.
+    """
+    width = 1 + int(tree.points.shape[1] * (SCREEN_CONTRAST * distance) ** 2 / 2)
+
+    def lifted(centres: np.ndarray, reach: np.ndarray, own_column: int) -> np.ndarray:
+        rows = np.ones((len(centres), 3 + centres.shape[1]), np.float32)
+        rows[:, own_column] = (reach * reach - np.einsum("ij,ij->i", centres, centres)) / 2
+        rows[:, 2], rows[:, 3:] = reach, centres
+        return rows
+
+    left = lifted(tree.points[tree.low[nodes], :width], tree.radius[nodes] + distance + SLACK, 0)
+    right = lifted(facing.points[facing.low[partners], :width], facing.radius[partners], 1)
+    rounding = (left.shape[1] + 4) * np.finfo(np.float32).eps * (2 + (left[:, 2].max() + right[:, 2].max()) ** 2)
+    room = left @ right.T
+    is_near = room.max(axis=1) >= -rounding
+    return nodes[is_near], partners[(room[is_near] >= -rounding).any(axis=0)]
+
+
 def _by_node(swapped: bool, nodes: np.ndarray, partners: np.ndarray) -> list[tuple[bool, int, np.ndarray]]:
     """Each node once, with all its partners, so that one matrix product compares its children with them."""
     if not len(nodes):

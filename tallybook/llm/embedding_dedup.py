@@ -6,11 +6,13 @@ of their own, tier upon tier until one is left. Traversal runs downwards: the pa
 cannot rule out are the pairs of trees that the next one joins and traverses, each in bounded memory.
 
 Pruning needs data of low intrinsic dimension. On directions that are spread evenly over many dimensions no
-exact method can rule out much, and the work approaches that of a blocked matrix product.
+exact method can rule out much, and the work approaches that of a blocked matrix product of the leading coordinates.
 """
 
 from collections.abc import Callable, Iterator
+from hashlib import sha256
 from itertools import groupby
+from math import ceil, sqrt
 from operator import itemgetter
 
 import numpy as np
@@ -30,8 +32,11 @@ from tallybook.sources.scratch import LARGE_ROWS, stage
 
 TREE_SIZE = 2048
 
-# A task takes the pairs between two bundles of so many neighbouring trees, and so gets each tree once for all of them.
+# A tile has the pairs between two bundles of neighbouring trees, and its task gets each tree once for all of them.
+# Bundles grow from so many trees to so many bytes, as long as that leaves every core a few tiles.
 BUNDLE_TREES = 6
+BUNDLE_BYTES = 48 << 20
+TILES_PER_CORE = 3
 
 _BALLS = "id bigint, weight bigint, vector array<double>, reach double"
 
@@ -78,15 +83,24 @@ def threshold_pairs(
     return pairs, project(members.join(points, "direction"), "vec_id", class_id="id")
 
 
+def trees_per_bundle(trees: int, tree_bytes: int, cores: int) -> int:
+    """The size of the bundles. A tree is shuffled once per bundle, so a larger forest gets larger ones, not more."""
+    wanted = max(BUNDLE_TREES, ceil(trees / ceil(sqrt(2 * TILES_PER_CORE * cores))))
+    return max(1, min(wanted, BUNDLE_BYTES // tree_bytes))
+
+
 def _directions(embeddings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Every ``vec_id`` with a digest of its ``direction``, and one ball of no size for each direction."""
 
-    @F.arrow_udf("array<double>")
+    @F.arrow_udf("struct<vector array<double>, digest binary>")
     def unit(vectors: pa.Array) -> pa.Array:
-        return pa.array(map(_unit, vectors.to_numpy(zero_copy_only=False)), vectors.type)
+        scaled = list(map(_unit, vectors.to_numpy(zero_copy_only=False)))
+        digests = pa.array([None if it is None else sha256(it).digest() for it in scaled], pa.binary())
+        return pa.StructArray.from_arrays([pa.array(scaled, vectors.type), digests], ["vector", "digest"])
 
-    units = id_and_vector(embeddings).withColumn("vector", unit("vector"))
-    units = stage(derive(units, direction="unhex(sha2(coalesce(string(vector), string(vec_id)), 256))"), "directions")
+    units = id_and_vector(embeddings).withColumn("unit", unit("vector"))
+    direction = "coalesce(unit.digest, binary(string(vec_id)))"
+    units = stage(project(units, "vec_id", "unit.vector", direction=direction), "directions")
     points = summarize(
         units.where("vector IS NOT NULL"), ["direction"], id="min(vec_id)", weight="count(*)", vector="first(vector)"
     )
@@ -110,13 +124,16 @@ def _traversed(balls: DataFrame, min_cosine: float, tree_size: int, report: Call
     if not -1 <= min_cosine <= 1 or tree_size < 2:
         raise ValueError("The cosine must lie between -1 and 1, and a tree must hold at least two vectors")
     cells = _with_cells(balls, tree_size).groupBy("cell")
-    forest = stage(cells.applyInArrow(_plant, f"{_BALLS}, bundle bigint, tree binary"), "cover-trees", LARGE_ROWS)
+    planted = cells.applyInArrow(_plant, f"{_BALLS}, cell bigint, bytes bigint, tree binary")
+    forest = stage(planted, "cover-trees", LARGE_ROWS)
+    count, tree_bytes = summarize(forest, [], trees="count(*)", bytes="coalesce(max(bytes), 1)").first()
+    bundle = f"cell div {trees_per_bundle(count, tree_bytes, balls.sparkSession.sparkContext.defaultParallelism)}"
     pairs = project(forest, a="id", b="id")
-    if forest.count() > 1:
+    if count > 1:
         pairs = stack(pairs, _close_pairs(forest.drop("tree"), min_cosine, tree_size))
 
     for side in ("a", "b"):
-        pairs = pairs.join(project(forest, **{side: "id", f"bundle_{side}": "bundle"}), side)
+        pairs = pairs.join(project(forest, **{side: "id", f"bundle_{side}": bundle}), side)
     pairs = stage(project(pairs, "a", "b", tile="sort_array(array(bundle_a, bundle_b))"), "tree-pairs")
     trees = project(pairs, "tile", id="explode(array(a, b))").distinct().join(forest.select("id", "tree"), "id")
 
@@ -128,7 +145,7 @@ def _traversed(balls: DataFrame, min_cosine: float, tree_size: int, report: Call
                 if row["tree"]:
                     held[row["id"]] = CoverTree.from_bytes(row["tree"])
                 else:
-                    yield from report(held[row["a"]], held[row["b"]], min_cosine)
+                    yield from filter(len, report(held[row["a"]], held[row["b"]], min_cosine))
 
     # A tile's trees, which have no ``a``, come before its pairs.
     return spread(stack(trees, pairs), "tile").sortWithinPartitions("tile", "a").mapInArrow(traverse, schema)
@@ -168,8 +185,8 @@ def _plant(balls: pa.Table) -> pa.Table:
     """The tree of one cell, with its root as a ball for the tier above."""
     tree = _grow(balls)
     root = {"id": tree.ids[:1], "weight": [tree.weights.sum()], "vector": lists(tree.points[:1])}
-    bundle = balls["cell"][0].as_py() // BUNDLE_TREES
-    return pa.table({**root, "reach": tree.radius[:1] + SLACK, "bundle": [bundle], "tree": [tree.to_bytes()]})
+    data, cell = tree.to_bytes(), balls["cell"][:1]
+    return pa.table({**root, "reach": tree.radius[:1] + SLACK, "cell": cell, "bytes": [len(data)], "tree": [data]})
 
 
 def _list_links(one: CoverTree, other: CoverTree, min_cosine: float) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ import pytest
 
 from tallybook.llm import cover_tree
 from tallybook.llm.cover_tree import CoverTree, linked_nodes
-from tallybook.llm.embedding_dedup import near_duplicate_vectors, threshold_pairs
+from tallybook.llm.embedding_dedup import BUNDLE_BYTES, near_duplicate_vectors, threshold_pairs, trees_per_bundle
 from tests.llm.corpus import embeddings, least_reachable, tally
 
 
@@ -71,6 +71,24 @@ def test_covering_radii_spare_most_comparisons_in_few_dimensions(monkeypatch):
     assert sum(compared) < 2000**2 / 20
 
 
+def test_evenly_spread_vectors_take_a_few_steps_and_keep_the_links_at_the_threshold(monkeypatch):
+    draw, steps, unpruned = np.random.default_rng(0), [], cover_tree._unpruned
+    left, right = np.split(units(draw.normal(size=(4000, 64)) + 0.4), 2)
+    # These pairs differ in their first coordinate alone, and lie a hair to either side of the threshold.
+    half = np.sqrt((1 - (0.95 + np.tile([1e-12, -1e-12], 20))) / 2)[:, None]
+    rest = units(draw.normal(size=(40, 63))) * np.sqrt(1 - half**2)
+    left[:40], right[:40] = np.hstack([half, rest]), np.hstack([-half, rest])
+    monkeypatch.setattr(cover_tree, "_unpruned", lambda *step: steps.append(1) or unpruned(*step))
+    assert listed(tree_of(left), tree_of(right), 0.95) == [(row, row) for row in range(0, 40, 2)]
+    assert len(steps) < 40
+
+
+def test_a_larger_forest_gets_larger_bundles_of_bounded_size():
+    assert [trees // trees_per_bundle(trees, 1 << 20, cores=12) for trees in (90, 360)] == [9, 9]
+    assert trees_per_bundle(10**6, 1 << 20, cores=12) << 20 == BUNDLE_BYTES
+    assert trees_per_bundle(10**6, 2 * BUNDLE_BYTES, cores=12) == 1
+
+
 @pytest.fixture(scope="module")
 def crowd():
     """Ids and vectors of which a third are near copies of one, and all links between their rows."""
