@@ -1,9 +1,12 @@
 """Exact counts of each language's common terms in each of its sources.
 
-Per language, a `CountVectorizer` with no limit on its vocabulary turns documents into sparse count vectors, which
-are summed per source. The sums stay sparse and whole, where ``Summarizer.sum`` would keep a dense vector of doubles
-per source and task. Left to itself, a fit would read the corpus once per language, shuffle every rare word as a Java
-object and count in 32 bits. So one pass adds up the document frequencies of all languages beforehand.
+The texts are read once. A task boils each run of documents down to *bags*: terms that occur equally often in one
+source, or in equally many documents of one language. The latter add up to the document frequencies. Left to itself,
+a fit would read the corpus once per language for these, shuffle every rare word as a Java object and count in 32 bits.
+
+Per language, a `CountVectorizer` with no limit on its vocabulary turns the sources' bags into sparse vectors, so it
+looks a term up once per source and run, not at every occurrence. The vectors are weighted and summed per source. The
+sums stay sparse and whole, where ``Summarizer.sum`` would keep a dense vector of doubles per source and task.
 """
 
 import math
@@ -21,14 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallybook.functions.frames import project, summarize
+from tallybook.functions.frames import derive, project, summarize
 from tallybook.llm.texts import WHOLE_TEXT, Batches, blocks, contents, limit_batches
 from tallybook.sources.files import Folder
-from tallybook.sources.scratch import scratch_folder, stage
+from tallybook.sources.scratch import LARGE_ROWS, scratch_folder, stage
 
 MAX_INTEGER = 2**31 - 1
 
-# Vectorizers broadcast their vocabularies. Those of one pass over the texts hold about so many bytes of terms at
+# Vectorizers broadcast their vocabularies. Those of one pass over the bags hold about so many bytes of terms at
 # most, and a language that has more is cut into shards.
 VOCABULARY_BYTES = 16 << 20
 VECTORIZERS_PER_PASS = 32
@@ -36,14 +39,19 @@ VECTORIZERS_PER_PASS = 32
 # Vocabularies and sums are kept in slabs of so many terms, a power of two.
 SLAB_TERMS = 8192
 
-# A task works on so many terms, or entries of document vectors, at a time.
+# A task works on so many occurrences of terms, or entries of vectors, at a time.
+OCCURRENCES_AT_ONCE = 3 << 20
 ENTRIES_AT_ONCE = 1 << 19
 
+# Larger bags are cut, which keeps rows and vectors small.
+BAG_TERMS = 512
+
 # A term is a run of ASCII letters and of anything beyond ASCII. Only A to Z are lower-cased.
 _FOLDED = np.frombuffer(bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256)).lower(), "u1")
 
 SUM_KEY = ("lang", "source", "slab")
 _SLAB = {"lang": pa.string(), "slab": pa.int64()}
+_BAGS = pa.schema({"lang": pa.string(), "source": pa.string(), "times": pa.int64(), "terms": pa.string()})
 _VOCABULARY = pa.schema({**_SLAB, "terms": pa.list_(pa.string())})
 _SUMS = pa.schema({**_SLAB, "source": pa.string(), "indices": pa.list_(pa.int32()), "counts": pa.list_(pa.int64())})
 
@@ -78,12 +86,14 @@ def count_terms(documents: DataFrame, min_documents: int = 30, vocabulary_bytes:
     spark, folder = documents.sparkSession, scratch_folder(documents.sparkSession, "term-counts")
     limit_batches(spark)
     rows = project(documents, **{name: f"coalesce(string({name}), '')" for name in ("lang", "source")}, text=WHOLE_TEXT)
-    partial = rows.drop("source").mapInArrow(_document_frequencies, "lang string, term string, documents bigint")
-    frequencies = summarize(partial, ["lang", "term"], documents="sum(documents)")
+    joined = stage(rows.mapInArrow(_bags, from_arrow_schema(_BAGS)), "term-bags", LARGE_ROWS)
+    bags = derive(joined, terms="split(terms, ' ')")
+    partial = project(bags.where("source IS NULL"), "lang", "times", term="explode(terms)")
+    frequencies = summarize(partial, ["lang", "term"], documents="sum(times)")
     candidates = stage(frequencies.where(f"documents >= {min_documents}"), "common-terms")
 
     for shards in _passes(candidates, vocabulary_bytes):
-        fitted = [_Vectorizer(lang, first_slab, _fit(terms, min_documents)) for lang, first_slab, terms in shards]
+        fitted = [_Vectorizer(lang, first_slab, _fit(terms)) for lang, first_slab, terms in shards]
         slabs = [
             (lang, slab, terms)
             for lang, first_slab, model in fitted
@@ -91,7 +101,7 @@ def count_terms(documents: DataFrame, min_documents: int = 30, vocabulary_bytes:
         ]
         listed = spark.createDataFrame(pa.Table.from_struct_array(pa.array(slabs, pa.struct(_VOCABULARY))))
         listed.write.parquet(f"{folder}/vocabulary", "append")
-        _source_sums(rows, fitted).write.parquet(f"{folder}/sums", "append")
+        _source_sums(bags.where("source IS NOT NULL"), fitted).write.parquet(f"{folder}/sums", "append")
 
     def written(name: str, schema: pa.Schema) -> DataFrame:
         if not Folder(spark, folder).names():
@@ -131,7 +141,7 @@ def add_up(parts: DataFrame) -> DataFrame:
 
 
 def _passes(candidates: DataFrame, limit: int) -> Iterator[list[tuple[str, int, DataFrame]]]:
-    """For each pass over the texts, shards of the vocabularies: their language, first slab and terms."""
+    """For each pass over the bags, shards of the vocabularies: their language, first slab and terms."""
     shards, held = [], 0
     for lang, size in summarize(candidates, ["lang"], size="sum(octet_length(term) + 1L)").toLocalIterator():
         count = -(-size // limit)
@@ -146,24 +156,21 @@ def _passes(candidates: DataFrame, limit: int) -> Iterator[list[tuple[str, int,
         yield shards
 
 
-def _fit(candidates: DataFrame, min_documents: int) -> CountVectorizerModel:
-    """Fit on rows that have each term as often as the documents do, up to ``min_documents``."""
-    dealt = project(candidates, "term", row=f"explode(sequence(1, least(documents, {min_documents})))")
-    rows = summarize(dealt, ["row"], terms="collect_list(term)")
-    return CountVectorizer(minDF=min_documents, vocabSize=MAX_INTEGER, inputCol="terms").fit(rows)
+def _fit(candidates: DataFrame) -> CountVectorizerModel:
+    """Fit on one short row per term. All of them are known to be in enough documents, so none is counted again."""
+    return CountVectorizer(vocabSize=MAX_INTEGER, inputCol="terms").fit(project(candidates, terms="array(term)"))
 
 
-def _source_sums(rows: DataFrame, fitted: list[_Vectorizer]) -> DataFrame:
-    """Vectorize every text in one scan. Tasks ship partial sums per slab, so a hot source is spread over them too."""
-    texts = rows.where(F.col("lang").isin([vectorizer.lang for vectorizer in fitted]))
-    vectors, parts = texts.mapInArrow(_split_into_terms, "lang string, source string, terms array<string>"), []
+def _source_sums(bags: DataFrame, fitted: list[_Vectorizer]) -> DataFrame:
+    """Vectorize every bag in one scan. Tasks ship partial sums per slab, so a hot source is spread over them too."""
+    vectors, parts = bags.where(F.col("lang").isin([vectorizer.lang for vectorizer in fitted])), []
     for number, (lang, first_slab, model) in enumerate(fitted):
         own = vectors.withColumn("own", F.when(F.col("lang") == lang, F.col("terms")).otherwise(F.array()))
         vectors = model.setInputCol("own").setOutputCol(f"vector{number}").transform(own)
         vector = F.unwrap_udt(f"vector{number}").alias("it")
         parts.append(F.struct(F.lit(first_slab).cast("bigint").alias("first_slab"), vector))
-    each = vectors.select("lang", "source", F.inline(F.array(*parts))).where("size(it.indices) > 0")
-    entries = each.select("lang", "source", "first_slab", "it.indices", "it.values")
+    each = vectors.select("lang", "source", "times", F.inline(F.array(*parts))).where("size(it.indices) > 0")
+    entries = each.select("lang", "source", "times", "first_slab", "it.indices", "it.values")
     return add_up(entries.mapInArrow(_partial_sums, from_arrow_schema(_SUMS)))
 
 
@@ -181,13 +188,13 @@ def _split_into_terms(batches: Batches) -> Batches:
         yield block.drop_columns("text").append_column("terms", per_text)
 
 
-def _runs(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
-    """``batches`` gathered until the lists in ``column`` hold `ENTRIES_AT_ONCE`."""
+def _runs(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.Table]:
+    """``batches`` gathered until the lists in ``column`` hold ``size`` entries."""
     held, entries = [], 0
     for batch in batches:
         held.append(batch)
         entries += len(batch[column].values) + len(batch)
-        if entries >= ENTRIES_AT_ONCE:
+        if entries >= size:
             yield pa.Table.from_batches(held)
             held, entries = [], 0
     if held:
@@ -199,28 +206,50 @@ def _firsts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(ordered, prepend=-1))
 
 
-def _document_frequencies(batches: Batches) -> Batches:
-    for run in _runs(_split_into_terms(batches), "terms"):
-        langs, terms = (it.combine_chunks().dictionary_encode() for it in (run["lang"], pc.list_flatten(run["terms"])))
-        postings = np.repeat(np.arange(len(run)) << 32, pc.list_value_length(run["terms"])) | terms.indices.to_numpy()
+def _owners(keys: pa.Table) -> np.ndarray:
+    """For each row, the number of the first one that equals it."""
+    first_of = {}
+    return np.array([first_of.setdefault(key, row) for row, key in enumerate(zip(*keys.to_pydict().values()))])
+
+
+def _bags(batches: Batches) -> Batches:
+    """Blank-joined ``terms`` that occur so many ``times`` in a source, or in so many documents if it is null."""
+    for run in _runs(_split_into_terms(batches), "terms", OCCURRENCES_AT_ONCE):
+        terms = pc.list_flatten(run["terms"]).combine_chunks().dictionary_encode()
+        codes, sizes = terms.indices.to_numpy(), pc.list_value_length(run["terms"]).to_numpy()
+        groups = run.select(["lang", "source"])
+        yield from _bagged(groups, terms.dictionary, np.repeat(_owners(groups) << 32, sizes) | codes)
+
+        postings = np.repeat(np.arange(len(run)) << 32, sizes) | codes
         postings.sort()
         postings = postings[_firsts(postings)]
-        of_language = langs.indices.to_numpy().astype(np.int64)[postings >> 32] << 32 | postings.astype(np.int32)
-        cells, documents = np.unique(of_language, return_counts=True)
-        lang, term = langs.dictionary.take(cells >> 32), terms.dictionary.take(cells.astype(np.int32))
-        yield pa.record_batch({"lang": lang, "term": term, "documents": documents})
+        langs = groups.set_column(1, "source", pa.nulls(len(run), pa.string()))
+        yield from _bagged(langs, terms.dictionary, _owners(langs)[postings >> 32] << 32 | postings.astype(np.int32))
+
+
+def _bagged(groups: pa.Table, dictionary: pa.Array, cells: np.ndarray) -> list[pa.RecordBatch]:
+    """The bags of ``cells``, which have a row of ``groups`` in their upper 32 bits and a term's code in the lower."""
+    cells.sort()
+    firsts = _firsts(cells)
+    cells, times = cells[firsts], np.diff(firsts, append=len(cells))
+    bags = cells >> 32 << 32 | times
+    order = bags.argsort(kind="stable")
+    starts = np.union1d(_firsts(bags[order]), np.arange(0, len(order), BAG_TERMS))
+    bounds, heads = np.append(starts, len(order)).astype(np.int32), order[starts]
+    terms = pc.binary_join(pa.ListArray.from_arrays(bounds, dictionary.take(cells[order].astype(np.int32))), " ")
+    return pa.table([*groups.take(cells[heads] >> 32).columns, times[heads], terms], schema=_BAGS).to_batches()
 
 
 def _partial_sums(batches: Batches) -> Batches:
-    for vectors in _runs(batches, "indices"):
-        # Each vector is owned by the first one of its group.
-        first_of, groups = {}, zip(*vectors.select(["lang", "source", "first_slab"]).to_pydict().values())
-        owners = np.array([first_of.setdefault(group, row) for row, group in enumerate(groups)])
+    for vectors in _runs(batches, "indices", ENTRIES_AT_ONCE):
+        owners = _owners(vectors.select(["lang", "source", "first_slab"]))
         indices, values = (pc.list_flatten(vectors[name]).to_numpy() for name in ("indices", "values"))
-        cells = np.repeat(owners << 32, pc.list_value_length(vectors["indices"])) | indices
+        sizes = pc.list_value_length(vectors["indices"]).to_numpy()
+        cells = np.repeat(owners << 32, sizes) | indices
+        occurrences = values.astype(np.int64) * np.repeat(vectors["times"].to_numpy(), sizes)
         order = cells.argsort()
         firsts = _firsts(cells[order])
-        cells, counts = cells[order[firsts]], np.add.reduceat(values[order].astype(np.int64), firsts)
+        cells, counts = cells[order[firsts]], np.add.reduceat(occurrences[order], firsts)
 
         starts = _firsts(cells // SLAB_TERMS)
         owner = vectors.select(["lang", "source", "first_slab"]).take(cells[starts] >> 32).combine_chunks()

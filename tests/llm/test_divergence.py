@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tallybook.llm import divergence, queries, term_counts
@@ -71,6 +72,19 @@ def test_shards_of_the_vocabulary_and_small_tiles_change_nothing(spark, monkeypa
     assert not terms.vocabulary.where("slab > 1e9").isEmpty()
 
 
+def test_a_term_reaches_the_vectorizer_once_per_source_and_run_with_its_exact_count(monkeypatch):
+    rows = [{"lang": "aa", "source": "xy"[n % 2], "text": "a B b c d é" if n < 200 else "1"} for n in range(600)]
+    batches = pa.Table.from_pylist(rows).to_batches(100)
+    expected = {(source, term): 200 if term == "b" else 100 for source in "xy" for term in "abcdé"}
+    expected |= {(None, term): 200 for term in "abcdé"}
+    monkeypatch.setattr(term_counts, "BAG_TERMS", 3)
+    for occurrences, runs in ((10_000, 1), (100, 2)):
+        monkeypatch.setattr(term_counts, "OCCURRENCES_AT_ONCE", occurrences)
+        bags = [bag for batch in term_counts._bags(iter(batches)) for bag in batch.to_pylist()]
+        entries = [(bag["source"], term, bag["times"]) for bag in bags for term in bag["terms"].split(" ")]
+        assert Counter(entries) == {(*key, count // runs): runs for key, count in expected.items()}
+
+
 def test_counts_of_trillions_stay_exact(spark):
     counts = {"x": Counter(a=7 * 10**13 + 1, b=3), "y": Counter(a=11, b=9 * 10**13 + 7)}
     sums = [("l", source, 0, [0, 1], [found["a"], found["b"]]) for source, found in counts.items()]
