@@ -84,11 +84,20 @@ def test_simhash_duplicates_equal_brute_force(spark, corpus, texts):
 def test_secret_findings_equal_a_plain_search(spark, corpus, texts):
     expected = []
     for doc_id, text in texts.items():
-        spans = ",".join(f"{kind}:{start}:{end}" for start, end, kind in plain_findings(text))
+        spans = ",".join(f"{kind}:{start}:{end}" for start, end, kind in plain_findings(text, whole_match=True))
         expected.append((doc_id, *map(spans.count, ["assign", "access", "hex"]), sha256(spans), spans))
     assert tally(queries.secret_findings(spark, corpus)) == tally(expected)
 
 
+def test_a_reported_assignment_begins_with_its_name_and_is_judged_by_its_value(spark, tmp_path):
+    # Made up for the test: none of these is a real secret.
+    texts = ["🙂 Token = '0123456789abcdef'", "password: elevenchars", None]
+    pq.write_table(pa.table({"doc_id": range(3), "text": texts}), tmp_path / "documents.parquet")
+    spans, nothing = "assign:2:27,hex:11:27", (0, 0, 0, sha256(""), "")
+    expected = [(0, 1, 0, 1, sha256(spans), spans), (1, *nothing), (2, *nothing)]
+    assert tally(queries.secret_findings(spark, str(tmp_path))) == tally(expected)
+
+
 @pytest.mark.parametrize("query", [queries.embedding_duplicates, queries.top_inner_products])
 def test_vector_reports_equal_their_sql(spark, tmp_path, query):
     vectors = [*clustered(4, 200, 8).tolist(), None, [0.0] * 8, [float("nan")] * 8, [None] * 8]
