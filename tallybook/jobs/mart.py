@@ -28,6 +28,10 @@ MONTH_LANES = 64
 # A loan is in the roll for about this many months, so one month of this many times the loans is a task's work.
 MONTHS_PER_LOAN = 32
 
+PACKED = {"compression": "zstd"}
+# Interest balances differ from day to day, so a dictionary of them only adds to the files.
+ROLL_FILES = {**PACKED, **{f"parquet.enable.dictionary#{name}": "false" for name in ("int_beg_bal", "int_end_bal")}}
+
 
 class Mart:
     """The stored tables under folder ``target``.
@@ -44,8 +48,16 @@ class Mart:
         self.eves = tables.table("exp_pmt_dts_temp")
         self.permanent_rates = tables.table("int_rate_temp_perm_rate")
         self.rate_history = tables.table("int_rate_history")
-        self.stretches = tables.table("daily_bal_roll_stretches", key=("loan_id", "from_dt"), bucketed=True)
-        self.roll = tables.table("daily_bal_roll", key=("loan_id", MONTH), dated_by="snapshot_dt", sums=roll.ROLL_MONEY)
+        self.stretches = tables.table(
+            "daily_bal_roll_stretches", key=("loan_id", "from_dt"), bucketed=True, file_options=PACKED
+        )
+        self.roll = tables.table(
+            "daily_bal_roll",
+            key=("loan_id", MONTH),
+            dated_by="snapshot_dt",
+            sums=roll.ROLL_MONEY,
+            file_options=ROLL_FILES,
+        )
         self.run_log = tables.table("run_log")
         self.published = (self.eves, self.permanent_rates, self.rate_history, self.ledger, self.roll)
 

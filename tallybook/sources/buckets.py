@@ -24,12 +24,12 @@ class Buckets:
     key: Sequence[str]
     count: int
 
-    def write(self, rows: DataFrame, folder: str) -> None:
+    def write(self, rows: DataFrame, folder: str, **options: str) -> None:
         """Write ``rows`` to a new folder, one task and one file per bucket."""
         spark, name = rows.sparkSession, f"{SCHEMA}.writing_{uuid4().hex}"
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {SCHEMA}")
         writer = rows.repartition(self.count, self.key[0]).write.bucketBy(self.count, self.key[0]).sortBy(*self.key)
-        writer.saveAsTable(name, "parquet", path=folder)
+        writer.saveAsTable(name, "parquet", path=folder, **options)
         spark.sql(f"DROP TABLE {name}")
 
     def table(self, spark: SparkSession, folders: Sequence[str], columns: str) -> str:

@@ -8,7 +8,7 @@ read the table that it replaces, and a small change costs a small write. A table
 import logging
 from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +48,7 @@ class StoredTable:
     own folder unless they are ``kept_in`` another place.
 
     The ``sums`` are always read as decimal(28,2). A write may give them as decimal(18,2), which is filed as plain
-    integers and is far cheaper to write and to read.
+    integers and is far cheaper to write and to read. ``file_options`` go to the writer of every layer.
     """
 
     spark: SparkSession
@@ -58,6 +58,7 @@ class StoredTable:
     bucketed: bool = False
     kept_in: Versions | None = None
     sums: tuple[str, ...] = ()
+    file_options: Mapping[str, str] = field(default_factory=dict, compare=False)
 
     @property
     def name(self) -> str:
@@ -199,12 +200,12 @@ class StoredTable:
         return [name for name, data_type in rows.dtypes if name in self.sums and data_type == AMOUNT.lower()]
 
     def _write(self, rows: DataFrame, buckets: Buckets | None = None, by: str | None = None, **options: str) -> dict:
-        folder = self._versions.new_layer()
+        folder, options = self._versions.new_layer(), {**self.file_options, **options}
         if not self.bucketed:
             rows.write.options(**options).parquet(f"{self.path}/{folder}", partitionBy=by)
             return {"folder": folder, "narrowed": self._narrowed(rows)}
         buckets = buckets or Buckets(self.key, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-        buckets.write(rows, f"{self.path}/{folder}")
+        buckets.write(rows, f"{self.path}/{folder}", **options)
         return {"folder": folder, "buckets": buckets.count}
 
     def _write_whole(self, rows: DataFrame, options: Mapping[str, str]) -> dict:

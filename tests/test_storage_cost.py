@@ -2,12 +2,14 @@
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tallybook import LoanBook
+from tallybook.jobs import incremental
 from tallybook.jobs.mart import Mart, roll_for_storage, store_roll
 from tallybook.mart import carry, roll
 from tallybook.sources.stored import MONTH, StoredTable
@@ -48,3 +50,12 @@ def test_months_of_narrow_and_of_wide_sums_are_read_as_one_type(spark, tmp_path)
     for rows in (table.read(), spark.sql(table.query())):
         assert rows.dtypes == wide.dtypes
         assert sorted(row.paid for row in rows.collect()) == [Decimal("-1.25"), Decimal("1e20")]
+
+
+def test_backfilled_months_are_packed_without_a_dictionary_of_interest_balances(spark, book, tmp_path):
+    mart = Mart(spark, tmp_path)
+    incremental.backfill_roll(book, mart, [date(2024, 5, 1)])
+    (path,) = Path(mart.roll.folders()[-1]).glob("*/*.parquet")
+    columns = {column["path_in_schema"]: column for column in pq.read_metadata(path).row_group(0).to_dict()["columns"]}
+    assert {column["compression"] for column in columns.values()} == {"ZSTD"}
+    assert [columns[name]["has_dictionary_page"] for name in ("prin_end_bal", "int_end_bal")] == [True, False]
