@@ -12,10 +12,11 @@ from tallybook import LoanBook
 from tallybook.jobs import incremental
 from tallybook.jobs.mart import Mart, roll_for_storage, store_roll
 from tallybook.mart import carry, roll
+from tallybook.session import bucket_by_bucket
 from tallybook.sources.stored import MONTH, StoredTable
 from tests.books import Book
 from tests.expected import Expected, assert_same_rows
-from tests.plans import explained
+from tests.plans import explained, largest_shuffle
 
 LOANS = 60
 
@@ -59,3 +60,17 @@ def test_backfilled_months_are_packed_without_a_dictionary_of_interest_balances(
     columns = {column["path_in_schema"]: column for column in pq.read_metadata(path).row_group(0).to_dict()["columns"]}
     assert {column["compression"] for column in columns.values()} == {"ZSTD"}
     assert [columns[name]["has_dictionary_page"] for name in ("prin_end_bal", "int_end_bal")] == [True, False]
+
+
+def test_a_large_book_is_stored_and_refreshed_from_its_buckets_without_a_shuffle(spark, book, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallybook.jobs.mart.MIN_LOANS_PER_FILE", LOANS // 3)
+    monkeypatch.setattr(LoanBook, "tasks", 3)
+    mart, settings = Mart(spark, tmp_path), spark.conf.getAll
+    store_roll(book.as_run_on(date(2024, 5, 20)), mart)
+    assert len(list(Path(mart.stretches.folders()[0]).glob("*.parquet"))) == 3
+    incremental.refresh_roll(book, mart)
+    assert_same_rows(mart.roll.read(), Expected(book.sources.location)["build_daily_bal_roll"])
+    with bucket_by_bucket(spark):
+        months = roll.by_month(carry.through(mart.stretches.read(), book.calendar.last_day))
+        assert largest_shuffle(roll_for_storage(months, book)) == 0
+    assert spark.conf.getAll == settings
