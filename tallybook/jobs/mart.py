@@ -111,7 +111,8 @@ def publish(table: StoredTable, rows: DataFrame, label: Label | None = None) ->
 def store_ledger(book: LoanBook, mart: Mart, run: Label | None = None) -> None:
     """Replace the stored ledger, and note with it how far the sources have been read."""
     progress = Progress.of_book(book)
-    mart.ledger.replace(book.ledger, {**(run or new_run(book)), **progress.label})
+    buckets = max(book.ledger_tasks, int(mart.spark.conf.get("spark.sql.shuffle.partitions")))
+    mart.ledger.replace(book.ledger, {**(run or new_run(book)), **progress.label}, buckets)
 
 
 def store_roll(book: LoanBook, mart: Mart, run: Label | None = None) -> None:

@@ -26,6 +26,9 @@ DEFAULT_PARTNER_BANK = "Quillmere Bank"
 # Spark sizes tasks by the bytes they read, but a loan's few marks turn into hundreds of days.
 LOANS_PER_TASK = 20_000
 
+# A payment takes some 25 bytes in a file, and its ledger row with 14 wide sums twenty times that in memory.
+PAYMENTS_PER_TASK = 150_000
+
 
 def dataset(build: Callable[["LoanBook"], DataFrame]) -> cached_property:
     """Declare a dataset of the book: a plan that is built once, unless a frame of that name is given."""
@@ -118,6 +121,13 @@ class LoanBook:
         """How many tasks share the work that multiplies rows."""
         return max(self.sources.spark.sparkContext.defaultParallelism, ceil(self.sources.loan_count / LOANS_PER_TASK))
 
+    @property
+    def ledger_tasks(self) -> int:
+        """How many tasks or buckets share the rows of the whole ledger."""
+        partitions = int(self.sources.spark.conf.get("spark.sql.shuffle.partitions"))
+        least = min(partitions, self.sources.spark.sparkContext.defaultParallelism)
+        return max(least, ceil(self.sources.payment_count / PAYMENTS_PER_TASK))
+
     @dataset
     def lookup(self) -> DataFrame:
         """Branches, products and advertising methods."""
@@ -183,8 +193,12 @@ class LoanBook:
 
     @dataset
     def ledger(self) -> DataFrame:
-        """The daily ledger."""
-        return ledger.daily_ledger(self.movements)
+        """The daily ledger.
+
+        Most movements are a ledger row of their own, so summing them first would only hold a whole input split in
+        memory. They are dealt out by the full key instead, which spreads a hot loan by its days.
+        """
+        return ledger.daily_ledger(self.movements.repartition(self.ledger_tasks, *ledger.LEDGER_KEY))
 
     @dataset
     def bookings(self) -> DataFrame:

@@ -93,6 +93,11 @@ class Sources:
         """The number of accounts, by which jobs size their work."""
         return self["loan_account"].count()
 
+    @cached_property
+    def payment_count(self) -> int:
+        """The number of stored payments, by which jobs size their work on the ledger."""
+        return self.with_folders("payment_transaction").count()
+
     def lookup(self, table: str) -> DataFrame:
         """A lookup table, broadcast if its files are small and otherwise left to a shuffle join."""
         small = Folder(self.spark, self.path(table)).size_in_bytes() <= BROADCAST_LIMIT_BYTES

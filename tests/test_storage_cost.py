@@ -10,7 +10,7 @@ import pytest
 
 from tallybook import LoanBook
 from tallybook.jobs import incremental
-from tallybook.jobs.mart import Mart, roll_for_storage, store_roll
+from tallybook.jobs.mart import Mart, roll_for_storage, store_ledger, store_roll
 from tallybook.mart import carry, roll
 from tallybook.session import bucket_by_bucket
 from tallybook.sources.stored import MONTH, StoredTable
@@ -74,3 +74,13 @@ def test_a_large_book_is_stored_and_refreshed_from_its_buckets_without_a_shuffle
         months = roll.by_month(carry.through(mart.stretches.read(), book.calendar.last_day))
         assert largest_shuffle(roll_for_storage(months, book)) == 0
     assert spark.conf.getAll == settings
+
+
+def test_the_tasks_and_buckets_of_the_ledger_grow_with_the_payments(spark, book, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallybook.plans.book.PAYMENTS_PER_TASK", LOANS // 20)
+    mart, earlier = Mart(spark, tmp_path), book.as_run_on(date(2024, 6, 20))
+    assert earlier.ledger.rdd.getNumPartitions() == 20
+    store_ledger(earlier, mart)
+    assert len(list(Path(mart.ledger.folders()[0]).glob("*.parquet"))) > 15
+    incremental.merge_ledger(book, mart)
+    assert_same_rows(mart.ledger.read(), Expected(book.sources.location)["build_loan_transactions"])
