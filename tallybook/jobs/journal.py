@@ -38,20 +38,21 @@ def general_ledger_journal(spark: SparkSession, source: Source, target: str | No
     mart.table("journal_set_aside").replace(book.ledger.where("loan_transaction_date IS NULL"), run)
 
     accounts = dimension.with_legal_entity(book.sources["loan_account"], book.lookup)
-    owned = shuffled(book.ledger).join(dimension.published(accounts, "loan_id", "legal_entity"), "loan_id", "left")
+    ledger = shuffled(book.ledger.repartition(book.ledger_tasks, "loan_id"))
+    owned = ledger.join(dimension.published(accounts, "loan_id", "legal_entity"), "loan_id", "left")
     journal = mart.table("general_ledger_journal", dated_by="posting_dt")
-    lines = publish(journal, journal_lines(owned, book.run_date), run)
+    lines = publish(journal, journal_lines(owned, book.run_date, book.ledger_tasks), run)
 
     account = ["legal_entity", "account"]
     days = summarize(lines, [*account, "posting_dt"], **totals("debit_amt", "credit_amt"))
     return derive(days, balance=total("debit_amt - credit_amt", over(account, ["posting_dt"], SO_FAR)))
 
 
-def journal_lines(ledger: DataFrame, run_date: date) -> DataFrame:
+def journal_lines(ledger: DataFrame, run_date: date, tasks: int) -> DataFrame:
     """A debit and a credit line for each amount that ledger rows with a ``legal_entity`` post before ``run_date``.
 
     A reversed row stays in the books and is posted back on the day of its reversal, so closed days do not change.
-    Postings are gathered by month before they multiply into lines.
+    Postings are dealt evenly to ``tasks``, in the order of their months, before they multiply into lines.
     """
     entry = "struct(loan_transaction_date AS posting_dt, false AS is_reversal)"
     reversal = "struct(greatest(loan_transaction_date, loan_reversal_date) AS posting_dt, true AS is_reversal)"
@@ -65,5 +66,6 @@ def journal_lines(ledger: DataFrame, run_date: date) -> DataFrame:
         for account, sign in zip(accounts, "+-")
     )
     kept = ("legal_entity", "loan_id", "loan_transaction_date", "posting_dt", "is_reversal", MONTH)
-    lines = project(due.hint("rebalance", MONTH), *kept, f"inline(array({sides}))").where("net != 0")
+    dealt = due.repartitionByRange(tasks, MONTH, "loan_id")
+    lines = project(dealt, *kept, f"inline(array({sides}))").where("net != 0")
     return derive(lines, debit_amt="greatest(net, 0)", credit_amt="greatest(-net, 0)").drop("net")

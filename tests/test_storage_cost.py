@@ -10,6 +10,7 @@ import pytest
 
 from tallybook import LoanBook
 from tallybook.jobs import incremental
+from tallybook.jobs.journal import general_ledger_journal
 from tallybook.jobs.mart import Mart, roll_for_storage, store_ledger, store_roll
 from tallybook.mart import carry, roll
 from tallybook.session import bucket_by_bucket
@@ -84,3 +85,11 @@ def test_the_tasks_and_buckets_of_the_ledger_grow_with_the_payments(spark, book,
     assert len(list(Path(mart.ledger.folders()[0]).glob("*.parquet"))) > 15
     incremental.merge_ledger(book, mart)
     assert_same_rows(mart.ledger.read(), Expected(book.sources.location)["build_loan_transactions"])
+
+
+def test_the_lines_of_a_busy_month_are_made_in_many_tasks(spark, book, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallybook.plans.book.PAYMENTS_PER_TASK", LOANS // 20)
+    days = general_ledger_journal(spark, book.sources.location, str(tmp_path))
+    assert_same_rows(days, Expected(book.sources.location)["general_ledger_journal"])
+    lines = [pq.read_metadata(path).num_rows for path in (tmp_path / "general_ledger_journal").rglob("*.parquet")]
+    assert max(lines) <= sum(lines) / 10
