@@ -24,7 +24,7 @@ DEFAULT_RUN_DATE = date(2024, 7, 1)
 DEFAULT_PARTNER_BANK = "Quillmere Bank"
 
 # Spark sizes tasks by the bytes they read, but a loan's few marks turn into hundreds of days.
-LOANS_PER_TASK = 20_000
+LOANS_PER_TASK = 8_000
 
 # A payment takes some 25 bytes in a file, and its ledger row with 14 wide sums twenty times that in memory.
 PAYMENTS_PER_TASK = 150_000
@@ -118,8 +118,9 @@ class LoanBook:
 
     @property
     def tasks(self) -> int:
-        """How many tasks share the work that multiplies rows."""
-        return max(self.sources.spark.sparkContext.defaultParallelism, ceil(self.sources.loan_count / LOANS_PER_TASK))
+        """How many tasks share the work that multiplies rows: equally many for every core, so that none is left idle."""
+        cores = self.sources.spark.sparkContext.defaultParallelism
+        return cores * max(1, ceil(self.sources.loan_count / LOANS_PER_TASK / cores))
 
     @property
     def ledger_tasks(self) -> int:

@@ -93,3 +93,9 @@ def test_the_lines_of_a_busy_month_are_made_in_many_tasks(spark, book, tmp_path,
     assert_same_rows(days, Expected(book.sources.location)["general_ledger_journal"])
     lines = [pq.read_metadata(path).num_rows for path in (tmp_path / "general_ledger_journal").rglob("*.parquet")]
     assert max(lines) <= sum(lines) / 10
+
+
+@pytest.mark.parametrize("loans", [0, 900_100, 5_400_600])
+def test_the_loans_are_cut_into_small_tasks_that_keep_every_core_busy(spark, book, monkeypatch, loans):
+    monkeypatch.setattr(type(book.sources), "loan_count", property(lambda _: loans))
+    assert book.tasks % spark.sparkContext.defaultParallelism == 0 and loans / book.tasks <= 8_000
