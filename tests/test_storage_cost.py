@@ -99,3 +99,15 @@ def test_the_lines_of_a_busy_month_are_made_in_many_tasks(spark, book, tmp_path,
 def test_the_loans_are_cut_into_small_tasks_that_keep_every_core_busy(spark, book, monkeypatch, loans):
     monkeypatch.setattr(type(book.sources), "loan_count", property(lambda _: loans))
     assert book.tasks % spark.sparkContext.defaultParallelism == 0 and loans / book.tasks <= 8_000
+
+
+def test_stored_days_have_ranges_only_for_loan_and_day_and_every_filter_finds_its_rows(spark, book, tmp_path):
+    mart = Mart(spark, tmp_path)
+    store_roll(book, mart)
+    path = next(Path(mart.roll.folders()[0]).glob("*/*.parquet"))
+    columns = pq.read_metadata(path).row_group(0).to_dict()["columns"]
+    ranged = [it["path_in_schema"] for it in columns if it["statistics"] and it["statistics"]["has_min_max"]]
+    assert ranged == ["loan_id", "snapshot_dt"]
+    days = spark.read.parquet(mart.roll.folders()[0])
+    for condition in ("prin_pmt > 0", "refi_date IS NULL", "status = 'ACTIVE' AND loan_id = 'L7'"):
+        assert days.where(condition).count() == days.selectExpr(f"count_if({condition})").first()[0] > 0
