@@ -111,3 +111,26 @@ def test_stored_days_have_ranges_only_for_loan_and_day_and_every_filter_finds_it
     days = spark.read.parquet(mart.roll.folders()[0])
     for condition in ("prin_pmt > 0", "refi_date IS NULL", "status = 'ACTIVE' AND loan_id = 'L7'"):
         assert days.where(condition).count() == days.selectExpr(f"count_if({condition})").first()[0] > 0
+
+
+@pytest.mark.parametrize(("amount", "digits"), [("1000", 18), ("9e15", 28)])
+def test_a_refresh_reads_the_ledger_once_and_files_restated_money_like_the_rest(spark, tmp_path, amount, digits):
+    sources, mart, rows_read = Book(), Mart(spark, tmp_path / "mart"), spark.sparkContext.accumulator(0)
+    for number in range(8):
+        sources.loan(f"L{number}", "2024-05-01")
+    sources.payout("L1", "2024-05-20", amount, createddate="2024-06-30")
+    book = LoanBook.of(spark, sources.write(tmp_path / "sources"))
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    store_roll(book.as_run_on(date(2024, 6, 30)), mart)
+    watched = book.ledger.mapInArrow(counted, book.ledger.schema)
+    incremental.refresh_roll(book.using(ledger=watched, rate_history=book.rate_history), mart)
+    assert rows_read.value == book.ledger.count()
+    assert pq.read_table(mart.roll.folders()[-1])["prin_end_bal"].type == pa.decimal128(digits, 2)
+    money = ["loan_id", "snapshot_dt", *roll.ROLL_MONEY]
+    expected = Expected(book.sources.location)["build_daily_bal_roll"]
+    assert_same_rows(mart.roll.read().select(money), expected.select(money))
