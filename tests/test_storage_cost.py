@@ -9,6 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallybook import LoanBook
+from tallybook.functions.frames import summarize
+from tallybook.functions.money import sparse_total, total
 from tallybook.jobs import incremental
 from tallybook.jobs.journal import general_ledger_journal
 from tallybook.jobs.mart import Mart, roll_for_storage, store_ledger, store_roll
@@ -134,3 +136,11 @@ def test_a_refresh_reads_the_ledger_once_and_files_restated_money_like_the_rest(
     money = ["loan_id", "snapshot_dt", *roll.ROLL_MONEY]
     expected = Expected(book.sources.location)["build_daily_bal_roll"]
     assert_same_rows(mart.roll.read().select(money), expected.select(money))
+
+
+def test_a_sparse_total_adds_no_zeros_and_equals_the_total(spark):
+    values = "('zero', 0), ('unknown', NULL), ('even', 1.25), ('even', -1.25), ('wide', 0.01), ('wide', 1e20BD)"
+    rows = spark.sql(f"SELECT key, CAST(paid AS DECIMAL(28,2)) AS paid FROM VALUES {values} AS t(key, paid)")
+    sparse, plain = (summarize(rows, ["key"], paid=summed("paid")) for summed in (sparse_total, total))
+    assert (sparse.dtypes, dict(sparse.collect())) == (plain.dtypes, dict(plain.collect()))
+    assert "FILTER (WHERE" in explained(sparse)
