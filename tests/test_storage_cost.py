@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallybook import LoanBook
-from tallybook.functions.frames import summarize
+from tallybook.functions.frames import derive, summarize
 from tallybook.functions.money import sparse_total, total
 from tallybook.jobs import incremental
 from tallybook.jobs.journal import general_ledger_journal
@@ -19,7 +19,7 @@ from tallybook.session import bucket_by_bucket
 from tallybook.sources.stored import MONTH, StoredTable
 from tests.books import Book
 from tests.expected import Expected, assert_same_rows
-from tests.plans import explained, largest_shuffle
+from tests.plans import LARGE_TABLES, explained, largest_shuffle, session_settings
 
 LOANS = 60
 
@@ -144,3 +144,32 @@ def test_a_sparse_total_adds_no_zeros_and_equals_the_total(spark):
     sparse, plain = (summarize(rows, ["key"], paid=summed("paid")) for summed in (sparse_total, total))
     assert (sparse.dtypes, dict(sparse.collect())) == (plain.dtypes, dict(plain.collect()))
     assert "FILTER (WHERE" in explained(sparse)
+
+
+@pytest.mark.parametrize(("limit", "rewritten"), [(4, 1), (3, 59)])
+def test_loans_that_change_in_all_their_months_leave_the_others_alone(spark, tmp_path, monkeypatch, limit, rewritten):
+    for module in ("tallybook.sources.stored", "tallybook.jobs.incremental"):
+        monkeypatch.setattr(f"{module}.MAX_BROADCAST_KEYS", limit)
+    sources, mart = Book(), Mart(spark, tmp_path / "mart")
+    for number in range(10):
+        sources.loan(f"L{number}", "2019-08-01")
+    sources.loan("expired", "2019-06-30")
+    sources.payment("L1", "2019-08-02", 5, createddate="2024-06-30")
+    book = LoanBook.of(spark, sources.write(tmp_path / "sources"))
+    store_roll(book.as_run_on(date(2024, 6, 30)), mart)
+    incremental.refresh_roll(book, mart)
+    assert len(list(Path(mart.roll.folders()[1]).glob("month_start=*"))) == rewritten
+    with session_settings(spark, LARGE_TABLES):
+        assert "SortMergeJoin" not in explained(mart.roll.read())
+        assert_same_rows(mart.roll.read(), Expected(book.sources.location)["build_daily_bal_roll"])
+
+
+def test_a_changed_month_hides_no_other_month_of_its_key(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), key=("account", MONTH), dated_by="day")
+    months = spark.range(66, numPartitions=1).selectExpr("id", "add_months(DATE'2019-01-01', int(id)) AS day")
+    rows = months.selectExpr("*", "explode(array('a', 'b', NULL)) AS account", "0 AS version")
+    is_changed = "account IS NULL AND id < 2 OR account <=> 'a' AND id BETWEEN 1 AND 64"
+    table.replace(rows)
+    table.merge(derive(rows.where(is_changed), version="1"))
+    for current in (table.read(), spark.sql(table.query())):
+        assert_same_rows(current, derive(rows, version=f"int({is_changed})"))
