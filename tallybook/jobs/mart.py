@@ -34,8 +34,11 @@ MIN_LOANS_PER_FILE = 4_000
 PACKED = {"compression": "zstd"}
 ROLL_FILES = {
     **PACKED,
-    # Interest balances differ from day to day, so a dictionary of them only adds to the files.
-    **{f"parquet.enable.dictionary#{name}": "false" for name in ("int_beg_bal", "int_end_bal")},
+    # These differ from day to day or from loan to loan, so a dictionary of them only adds to the files.
+    **{
+        f"parquet.enable.dictionary#{name}": "false"
+        for name in ("days_on_book", "dpd", "prin_beg_bal", "int_beg_bal", "int_charged", "int_end_bal")
+    },
     # A page has hundreds of loans, so its range of a value rarely lets a reader skip it. Loan and day keep theirs.
     **{f"parquet.column.statistics.enabled#{name}": "false" for name in roll.ROLL_VALUES},
     "parquet.size.statistics.enabled": "false",

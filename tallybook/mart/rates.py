@@ -48,7 +48,8 @@ def classify_changes(changes: DataFrame, due_eves: DataFrame, ledger: DataFrame)
     Adds ``on_eve`` (made the day before a due date), ``chng_dt_adj`` (where such a change reaches
     back to), and, for use where that is null, ``temp_rate_chng_flag`` and ``start_dt``.
     """
-    eve_days = project(due_eves, "loan_id", chng_dt="exp_pmt_dt", on_eve="true").distinct()
+    # Grouped by just the join's key, the eves need no second shuffle for it.
+    eve_days = summarize(project(due_eves, "loan_id", chng_dt="exp_pmt_dt"), LOAN_DAY, on_eve="true")
     anchored = with_latest_event(
         changes.join(shuffled(eve_days), list(LOAN_DAY), "left"),
         ledger.where("revs_flag = 0 AND loan_id IS NOT NULL"),

@@ -1,5 +1,6 @@
 """What storing the roll, the ledger and the journal may cost: the rows that are sorted, shuffled or in one task."""
 
+import re
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -14,8 +15,9 @@ from tallybook.functions.money import sparse_total, total
 from tallybook.jobs import incremental
 from tallybook.jobs.journal import general_ledger_journal
 from tallybook.jobs.mart import Mart, roll_for_storage, store_ledger, store_roll
-from tallybook.mart import carry, roll
+from tallybook.mart import carry, change_log, rates, roll
 from tallybook.session import bucket_by_bucket
+from tallybook.sources.scratch import stage
 from tallybook.sources.stored import MONTH, StoredTable
 from tests.books import Book
 from tests.expected import Expected, assert_same_rows
@@ -173,3 +175,10 @@ def test_a_changed_month_hides_no_other_month_of_its_key(spark, tmp_path):
     table.merge(derive(rows.where(is_changed), version="1"))
     for current in (table.read(), spark.sql(table.query())):
         assert_same_rows(current, derive(rows, version=f"int({is_changed})"))
+
+
+def test_the_eves_and_the_rate_changes_are_each_shuffled_once_to_be_joined(spark, book):
+    changes = stage(rates.net_changes(change_log.rate_edits(book.edits)), "changes")
+    with session_settings(spark, LARGE_TABLES):
+        plan = explained(rates.classify_changes(changes, book.eves, book.bookings))
+    assert len(re.findall(r"Exchange hashpartitioning\(loan_id#\d+, chng_dt#", plan)) == 2
