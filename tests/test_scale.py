@@ -1,11 +1,13 @@
 """Properties of the plans that decide whether they hold up on a large cluster."""
 
 import re
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallybook import LoanBook, cli
 from tallybook.functions.frames import project
@@ -14,6 +16,7 @@ from tallybook.jobs.arrivals import Progress, arrived
 from tallybook.jobs.mart import Mart, store_ledger, store_roll
 from tallybook.mart import change_log
 from tallybook.operators.sieve import sieved, sieved_by_any, split_by_sieve
+from tallybook.plans.carry import closed_roll
 from tallybook.streaming.change_log import sessions_near
 from tallybook.streaming.payments import funding_matches
 from tests.books import Book
@@ -60,6 +63,15 @@ def test_the_widest_steps_stay_small_enough_to_be_compiled(spark, unruly_dir, na
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < JIT_METHOD_LIMIT
 
 
+@pytest.mark.usefixtures("static_plans")
+@pytest.mark.parametrize("repair_closures", [False, True])
+def test_the_stretches_are_stored_by_code_small_enough_to_be_compiled(spark, unruly_dir, repair_closures):
+    stretches = closed_roll(replace(LoanBook.of(spark, unruly_dir), repair_closures=repair_closures))
+    # A bucketed write asks for such an order.
+    code = explained(stretches.sortWithinPartitions(F.expr("pmod(hash(loan_id), 8)"), "loan_id", "from_dt"), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < JIT_METHOD_LIMIT
+
+
 @pytest.fixture(scope="module")
 def hot_dir(tmp_path_factory) -> str:
     """A book in which one account has nearly all rows, within three weeks."""

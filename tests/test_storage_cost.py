@@ -12,7 +12,7 @@ import pytest
 from tallybook import LoanBook
 from tallybook.functions.frames import derive, summarize
 from tallybook.functions.money import sparse_total, total
-from tallybook.jobs import incremental
+from tallybook.jobs import incremental, totals
 from tallybook.jobs.journal import general_ledger_journal
 from tallybook.jobs.mart import Mart, roll_for_storage, store_ledger, store_roll
 from tallybook.mart import carry, change_log, rates, roll
@@ -48,6 +48,15 @@ def test_stored_days_are_not_sorted_and_their_money_is_filed_as_integers(spark,
     assert "from_dt" in sort
 
 
+def test_the_control_totals_are_taken_without_copying_the_days(spark):
+    days = spark.range(6).selectExpr("DATE'2024-06-30' - int(id % 3) AS snapshot_dt", "id * 0.25 AS prin_end_bal")
+    observed, written = totals.observing(days, "DATE'2024-06-30'")
+    plan = explained(observed)
+    assert "Project" not in plan[: plan.index("CollectMetrics")]
+    observed.collect()
+    assert list(written()["totals"].values()) == ["6", "2", "2024-06-28", "2024-06-30", "3.75"]
+
+
 def test_months_of_narrow_and_of_wide_sums_are_read_as_one_type(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), dated_by="day", sums=("paid",))
     table.replace(spark.sql("SELECT DATE'2024-01-05' AS day, CAST(-1.25 AS DECIMAL(18,2)) AS paid"))
